@@ -1,0 +1,135 @@
+"""Random forests, boosted trees and any other MLlib regressor, trained so that a rerun gives the same model."""
+
+import math
+from abc import abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from salescast.forecasting.base import Forecaster
+from salescast.operators.features import MODEL_FEATURES, TARGET
+from salescast.runtime import checkpoint, concurrently
+
+SEED = 42
+
+# Every task keeps split statistics for every open tree node, so it needs many rows to be worth its overhead.
+ROWS_PER_TASK = 50_000
+
+# A forest is grown in up to this many groves side by side, each with at least this many rows times trees.
+MAX_GROVES = 6
+MIN_GROVE_WORK = 30_000
+
+
+@dataclass(frozen=True)
+class AveragedModel:
+    """The weighted mean of fitted MLlib models over the same features."""
+
+    members: Sequence[Transformer]
+    weights: Sequence[int]
+    features: Sequence[str]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``prediction``."""
+        scored = _assemble(rows, self.features)
+        for number, member in enumerate(self.members):
+            scored = member.transform(scored).withColumnRenamed("prediction", f"_member_{number}")
+        total = " + ".join(f"{weight} * _member_{number}" for number, weight in enumerate(self.weights))
+        return scored.selectExpr(*rows.columns, f"({total}) / {sum(self.weights)} AS prediction")
+
+    def importances(self) -> dict[str, float]:
+        """Each feature's share of the error that the trees' splits remove; all 0 if no tree splits."""
+        shares = np.dot(self.weights, [member.featureImportances.toArray() for member in self.members])
+        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
+
+
+@dataclass(frozen=True, kw_only=True)
+class MLlibForecaster(Forecaster):
+    """Fits MLlib estimators on rows laid out by their content alone.
+
+    MLlib draws its samples by partition and position. With this layout, neither the order of the input nor
+    the size of the cluster nor any row outside the training set changes the draws.
+    """
+
+    features: tuple[str, ...] = MODEL_FEATURES
+    target: str = TARGET
+
+    @abstractmethod
+    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
+        """The estimators to fit on that many rows, each with its weight in the average."""
+
+    def fit(self, rows: DataFrame) -> AveragedModel:
+        """Train on the complete rows of a feature matrix."""
+        columns = [*self.features, "label"]
+        examples = rows.selectExpr(*self.features, f"double({self.target}) AS label", "xxhash64(*) AS _place").dropna()
+        row_count = examples.count()
+        if row_count == 0:
+            raise ValueError("There are no rows with complete features to fit a model on.")
+        spread = examples.repartition(math.ceil(row_count / ROWS_PER_TASK), "_place").sortWithinPartitions(*columns)
+        training = checkpoint(_assemble(spread, self.features).select("features", "label"))
+        estimators, weights = zip(*self.estimators(row_count))
+        members = concurrently(rows.sparkSession, [partial(estimator.fit, training) for estimator in estimators])
+        return AveragedModel(members, weights, self.features)
+
+
+@dataclass(frozen=True)
+class Regressor(MLlibForecaster):
+    """Any MLlib estimator or pipeline that reads ``features`` and ``label`` and adds ``prediction``."""
+
+    estimator: Estimator
+
+    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
+        """A copy of the estimator, since folds are fitted at the same time."""
+        return [(self.estimator.copy(), 1)]
+
+
+@dataclass(frozen=True)
+class RandomForest(MLlibForecaster):
+    """The average of regression trees, each grown on a bootstrap sample with every feature open to every split."""
+
+    trees: int = 300
+    max_depth: int = 10
+    min_leaf_rows: int = 5
+    seed: int = SEED
+
+    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
+        """The trees divided into groves. MLlib runs one task per partition, which would leave few rows to one core."""
+        groves = max(1, min(MAX_GROVES, self.trees, row_count * self.trees // MIN_GROVE_WORK))
+        settings = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows, "featureSubsetStrategy": "all"}
+        sizes = [len(range(grove, self.trees, groves)) for grove in range(groves)]
+        # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
+        return [
+            (RandomForestRegressor(numTrees=size, seed=self.seed + (grove << 32), **settings), size)
+            for grove, size in enumerate(sizes)
+        ]
+
+
+@dataclass(frozen=True)
+class GradientBoosting(MLlibForecaster):
+    """Shallow trees, each fitted to the remaining squared error on a random share of the rows."""
+
+    trees: int = 300
+    learning_rate: float = 0.05
+    max_depth: int = 4
+    subsample: float = 0.8
+    seed: int = SEED
+
+    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
+        """One booster. MLlib fits each tree to twice the residual, so half the step gives ``learning_rate``."""
+        booster = GBTRegressor(
+            maxIter=self.trees,
+            stepSize=self.learning_rate / 2,
+            maxDepth=self.max_depth,
+            subsamplingRate=self.subsample,
+            seed=self.seed,
+        )
+        return [(booster, 1)]
+
+
+def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)

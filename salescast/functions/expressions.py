@@ -1,0 +1,27 @@
+"""Apply named SQL expressions to a DataFrame."""
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def extend(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace one column per keyword."""
+    return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str] = (), /, **measures: str) -> DataFrame:
+    """Group by ``keys`` and compute one measure per keyword; no keys give exactly one row."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()))
+
+
+def over(keys: Sequence[str] = (), order: str = "", frame: str = "") -> str:
+    """The ``OVER`` clause of a window within ``keys``; ``frame`` is a range of rows."""
+    clauses = {"PARTITION BY": ", ".join(keys), "ORDER BY": order, "ROWS BETWEEN": frame}
+    return "OVER (" + " ".join(f"{word} {text}" for word, text in clauses.items() if text) + ")"
+
+
+def quoted(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
