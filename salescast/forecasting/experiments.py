@@ -9,8 +9,7 @@ from salescast.forecasting.evaluation import ERRORS, average_folds, score_folds,
 from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import TimeSplit
 from salescast.functions.expressions import extend, over
-from salescast.functions.holidays import holiday_features
-from salescast.operators.features import MODEL_FEATURES, TARGET, history_features
+from salescast.operators.features import MODEL_FEATURES, TARGET
 
 ALPHA_EXPONENTS = (-1, 0, 1, 2, 3, 4, 5)
 
@@ -37,16 +36,16 @@ def compare_variants(split: TimeSplit) -> DataFrame:
     """Fold errors of the full model, of one without holidays, one without history and one on a log target."""
     backtests = {
         "full": Ridge().backtest(split),
-        "no_holidays": _ridge_without(holiday_features("date")).backtest(split),
-        "no_history": _ridge_without(history_features()).backtest(split),
+        "no_holidays": _ridge_without("holiday").backtest(split),
+        "no_history": _ridge_without("lag_", "rolling_").backtest(split),
         "log_target": _backtest_on_log_scale(split),
     }
     scores = stack("variant", {name: score_folds(backtest, split.keys) for name, backtest in backtests.items()})
     return scores.select(*split.keys, "variant", "fold", *ERRORS)
 
 
-def _ridge_without(left_out: dict[str, str]) -> Ridge:
-    return Ridge(features=tuple(name for name in MODEL_FEATURES if name not in left_out))
+def _ridge_without(*kinds: str) -> Ridge:
+    return Ridge(features=tuple(name for name in MODEL_FEATURES if not any(kind in name for kind in kinds)))
 
 
 def _backtest_on_log_scale(split: TimeSplit) -> DataFrame:

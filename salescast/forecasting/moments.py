@@ -1,6 +1,8 @@
 """The arithmetic that ridge regression runs inside tasks: mergeable moments, and weights solved from them."""
 
 import sys
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -30,21 +32,27 @@ class Moments(NamedTuple):
         centred = values - means
         return cls(len(values), means, centred.T @ centred)
 
-    def merge(self, other: "Moments") -> "Moments":
+    def merge(self, other: "Moments | None") -> "Moments":
         """The moments of both sets of rows together, by the pairwise update of Chan, Golub and LeVeque."""
+        if other is None:
+            return self
         rows = self.rows + other.rows
         gap = other.means - self.means
         between = np.outer(gap, gap) * (self.rows / rows * other.rows)
         return Moments(rows, self.means + gap * (other.rows / rows), self.scatter + other.scatter + between)
 
     def solve_ridge(self, alpha: float) -> dict:
-        """The standardised weights that minimise the squared errors plus ``alpha`` times the squared weights."""
+        """The standardised weights that minimise the squared errors plus ``alpha`` times the squared weights.
+
+        ``constant`` and ``slopes`` state the same model for features that have not been standardised.
+        """
         deviations = np.sqrt(np.diag(self.scatter)[:-1] / self.rows)
         varying = deviations > CONSTANT_TOLERANCE * np.abs(self.means[:-1])
         scales = np.where(varying, deviations, 1.0)
         factors = varying / scales
         gram = self.scatter[:-1, :-1] * np.outer(factors, factors)
         weights = np.linalg.solve(gram + alpha * np.eye(len(scales)), self.scatter[:-1, -1] * factors)
+        slopes = weights * factors
         return {
             "alpha": alpha,
             "train_rows": self.rows,
@@ -52,9 +60,15 @@ class Moments(NamedTuple):
             "means": self.means[:-1],
             "scales": scales,
             "weights": np.where(varying, weights, 0.0),
+            "constant": self.means[-1] - slopes @ self.means[:-1],
+            "slopes": slopes,
         }
 
 
-def accumulate(totals: dict, key, moments: Moments) -> None:
-    """Merge ``moments`` into ``totals[key]``."""
-    totals[key] = totals[key].merge(moments) if key in totals else moments
+def running_moments(parts: Iterable[tuple]) -> Iterator[tuple[int, Moments]]:
+    """For each block of sorted ``(block, rows, means, flat scatter)`` parts, the moments up to and including it."""
+    total = None
+    for block, of_block in groupby(parts, key=lambda part: part[0]):
+        for _, rows, means, scatter in of_block:
+            total = Moments(rows, means, scatter.reshape(len(means), -1)).merge(total)
+        yield block, total

@@ -6,41 +6,21 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from salescast.forecasting.ridge import Ridge, RidgeModel, linear_prediction
-from salescast.functions.expressions import aggregate
+from salescast.forecasting.splits import FOLDS, expanding_folds
+from salescast.functions.expressions import aggregate, extend, over
 from salescast.functions.holidays import HOLIDAYS
-from salescast.operators.features import LAGS, WINDOWS, date_features, feature_matrix
+from salescast.functions.statistics import forecast_errors
+from salescast.operators.features import WARM_UP_DAYS, date_features, feature_matrix, history_features
 from salescast.operators.joins import attach
 from salescast.runtime import checkpoint
 
 
-def forecast_ahead(
-    series: DataFrame,
-    model: RidgeModel,
-    days: int,
-    lags: Sequence[int] = LAGS,
-    windows: Sequence[int] = WINDOWS,
-    holidays: Collection[date] = HOLIDAYS,
-) -> DataFrame:
-    """Continue every gap-free series that has a model by ``days``; predictions are not clipped.
-
-    Each series is reduced to one row with its latest revenues, and a fold over the horizons prepends one
-    prediction after the other to them. So the whole forecast is one stage, however far it reaches.
-    """
-    if days < 1:
-        raise ValueError("A forecast must reach at least one day ahead.")
+def forecast_ahead(series: DataFrame, model: RidgeModel, days: int, holidays: Collection[date] = HOLIDAYS) -> DataFrame:
+    """Continue every gap-free series that has a model by ``days``; predictions are not clipped."""
     newest_first = "sort_array(collect_list(struct(date, double(revenue) AS revenue)), false).revenue"
-    latest = aggregate(
-        series, model.keys, last_date="max(date)", known=f"slice({newest_first}, 1, {max(1, *lags, *windows)})"
-    )
-    features = {**_history_of("recent", lags, windows), **date_features("date_add(last_date, step)", holidays)}
-    prediction = linear_prediction([features[name] for name in model.features])
-    continued = f"aggregate(sequence(1, {days}), known, (recent, step) -> concat(array({prediction}), recent))"
-    forecasts = attach(latest, model.coefficients, model.keys).selectExpr(
-        *model.keys, "last_date", f"posexplode(reverse(slice({continued}, 1, {days}))) AS (position, prediction)"
-    )
-    return forecasts.selectExpr(
-        *model.keys, "date_add(last_date, position + 1) AS date", "position + 1 AS horizon", "prediction"
-    )
+    origins = aggregate(series, model.keys, last_date="max(date)", known=f"slice({newest_first}, 1, {WARM_UP_DAYS})")
+    forecasts = _continue(attach(origins, model.coefficients, model.keys), model.features, days, holidays)
+    return forecasts.selectExpr(*model.keys, "last_date + horizon AS date", "horizon", "prediction")
 
 
 def fit_and_forecast(
@@ -52,17 +32,52 @@ def fit_and_forecast(
 ) -> DataFrame:
     """Fit each series' own ridge model on all its days after the warm-up, and continue it by ``days``."""
     series = checkpoint(series)
-    model = ridge.fit(feature_matrix(series, keys, holidays=holidays), keys)
-    return forecast_ahead(series, model, days, holidays=holidays)
+    return forecast_ahead(series, ridge.fit(feature_matrix(series, keys, holidays=holidays), keys), days, holidays)
 
 
-def _history_of(recent: str, lags: Sequence[int], windows: Sequence[int]) -> dict[str, str]:
-    """The lag and rolling features from an array of the preceding days' revenues, newest first."""
-    features = {f"lag_{days}": f"get({recent}, {days - 1})" for days in lags}
-    for days in windows:
-        window = f"slice({recent}, 1, {days})"
-        summed = f"{window}, 0D, (total, x) -> total + x"
-        squares = f"aggregate({window}, 0D, (squares, x) -> squares + pow(x - total / {days}, 2))"
-        features[f"rolling_mean_{days}"] = f"aggregate({summed}) / {days}"
-        features[f"rolling_std_{days}"] = f"aggregate({summed}, total -> sqrt({squares} / {days - 1}))"
-    return features
+def errors_by_horizon(
+    series: DataFrame,
+    days: int,
+    keys: Sequence[str] = (),
+    folds: int = FOLDS,
+    ridge: Ridge = Ridge(),
+    holidays: Collection[date] = HOLIDAYS,
+) -> DataFrame:
+    """How the error grows with the distance of the forecast, next to that of repeating the last known week.
+
+    A plain backtest always knows yesterday's revenue. Here a whole forecast starts on every test day, from the
+    revenue before it and the model of its fold, and is scored as far as actual revenue reaches.
+    """
+    with_context = extend(
+        checkpoint(series),
+        last_date="date - 1",
+        known=f"reverse(collect_list(double(revenue)) {over(keys, 'date', f'{WARM_UP_DAYS} PRECEDING AND 1 PRECEDING')})",
+        coming=f"collect_list(double(revenue)) {over(keys, 'date', f'CURRENT ROW AND {days - 1} FOLLOWING')}",
+    )
+    split = expanding_folds(feature_matrix(with_context, keys, holidays=holidays), folds, keys)
+    forecasts = _continue(ridge.with_fold_models(split.test_rows(), split), ridge.features, days, holidays)
+    scored = extend(forecasts, actual="get(coming, horizon - 1)", last_week="get(known, pmod(-horizon, 7))")
+    errors = forecast_errors("actual", "prediction")
+    return aggregate(
+        scored.where("actual IS NOT NULL"),
+        [*keys, "horizon"],
+        forecasts="count(*)",
+        mae=errors["mae"],
+        rmse=errors["rmse"],
+        baseline_mae=forecast_errors("actual", "last_week")["mae"],
+    )
+
+
+def _continue(origins: DataFrame, features: Sequence[str], days: int, holidays: Collection[date]) -> DataFrame:
+    """One row per ``horizon`` for rows with coefficients, a ``last_date`` and its ``known`` revenues, newest first.
+
+    A fold over the horizons puts one prediction after the other in front of those revenues. So the whole
+    forecast is a single expression, however far it reaches.
+    """
+    if days < 1:
+        raise ValueError("A forecast must reach at least one day ahead.")
+    values = history_features("element_at(recent, {})") | date_features("(last_date + step)", holidays)
+    prediction = linear_prediction([values[name] for name in features])
+    continued = f"aggregate(sequence(1, {days}), known, (recent, step) -> concat(array({prediction}), recent))"
+    steps = origins.selectExpr("*", f"posexplode(reverse(slice({continued}, 1, {days}))) AS (horizon, prediction)")
+    return extend(steps, horizon="horizon + 1")

@@ -7,15 +7,16 @@ are those of all earlier blocks, so further folds and penalties cost no further
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, groupby, islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.forecasting.base import Forecaster
-from salescast.forecasting.moments import Moments, accumulate
+from salescast.forecasting.moments import Moments, running_moments
 from salescast.forecasting.splits import TimeSplit
-from salescast.functions.expressions import extend, quoted
+from salescast.functions.expressions import added, extend, quoted
 from salescast.operators.features import MODEL_FEATURES, TARGET
 from salescast.operators.joins import attach
 from salescast.runtime import checkpoint
@@ -32,6 +33,8 @@ _MODEL_FIELDS = (
     "means array<double>",
     "scales array<double>",
     "weights array<double>",
+    "constant double",
+    "slopes array<double>",
 )
 
 
@@ -90,14 +93,16 @@ class Ridge(Forecaster):
         return RidgeModel(coefficients, tuple(self.features), tuple(keys))
 
     def backtest(self, split: TimeSplit, with_training: bool = False, alphas: Sequence[float] = ()) -> DataFrame:
-        """Predict every fold, once for each of ``alphas`` if given; the rows also carry ``alpha`` and ``train_rows``."""
-        models = self._fit_folds(split, alphas or [self.alpha])
-        if not split.keys:
-            # One row per fold and penalty, whatever the size of the data.
-            models = F.broadcast(models)
+        """Predict every fold, once for each of ``alphas`` if given; adds ``alpha`` and ``train_rows`` as well."""
         scored = split.rows_by_fold() if with_training else split.test_rows()
-        prediction = f"{linear_prediction(self.features)} AS prediction"
-        return scored.join(models, [*split.keys, "fold"]).selectExpr(*scored.columns, "alpha", "train_rows", prediction)
+        columns = (*scored.columns, "alpha", "train_rows", f"{linear_prediction(self.features)} AS prediction")
+        return self.with_fold_models(scored, split, alphas).selectExpr(*columns)
+
+    def with_fold_models(self, rows: DataFrame, split: TimeSplit, alphas: Sequence[float] = ()) -> DataFrame:
+        """Fit the models of a split and put their coefficients on the rows of their series and ``fold``."""
+        models = self._fit_folds(split, alphas or [self.alpha])
+        # Without keys there is one model per fold and penalty, whatever the size of the data.
+        return rows.join(models if split.keys else F.broadcast(models), [*split.keys, "fold"])
 
     def _fit_folds(self, split: TimeSplit, alphas: Sequence[float]) -> DataFrame:
         if min(alphas) <= 0:
@@ -108,8 +113,7 @@ class Ridge(Forecaster):
 
 def linear_prediction(features: Sequence[str]) -> str:
     """The prediction for the given feature expressions, on rows that carry a model's coefficients."""
-    terms = (f"weights[{at}] * (({value}) - means[{at}]) / scales[{at}]" for at, value in enumerate(features))
-    return " + ".join(["intercept", *terms])
+    return added(["constant", *(f"get(slopes, {at}) * ({value})" for at, value in enumerate(features))])
 
 
 def _schema(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> str:
@@ -130,30 +134,35 @@ def _block_moments(rows: DataFrame, keys: Sequence[str], columns: list[str]) ->
             return pd.DataFrame(records, columns=[*group, *Moments._fields])
 
         for batch in batches:
-            values = batch[columns].to_numpy()
-            for key, members in batch.groupby(group, sort=False).indices.items():
-                accumulate(totals, key if keys else (key,), Moments.of(values[members]))
+            complete = batch.dropna()
+            values = complete[columns].to_numpy()
+            for key, members in complete.groupby(group, sort=False).indices.items():
+                label = key if keys else (key,)
+                totals[label] = Moments.of(values[members]).merge(totals.get(label))
             if len(totals) >= MOMENTS_PER_TASK:
                 yield drain()
         if totals:
             yield drain()
 
-    numeric = rows.selectExpr(*group, *(f"double({name}) AS {name}" for name in columns)).dropna()
+    numeric = rows.selectExpr(*group, *(f"double({name}) AS {name}" for name in columns))
     return numeric.mapInPandas(reduce_task, _schema(rows, keys, _MOMENT_FIELDS))
 
 
 def _solve_folds(moments: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
-    """Per series, fold and penalty, the model trained on all blocks before the fold."""
+    """Per series, fold and penalty, the model trained on all blocks before the fold.
 
-    def solve_series(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        blocks = {}
-        for batch in batches:
-            for part in batch.itertuples():
-                accumulate(blocks, part.block, Moments(part.rows, part.means, part.scatter.reshape(len(part.means), -1)))
-        series, training, models = dict(zip(keys, key)), None, []
-        for block in sorted(blocks):
-            training = training.merge(blocks[block]) if training else blocks[block]
-            models += [{**series, "fold": block + 1, **training.solve_ridge(alpha)} for alpha in alphas]
-        yield pd.DataFrame(models)
-
-    return moments.groupBy(*keys).applyInPandas(solve_series, _schema(moments, keys, _MODEL_FIELDS))
+    Tasks stream through moments sorted by series, which is far cheaper than a call into Python for each series.
+    """
+
+    def solve_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = chain.from_iterable(batch.itertuples(index=False, name=None) for batch in batches)
+        models = (
+            {**dict(zip(keys, series)), "fold": block + 1, **training.solve_ridge(alpha)}
+            for series, of_series in groupby(parts, key=lambda part: part[: len(keys)])
+            for block, training in running_moments(part[len(keys) :] for part in of_series)
+        )
+        while solved := list(islice(models, MOMENTS_PER_TASK)):
+            yield pd.DataFrame(solved)
+
+    gathered = moments.repartition(*keys) if keys else moments.repartition(1)
+    return gathered.sortWithinPartitions(*keys, "block").mapInPandas(solve_task, _schema(moments, keys, _MODEL_FIELDS))

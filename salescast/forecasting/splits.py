@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from salescast.functions.expressions import aggregate, extend, over
-from salescast.runtime import checkpoint
 
 FOLDS = 5
 HOLDOUT_DAYS = 120
@@ -19,6 +18,8 @@ class TimeSplit:
     Fold i tests on block i and trains on all earlier blocks, so no row is stored twice. With ``keys``, each
     series has its own blocks and gets its own models. Without, all rows share both, whichever series they
     belong to, and so none can leak another's future.
+
+    A backtest reads the rows several times, so they should come from a checkpoint or a stored table.
     """
 
     rows: DataFrame
@@ -43,7 +44,7 @@ def expanding_folds(rows: DataFrame, folds: int = FOLDS, keys: Sequence[str] = (
     """Growing training sets, each tested on the next ``days // (folds + 1)`` days; the last ends with the data."""
     if folds < 2:
         raise ValueError("A backtest needs at least two folds; use a hold-out for one.")
-    return _split(rows, keys, folds, f"day_count DIV {folds + 1}", folds + 1, f"{folds} folds need")
+    return _split(rows, keys, folds, f"_days DIV {folds + 1}", folds + 1, f"{folds} folds need")
 
 
 def holdout(rows: DataFrame, days: int = HOLDOUT_DAYS, keys: Sequence[str] = ()) -> TimeSplit:
@@ -54,24 +55,18 @@ def holdout(rows: DataFrame, days: int = HOLDOUT_DAYS, keys: Sequence[str] = ())
 
 
 def _split(rows: DataFrame, keys: Sequence[str], folds: int, block_days: str, min_days: int, need: str) -> TimeSplit:
-    def with_blocks(days: DataFrame) -> DataFrame:
-        counted = extend(days, day_count=f"count(*) {over(keys)}", position=f"row_number() {over(keys, 'date')}")
-        blocks_after = f"(day_count - position) DIV greatest({block_days}, 1)"
-        return extend(counted, block=f"int(greatest(0, {folds} - {blocks_after}))").drop("position")
-
-    def require_days(found: int) -> None:
-        if found < min_days:
-            raise ValueError(f"{need} at least {min_days} days with complete features; there are {found}.")
-
+    too_short = f"{need} at least {min_days} days with complete features"
+    position = {"_days": f"count(*) {over(keys)}", "_day": f"row_number() {over(keys, 'date')}"}
+    block = f"int(greatest(0, {folds} - (_days - _day) DIV greatest({block_days}, 1)))"
     if keys:
-        blocked = checkpoint(with_blocks(rows))
-        require_days(aggregate(blocked, shortest=f"coalesce(min(day_count), {min_days})").first().shortest)
-        return TimeSplit(blocked.drop("day_count"), folds, tuple(keys))
+        checked = f"if(_days >= {min_days}, {block}, raise_error('{too_short} in every series.'))"
+        return TimeSplit(extend(extend(rows, **position), block=checked).drop(*position), folds, tuple(keys))
 
-    # Shared blocks are cut on the distinct dates; only their first days come back, as literals.
-    rows = checkpoint(rows)
-    dates = with_blocks(rows.select("date").distinct())
+    # Shared blocks are cut on the distinct dates; only their first days come back, to be used as literals.
+    dates = extend(extend(rows.select("date").distinct(), **position), block=block)
     blocks = aggregate(dates, ["block"], first_day="unix_date(min(date))", days="count(*)").collect()
-    require_days(sum(block.days for block in blocks))
+    found = sum(block.days for block in blocks)
+    if found < min_days:
+        raise ValueError(f"{too_short}; there are {found}.")
     begun = " + ".join(f"int(unix_date(date) >= {block.first_day})" for block in blocks)
     return TimeSplit(extend(rows, block=f"{begun} - 1"), folds)

@@ -25,3 +25,9 @@ def over(keys: Sequence[str] = (), order: str = "", frame: str = "") -> str:
 def quoted(texts: Iterable[str]) -> str:
     """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+
+
+def added(terms: Sequence[str], per_bracket: int = 32) -> str:
+    """The sum of ``terms``, bracketed in groups so that even hundreds of them make a shallow expression."""
+    groups = [f"({' + '.join(terms[start : start + per_bracket])})" for start in range(0, len(terms), per_bracket)]
+    return groups[0] if len(groups) == 1 else added(groups, per_bracket)

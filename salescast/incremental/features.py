@@ -5,14 +5,11 @@ from pyspark.sql import DataFrame
 from salescast.functions.expressions import aggregate, extend, over
 from salescast.functions.money import TOTAL
 from salescast.operators.facts import revenue_by
-from salescast.operators.features import LAGS, WINDOWS, add_history_features
+from salescast.operators.features import WARM_UP_DAYS, add_history_features
 from salescast.operators.series import fill_missing_days
 from salescast.runtime import checkpoint
 from salescast.sources.keyed_table import KeyedTable
 
-# A day's revenue reaches the features of this many following days.
-REACH_DAYS = max(*LAGS, *WINDOWS)
-
 
 def apply_load(features: KeyedTable, load: int, facts: DataFrame) -> None:
     """Add the facts of a load to the table, which is keyed by the series' keys and ``date``.
@@ -31,7 +28,7 @@ def apply_load(features: KeyedTable, load: int, facts: DataFrame) -> None:
         history = touched.selectExpr(*keys, "date", "exact_revenue AS revenue", "0 AS added", "1 AS stored")
         sums = {"revenue": f"CAST(sum(revenue) AS {TOTAL})", "added": "sum(added)", "stored": "sum(stored)"}
         days = aggregate(days.unionByName(history), features.keys, **sums)
-    in_reach = over(keys, "date", f"{REACH_DAYS} PRECEDING AND CURRENT ROW")
+    in_reach = over(keys, "date", f"{WARM_UP_DAYS} PRECEDING AND CURRENT ROW")
     series = extend(
         add_history_features(extend(fill_missing_days(days, keys), exact_revenue="revenue"), keys),
         affected=f"any(stored = 0 OR added != 0) {in_reach}",

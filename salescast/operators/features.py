@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from salescast.functions.dates import calendar_features, cyclical_features
-from salescast.functions.expressions import aggregate, extend, over, quoted
+from salescast.functions.expressions import added, aggregate, extend, over, quoted
 from salescast.functions.holidays import HOLIDAYS, holiday_features
 
 LAGS = (7, 14, 30)
 WINDOWS = (7, 14, 30)
+WARM_UP_DAYS = max(*LAGS, *WINDOWS)
 
 # The columns the models learn from, in the order of their weights.
 MODEL_FEATURES = (
@@ -37,29 +38,44 @@ MODEL_FEATURES = (
 TARGET = "revenue"
 
 
-def history_features(
-    keys: Sequence[str] = (), lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
-) -> dict[str, str]:
-    """Window expressions for ``lag_k``, ``rolling_mean_k`` and ``rolling_std_k``; all share one sort."""
-    if any(days < 1 for days in (*lags, *windows)):
-        raise ValueError("Lags and rolling windows must look back at least one day.")
-    features = {f"lag_{days}": f"lag(revenue, {days}) {over(keys, 'date')}" for days in lags}
+def history_features(earlier: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> dict[str, str]:
+    """Expressions for ``lag_k``, ``rolling_mean_k`` and ``rolling_std_k``.
+
+    ``earlier`` is a template for the revenue ``{}`` days ago, so stored series and forecasts share one definition.
+    Sums are taken of the differences from yesterday, which keeps them accurate and gives equal days a spread of 0.
+    """
+    if any(days < 1 for days in lags) or any(days < 2 for days in windows):
+        raise ValueError("A lag must look back at least one day, and a rolling window at least two.")
+    features = {f"lag_{days}": earlier.format(days) for days in lags}
+    yesterday = earlier.format(1)
     for days in windows:
-        trailing = over(keys, "date", f"{days} PRECEDING AND 1 PRECEDING")
-        full = f"count(revenue) {trailing} = {days}"
-        features[f"rolling_mean_{days}"] = f"CASE WHEN {full} THEN avg(revenue) {trailing} END"
-        features[f"rolling_std_{days}"] = f"CASE WHEN {full} THEN stddev_samp(revenue) {trailing} END"
+        differences = [f"({earlier.format(back)} - {yesterday})" for back in range(2, days + 1)]
+        total, squares = added(differences), added([f"pow({difference}, 2)" for difference in differences])
+        features[f"rolling_mean_{days}"] = f"{yesterday} + {total} / {days}"
+        features[f"rolling_std_{days}"] = f"sqrt(({squares} - pow({total}, 2) / {days}) / {days - 1})"
     return features
 
 
 def add_history_features(
-    series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+    series: DataFrame,
+    keys: Sequence[str] = (),
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+    keep_warm_up: bool = True,
 ) -> DataFrame:
     """Add earlier revenue, and the mean and sample standard deviation of the preceding days.
 
-    A feature that looks back k days is null on a series' first k days; a shorter stretch is never averaged.
+    A feature that looks back k days is null on a series' first k days, the warm-up; a shorter stretch is never
+    averaged. The days are fetched with ``lag``, as Spark would aggregate a sliding frame anew for every row, which
+    takes three times as long.
     """
-    return extend(extend(series, revenue="double(revenue)"), **history_features(keys, lags, windows))
+    features = history_features("_back_{}", lags, windows)
+    needed = sorted({*lags, *range(1, max(windows, default=0) + 1)})
+    earlier = [f"lag(revenue, {days}) {over(keys, 'date')} AS _back_{days}" for days in needed]
+    rows = extend(series, revenue="double(revenue)").selectExpr("*", *earlier)
+    if needed and not keep_warm_up:
+        rows = rows.where(f"_back_{needed[-1]} IS NOT NULL")
+    return rows.selectExpr(*series.columns, *(f"{sql} AS {name}" for name, sql in features.items()))
 
 
 def date_features(day: str, holidays: Collection[date] = HOLIDAYS) -> dict[str, str]:
@@ -80,7 +96,7 @@ def feature_matrix(
     holidays: Collection[date] = HOLIDAYS,
 ) -> DataFrame:
     """The series with all features, less the warm-up days on which some are still unknown."""
-    return add_date_features(add_history_features(series, keys, lags, windows).dropna(), holidays)
+    return add_date_features(add_history_features(series, keys, lags, windows, keep_warm_up=False), holidays)
 
 
 def model_input(matrix: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

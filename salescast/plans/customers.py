@@ -10,6 +10,7 @@ from salescast.functions.money import totals_as_doubles
 from salescast.operators import cohorts, rfm, segments
 from salescast.operators.segments import MIGRATION_DAYS
 from salescast.plans.inputs import read_order_facts
+from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
 
@@ -21,6 +22,11 @@ def rfm_table(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return customers
 
 
+def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's recency, frequency and monetary value, unscored, so it also works where edges coincide."""
+    return totals_as_doubles(rfm.customer_measures(read_order_facts(spark, data_dir)))
+
+
 def rfm_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cut points behind the recency and monetary scores, and whether any coincide."""
     return totals_as_doubles(rfm.quartile_edges(rfm.customer_measures(read_order_facts(spark, data_dir))))
@@ -81,6 +87,11 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str, output_dir: str
     return matrix
 
 
+def cohort_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention triangle: one row per cohort, and its percentage of active customers per month since."""
+    return cohorts.widen(checkpoint(cohorts.cohort_retention(customer_cohorts(spark, data_dir))), "retention_pct")
+
+
 def monthly_customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, won-back and churned customers, month over month."""
     return cohorts.monthly_churn(customer_cohorts(spark, data_dir))

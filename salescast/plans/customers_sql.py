@@ -45,6 +45,8 @@ months AS (
 CUSTOMER_MEASURES = f"""{_WITH_CUSTOMERS}
 SELECT customer_id, first_date, last_date, recency, frequency, monetary FROM measures"""
 
+RFM_BASE = f"{_WITH_CUSTOMERS} SELECT customer_id, recency, frequency, monetary FROM measures"
+
 RFM_TABLE = f"{_WITH_CUSTOMERS} SELECT {_SCORE_COLUMNS} FROM scores"
 
 RFM_BY_STATE = f"""{WITH_MASTER}

@@ -26,6 +26,20 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.missing_values(read_item_facts(spark, data_dir))
 
 
+def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered orders with the calendar parts of their purchase time and their days until delivery."""
+    orders = read_table(spark, data_dir, "shop_orders", SHOP_COLUMNS["shop_orders"])
+    return facts.add_purchase_times(facts.delivered_orders(orders))
+
+
+def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product with the category under which the reports list it."""
+    products, translation = (
+        read_table(spark, data_dir, name, SHOP_COLUMNS[name]) for name in ("products", "category_translation")
+    )
+    return facts.translate_categories(products, translation).select(*SHOP_COLUMNS["products"], "category_en")
+
+
 def payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What was paid for every order, net of refunds and whatever its status."""
     payments = read_table(spark, data_dir, "order_payments", SHOP_COLUMNS["order_payments"])

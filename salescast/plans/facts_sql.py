@@ -1,6 +1,6 @@
 """DuckDB statements of the fact table, the daily series and their audits."""
 
-from salescast.plans.inputs_sql import WITH_MASTER, with_series
+from salescast.plans.inputs_sql import PURCHASE_TIMES, WITH_MASTER, with_series
 
 MASTER_TABLE = f"{WITH_MASTER} SELECT * EXCLUDE (paid) FROM master"
 
@@ -21,6 +21,12 @@ SELECT column_name, null_count,
        null_count > 0 AS has_missing
 FROM shares"""
 
+DELIVERED_ORDERS = f"SELECT *, {PURCHASE_TIMES} FROM shop_orders WHERE order_status = 'delivered'"
+
+PRODUCT_CATALOG = """
+SELECT product_id, product_category_name, coalesce(product_category_name_english, product_category_name) AS category_en
+FROM products LEFT JOIN category_translation USING (product_category_name)"""
+
 PAYMENT_TOTALS = """
 SELECT order_id, count(*) AS payment_rows, coalesce(sum(payment_value), 0)::DOUBLE AS payment_value
 FROM order_payments GROUP BY order_id"""

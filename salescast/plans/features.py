@@ -28,6 +28,18 @@ def feature_matrix(
     return stored
 
 
+def feature_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days and which features are left for modelling after the warm-up, without storing them."""
+    return features.summarize_matrix(read_features(spark, data_dir))
+
+
+def daily_lag_rolling_features(
+    spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+) -> DataFrame:
+    """The whole daily series next to its lags and rolling statistics, which show the trend behind the noise."""
+    return features.add_history_features(read_series(spark, data_dir), lags=lags, windows=windows)
+
+
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' features and target as doubles, numbered by date."""
     return features.model_input(read_features(spark, data_dir))

@@ -7,6 +7,15 @@ _VARIABLES = (*MODEL_FEATURES, "revenue")
 
 FEATURE_MATRIX = f"{with_series()} SELECT * FROM matrix"
 
+FEATURE_MATRIX_SUMMARY = f"""
+WITH described AS (SELECT list(column_name) AS names FROM (DESCRIBE {FEATURE_MATRIX}))
+SELECT count(*) AS row_count, (SELECT len(names)::INT FROM described) AS column_count,
+       min(date) AS first_date, max(date) AS last_date,
+       (SELECT array_to_string(names[3:], ', ') FROM described) AS feature_names
+FROM ({FEATURE_MATRIX})"""
+
+DAILY_LAG_ROLLING_FEATURES = f"{with_series()} SELECT * FROM history"
+
 MODEL_INPUT = f"""{with_series()}
 SELECT date, row_number() OVER (ORDER BY date) - 1 AS row_index,
        {", ".join(f"{name}::DOUBLE AS {name}" for name in _VARIABLES)}

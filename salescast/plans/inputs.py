@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts
+from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts, revenue_by
 from salescast.operators.features import feature_matrix
-from salescast.operators.series import daily_series
+from salescast.operators.series import daily_series, fill_missing_days
+from salescast.runtime import checkpoint
 from salescast.sources.tables import read_shop_tables
 
 
@@ -19,11 +20,27 @@ def read_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_series(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    """Gap-free daily revenue per ``keys``, from the cheapest facts that have them."""
-    read_facts = read_item_facts if set(keys) & set(ITEM_COLUMNS) else read_order_facts
-    return daily_series(read_facts(spark, data_dir), keys)
+    """Gap-free daily revenue per ``keys``."""
+    return daily_series(_facts_with(spark, data_dir, keys), keys)
 
 
 def read_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     """The feature matrix of the daily series per ``keys``."""
     return feature_matrix(read_series(spark, data_dir, *keys), keys)
+
+
+def reusable_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """The feature matrix for jobs that read it several times; the raw tables are joined only once.
+
+    The matrix of many sparse series can outgrow the raw tables, so there the checkpoint holds the daily totals.
+    """
+    if not keys:
+        return checkpoint(read_features(spark, data_dir))
+    totals = checkpoint(revenue_by(_facts_with(spark, data_dir, keys), *keys, "date").drop("item_rows"))
+    return feature_matrix(fill_missing_days(totals, keys), keys)
+
+
+def _facts_with(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
+    """The cheapest facts that have ``columns``."""
+    read_facts = read_item_facts if set(columns) & set(ITEM_COLUMNS) else read_order_facts
+    return read_facts(spark, data_dir)

@@ -4,6 +4,15 @@ The SQL states each definition as directly as it can, without regard for scale,
 instead of mirroring them.
 """
 
+PURCHASE_TIMES = """
+    order_purchase_timestamp::DATE AS date,
+    year(order_purchase_timestamp)::INT AS year,
+    month(order_purchase_timestamp)::INT AS month,
+    quarter(order_purchase_timestamp)::INT AS quarter,
+    hour(order_purchase_timestamp)::INT AS hour,
+    (isodow(order_purchase_timestamp) - 1)::INT AS dayofweek,
+    floor((epoch(order_delivered_customer_date) - epoch(order_purchase_timestamp)) / 86400)::INT AS delivery_days"""
+
 
 def master_of(orders: str = "shop_orders") -> str:
     """The item facts of an orders relation, with the exact payment total as ``paid``."""
@@ -11,15 +20,7 @@ def master_of(orders: str = "shop_orders") -> str:
     SELECT o.*, i.product_id, i.price, i.freight_value, p.product_category_name,
            coalesce(t.product_category_name_english, p.product_category_name) AS category_en,
            pay.paid::DOUBLE AS payment_value, c.customer_state, c.customer_city,
-           order_purchase_timestamp::DATE AS date,
-           year(order_purchase_timestamp)::INT AS year,
-           month(order_purchase_timestamp)::INT AS month,
-           quarter(order_purchase_timestamp)::INT AS quarter,
-           hour(order_purchase_timestamp)::INT AS hour,
-           (isodow(order_purchase_timestamp) - 1)::INT AS dayofweek,
-           floor((epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 864e8)::INT
-               AS delivery_days,
-           pay.paid
+           {PURCHASE_TIMES}, pay.paid
     FROM {orders} o
     JOIN order_items i ON i.order_id = o.order_id
     JOIN products p ON p.product_id = i.product_id

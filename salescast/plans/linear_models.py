@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.forecasting import evaluation, experiments
 from salescast.forecasting.base import SeasonalBaseline
-from salescast.forecasting.recursive import fit_and_forecast
+from salescast.forecasting.recursive import errors_by_horizon, fit_and_forecast
 from salescast.forecasting.ridge import Ridge, RidgeModel
 from salescast.forecasting.scaling import standardize
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
@@ -12,7 +12,7 @@ from salescast.functions.expressions import aggregate
 from salescast.functions.statistics import forecast_errors
 from salescast.operators.features import MODEL_FEATURES, TARGET, add_history_features
 from salescast.operators.series import aligned_daily_series, keep_long_series
-from salescast.plans.inputs import read_features, read_item_facts, read_series
+from salescast.plans.inputs import read_features, read_item_facts, read_series, reusable_features
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
@@ -22,13 +22,13 @@ TEST_DAYS = 90
 
 def time_series_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """The days of every fold's growing training set and of the test block that follows it."""
-    split = expanding_folds(read_features(spark, data_dir).select("date"), folds)
+    split = expanding_folds(checkpoint(read_features(spark, data_dir).select("date")), folds)
     return split.rows_by_fold().select("fold", "date", "role")
 
 
 def standardize_features(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """All days with their role in a hold-out, and their features standardised by the training days alone."""
-    scaled = standardize(holdout(read_features(spark, data_dir), test_days))
+    scaled = standardize(holdout(reusable_features(spark, data_dir), test_days))
     return scaled.selectExpr("date", "role", *MODEL_FEATURES, TARGET)
 
 
@@ -46,19 +46,19 @@ def product_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS) -> DataFrame:
     """Store the errors of ridge regression in every fold, and report their mean and spread."""
     output = OutputFolder(spark, output_dir)
-    scores = output.write("fold_scores", _ridge_fold_scores(read_features(spark, data_dir), folds))
+    scores = output.write("fold_scores", _ridge_fold_scores(reusable_features(spark, data_dir), folds))
     output.report(fold_summary=evaluation.summarize_folds(scores))
     return scores
 
 
 def pooled_ridge_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """The fold errors of one ridge model for the daily series of all products, split on shared dates."""
-    return _ridge_fold_scores(read_features(spark, data_dir, "product_id"), folds)
+    return _ridge_fold_scores(reusable_features(spark, data_dir, "product_id"), folds)
 
 
 def cv_summary(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Ridge regression and the last-week baseline on the same test days: each metric's mean and spread."""
-    split = expanding_folds(read_features(spark, data_dir), folds)
+    split = expanding_folds(reusable_features(spark, data_dir), folds)
     models = {"baseline": SeasonalBaseline(), "ridge": Ridge()}
     scores = {name: evaluation.score_folds(model.backtest(split)) for name, model in models.items()}
     return evaluation.summarize_folds(evaluation.stack("model", scores), ["model"])
@@ -66,13 +66,13 @@ def cv_summary(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFr
 
 def ridge_variant_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Whether holiday flags, revenue history and a logarithmic target really improve the ridge forecast."""
-    return experiments.compare_variants(expanding_folds(read_features(spark, data_dir), folds))
+    return experiments.compare_variants(expanding_folds(reusable_features(spark, data_dir), folds))
 
 
 def category_ridge_alpha_search(spark: SparkSession, data_dir: str, min_days: int = 360) -> DataFrame:
     """Choose the ridge penalty of every category with enough days, by backtests on its own folds."""
     keys = ["category_en"]
-    matrix = keep_long_series(read_features(spark, data_dir, *keys), keys, min_days)
+    matrix = keep_long_series(reusable_features(spark, data_dir, *keys), keys, min_days)
     return experiments.search_alpha(expanding_folds(matrix, keys=keys))
 
 
@@ -81,7 +81,7 @@ def category_state_ridge_holdout(
 ) -> DataFrame:
     """One ridge model per category and state, scored against the last-week baseline on the pair's final days."""
     keys = ["category_en", "customer_state"]
-    matrix = keep_long_series(read_features(spark, data_dir, *keys), keys, min_days)
+    matrix = keep_long_series(reusable_features(spark, data_dir, *keys), keys, min_days)
     predictions = Ridge().backtest(holdout(matrix, test_days, keys))
     baseline_mae = forecast_errors(TARGET, SeasonalBaseline().feature)["mae"]
     return aggregate(predictions, [*keys, "train_rows"], **evaluation.ERRORS, baseline_mae=baseline_mae)
@@ -92,7 +92,7 @@ def ridge_model_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     The job fails unless the model that it reads back predicts every day as the fitted one does.
     """
-    matrix = checkpoint(read_features(spark, data_dir))
+    matrix = reusable_features(spark, data_dir)
     path = OutputFolder(spark, output_dir).path_of("ridge_model")
     fitted = Ridge().fit(matrix)
     fitted.save(path)
@@ -117,6 +117,16 @@ def category_next_week_forecast(
     return OutputFolder(spark, output_dir).write("category_forecast", fit_and_forecast(series, days, keys))
 
 
+def forecast_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 30, folds: int = FOLDS) -> DataFrame:
+    """The errors of the recursive forecast by the number of days ahead, which tell how far it can be trusted."""
+    return errors_by_horizon(read_series(spark, data_dir), days, folds=folds)
+
+
+def category_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390) -> DataFrame:
+    """For every category with enough history, whether its next-week forecast beats repeating the last week."""
+    keys = ["category_en"]
+    return errors_by_horizon(keep_long_series(read_series(spark, data_dir, *keys), keys, min_days), days, keys)
+
+
 def _ridge_fold_scores(matrix: DataFrame, folds: int) -> DataFrame:
-    split = expanding_folds(matrix.selectExpr("date", *MODEL_FEATURES, TARGET), folds)
-    return evaluation.score_folds(Ridge().backtest(split), ["train_rows"])
+    return evaluation.score_folds(Ridge().backtest(expanding_folds(matrix, folds)), ["train_rows"])

@@ -40,12 +40,17 @@ def weekday_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.weekday_hour_matrix(read_order_facts(spark, data_dir))
 
 
+def category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of every category."""
+    return totals_as_doubles(revenue.category_revenue(read_item_facts(spark, data_dir)))
+
+
 def top_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, top: int = TOP_CATEGORIES
 ) -> DataFrame:
     """Store every category's revenue and return the largest."""
-    totals = revenue.category_revenue(read_item_facts(spark, data_dir))
-    return revenue.top_categories(OutputFolder(spark, output_dir).write("category_revenue", totals), top)
+    totals = OutputFolder(spark, output_dir).write("category_revenue", category_revenue(spark, data_dir))
+    return revenue.top_categories(totals, top)
 
 
 def state_month_top_categories(spark: SparkSession, data_dir: str, top: int = TOP_CATEGORIES) -> DataFrame:

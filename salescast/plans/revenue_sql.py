@@ -38,6 +38,9 @@ _HOUR_CELLS = ", ".join(f"(sum(paid) FILTER (hour = {hour}))::DOUBLE AS hour_{ho
 WEEKDAY_HOUR_REVENUE = f"""{WITH_MASTER}
 SELECT dayofweek, strftime(date, '%a') AS day_name, {_HOUR_CELLS} FROM master WHERE date IS NOT NULL GROUP BY ALL"""
 
+CATEGORY_REVENUE = f"""{WITH_MASTER}
+SELECT category_en, sum(paid)::DOUBLE AS revenue FROM master WHERE category_en IS NOT NULL GROUP BY category_en"""
+
 TOP_CATEGORIES = f"""{WITH_MASTER}
 SELECT category_en, (row_number() OVER (ORDER BY sum(paid) DESC, category_en))::INT AS revenue_rank,
        sum(paid)::DOUBLE AS revenue, sum(paid)::DOUBLE / 1e6 AS revenue_millions

@@ -16,7 +16,7 @@ from salescast.operators import correlation, distributions, features, profiling,
 from salescast.operators.distributions import PAYMENT_BINS
 from salescast.operators.facts import revenue_by
 from salescast.operators.series import daily_series, summarize_series
-from salescast.plans.inputs import read_features, read_item_facts, read_order_facts
+from salescast.plans.inputs import read_item_facts, read_order_facts, reusable_features
 from salescast.plans.linear_models import TEST_DAYS
 from salescast.runtime import checkpoint, concurrently
 from salescast.sources.outputs import OutputFolder
@@ -117,7 +117,7 @@ def model_evaluation_job(
 
     The baseline needs no training, so it is scored on all days; ``cv_summary`` scores it on the test days only.
     """
-    matrix = checkpoint(read_features(spark, data_dir))
+    matrix = reusable_features(spark, data_dir)
     last_days, split = holdout(matrix, test_days), expanding_folds(matrix, folds)
     held_out, refitted, *backtests = concurrently(
         spark,

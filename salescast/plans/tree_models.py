@@ -7,7 +7,7 @@ from salescast.forecasting.base import Forecaster
 from salescast.forecasting.evaluation import RESIDUAL_BINS
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
 from salescast.forecasting.trees import GradientBoosting, RandomForest
-from salescast.plans.inputs import read_features
+from salescast.plans.inputs import read_features, reusable_features
 from salescast.plans.linear_models import TEST_DAYS
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
@@ -21,7 +21,7 @@ def random_forest_backtest(
     model: Forecaster = RandomForest(),
 ) -> DataFrame:
     """Store a forest's predictions for every fold's test days, and report the errors' mean and spread."""
-    return store_backtest(OutputFolder(spark, output_dir), read_features(spark, data_dir), model, folds)
+    return store_backtest(OutputFolder(spark, output_dir), reusable_features(spark, data_dir), model, folds)
 
 
 def gradient_boosting_backtest(
@@ -32,14 +32,14 @@ def gradient_boosting_backtest(
     model: Forecaster = GradientBoosting(),
 ) -> DataFrame:
     """Store boosted trees' predictions for every fold's test days, and report the errors' mean and spread."""
-    return store_backtest(OutputFolder(spark, output_dir), read_features(spark, data_dir), model, folds)
+    return store_backtest(OutputFolder(spark, output_dir), reusable_features(spark, data_dir), model, folds)
 
 
 def holdout_forecast(
     spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, model: Forecaster = RandomForest()
 ) -> DataFrame:
     """Actual and predicted revenue of the last days, from a model trained on all earlier ones."""
-    backtest = model.backtest(holdout(read_features(spark, data_dir), test_days), with_training=True)
+    backtest = model.backtest(holdout(reusable_features(spark, data_dir), test_days), with_training=True)
     return evaluation.predictions_with_scores(backtest).drop("fold")
 
 
@@ -47,7 +47,7 @@ def pooled_forest_holdout(
     spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, model: Forecaster = RandomForest()
 ) -> DataFrame:
     """Every category's actual and predicted revenue of the last days, from one forest for all categories."""
-    predictions = model.backtest(holdout(read_features(spark, data_dir, "category_en"), test_days))
+    predictions = model.backtest(holdout(checkpoint(read_features(spark, data_dir, "category_en")), test_days))
     return predictions.selectExpr("category_en", "date", "revenue AS actual", "prediction")
 
 
@@ -55,7 +55,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: RandomForest = RandomForest()
 ) -> DataFrame:
     """Rank the features by their importance in a forest fitted on all days, and report the top 15 and top 10."""
-    fitted = model.fit(checkpoint(read_features(spark, data_dir)))
+    fitted = model.fit(reusable_features(spark, data_dir))
     ranked = evaluation.importance_table(spark, fitted.importances())
     leaders = {f"top_{top}_features": ranked.where(f"importance_rank <= {top}") for top in (15, 10)}
     return OutputFolder(spark, output_dir).report(feature_importance=ranked, **leaders)["feature_importance"]
@@ -63,7 +63,7 @@ def feature_importance(
 
 def forest_residuals(spark: SparkSession, data_dir: str, model: Forecaster = RandomForest()) -> DataFrame:
     """What a forest fitted on all days still gets wrong on each of them."""
-    matrix = checkpoint(read_features(spark, data_dir))
+    matrix = reusable_features(spark, data_dir)
     return evaluation.residuals(model.fit(matrix).transform(matrix))
 
 

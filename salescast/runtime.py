@@ -60,6 +60,12 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in running]
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Redistribute rows that are about to get expensive work, if they lie in fewer partitions than there are cores."""
+    narrow = rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if narrow else rows
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -1,0 +1,56 @@
+"""Cutting CSV files of any size into chunks that can be parsed independently.
+
+Spark reads a large file's lines in parallel, but a line break may lie inside a quoted field. It does exactly if
+an odd number of quotes precedes it, so counting quotes per run of lines is enough to find the record boundaries.
+"""
+
+from pyspark.sql import DataFrame
+
+from salescast.functions.expressions import aggregate, extend, over, quoted
+from salescast.operators.joins import attach, broadcast_if_small
+from salescast.runtime import checkpoint
+from salescast.sources.csv_records import header_of
+
+LINES_PER_CHUNK = 5_000
+
+# From inside a quoted field to the end of its record.
+REST_OF_RECORD = r'\A[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n'
+
+
+def cut_into_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """``file_name`` and ``csv_text`` of chunks that each hold the file's header and whole records.
+
+    ``lines`` comes straight from Spark's text reader, with LF as its only separator.
+    """
+    numbered = lines.selectExpr(
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS line",
+        "value || '\\n' AS text",
+    )
+    keys = ["file_name", "run"]
+    texts = aggregate(extend(numbered, run=f"array(block, line DIV {lines_per_chunk})"), keys, text=_joined("line"))
+    runs = checkpoint(extend(texts, rest=f"regexp_substr(text, {quoted([REST_OF_RECORD])})"))
+
+    # Only two numbers per run, never its text, pass through the window over a file.
+    earlier = over(["file_name"], "run", "UNBOUNDED PRECEDING AND 1 PRECEDING")
+    outline = runs.selectExpr(*keys, "rest IS NOT NULL AS closes", """regexp_count(text, '"') AS quotes""")
+    outline = extend(outline, inside=f"coalesce(sum(quotes) {earlier}, 0) % 2 = 1")
+    outline = extend(outline, opener=f"max(CASE WHEN closes OR NOT inside THEN run END) {earlier}")
+
+    # A run that starts inside a field hands the rest of that record to the run in which the record began.
+    placed = extend(attach(runs, outline, keys), overhang="if(inside, coalesce(rest, text), '')")
+    handed = placed.where("inside").selectExpr("file_name", "opener AS run", "run AS origin", "overhang AS text")
+    endings = broadcast_if_small(checkpoint(aggregate(handed, keys, ending=_joined("origin"))))
+    chunks = placed.join(endings, keys, "left").selectExpr(
+        *keys, "substr(text, length(overhang) + 1) || coalesce(ending, '') AS text"
+    )
+    first_records = extend(chunks, record=header_of("text")).where("record != ''")
+    headers = aggregate(first_records, ["file_name"], header="min_by(record, run)", header_run="min(run)")
+    return attach(chunks, headers, ["file_name"]).selectExpr(
+        "file_name", "if(run > header_run, header || '\\n' || text, text) AS csv_text"
+    )
+
+
+def _joined(order: str) -> str:
+    return f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"
