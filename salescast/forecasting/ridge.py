@@ -160,6 +160,7 @@ def _solve_folds(moments: DataFrame, keys: Sequence[str], alphas: Sequence[float
             {**dict(zip(keys, series)), "fold": block + 1, **training.solve_ridge(alpha)}
             for series, of_series in groupby(parts, key=lambda part: part[: len(keys)])
             for block, training in running_moments(part[len(keys) :] for part in of_series)
+            for alpha in alphas
         )
         while solved := list(islice(models, MOMENTS_PER_TASK)):
             yield pd.DataFrame(solved)
