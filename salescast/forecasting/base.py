@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salescast.forecasting.splits import TimeSplit
-from salescast.functions.expressions import extend
+from salescast.operators.joins import union_all
 from salescast.runtime import checkpoint, concurrently
 
 
@@ -36,10 +37,10 @@ class Forecaster(ABC):
         scored = split.rows_by_fold() if with_training else split.test_rows()
 
         def predict(fold: int) -> DataFrame:
-            return checkpoint(self.fit(split.training_rows(fold)).transform(scored.where(f"fold = {fold}")))
+            return checkpoint(self.fit(split.training_rows(fold)).transform(scored.where(F.col("fold") == fold)))
 
         folds = [partial(predict, fold) for fold in range(1, split.folds + 1)]
-        return reduce(DataFrame.unionByName, concurrently(split.rows.sparkSession, folds))
+        return union_all(concurrently(split.rows.sparkSession, folds))
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class SeasonalBaseline(Forecaster):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the earlier revenue as ``prediction``, on the rows that have it."""
-        return extend(rows.dropna(subset=[self.feature]), prediction=self.feature)
+        return rows.where(F.isnotnull(self.feature)).withColumn("prediction", F.col(self.feature))
 
     def backtest(self, split: TimeSplit, with_training: bool = False) -> DataFrame:
         """Predict the rows of all folds at once."""

@@ -1,90 +1,86 @@
 """Scores, comparisons and explanations of predictions. Inputs have the columns ``revenue`` and ``prediction``."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, quoted
+from salescast.functions.columns import named
 from salescast.functions.statistics import forecast_errors
 from salescast.operators.distributions import histogram
 from salescast.operators.features import TARGET
+from salescast.operators.joins import literal_table
 from salescast.operators.ranking import value_counts
 
+METRICS = ("mae", "rmse", "mape")
 RESIDUAL_BINS = 50
 
-ERRORS = forecast_errors(TARGET, "prediction")
+
+def errors(condition: Column | None = None) -> dict[str, Column]:
+    """Aggregates for the ``METRICS``, over the rows that meet ``condition``."""
+    return forecast_errors(TARGET if condition is None else F.when(condition, F.col(TARGET)), "prediction")
 
 
 def score(predictions: DataFrame, keys: Sequence[str] = (), with_nonzero: bool = False) -> DataFrame:
-    """``scored_days``, ``mae``, ``rmse`` and ``mape`` per group.
+    """``scored_days`` and the ``METRICS`` per group.
 
     A single day without revenue makes ``mape`` enormous. ``with_nonzero`` adds ``nonzero_days`` and
     ``mape_nonzero``, which leave such days out.
     """
-    sold = f"{TARGET} != 0"
-    nonzero = {"nonzero_days": f"count_if({sold})", "mape_nonzero": forecast_errors(TARGET, "prediction", sold)["mape"]}
-    return aggregate(predictions, keys, scored_days="count(*)", **ERRORS, **(nonzero if with_nonzero else {}))
+    measures = {"scored_days": F.count("*"), **errors()}
+    if with_nonzero:
+        sold = F.col(TARGET) != 0
+        measures |= {"nonzero_days": F.count_if(sold), "mape_nonzero": errors(sold)["mape"]}
+    return predictions.groupBy(*keys).agg(*named(measures))
 
 
 def score_folds(backtest: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The extent and the errors of every fold's test rows."""
-    return aggregate(
-        backtest.where("role = 'test'"),
-        ["fold", *keys],
-        test_rows="count(*)",
-        test_start="min(date)",
-        test_end="max(date)",
-        **ERRORS,
-    )
+    extent = {"test_rows": F.count("*"), "test_start": F.min("date"), "test_end": F.max("date")}
+    return backtest.where(_is_test()).groupBy("fold", *keys).agg(*named(extent | errors()))
 
 
 def summarize_folds(fold_scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each metric's unweighted mean and population standard deviation over the folds."""
-    metrics = fold_scores.unpivot(list(keys), list(ERRORS), "metric", "value")
-    return aggregate(metrics, [*keys, "metric"], fold_mean="avg(value)", fold_std="stddev_pop(value)")
+    return (
+        fold_scores.unpivot(list(keys), list(METRICS), "metric", "value")
+        .groupBy(*keys, "metric")
+        .agg(F.avg("value").alias("fold_mean"), F.stddev_pop("value").alias("fold_std"))
+    )
 
 
 def average_folds(fold_scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group with all its test rows as ``scored_days`` and each metric's unweighted mean."""
-    means = {f"mean_{metric}": f"avg({metric})" for metric in ERRORS}
-    return aggregate(fold_scores, keys, scored_days="sum(test_rows)", **means)
+    means = [F.avg(metric).alias(f"mean_{metric}") for metric in METRICS]
+    return fold_scores.groupBy(*keys).agg(F.sum("test_rows").alias("scored_days"), *means)
 
 
 def predictions_with_scores(backtest: DataFrame) -> DataFrame:
     """The test days of a backtest made ``with_training``, each with its fold's test errors and training error."""
-    scores = aggregate(
-        backtest,
-        ["fold"],
-        **forecast_errors(TARGET, "prediction", "role = 'test'"),
-        train_rmse=forecast_errors(TARGET, "prediction", "role = 'train'")["rmse"],
-    )
-    days = backtest.where("role = 'test'").selectExpr("fold", "date", f"{TARGET} AS actual", "prediction")
+    is_test = _is_test()
+    scores = backtest.groupBy("fold").agg(*named(errors(is_test)), errors(~is_test)["rmse"].alias("train_rmse"))
+    days = backtest.where(is_test).select("fold", "date", F.col(TARGET).alias("actual"), "prediction")
     # The scores have one row per fold.
     return days.join(F.broadcast(scores), "fold")
 
 
-def stack(label: str, results: Mapping[str, DataFrame]) -> DataFrame:
-    """Results of the same shape in one table, told apart by their names in the column ``label``."""
-    labelled = (rows.selectExpr(f"{quoted([name])} AS {label}", "*") for name, rows in results.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def residuals(predictions: DataFrame) -> DataFrame:
     """Each day's actual revenue, prediction and their difference."""
-    return predictions.selectExpr("date", f"{TARGET} AS actual", "prediction", f"{TARGET} - prediction AS residual")
+    days = predictions.select("date", F.col(TARGET).alias("actual"), "prediction")
+    return days.withColumn("residual", F.col("actual") - F.col("prediction"))
 
 
 def residual_histogram(days: DataFrame, bins: int = RESIDUAL_BINS) -> DataFrame:
     """The days per equal-width bin of their ``residual``; errors without bias pile up around 0."""
-    return histogram(value_counts(days, "residual"), bins).selectExpr(
-        "bin", "lower_edge", "upper_edge", "row_count AS day_count", "sum(row_count) OVER () AS total_days"
-    )
+    counts = histogram(value_counts(days, "residual"), bins).withColumnRenamed("row_count", "day_count")
+    return counts.withColumn("total_days", F.sum("day_count").over(Window.partitionBy()))
 
 
 def importance_table(spark: SparkSession, importances: Mapping[str, float]) -> DataFrame:
     """The features of a fitted model, ranked from the most important; ties go by name."""
-    ranked = sorted(importances.items(), key=lambda entry: (-entry[1], entry[0]))
-    listed = ", ".join(f"({quoted([name])}, {share!r}D, {rank})" for rank, (name, share) in enumerate(ranked, 1))
-    return spark.sql(f"VALUES {listed} AS importances(feature, importance, importance_rank)")
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return literal_table(spark, importances.items(), ["feature", "importance"]).withColumn("importance_rank", rank)
+
+
+def _is_test() -> Column:
+    return F.col("role") == "test"

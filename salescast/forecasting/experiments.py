@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.forecasting.evaluation import ERRORS, average_folds, score_folds, stack
+from salescast.forecasting.evaluation import METRICS, average_folds, score_folds
 from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import TimeSplit
-from salescast.functions.expressions import extend, over
 from salescast.operators.features import MODEL_FEATURES, TARGET
+from salescast.operators.joins import stack
 
 ALPHA_EXPONENTS = (-1, 0, 1, 2, 3, 4, 5)
 
@@ -21,14 +22,17 @@ def search_alpha(split: TimeSplit, exponents: Sequence[int] = ALPHA_EXPONENTS) -
     """Each series' mean errors with the penalties ``10 ** exponent``; the smallest with the lowest MAE is best."""
     backtest = Ridge().backtest(split, alphas=[10.0**exponent for exponent in exponents])
     trial = [*split.keys, "alpha"]
-    means = average_folds(score_folds(backtest, trial), trial)
-    contenders = extend(means, tied=f"mean_mae <= (1 + {TIE_TOLERANCE}D) * min(mean_mae) {over(split.keys)}")
-    return contenders.selectExpr(
-        *split.keys,
-        "int(round(log10(alpha))) AS alpha_exponent",
-        "mean_mae",
-        "mean_rmse",
-        f"alpha = min(CASE WHEN tied THEN alpha END) {over(split.keys)} AS is_best",
+    series, alpha = Window.partitionBy(*split.keys), F.col("alpha")
+    return (
+        average_folds(score_folds(backtest, trial), trial)
+        .withColumn("tied", F.col("mean_mae") <= F.min("mean_mae").over(series) * (1 + TIE_TOLERANCE))
+        .select(
+            *split.keys,
+            F.round(F.log10(alpha)).cast("int").alias("alpha_exponent"),
+            "mean_mae",
+            "mean_rmse",
+            (alpha == F.min(F.when(F.col("tied"), alpha)).over(series)).alias("is_best"),
+        )
     )
 
 
@@ -41,7 +45,7 @@ def compare_variants(split: TimeSplit) -> DataFrame:
         "log_target": _backtest_on_log_scale(split),
     }
     scores = stack("variant", {name: score_folds(backtest, split.keys) for name, backtest in backtests.items()})
-    return scores.select(*split.keys, "variant", "fold", *ERRORS)
+    return scores.select(*split.keys, "variant", "fold", *METRICS)
 
 
 def _ridge_without(*kinds: str) -> Ridge:
@@ -49,5 +53,5 @@ def _ridge_without(*kinds: str) -> Ridge:
 
 
 def _backtest_on_log_scale(split: TimeSplit) -> DataFrame:
-    logged = replace(split, rows=extend(split.rows, log_target=f"log1p(greatest({TARGET}, 0))"))
-    return extend(Ridge(target="log_target").backtest(logged), prediction="expm1(prediction)")
+    logged = replace(split, rows=split.rows.withColumn("log_target", F.log1p(F.greatest(TARGET, F.lit(0.0)))))
+    return Ridge(target="log_target").backtest(logged).withColumn("prediction", F.expm1("prediction"))

@@ -1,83 +1,114 @@
-"""Forecasts past the end of the data, in which each prediction stands in for that day's unknown revenue."""
+"""Forecasts past the end of the data, in which each prediction stands in for that day's unknown revenue.
+
+The input, ``days``, has one row per series and date, and may leave out the days without sales.
+"""
 
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from salescast.forecasting.ridge import Ridge, RidgeModel, linear_prediction
 from salescast.forecasting.splits import FOLDS, expanding_folds
-from salescast.functions.expressions import aggregate, extend, over
 from salescast.functions.holidays import HOLIDAYS
 from salescast.functions.statistics import forecast_errors
-from salescast.operators.features import WARM_UP_DAYS, date_features, feature_matrix, history_features
+from salescast.operators.features import TARGET, WARM_UP_DAYS, date_features, feature_matrix, history_features
 from salescast.operators.joins import attach
+from salescast.operators.series import pack_series
 from salescast.runtime import checkpoint
 
 
-def forecast_ahead(series: DataFrame, model: RidgeModel, days: int, holidays: Collection[date] = HOLIDAYS) -> DataFrame:
-    """Continue every gap-free series that has a model by ``days``; predictions are not clipped."""
-    newest_first = "sort_array(collect_list(struct(date, double(revenue) AS revenue)), false).revenue"
-    origins = aggregate(series, model.keys, last_date="max(date)", known=f"slice({newest_first}, 1, {WARM_UP_DAYS})")
-    forecasts = _continue(attach(origins, model.coefficients, model.keys), model.features, days, holidays)
-    return forecasts.selectExpr(*model.keys, "last_date + horizon AS date", "horizon", "prediction")
+def forecast_ahead(
+    days: DataFrame, model: RidgeModel, horizon: int, keys: Sequence[str] = (), holidays: Collection[date] = HOLIDAYS
+) -> DataFrame:
+    """Continue every series that has a model and a full warm-up by ``horizon`` days; predictions are not clipped.
+
+    A model without keys serves all series.
+    """
+    origins = (
+        pack_series(days, keys)
+        .where(F.col("day_count") >= WARM_UP_DAYS)
+        .select(
+            *keys,
+            F.date_add("first_date", "day_count").alias("date"),
+            F.slice("revenues", -WARM_UP_DAYS, WARM_UP_DAYS).alias("known"),
+        )
+    )
+    forecasts = _continue(model.with_coefficients(origins), model.features, horizon, holidays)
+    return forecasts.select(*keys, "date", "horizon", "prediction")
 
 
 def fit_and_forecast(
-    series: DataFrame,
-    days: int,
+    days: DataFrame,
+    horizon: int,
     keys: Sequence[str] = (),
     ridge: Ridge = Ridge(),
     holidays: Collection[date] = HOLIDAYS,
 ) -> DataFrame:
-    """Fit each series' own ridge model on all its days after the warm-up, and continue it by ``days``."""
-    series = checkpoint(series)
-    return forecast_ahead(series, ridge.fit(feature_matrix(series, keys, holidays=holidays), keys), days, holidays)
+    """Fit each series' own ridge model on all its days after the warm-up, and continue it by ``horizon`` days."""
+    days = checkpoint(days)
+    model = ridge.fit(feature_matrix(days, keys, holidays=holidays), keys)
+    return forecast_ahead(days, model, horizon, keys, holidays)
 
 
-def errors_by_horizon(
-    series: DataFrame,
-    days: int,
+def backtest_horizons(
+    days: DataFrame,
+    horizon: int,
     keys: Sequence[str] = (),
     folds: int = FOLDS,
     ridge: Ridge = Ridge(),
     holidays: Collection[date] = HOLIDAYS,
 ) -> DataFrame:
-    """How the error grows with the distance of the forecast, next to that of repeating the last known week.
+    """Past forecasts by ``date`` and ``horizon``, with the actual revenue and the ``last_week`` known at the time.
 
     A plain backtest always knows yesterday's revenue. Here a whole forecast starts on every test day, from the
-    revenue before it and the model of its fold, and is scored as far as actual revenue reaches.
+    revenue before it and the model of its fold, and goes as far as actual revenue reaches.
     """
-    with_context = extend(
-        checkpoint(series),
-        last_date="date - 1",
-        known=f"reverse(collect_list(double(revenue)) {over(keys, 'date', f'{WARM_UP_DAYS} PRECEDING AND 1 PRECEDING')})",
-        coming=f"collect_list(double(revenue)) {over(keys, 'date', f'CURRENT ROW AND {days - 1} FOLLOWING')}",
+    days = checkpoint(days)
+    split = expanding_folds(feature_matrix(days, keys, holidays=holidays), folds, keys)
+    test_days = ridge.with_fold_models(split.test_rows().select(*keys, "fold", "date"), split)
+    ordinal = F.datediff("date", "first_date") + 1
+    origins = attach(test_days, pack_series(days, keys), keys).withColumns(
+        {
+            "known": F.slice("revenues", ordinal - WARM_UP_DAYS, WARM_UP_DAYS),
+            "coming": F.slice("revenues", ordinal, horizon),
+        }
     )
-    split = expanding_folds(feature_matrix(with_context, keys, holidays=holidays), folds, keys)
-    forecasts = _continue(ridge.with_fold_models(split.test_rows(), split), ridge.features, days, holidays)
-    scored = extend(forecasts, actual="get(coming, horizon - 1)", last_week="get(known, pmod(-horizon, 7))")
-    errors = forecast_errors("actual", "prediction")
-    return aggregate(
-        scored.where("actual IS NOT NULL"),
-        [*keys, "horizon"],
-        forecasts="count(*)",
-        mae=errors["mae"],
-        rmse=errors["rmse"],
-        baseline_mae=forecast_errors("actual", "last_week")["mae"],
+    step = F.col("horizon") - 1
+    return (
+        _continue(origins, ridge.features, horizon, holidays)
+        .where(step < F.size("coming"))
+        .withColumns({TARGET: F.get("coming", step), "last_week": F.element_at("known", step % 7 - 7)})
+        .select(*keys, "fold", "date", "horizon", TARGET, "prediction", "last_week")
     )
 
 
-def _continue(origins: DataFrame, features: Sequence[str], days: int, holidays: Collection[date]) -> DataFrame:
-    """One row per ``horizon`` for rows with coefficients, a ``last_date`` and its ``known`` revenues, newest first.
+def errors_by_horizon(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """How the error of past forecasts grows with their distance, next to that of repeating the last known week."""
+    errors = forecast_errors(TARGET, "prediction")
+    return forecasts.groupBy(*keys, "horizon").agg(
+        F.count("*").alias("forecasts"),
+        errors["mae"].alias("mae"),
+        errors["rmse"].alias("rmse"),
+        forecast_errors(TARGET, "last_week")["mae"].alias("baseline_mae"),
+    )
+
+
+def _continue(origins: DataFrame, features: Sequence[str], horizon: int, holidays: Collection[date]) -> DataFrame:
+    """One row per day ahead for rows with coefficients, a first ``date`` to predict and the revenues ``known`` before.
 
-    A fold over the horizons puts one prediction after the other in front of those revenues. So the whole
-    forecast is a single expression, however far it reaches.
+    A fold over the coming days appends one prediction after the other to those revenues. So the whole forecast is
+    a single expression, however far it reaches.
     """
-    if days < 1:
+    if horizon < 1:
         raise ValueError("A forecast must reach at least one day ahead.")
-    values = history_features("element_at(recent, {})") | date_features("(last_date + step)", holidays)
-    prediction = linear_prediction([values[name] for name in features])
-    continued = f"aggregate(sequence(1, {days}), known, (recent, step) -> concat(array({prediction}), recent))"
-    steps = origins.selectExpr("*", f"posexplode(reverse(slice({continued}, 1, {days}))) AS (horizon, prediction)")
-    return extend(steps, horizon="horizon + 1")
+
+    def append_prediction(revenues: Column, step: Column) -> Column:
+        values = history_features(lambda back: F.element_at(revenues, -back))
+        values |= date_features(F.date_add("date", step), holidays)
+        return F.concat(revenues, F.array(linear_prediction(values[name] for name in features)))
+
+    continued = F.aggregate(F.sequence(F.lit(0), F.lit(horizon - 1)), "known", append_prediction)
+    steps = origins.select("*", F.posexplode(F.slice(continued, -horizon, horizon)).alias("step", "prediction"))
+    return steps.withColumns({"date": F.date_add("date", "step"), "horizon": F.col("step") + 1})

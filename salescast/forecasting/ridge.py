@@ -2,40 +2,42 @@
 
 MLlib fits one model per pass over the data. Here every task reduces its rows to the moments of each series and
 block of days, only those are shuffled, and each series' models are solved from them. A fold's training moments
-are those of all earlier blocks, so further folds and penalties cost no further pass. Prediction is plain SQL.
+are those of all earlier blocks, so further folds and penalties cost no further pass. Prediction stays in the JVM.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, groupby, islice
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.forecasting.base import Forecaster
 from salescast.forecasting.moments import Moments, running_moments
 from salescast.forecasting.splits import TimeSplit
-from salescast.functions.expressions import added, extend, quoted
+from salescast.functions.columns import ColumnOrName, add_up, as_column, as_double
 from salescast.operators.features import MODEL_FEATURES, TARGET
-from salescast.operators.joins import attach
+from salescast.operators.joins import attach, broadcast_if_small
 from salescast.runtime import checkpoint
+from salescast.sources.schemas import ddl
 
 # A task passes its moments on whenever it holds this many, which bounds its memory.
 MOMENTS_PER_TASK = 5_000
 
-_MOMENT_FIELDS = ("block int", "rows bigint", "means array<double>", "scatter array<double>")
-_MODEL_FIELDS = (
-    "fold int",
-    "alpha double",
-    "train_rows bigint",
-    "intercept double",
-    "means array<double>",
-    "scales array<double>",
-    "weights array<double>",
-    "constant double",
-    "slopes array<double>",
-)
+_VECTOR = "array<double>"
+_MOMENT_COLUMNS = {"block": "int", "rows": "bigint", "means": _VECTOR, "scatter": _VECTOR}
+_MODEL_COLUMNS = {
+    "fold": "int",
+    "alpha": "double",
+    "train_rows": "bigint",
+    "intercept": "double",
+    "means": _VECTOR,
+    "scales": _VECTOR,
+    "weights": _VECTOR,
+    "constant": "double",
+    "slopes": _VECTOR,
+}
 
 
 @dataclass(frozen=True)
@@ -46,22 +48,25 @@ class RidgeModel:
     features: tuple[str, ...]
     keys: tuple[str, ...] = ()
 
+    def with_coefficients(self, rows: DataFrame) -> DataFrame:
+        """The rows of the series that have a model, with what ``linear_prediction`` needs."""
+        return attach(rows, self.coefficients.select(*self.keys, "constant", "slopes"), self.keys)
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to the rows of the series that have a model."""
-        prediction = f"{linear_prediction(self.features)} AS prediction"
-        return attach(rows, self.coefficients, self.keys).selectExpr(*rows.columns, prediction)
+        return self.with_coefficients(rows).select(*rows.columns, linear_prediction(self.features).alias("prediction"))
 
     def terms(self) -> DataFrame:
         """One row per feature with its mean, scale and standardised weight, and one for the intercept."""
-        names = f"array({quoted([*self.features, 'intercept'])})"
-        zipped = f"arrays_zip({names}, means, scales, array_append(weights, intercept))"
-        return self.coefficients.selectExpr(*self.keys, f"inline({zipped}) AS (term, feature_mean, feature_scale, weight)")
+        weights = F.array_append("weights", F.col("intercept"))
+        terms = F.inline(F.arrays_zip(F.lit([*self.features, "intercept"]), "means", "scales", weights))
+        return self.coefficients.select(*self.keys, terms.alias("term", "feature_mean", "feature_scale", "weight"))
 
     def save(self, path: str) -> None:
         """Store the weights with their scaling and feature order, as Parquet."""
         layout = {"features": self.features, "series_keys": self.keys}
-        listed = {name: f"CAST(array({quoted(values)}) AS array<string>)" for name, values in layout.items()}
-        extend(self.coefficients, **listed).write.mode("overwrite").parquet(path)
+        listed = {name: F.lit(list(values)).cast("array<string>") for name, values in layout.items()}
+        self.coefficients.withColumns(listed).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RidgeModel":
@@ -86,7 +91,7 @@ class Ridge(Forecaster):
 
     def fit(self, rows: DataFrame, keys: Sequence[str] = ()) -> RidgeModel:
         """One model on all rows or, with ``keys``, one per series."""
-        one_block = TimeSplit(extend(rows, block="0"), 1, tuple(keys))
+        one_block = TimeSplit(rows.withColumn("block", F.lit(0)), 1, tuple(keys))
         coefficients = checkpoint(self._fit_folds(one_block, [self.alpha]).drop("fold"))
         if not keys and coefficients.isEmpty():
             raise ValueError("There are no rows with complete features to fit a model on.")
@@ -95,14 +100,16 @@ class Ridge(Forecaster):
     def backtest(self, split: TimeSplit, with_training: bool = False, alphas: Sequence[float] = ()) -> DataFrame:
         """Predict every fold, once for each of ``alphas`` if given; adds ``alpha`` and ``train_rows`` as well."""
         scored = split.rows_by_fold() if with_training else split.test_rows()
-        columns = (*scored.columns, "alpha", "train_rows", f"{linear_prediction(self.features)} AS prediction")
-        return self.with_fold_models(scored, split, alphas).selectExpr(*columns)
+        fitted = self.with_fold_models(scored, split, alphas)
+        return fitted.withColumn("prediction", linear_prediction(self.features)).drop("constant", "slopes")
 
     def with_fold_models(self, rows: DataFrame, split: TimeSplit, alphas: Sequence[float] = ()) -> DataFrame:
         """Fit the models of a split and put their coefficients on the rows of their series and ``fold``."""
+        fold = [*split.keys, "fold"]
         models = self._fit_folds(split, alphas or [self.alpha])
+        models = models.select(*fold, "alpha", "train_rows", "constant", "slopes")
         # Without keys there is one model per fold and penalty, whatever the size of the data.
-        return rows.join(models if split.keys else F.broadcast(models), [*split.keys, "fold"])
+        return rows.join(broadcast_if_small(models) if split.keys else F.broadcast(models), fold)
 
     def _fit_folds(self, split: TimeSplit, alphas: Sequence[float]) -> DataFrame:
         if min(alphas) <= 0:
@@ -111,14 +118,15 @@ class Ridge(Forecaster):
         return _solve_folds(moments, split.keys, [float(alpha) for alpha in alphas])
 
 
-def linear_prediction(features: Sequence[str]) -> str:
-    """The prediction for the given feature expressions, on rows that carry a model's coefficients."""
-    return added(["constant", *(f"get(slopes, {at}) * ({value})" for at, value in enumerate(features))])
+def linear_prediction(features: Iterable[ColumnOrName]) -> Column:
+    """The prediction for the given feature values, on rows that carry a model's ``constant`` and ``slopes``."""
+    slopes = F.col("slopes")
+    return add_up([F.col("constant"), *(F.get(slopes, at) * as_column(value) for at, value in enumerate(features))])
 
 
-def _schema(rows: DataFrame, keys: Sequence[str], fields: Sequence[str]) -> str:
+def _schema(rows: DataFrame, keys: Sequence[str], columns: dict[str, str]) -> str:
     types = dict(rows.dtypes)
-    return ", ".join([*(f"{key} {types[key]}" for key in keys), *fields])
+    return ddl({key: types[key] for key in keys} | columns)
 
 
 def _block_moments(rows: DataFrame, keys: Sequence[str], columns: list[str]) -> DataFrame:
@@ -129,7 +137,7 @@ def _block_moments(rows: DataFrame, keys: Sequence[str], columns: list[str]) ->
         totals = {}
 
         def drain() -> pd.DataFrame:
-            records = [(*key, rows, means, scatter.ravel()) for key, (rows, means, scatter) in totals.items()]
+            records = [(*key, count, means, scatter.ravel()) for key, (count, means, scatter) in totals.items()]
             totals.clear()
             return pd.DataFrame(records, columns=[*group, *Moments._fields])
 
@@ -137,21 +145,21 @@ def _block_moments(rows: DataFrame, keys: Sequence[str], columns: list[str]) ->
             complete = batch.dropna()
             values = complete[columns].to_numpy()
             for key, members in complete.groupby(group, sort=False).indices.items():
-                label = key if keys else (key,)
+                label = key if isinstance(key, tuple) else (key,)
                 totals[label] = Moments.of(values[members]).merge(totals.get(label))
             if len(totals) >= MOMENTS_PER_TASK:
                 yield drain()
         if totals:
             yield drain()
 
-    numeric = rows.selectExpr(*group, *(f"double({name}) AS {name}" for name in columns))
-    return numeric.mapInPandas(reduce_task, _schema(rows, keys, _MOMENT_FIELDS))
+    return rows.select(*group, *map(as_double, columns)).mapInPandas(reduce_task, _schema(rows, keys, _MOMENT_COLUMNS))
 
 
 def _solve_folds(moments: DataFrame, keys: Sequence[str], alphas: Sequence[float]) -> DataFrame:
     """Per series, fold and penalty, the model trained on all blocks before the fold.
 
     Tasks stream through moments sorted by series, which is far cheaper than a call into Python for each series.
+    A series arrives as at most one row per block and task that saw it, however many days or products it pools.
     """
 
     def solve_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,5 +173,5 @@ def _solve_folds(moments: DataFrame, keys: Sequence[str], alphas: Sequence[float
         while solved := list(islice(models, MOMENTS_PER_TASK)):
             yield pd.DataFrame(solved)
 
-    gathered = moments.repartition(*keys) if keys else moments.repartition(1)
-    return gathered.sortWithinPartitions(*keys, "block").mapInPandas(solve_task, _schema(moments, keys, _MODEL_FIELDS))
+    in_order = (moments.repartition(*keys) if keys else moments.repartition(1)).sortWithinPartitions(*keys, "block")
+    return in_order.mapInPandas(solve_task, _schema(moments, keys, _MODEL_COLUMNS))

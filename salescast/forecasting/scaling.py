@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salescast.forecasting.splits import TimeSplit
-from salescast.functions.expressions import aggregate, extend
+from salescast.functions.columns import as_double
 from salescast.functions.statistics import varies
 from salescast.operators.features import MODEL_FEATURES
 from salescast.operators.joins import attach
@@ -15,18 +16,22 @@ def standardize(split: TimeSplit, features: Sequence[str] = MODEL_FEATURES) -> D
     """Each fold's rows, with the features centred and scaled by that fold's training rows.
 
     The scale is the population standard deviation, or 1 for a feature that is constant in training.
+    MLlib's ``StandardScaler`` would use the sample deviation, and could not fit several folds or series at once.
     """
     group = [*split.keys, "fold"]
     rows = split.rows_by_fold()
-    cells = rows.where("role = 'train'").selectExpr(
-        *group, f"posexplode(array({', '.join(f'double({name})' for name in features)})) AS (position, value)"
+    in_order = F.sort_array(F.collect_list(F.struct("position", "mean", "scale")))
+    scaling = (
+        rows.where(F.col("role") == "train")
+        .select(*group, F.posexplode(F.array(*map(as_double, features))).alias("position", "value"))
+        .groupBy(*group, "position")
+        .agg(
+            F.when(varies("value"), F.avg("value")).otherwise(F.min("value")).alias("mean"),
+            F.when(varies("value"), F.stddev_pop("value")).otherwise(1).alias("scale"),
+        )
+        .groupBy(*group)
+        .agg(in_order["mean"].alias("means"), in_order["scale"].alias("scales"))
     )
-    per_feature = aggregate(
-        cells,
-        [*group, "position"],
-        mean=f"if({varies('value')}, avg(value), min(value))",
-        scale=f"if({varies('value')}, stddev_pop(value), 1)",
-    )
-    scaling = aggregate(per_feature, group, scaling="sort_array(collect_list(struct(position, mean, scale)))")
-    scaled = {name: f"({name} - scaling[{at}].mean) / scaling[{at}].scale" for at, name in enumerate(features)}
-    return extend(attach(rows, scaling, group), **scaled).drop("scaling")
+    means, scales = F.col("means"), F.col("scales")
+    scaled = {name: (F.col(name) - means[at]) / scales[at] for at, name in enumerate(features)}
+    return attach(rows, scaling, group).withColumns(scaled).drop("means", "scales")

@@ -1,11 +1,12 @@
 """Time-ordered splits, in which a model is only ever trained on days before those it is tested on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend, over
+from salescast.functions.columns import add_up
 
 FOLDS = 5
 HOLDOUT_DAYS = 120
@@ -28,45 +29,59 @@ class TimeSplit:
 
     def training_rows(self, fold: int) -> DataFrame:
         """The rows that the model of ``fold`` may learn from."""
-        return self.rows.where(f"block < {fold}")
+        return self.rows.where(F.col("block") < fold)
 
     def test_rows(self) -> DataFrame:
         """Every test row once, with its ``fold``."""
-        return extend(self.rows.where("block > 0"), fold="block", role="'test'")
+        return self.rows.where(F.col("block") > 0).withColumns({"fold": F.col("block"), "role": F.lit("test")})
 
     def rows_by_fold(self) -> DataFrame:
         """Every row once per ``fold`` it takes part in, with its ``role`` there: ``train`` or ``test``."""
-        repeated = self.rows.selectExpr("*", f"explode(sequence(greatest(block, 1), {self.folds})) AS fold")
-        return extend(repeated, role="if(fold = block, 'test', 'train')")
+        folds = F.sequence(F.greatest("block", F.lit(1)), F.lit(self.folds))
+        role = F.when(F.col("fold") == F.col("block"), "test").otherwise("train")
+        return self.rows.withColumn("fold", F.explode(folds)).withColumn("role", role)
 
 
 def expanding_folds(rows: DataFrame, folds: int = FOLDS, keys: Sequence[str] = ()) -> TimeSplit:
     """Growing training sets, each tested on the next ``days // (folds + 1)`` days; the last ends with the data."""
     if folds < 2:
         raise ValueError("A backtest needs at least two folds; use a hold-out for one.")
-    return _split(rows, keys, folds, f"_days DIV {folds + 1}", folds + 1, f"{folds} folds need")
+    need = f"{folds} folds need at least {folds + 1} days with complete features"
+    return _split(rows, keys, folds, lambda day_count: F.floor(day_count / (folds + 1)), need)
 
 
 def holdout(rows: DataFrame, days: int = HOLDOUT_DAYS, keys: Sequence[str] = ()) -> TimeSplit:
     """A single fold that tests on the last ``days`` dates and trains on all earlier ones."""
     if days < 1:
         raise ValueError("A hold-out needs at least one day.")
-    return _split(rows, keys, 1, str(days), days + 1, f"To leave training rows, a hold-out of {days} days needs")
-
-
-def _split(rows: DataFrame, keys: Sequence[str], folds: int, block_days: str, min_days: int, need: str) -> TimeSplit:
-    too_short = f"{need} at least {min_days} days with complete features"
-    position = {"_days": f"count(*) {over(keys)}", "_day": f"row_number() {over(keys, 'date')}"}
-    block = f"int(greatest(0, {folds} - (_days - _day) DIV greatest({block_days}, 1)))"
+    need = f"To leave training rows, a hold-out of {days} days needs at least {days + 1} days with complete features"
+    return _split(rows, keys, 1, lambda day_count: F.lit(days), need)
+
+
+def _split(
+    rows: DataFrame, keys: Sequence[str], folds: int, test_days: Callable[[Column], Column], need: str
+) -> TimeSplit:
+    """Count off ``folds`` test blocks from the last day; ``test_days`` gives their length for a number of days."""
+    series = Window.partitionBy(*keys)
+    day_count = F.count("*").over(series)
+    later_days = day_count - F.row_number().over(series.orderBy("date"))
+    length = test_days(day_count)
+    long_enough = (length > 0) & (length * folds < day_count)
+    block = F.when(long_enough, F.greatest(F.lit(0), folds - (later_days / length).cast("int")))
     if keys:
-        checked = f"if(_days >= {min_days}, {block}, raise_error('{too_short} in every series.'))"
-        return TimeSplit(extend(extend(rows, **position), block=checked).drop(*position), folds, tuple(keys))
+        checked = block.otherwise(F.raise_error(f"{need} per series."))
+        return TimeSplit(rows.withColumn("block", checked), folds, tuple(keys))
 
     # Shared blocks are cut on the distinct dates; only their first days come back, to be used as literals.
-    dates = extend(extend(rows.select("date").distinct(), **position), block=block)
-    blocks = aggregate(dates, ["block"], first_day="unix_date(min(date))", days="count(*)").collect()
-    found = sum(block.days for block in blocks)
-    if found < min_days:
-        raise ValueError(f"{too_short}; there are {found}.")
-    begun = " + ".join(f"int(unix_date(date) >= {block.first_day})" for block in blocks)
-    return TimeSplit(extend(rows, block=f"{begun} - 1"), folds)
+    blocks = (
+        rows.select("date")
+        .distinct()
+        .withColumn("block", block)
+        .groupBy("block")
+        .agg(F.unix_date(F.min("date")).alias("first_day"), F.count("*").alias("days"))
+        .collect()
+    )
+    if len(blocks) <= folds:
+        raise ValueError(f"{need}; there are {sum(found.days for found in blocks)}.")
+    begun = [(F.unix_date("date") >= found.first_day).cast("int") for found in blocks if found.block > 0]
+    return TimeSplit(rows.withColumn("block", add_up(begun)), folds)

@@ -11,8 +11,10 @@ from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salescast.forecasting.base import Forecaster
+from salescast.functions.columns import add_up, as_double
 from salescast.operators.features import MODEL_FEATURES, TARGET
 from salescast.runtime import checkpoint, concurrently
 
@@ -39,8 +41,8 @@ class AveragedModel:
         scored = _assemble(rows, self.features)
         for number, member in enumerate(self.members):
             scored = member.transform(scored).withColumnRenamed("prediction", f"_member_{number}")
-        total = " + ".join(f"{weight} * _member_{number}" for number, weight in enumerate(self.weights))
-        return scored.selectExpr(*rows.columns, f"({total}) / {sum(self.weights)} AS prediction")
+        total = add_up([F.col(f"_member_{number}") * weight for number, weight in enumerate(self.weights)])
+        return scored.select(*rows.columns, (total / sum(self.weights)).alias("prediction"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that the trees' splits remove; all 0 if no tree splits."""
@@ -66,11 +68,11 @@ class MLlibForecaster(Forecaster):
     def fit(self, rows: DataFrame) -> AveragedModel:
         """Train on the complete rows of a feature matrix."""
         columns = [*self.features, "label"]
-        examples = rows.selectExpr(*self.features, f"double({self.target}) AS label", "xxhash64(*) AS _place").dropna()
+        examples = rows.select(*self.features, as_double(self.target).alias("label")).dropna()
         row_count = examples.count()
         if row_count == 0:
             raise ValueError("There are no rows with complete features to fit a model on.")
-        spread = examples.repartition(math.ceil(row_count / ROWS_PER_TASK), "_place").sortWithinPartitions(*columns)
+        spread = examples.repartition(math.ceil(row_count / ROWS_PER_TASK), *columns).sortWithinPartitions(*columns)
         training = checkpoint(_assemble(spread, self.features).select("features", "label"))
         estimators, weights = zip(*self.estimators(row_count))
         members = concurrently(rows.sparkSession, [partial(estimator.fit, training) for estimator in estimators])
@@ -98,15 +100,23 @@ class RandomForest(MLlibForecaster):
     seed: int = SEED
 
     def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
-        """The trees divided into groves. MLlib runs one task per partition, which would leave few rows to one core."""
+        """The trees divided into groves; MLlib runs one task per partition, so few rows would use one core."""
+        if row_count < 2 * self.min_leaf_rows:
+            # No tree can split, and MLlib's bootstrap would leave some without any row, to predict 0.
+            return [(RandomForestRegressor(numTrees=1, maxDepth=0, bootstrap=False), 1)]
         groves = max(1, min(MAX_GROVES, self.trees, row_count * self.trees // MIN_GROVE_WORK))
-        settings = {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows, "featureSubsetStrategy": "all"}
         sizes = [len(range(grove, self.trees, groves)) for grove in range(groves)]
         # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-        return [
-            (RandomForestRegressor(numTrees=size, seed=self.seed + (grove << 32), **settings), size)
-            for grove, size in enumerate(sizes)
-        ]
+        return [(self._grove(size, self.seed + (grove << 32)), size) for grove, size in enumerate(sizes)]
+
+    def _grove(self, trees: int, seed: int) -> Estimator:
+        return RandomForestRegressor(
+            numTrees=trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy="all",
+            seed=seed,
+        )
 
 
 @dataclass(frozen=True)

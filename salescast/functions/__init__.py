@@ -1,4 +1 @@
-"""Column expressions, as Spark SQL text.
-
-Text nests inside lambdas and aggregates alike, and a whole formula reaches the JVM in one call.
-"""
+"""Column expressions for dates, holidays, money and statistics, made of built-in functions only."""

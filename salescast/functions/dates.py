@@ -1,59 +1,73 @@
 """Calendar arithmetic on dates and zone-less timestamps, independent of time zone and locale."""
 
-SECONDS_PER_DAY = 86_400
+import calendar
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def time_parts(timestamp: str) -> dict[str, str]:
+from salescast.functions.columns import ColumnOrName, as_column
+
+
+def time_parts(timestamp: ColumnOrName) -> dict[str, Column]:
     """The date, year, month, quarter, hour and weekday (Monday is 0) of a timestamp."""
     return {
-        "date": f"date({timestamp})",
-        "year": f"year({timestamp})",
-        "month": f"month({timestamp})",
-        "quarter": f"quarter({timestamp})",
-        "hour": f"hour({timestamp})",
-        "dayofweek": f"weekday({timestamp})",
+        "date": F.to_date(timestamp),
+        "year": F.year(timestamp),
+        "month": F.month(timestamp),
+        "quarter": F.quarter(timestamp),
+        "hour": F.hour(timestamp),
+        "dayofweek": F.weekday(timestamp),
     }
 
 
-def elapsed_days(start: str, end: str) -> str:
+def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed time in days, floored: 23:00 to 01:00 is 0, and minus one hour is -1."""
-    return f"int(floor(CAST({end} - {start} AS decimal(20,6)) / {SECONDS_PER_DAY}))"
+    elapsed = as_column(end) - as_column(start)
+    truncated = F.extract(F.lit("DAY"), elapsed)
+    return truncated - (elapsed < F.make_dt_interval(truncated)).cast("int")
 
 
-def is_weekend(day: str) -> str:
+def is_weekend(day: ColumnOrName) -> Column:
     """True on Saturdays and Sundays."""
-    return f"(weekday({day}) >= 5)"
+    return F.weekday(day) >= int(calendar.SATURDAY)
 
 
-def calendar_features(day: str) -> dict[str, str]:
-    """Where a day falls in its week, month and year."""
+def calendar_features(day: ColumnOrName) -> dict[str, Column]:
+    """Where a day falls in its week, month and year; weeks are numbered as in ISO 8601."""
     return {
-        "month": f"month({day})",
-        "quarter": f"quarter({day})",
-        "dayofweek": f"weekday({day})",
-        "day": f"dayofmonth({day})",
-        "is_weekend": f"int({is_weekend(day)})",
-        "days_to_month_end": f"datediff(last_day({day}), {day})",
-        "week_of_year": f"weekofyear({day})",
+        "month": F.month(day),
+        "quarter": F.quarter(day),
+        "dayofweek": F.weekday(day),
+        "day": F.dayofmonth(day),
+        "is_weekend": is_weekend(day).cast("int"),
+        "days_to_month_end": F.datediff(F.last_day(day), day),
+        "week_of_year": F.weekofyear(day),
     }
 
 
-def cyclical_features(day: str) -> dict[str, str]:
+def cyclical_features(day: ColumnOrName) -> dict[str, Column]:
     """Month and weekday as points on a circle, so that a model sees December next to January."""
-    angles = {"month": f"2 * pi() * month({day}) / 12", "dayofweek": f"2 * pi() * weekday({day}) / 7"}
-    return {f"{name}_{wave}": f"{wave}({angle})" for name, angle in angles.items() for wave in ("sin", "cos")}
+    in_year = F.month(day) * math.tau / 12
+    in_week = F.weekday(day) * math.tau / 7
+    return {
+        "month_sin": F.sin(in_year),
+        "month_cos": F.cos(in_year),
+        "dayofweek_sin": F.sin(in_week),
+        "dayofweek_cos": F.cos(in_week),
+    }
 
 
-def month_start(day: str) -> str:
+def month_start(day: ColumnOrName) -> Column:
     """The first day of the month."""
-    return f"trunc({day}, 'month')"
+    return F.trunc(day, "month")
 
 
-def month_label(day: str) -> str:
-    """The month as ``yyyy-MM``."""
-    return f"substring_index(string({day}), '-', 2)"
+def month_label(day: ColumnOrName) -> Column:
+    """The month as ``yyyy-MM``; ``date_format`` would go through the session's time zone."""
+    return F.substring_index(as_column(day).cast("string"), "-", 2)
 
 
-def months_apart(earlier: str, later: str) -> str:
+def months_apart(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar months between two days: 31 January to 1 February is 1."""
-    return f"(12 * (year({later}) - year({earlier})) + month({later}) - month({earlier}))"
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)

@@ -5,6 +5,11 @@ from collections.abc import Collection, Iterable
 from datetime import date, timedelta
 from types import MappingProxyType
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salescast.functions.columns import ColumnOrName
+
 # Brazil's national holidays that fall on the same month and day every year.
 FIXED_HOLIDAYS = ("01-01", "04-21", "05-01", "09-07", "10-12", "11-02", "11-15", "12-25")
 
@@ -27,14 +32,13 @@ def holiday_calendar(years: Iterable[int]) -> dict[date, str]:
 HOLIDAYS = MappingProxyType(holiday_calendar((2016, 2017, 2018)))
 
 
-def is_holiday(day: str, holidays: Collection[date] = HOLIDAYS) -> str:
-    """True if ``day`` is one of ``holidays``. The dates are literals, so no join is needed."""
-    literals = ", ".join(f"DATE'{holiday}'" for holiday in holidays)
-    return f"({day} IN ({literals}))" if holidays else "false"
+def holiday_features(day: ColumnOrName, holidays: Collection[date] = HOLIDAYS) -> dict[str, Column]:
+    """Independent 0/1 flags for a holiday today, tomorrow and yesterday. The dates are literals, so nothing joins."""
+    day_numbers = [F.lit((holiday - date(1970, 1, 1)).days) for holiday in holidays]
+    offsets = {"is_holiday": 0, "is_pre_holiday": 1, "is_post_holiday": -1}
+    return {flag: (F.unix_date(day) + offset).isin(day_numbers).cast("int") for flag, offset in offsets.items()}
 
 
-def holiday_features(day: str, holidays: Collection[date] = HOLIDAYS) -> dict[str, str]:
-    """Independent 0/1 flags for a holiday today, tomorrow and yesterday."""
-    offsets = {"is_holiday": 0, "is_pre_holiday": 1, "is_post_holiday": -1}
-    days = {flag: f"date_add({day}, {offset})" for flag, offset in offsets.items()}
-    return {flag: f"int({is_holiday(shifted, holidays)})" for flag, shifted in days.items()}
+def is_holiday(day: ColumnOrName, holidays: Collection[date] = HOLIDAYS) -> Column:
+    """True if ``day`` is one of ``holidays``."""
+    return holiday_features(day, holidays)["is_holiday"] == 1

@@ -1,34 +1,44 @@
 """Money is summed and compared as decimals, so that totals and ties never depend on partitioning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from salescast.functions.expressions import extend
+from salescast.functions.columns import ColumnOrName, as_column, as_double
 
 AMOUNT_DIGITS = 18
 AMOUNT = f"decimal({AMOUNT_DIGITS},2)"
 TOTAL = "decimal(28,2)"
 
 
-def mean_amount(amount: str, condition: str = "true") -> str:
-    """Aggregate: the mean of the amounts that meet ``condition``; exactly 0 if they cancel out."""
-    chosen = f"CASE WHEN {condition} THEN {amount} END"
-    return f"try_divide(double(sum({chosen})), count({chosen}))"
+def total(amount: ColumnOrName) -> Column:
+    """Aggregate: the exact sum, in a type that can be summed again without growing."""
+    return F.sum(amount).cast(TOTAL)
 
 
-def ratio(part: str, whole: str) -> str:
+def mean_amount(amount: ColumnOrName) -> Column:
+    """Aggregate: the mean as a double, which is exactly 0 if the amounts cancel out."""
+    return ratio(F.sum(amount), F.count(amount))
+
+
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part / whole`` as a double; null if ``whole`` is 0."""
-    return f"try_divide(double({part}), double({whole}))"
+    return F.try_divide(as_double(part), as_double(whole))
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a percentage of ``whole``; null if ``whole`` is 0."""
-    return ratio(f"100 * ({part})", whole)
+    return ratio(as_column(part) * 100, whole)
 
 
-def percent_change(value: str, base: str) -> str:
+def percent_change(value: ColumnOrName, base: ColumnOrName) -> Column:
     """By how many percent ``value`` differs from ``base``; null if ``base`` is 0."""
-    return f"({ratio(value, base)} - 1) * 100"
+    return (ratio(value, base) - 1) * 100
+
+
+def in_millions(amount: ColumnOrName) -> Column:
+    """The amount divided by a million, unrounded."""
+    return as_double(amount) / 1e6
 
 
 def totals_as_doubles(rows: DataFrame) -> DataFrame:
@@ -38,4 +48,4 @@ def totals_as_doubles(rows: DataFrame) -> DataFrame:
         for field in rows.schema
         if isinstance(field.dataType, DecimalType) and field.dataType.precision > AMOUNT_DIGITS
     ]
-    return extend(rows, **{name: f"double(`{name}`)" for name in totals})
+    return rows.withColumns({name: as_double(name) for name in totals})

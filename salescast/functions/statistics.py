@@ -1,25 +1,31 @@
 """Aggregate expressions for correlation and forecast error."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from salescast.functions.columns import ColumnOrName, as_double
+
 # Added to the actual value in the percentage error, so that a day without revenue has a finite one.
 MAPE_EPSILON = 1e-8
 
 
-def varies(value: str) -> str:
+def varies(value: ColumnOrName) -> Column:
     """Whether a column holds two different values. Unlike a variance, this is free of rounding noise."""
-    return f"(min({value}) < max({value}))"
+    return F.min(value) < F.max(value)
 
 
-def pearson(x: str, y: str) -> str:
-    """Pearson's r over complete pairs; null, where ``corr`` would fail, if either side is constant."""
-    coefficient = f"covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y}))"
-    return f"CASE WHEN {varies(x)} AND {varies(y)} THEN greatest(-1D, least(1D, {coefficient})) END"
+def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
+    """Pearson's r of columns that are null on the same rows; null, where ``corr`` would fail, if one is constant."""
+    coefficient = F.covar_pop(x, y) / (F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(varies(x) & varies(y), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient)))
 
 
-def forecast_errors(actual: str, prediction: str, condition: str = "true") -> dict[str, str]:
-    """Mean absolute, root mean squared and mean absolute percentage error where ``condition`` holds."""
-    error = f"(CASE WHEN {condition} THEN double({actual} - {prediction}) END)"
+def forecast_errors(actual: ColumnOrName, prediction: ColumnOrName, eps: float = MAPE_EPSILON) -> dict[str, Column]:
+    """Mean absolute, root mean squared and mean absolute percentage error over the rows that have both values."""
+    actual = as_double(actual)
+    error = actual - as_double(prediction)
     return {
-        "mae": f"avg(abs({error}))",
-        "rmse": f"sqrt(avg({error} * {error}))",
-        "mape": f"100 * avg(abs({error} / (double({actual}) + {MAPE_EPSILON}D)))",
+        "mae": F.avg(F.abs(error)),
+        "rmse": F.sqrt(F.avg(error * error)),
+        "mape": F.avg(F.abs(error / (actual + eps))) * 100,
     }

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from salescast.functions.dates import month_label
-from salescast.functions.expressions import aggregate, extend, quoted
 from salescast.functions.money import totals_as_doubles
 from salescast.operators.facts import delivered_orders, for_orders, item_facts, with_revenue
 from salescast.sources.files import mark, marked_folders
@@ -14,7 +14,6 @@ from salescast.sources.tables import ShopTables
 
 COMPLETE = "_COMPLETE"
 MONTHS_PER_STEP = 12
-PURCHASE_MONTH = f"coalesce({month_label('date(order_purchase_timestamp)')}, 'undated')"
 
 log = logging.getLogger(__name__)
 
@@ -40,14 +39,14 @@ class MonthlyMaster:
         Items and payments carry no date, so every step scans them whole. Fewer ``months_per_step`` lose less
         work to a stop, and more of them need fewer scans.
         """
-        ordered = delivered_orders(self.tables.shop_orders).selectExpr(PURCHASE_MONTH).distinct().collect()
+        ordered = delivered_orders(self.tables.shop_orders).select(_purchase_month()).distinct().collect()
         pending = sorted({month for (month,) in ordered}.difference(self.complete_months()).union(redo))
         for start in range(0, len(pending), months_per_step):
             self.write_months(pending[start : start + months_per_step])
 
     def write_months(self, months: Sequence[str]) -> None:
         """Replace the folders of ``months`` with the output of one join, and mark them as complete."""
-        orders = delivered_orders(self.tables.shop_orders).where(f"{PURCHASE_MONTH} IN ({quoted(months)})")
+        orders = delivered_orders(self.tables.shop_orders).where(_purchase_month().isin(*months))
         rows = _labelled_facts(for_orders(self.tables, orders))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy="month_label")
@@ -70,9 +69,20 @@ class MonthlyMaster:
 
 def summarize_months(stored: DataFrame) -> DataFrame:
     """Rows, distinct orders and exact revenue of every stored month."""
-    measures = {"item_rows": "count(*)", "order_count": "count(DISTINCT order_id)", "revenue": "sum(revenue)"}
-    return aggregate(with_revenue(stored), ["month_label"], **measures)
+    return (
+        with_revenue(stored)
+        .groupBy("month_label")
+        .agg(
+            F.count("*").alias("item_rows"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )
+
+
+def _purchase_month() -> Column:
+    return F.coalesce(month_label(F.to_date("order_purchase_timestamp")), F.lit("undated"))
 
 
 def _labelled_facts(tables: ShopTables) -> DataFrame:
-    return extend(totals_as_doubles(item_facts(tables)), month_label=PURCHASE_MONTH)
+    return totals_as_doubles(item_facts(tables)).withColumn("month_label", _purchase_month())

@@ -1,12 +1,13 @@
 """Stored lag and rolling features that follow the loads of orders, however late these report a day."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from salescast.functions.expressions import aggregate, extend, over
-from salescast.functions.money import TOTAL
-from salescast.operators.facts import revenue_by
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from salescast.functions.money import total
 from salescast.operators.features import WARM_UP_DAYS, add_history_features
-from salescast.operators.series import fill_missing_days
+from salescast.operators.series import daily_totals, fill_missing_days
 from salescast.runtime import checkpoint
 from salescast.sources.keyed_table import KeyedTable
 
@@ -21,24 +22,40 @@ def apply_load(features: KeyedTable, load: int, facts: DataFrame) -> None:
     if load <= features.latest_version():
         return
     keys = [key for key in features.keys if key != "date"]
-    days = revenue_by(facts, *keys, "date").selectExpr(*keys, "date", "revenue", "revenue AS added", "0 AS stored")
+    days = daily_totals(facts, keys).withColumns({"added": F.col("revenue"), "stored": F.lit(0)})
     if features.latest_version() >= 0:
-        days = checkpoint(days)
-        touched = features.read().join(days.select(*keys).distinct(), keys, "semi")
-        history = touched.selectExpr(*keys, "date", "exact_revenue AS revenue", "0 AS added", "1 AS stored")
-        sums = {"revenue": f"CAST(sum(revenue) AS {TOTAL})", "added": "sum(added)", "stored": "sum(stored)"}
-        days = aggregate(days.unionByName(history), features.keys, **sums)
-    in_reach = over(keys, "date", f"{WARM_UP_DAYS} PRECEDING AND CURRENT ROW")
-    series = extend(
-        add_history_features(extend(fill_missing_days(days, keys), exact_revenue="revenue"), keys),
-        affected=f"any(stored = 0 OR added != 0) {in_reach}",
-        outcome="if(stored = 0, 'inserted', 'updated')",
-        last_load=str(load),
-    )
-    features.upsert(load, series.where("affected").drop("affected", "added", "stored"))
+        days = _with_stored_days(checkpoint(days), features.read(), keys)
+    days = checkpoint(days)
+    refreshed = add_history_features(days, keys).join(_affected_days(days, keys), features.keys)
+    features.upsert(load, refreshed.withColumn("last_load", F.lit(load)))
 
 
 def read_features(features: KeyedTable) -> DataFrame:
     """The stored features, with what the latest load did to each row: ``inserted``, ``updated`` or ``kept``."""
-    rows = extend(features.read(), outcome=f"if(last_load = {features.latest_version()}, outcome, 'kept')")
-    return rows.drop("exact_revenue", "last_load")
+    outcome = F.when(F.col("last_load") == features.latest_version(), F.col("outcome")).otherwise("kept")
+    return features.read().withColumn("outcome", outcome).drop("exact_revenue", "last_load")
+
+
+def _with_stored_days(days: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The load's daily totals added to the stored history of the series that it touches."""
+    history = stored.join(days.select(*keys).distinct(), list(keys), "semi").select(
+        *keys, "date", F.col("exact_revenue").alias("revenue"), F.lit(0).alias("added"), F.lit(1).alias("stored")
+    )
+    return (
+        days.unionByName(history)
+        .groupBy(*keys, "date")
+        .agg(total("revenue").alias("revenue"), total("added").alias("added"), F.max("stored").alias("stored"))
+    )
+
+
+def _affected_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The days that are new or changed, and those whose features look back on one."""
+    is_new = F.col("stored") == 0
+    in_reach = Window.partitionBy(*keys).orderBy("date").rowsBetween(-WARM_UP_DAYS, 0)
+    outcome = F.when(is_new, "inserted").otherwise("updated")
+    return (
+        fill_missing_days(days, keys)
+        .withColumn("affected", F.bool_or(is_new | (F.col("added") != 0)).over(in_reach))
+        .where("affected")
+        .select(*keys, "date", F.col("revenue").alias("exact_revenue"), outcome.alias("outcome"))
+    )

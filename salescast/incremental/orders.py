@@ -1,9 +1,10 @@
 """The stored orders table, the update feed that is merged into it, and the daily series that follows it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import extend
 from salescast.operators.facts import for_orders, order_facts, revenue_by
+from salescast.operators.joins import broadcast_if_small
 from salescast.operators.series import fill_missing_days
 from salescast.operators.versions import changed_orders
 from salescast.runtime import checkpoint
@@ -14,7 +15,7 @@ from salescast.sources.tables import ShopTables
 
 def store_orders(stored: KeyedTable, orders: DataFrame) -> None:
     """Start the table, which is keyed by ``order_id``, unless it has been started."""
-    stored.upsert(0, orders.selectExpr(*ORDER_VERSION_COLUMNS, "'kept' AS outcome"))
+    stored.upsert(0, orders.select(*ORDER_VERSION_COLUMNS, F.lit("kept").alias("outcome")))
 
 
 def merge_updates(stored: KeyedTable, updates: DataFrame) -> None:
@@ -35,9 +36,10 @@ def restate_series(series: KeyedTable, orders: KeyedTable, tables: ShopTables) -
     """
     for version in range(series.latest_version() + 1, orders.latest_version() + 1):
         added = orders.written_by(version)
-        withdrawn = orders.read(version - 1).join(added, "order_id", "semi")
-        changes = checkpoint(extend(added, sign="1").unionByName(extend(withdrawn, sign="-1")))
-        signed_facts = extend(order_facts(for_orders(tables, changes)), item_rows="sign * item_rows")
+        withdrawn = orders.read(version - 1).join(broadcast_if_small(added.select("order_id")), "order_id", "semi")
+        changes = checkpoint(added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1))))
+        facts = order_facts(for_orders(tables, changes))
+        signed_facts = facts.withColumn("item_rows", F.col("sign") * F.col("item_rows"))
         before = series.read()
         totals = revenue_by(before.unionByName(revenue_by(signed_facts, "date")), "date")
         after = checkpoint(fill_missing_days(totals.where("item_rows > 0")))
@@ -46,6 +48,7 @@ def restate_series(series: KeyedTable, orders: KeyedTable, tables: ShopTables) -
 
 def compare_series(before: DataFrame, after: DataFrame) -> DataFrame:
     """Both revenues and the change for every date in either series; a date outside a series counts as 0 there."""
-    earlier = before.selectExpr("date", "revenue AS revenue_before")
-    both = earlier.join(after.selectExpr("date", "revenue AS revenue_after"), "date", "full")
-    return extend(both, revenue_change="coalesce(revenue_after, 0) - coalesce(revenue_before, 0)")
+    earlier = before.select("date", F.col("revenue").alias("revenue_before"))
+    later = after.select("date", F.col("revenue").alias("revenue_after"))
+    change = F.zeroifnull("revenue_after") - F.zeroifnull("revenue_before")
+    return earlier.join(later, "date", "full").withColumn("revenue_change", change)

@@ -1,23 +1,12 @@
 """Audits of the raw tables: where the fact table loses rows, and where it multiplies them."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend
-from salescast.operators.facts import IS_DELIVERED
-from salescast.operators.joins import splittable
+from salescast.operators.facts import DELIVERED
+from salescast.operators.joins import literal_table, splittable, stack
 from salescast.sources.tables import ShopTables
 
-# Why an order gives no facts. It gets the first reason that applies.
-DROP_REASONS = {
-    "not_delivered": f"NOT ({IS_DELIVERED})",
-    "no_items": "has_item IS NOT TRUE",
-    "unknown_product": "has_product IS NOT TRUE",
-    "no_payment": "has_payment IS NOT TRUE",
-    "unknown_customer": "has_customer IS NOT TRUE",
-}
-
 # The joins behind the fact table: left table, right table and shared key.
 LINKS = {
     "orders_items": ("shop_orders", "order_items", "order_id"),
@@ -29,20 +18,28 @@ LINKS = {
 
 
 def dropped_orders(tables: ShopTables) -> DataFrame:
-    """Every order row that gives no facts at all, with the reason."""
+    """Every order row that gives no facts at all, with the first reason that applies."""
     items = tables.order_items.join(_known(tables.products, "product_id", "has_product"), "product_id", "left")
-    evidence = items.selectExpr("order_id", "true AS has_item", "has_product").unionByName(
-        tables.order_payments.selectExpr("order_id", "true AS has_payment"), allowMissingColumns=True
+    payments = tables.order_payments.select("order_id", F.lit(True).alias("has_payment"))
+    evidence = (
+        items.select("order_id", F.lit(True).alias("has_item"), "has_product")
+        .unionByName(payments, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(*(F.bool_or(flag).alias(flag) for flag in ("has_item", "has_product", "has_payment")))
     )
-    found = aggregate(evidence, ["order_id"], **{flag: f"any({flag})" for flag in evidence.columns[1:]})
-    columns = ["order_id", "customer_id", "order_status"]
-    orders = (
-        tables.shop_orders.select(*columns)
-        .join(splittable(found, "order_id"), "order_id", "left")
+    reason = (
+        F.when(~F.col("order_status").eqNullSafe(DELIVERED), "not_delivered")
+        .when(F.isnull("has_item"), "no_items")
+        .when(F.isnull("has_product"), "unknown_product")
+        .when(F.isnull("has_payment"), "no_payment")
+        .when(F.isnull("has_customer"), "unknown_customer")
+    )
+    return (
+        tables.shop_orders.join(splittable(evidence, "order_id"), "order_id", "left")
         .join(_known(tables.shop_customers, "customer_id", "has_customer"), "customer_id", "left")
+        .select("order_id", "customer_id", "order_status", reason.alias("reason"))
+        .where(F.isnotnull("reason"))
     )
-    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in DROP_REASONS.items())
-    return orders.selectExpr(*columns, f"CASE {cases} END AS reason").where("reason IS NOT NULL")
 
 
 def audit_join_keys(tables: ShopTables) -> DataFrame:
@@ -50,27 +47,34 @@ def audit_join_keys(tables: ShopTables) -> DataFrame:
 
     It multiplies counts per key instead of joining, so it is safe on tables whose join would explode.
     """
-    sides = []
-    for link, (left, right, key) in LINKS.items():
-        for table, is_left in ((left, True), (right, False)):
-            columns = (f"'{link}' AS link", f"string({key}) AS key", f"{is_left} AS is_left")
-            sides.append(getattr(tables, table).selectExpr(*columns))
-    keys = reduce(DataFrame.unionByName, sides)
-    per_key = aggregate(keys, ["link", "key"], lefts="count_if(is_left)", rights="count_if(NOT is_left)")
-    audit = aggregate(
-        extend(per_key, matched="key IS NOT NULL AND lefts > 0 AND rights > 0"),
-        ["link"],
-        left_rows="sum(lefts)",
-        right_rows="sum(rights)",
-        left_unmatched="sum(if(matched, 0, lefts))",
-        right_unmatched="sum(if(matched, 0, rights))",
-        left_repeated_keys="count_if(key IS NOT NULL AND lefts > 1)",
-        right_repeated_keys="count_if(key IS NOT NULL AND rights > 1)",
-        matched_pairs="sum(if(matched, lefts * rights, 0))",
+
+    def keys_of(table: str, key: str, is_left: bool) -> DataFrame:
+        return getattr(tables, table).select(F.col(key).cast("string").alias("key"), F.lit(is_left).alias("is_left"))
+
+    both_sides = {
+        link: keys_of(left, key, True).unionByName(keys_of(right, key, False))
+        for link, (left, right, key) in LINKS.items()
+    }
+    lefts, rights, has_key = F.col("lefts"), F.col("rights"), F.isnotnull("key")
+    matched = has_key & (lefts > 0) & (rights > 0)
+    audit = (
+        stack("link", both_sides)
+        .groupBy("link", "key")
+        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
+        .groupBy("link")
+        .agg(
+            F.sum(lefts).alias("left_rows"),
+            F.sum(rights).alias("right_rows"),
+            F.sum(F.when(~matched, lefts)).alias("left_unmatched"),
+            F.sum(F.when(~matched, rights)).alias("right_unmatched"),
+            F.count_if(has_key & (lefts > 1)).alias("left_repeated_keys"),
+            F.count_if(has_key & (rights > 1)).alias("right_repeated_keys"),
+            F.sum(F.when(matched, lefts * rights)).alias("matched_pairs"),
+        )
     )
-    listed = ", ".join(f"('{link}')" for link in LINKS)
-    return keys.sparkSession.sql(f"VALUES {listed} AS links(link)").join(audit, "link", "left").fillna(0)
+    every_link = literal_table(audit.sparkSession, [[link] for link in LINKS], ["link"])
+    return every_link.join(audit, "link", "left").fillna(0)
 
 
 def _known(table: DataFrame, key: str, flag: str) -> DataFrame:
-    return splittable(table.select(key).distinct(), key).selectExpr(key, f"true AS {flag}")
+    return splittable(table.select(key).distinct(), key).withColumn(flag, F.lit(True))

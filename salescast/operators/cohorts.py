@@ -1,55 +1,61 @@
 """Customers followed month by month from their first purchase.
 
 ``customer_months`` reduces even the busiest customer to one row per calendar month; the rest starts from it.
+Windows without keys see only counts per month, or per pair of months.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from salescast.functions.dates import month_start, months_apart
-from salescast.functions.expressions import aggregate, extend, over
 from salescast.functions.money import percent
+from salescast.operators.facts import with_known
 
 
 def customer_months(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each customer's active months, with their first purchase date, cohort and months since."""
     customer = [*keys, "customer_id"]
-    dated = extend(facts.dropna(subset=[*customer, "date"]), order_month=month_start("date"))
-    months = aggregate(dated, [*customer, "order_month"], earliest="min(date)", order_count="count(DISTINCT order_id)")
-    return extend(months, first_date=f"min(earliest) {over(customer)}").selectExpr(
-        *customer,
-        "order_month",
-        "first_date",
-        f"{month_start('first_date')} AS cohort_month",
-        f"{months_apart('first_date', 'order_month')} AS cohort_index",
-        "order_count",
+    return (
+        with_known(facts, *customer, "date")
+        .groupBy(*customer, month_start("date").alias("order_month"))
+        .agg(F.min("date").alias("earliest"), F.count_distinct("order_id").alias("order_count"))
+        .withColumn("first_date", F.min("earliest").over(Window.partitionBy(*customer)))
+        .select(
+            *customer,
+            "order_month",
+            "first_date",
+            month_start("first_date").alias("cohort_month"),
+            months_apart("first_date", "order_month").alias("cohort_index"),
+            "order_count",
+        )
     )
 
 
 def cohort_retention(months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Active customers per cohort and months since, as a count and as a percentage of the cohort."""
-    cohort = [*keys, "cohort_month"]
-    cells = aggregate(months, [*cohort, "cohort_index"], active_customers="count(*)")
-    sized = extend(cells, cohort_size=f"first(active_customers) {over(cohort, 'cohort_index')}")
-    return extend(sized, retention_pct=percent("active_customers", "cohort_size"))
+    cohort = Window.partitionBy(*keys, "cohort_month").orderBy("cohort_index")
+    return (
+        months.groupBy(*keys, "cohort_month", "cohort_index")
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.first("active_customers").over(cohort))
+        .withColumn("retention_pct", percent("active_customers", "cohort_size"))
+    )
 
 
 def retention_matrix(months: DataFrame) -> DataFrame:
     """Every cohort at every index that occurs in any cohort; cells without activity are null, not 0."""
-    cells = extend(cohort_retention(months), indexes=f"collect_set(cohort_index) {over()}")
-    cohorts = aggregate(
-        cells,
-        ["cohort_month", "cohort_size", "indexes"],
-        active="map_from_entries(collect_list(struct(cohort_index, active_customers)))",
-    )
-    active = "try_element_at(active, cohort_index)"
-    return cohorts.selectExpr("*", "explode(indexes) AS cohort_index").selectExpr(
-        "cohort_month",
-        "cohort_index",
-        f"{active} AS active_customers",
-        "cohort_size",
-        f"{percent(active, 'cohort_size')} AS retention_pct",
+    by_index = F.map_from_entries(F.collect_list(F.struct("cohort_index", "active_customers")))
+    active = F.try_element_at("by_index", "cohort_index")
+    return (
+        cohort_retention(months)
+        .withColumn("indexes", F.collect_set("cohort_index").over(Window.partitionBy()))
+        .groupBy("cohort_month", "cohort_size", "indexes")
+        .agg(by_index.alias("by_index"))
+        .withColumn("cohort_index", F.explode("indexes"))
+        .select("cohort_month", "cohort_index", active.alias("active_customers"), "cohort_size")
+        .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )
 
 
@@ -60,29 +66,34 @@ def widen(matrix: DataFrame, measure: str) -> DataFrame:
 
 def monthly_churn(months: DataFrame) -> DataFrame:
     """Active, new, retained, returned and churned customers for every month from the first to the last."""
-    previous = f"lag(cohort_index) {over(['customer_id'], 'order_month')}"
-    counts = aggregate(
-        extend(months, stayed=f"cohort_index - {previous} = 1"),
-        ["order_month"],
-        active="count(*)",
-        new="count_if(cohort_index = 0)",
-        retained="count_if(stayed)",
-    )
-    empty_months = f"coalesce({months_apart('order_month', 'next_month')} - 1, 0)"
-    every_month = (
-        extend(counts, next_month=f"lead(order_month) {over(order='order_month')}")
-        .selectExpr("*", f"explode(sequence(0, {empty_months})) AS step")
-        .selectExpr(
-            "add_months(order_month, step) AS month_start",
-            *(f"if(step = 0, {name}, 0) AS {name}" for name in ("active", "new", "retained")),
+    index = F.col("cohort_index")
+    counts = (
+        months.withColumn("pause", index - F.lag(index).over(Window.partitionBy("customer_id").orderBy("order_month")))
+        .groupBy("order_month")
+        .agg(
+            F.count("*").alias("active_customers"),
+            F.count_if(index == 0).alias("new_customers"),
+            F.count_if(F.col("pause") == 1).alias("retained_customers"),
         )
     )
-    return extend(every_month, were_active=f"lag(active, 1, 0) {over(order='month_start')}").selectExpr(
-        "month_start",
-        "active AS active_customers",
-        "new AS new_customers",
-        "retained AS retained_customers",
-        "active - new - retained AS returned_customers",
-        "were_active - retained AS churned_customers",
-        f"{percent('were_active - retained', 'were_active')} AS churn_pct",
+    active, retained = F.col("active_customers"), F.col("retained_customers")
+    were_active = F.lag(active, default=0).over(Window.orderBy("month_start"))
+    return _fill_missing_months(counts).select(
+        "*",
+        (active - F.col("new_customers") - retained).alias("returned_customers"),
+        (were_active - retained).alias("churned_customers"),
+        percent(were_active - retained, were_active).alias("churn_pct"),
+    )
+
+
+def _fill_missing_months(counts: DataFrame) -> DataFrame:
+    step = F.col("step")
+    empty_months = F.coalesce(months_apart("order_month", "next_month") - 1, F.lit(0))
+    return (
+        counts.withColumn("next_month", F.lead("order_month").over(Window.orderBy("order_month")))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), empty_months)))
+        .select(
+            F.add_months("order_month", step).alias("month_start"),
+            *(F.when(step == 0, F.col(name)).otherwise(0).alias(name) for name in counts.columns[1:]),
+        )
     )

@@ -5,12 +5,14 @@ A correlation that is undefined, for want of rows or of variation, is null and n
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend, over, quoted
-from salescast.functions.money import ratio
-from salescast.functions.statistics import pearson, varies
+from salescast.functions.columns import as_double
+from salescast.functions.statistics import pearson
 from salescast.operators.features import LAGS, MODEL_FEATURES, TARGET, add_history_features
+from salescast.operators.joins import literal_table
+from salescast.operators.series import pack_series
 
 MAX_LAG = 60
 
@@ -18,65 +20,84 @@ MAX_LAG = 60
 CONFIDENCE_BANDS = {"band_95": 1.959963984540054, "band_99": 2.5758293035489004}
 
 
-def autocorrelation(series: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG) -> DataFrame:
-    """Each gap-free series' autocorrelation at lags 1 to ``max_lag``, with the bands that noise stays within.
+def autocorrelation(days: DataFrame, keys: Sequence[str] = (), max_lag: int = MAX_LAG) -> DataFrame:
+    """Each daily series' autocorrelation at lags 1 to ``max_lag``, with the bands that noise stays within.
 
     The mean and the divisor are those of the whole series at every lag, unlike in ``lag_correlation``.
     """
-    mean = ratio(f"sum(revenue) {over(keys)}", f"count(*) {over(keys)}")
-    centred = extend(series, day_count=f"count(*) {over(keys)}", deviation=f"double(revenue) - {mean}")
-    following = over(keys, "date", f"1 FOLLOWING AND {max_lag} FOLLOWING")
-    lagged = extend(centred, ahead=f"collect_list(deviation) {following}").selectExpr(
-        "*", f"explode(sequence(1, int(least({max_lag}, day_count)))) AS lag_days"
+    if max_lag < 1:
+        raise ValueError("The largest lag must be at least one day.")
+    day_count, deviations = F.col("day_count"), F.col("deviations")
+    is_varying = F.array_min("revenues") < F.array_max("revenues")
+    shifted = F.slice(deviations, F.col("lag_days") + 1, day_count)
+    return (
+        pack_series(days, keys)
+        .withColumn("mean", _sum_of(F.col("revenues")) / day_count)
+        .withColumn("deviations", F.zip_with("revenues", F.array_repeat("mean", day_count), lambda x, mean: x - mean))
+        .withColumn("squares", F.when(is_varying, _dot(deviations, deviations)))
+        .withColumn("lag_days", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_lag), day_count))))
+        .select(
+            *keys,
+            "lag_days",
+            day_count.cast("bigint"),
+            (_dot(deviations, shifted) / F.col("squares")).alias("autocorrelation"),
+            *((point / F.sqrt(day_count)).alias(band) for band, point in CONFIDENCE_BANDS.items()),
+        )
     )
-    coefficient = "sum(deviation * coalesce(get(ahead, lag_days - 1), 0)) / sum(deviation * deviation)"
-    per_lag = aggregate(
-        lagged,
-        [*keys, "lag_days", "day_count"],
-        autocorrelation=f"CASE WHEN {varies('deviation')} THEN {coefficient} END",
-    )
-    return extend(per_lag, **{band: f"{point}D / sqrt(day_count)" for band, point in CONFIDENCE_BANDS.items()})
 
 
-def lag_correlation(series: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = LAGS) -> DataFrame:
+def lag_correlation(days: DataFrame, keys: Sequence[str] = (), lags: Sequence[int] = LAGS) -> DataFrame:
     """Pearson's r between revenue and the revenue some days earlier, over the days that have both."""
-    per_lag = []
-    for days in lags:
-        paired = pearson(f"if(lag_{days} IS NULL, NULL, revenue)", f"lag_{days}")
-        per_lag.append(f"struct({days} AS lag_days, count(lag_{days}) AS pair_count, {paired} AS correlation)")
-    lagged = add_history_features(series, keys, lags, windows=())
-    return aggregate(lagged, keys, per_lag=f"array({', '.join(per_lag)})").selectExpr(*keys, "inline(per_lag)")
-
-
-def correlate_columns(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Pearson's r for each listed pair of columns over its complete rows, all in one pass."""
-    names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    firsts, seconds = (", ".join(str(names.index(name)) for name in side) for side in zip(*pairs))
-    vectors = rows.selectExpr(f"array({', '.join(f'double({name})' for name in names)}) AS vector")
-    points = vectors.selectExpr("vector", f"explode(sequence(0, {len(pairs) - 1})) AS pair").selectExpr(
-        "pair", f"vector[array({firsts})[pair]] AS x", f"vector[array({seconds})[pair]] AS y"
-    )
-    measured = aggregate(points.dropna(), ["pair"], row_count="count(*)", correlation=pearson("x", "y"))
-    listed = ", ".join(f"({number}, {quoted(pair)})" for number, pair in enumerate(pairs))
-    every_pair = rows.sparkSession.sql(f"VALUES {listed} AS pairs(pair, row_variable, column_variable)")
-    return every_pair.join(measured, "pair", "left").drop("pair").fillna(0, ["row_count"])
+
+    def at_lag(lag: int) -> Column:
+        earlier = F.col(f"lag_{lag}")
+        return F.struct(
+            F.lit(lag).alias("lag_days"),
+            F.count(earlier).alias("pair_count"),
+            pearson(F.when(earlier.isNotNull(), F.col(TARGET)), earlier).alias("correlation"),
+        )
+
+    lagged = add_history_features(days, keys, lags, windows=())
+    return lagged.groupBy(*keys).agg(F.array(*map(at_lag, lags)).alias("lags")).select(*keys, F.inline("lags"))
 
 
 def correlation_matrix(matrix: DataFrame, variables: Sequence[str] = (*MODEL_FEATURES, TARGET)) -> DataFrame:
-    """The strict lower triangle of the variables' correlation matrix, one row per cell."""
-    cells = [(row, column) for position, row in enumerate(variables) for column in variables[:position]]
-    return correlate_columns(matrix, cells).drop("row_count")
+    """The strict lower triangle of the variables' correlation matrix, one row per cell, from one pass."""
+    cell = ["row", "column"]
+    measured = (
+        matrix.select(F.array(*map(as_double, variables)).alias("values"))
+        .select("values", F.posexplode("values").alias("row", "x"))
+        .select("row", "x", F.posexplode(F.slice("values", 1, "row")).alias("column", "y"))
+        .dropna()
+        .groupBy(*cell)
+        .agg(pearson("x", "y").alias("correlation"))
+    )
+    cells = [(row, column, name, variables[column]) for row, name in enumerate(variables) for column in range(row)]
+    labels = literal_table(matrix.sparkSession, cells, [*cell, "row_variable", "column_variable"])
+    return labels.join(measured, cell, "left").drop(*cell)
 
 
 def target_correlations(matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Each feature's correlation with revenue over all rows, whichever series they belong to."""
-    correlations = correlate_columns(matrix, [(TARGET, feature) for feature in features])
-    return correlations.selectExpr("column_variable AS feature", "row_count", "correlation")
+    """Each feature's correlation with revenue over all rows of a feature matrix, whichever series they belong to."""
+    by_feature = F.map_from_arrays(F.lit(list(features)), F.array(*(pearson(name, TARGET) for name in features)))
+    return (
+        matrix.agg(F.count("*").alias("row_count"), by_feature.alias("by_feature"))
+        .select("row_count", F.explode("by_feature").alias("feature", "correlation"))
+        .select("feature", "row_count", "correlation")
+    )
 
 
 def ranked_target_correlations(matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The features by signed correlation, compared at nine decimals so that rounding noise decides no tie."""
-    strongest_first = over(order="round(correlation, 9) DESC NULLS LAST, feature")
-    return target_correlations(matrix, features).selectExpr(
-        "feature", "correlation", f"row_number() {strongest_first} AS correlation_rank"
-    )
+    strongest_first = Window.orderBy(F.round("correlation", 9).desc_nulls_last(), "feature")
+    correlations = target_correlations(matrix, features).drop("row_count")
+    return correlations.withColumn("correlation_rank", F.row_number().over(strongest_first))
+
+
+def _sum_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
+
+
+def _dot(first: Column, second: Column) -> Column:
+    """The sum of the products of two arrays, as far as the shorter one reaches."""
+    return _sum_of(F.zip_with(first, second, lambda x, y: x * y))

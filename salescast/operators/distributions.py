@@ -3,32 +3,45 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend
+from salescast.functions.columns import as_double
 from salescast.functions.money import TOTAL, ratio
+from salescast.functions.statistics import varies
 from salescast.operators.facts import with_revenue
 from salescast.operators.joins import attach
-from salescast.operators.ranking import quartile, running_counts, value_counts
+from salescast.operators.ranking import quartile_edges, value_counts
 from salescast.runtime import checkpoint
 
 PAYMENT_BINS = 60
 
+QUARTILES = {"q25": 1, "q50": 2, "q75": 3}
+
 
 def describe(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Count, mean, sample standard deviation, extremes and exact quartiles of each group's value counts."""
-    running = running_counts(counts, keys)
-    means = aggregate(running, keys, mean=ratio("sum(value * weight)", "sum(weight)"))
-    squares = "if(count(*) > 1, sum(weight * pow(double(value) - mean, 2)), 0)"
-    return aggregate(
-        attach(running, means, keys),
-        keys,
-        row_count="coalesce(sum(weight), 0)",
-        mean_value="max(mean)",
-        std_value=f"sqrt({ratio(squares, 'sum(weight) - 1')})",
-        min_value="min(value)",
-        **{f"q{25 * number}": f"double({quartile(number)})" for number in (1, 2, 3)},
-        max_value="max(value)",
+    """Count, mean, sample standard deviation, extremes and exact quartiles of each group's value counts.
+
+    Deviations are taken from the median, which is never far enough from the mean to cost the variance precision.
+    """
+    counts = checkpoint(counts)
+    at_edge = [
+        F.max(F.when(F.col("edge") == edge, as_double("edge_value"))).alias(name) for name, edge in QUARTILES.items()
+    ]
+    quartiles = quartile_edges(counts, keys).groupBy(*keys).agg(*at_edge)
+    weight, deviation = F.col("weight"), as_double("value") - F.col("q50")
+    row_count, drift = F.sum(weight), F.sum(weight * deviation)
+    squares = F.when(varies("value"), F.sum(weight * deviation * deviation) - drift * drift / row_count).otherwise(0)
+    return (
+        attach(counts, quartiles, keys)
+        .groupBy(*keys)
+        .agg(
+            F.coalesce(row_count, F.lit(0)).alias("row_count"),
+            ratio(F.sum(weight * F.col("value")), row_count).alias("mean_value"),
+            F.sqrt(ratio(squares, row_count - 1)).alias("std_value"),
+            F.min("value").alias("min_value"),
+            *(F.max(name).alias(name) for name in QUARTILES),
+            F.max("value").alias("max_value"),
+        )
     )
 
 
@@ -41,29 +54,36 @@ def histogram(counts: DataFrame, bins: int) -> DataFrame:
     if bins < 1:
         raise ValueError("A histogram needs at least one bin.")
     counts = checkpoint(counts)
-    margin = "if(min(value) = max(value), 0.5, 0.0)"
-    span = aggregate(counts, low=f"min(value) - {margin}", width=f"max(value) - min(value) + 2 * {margin}")
-    scaled = f"((value - low) * {bins})"
-    inexact = isinstance(counts.schema["value"].dataType, (DoubleType, FloatType))
-    index = f"floor({scaled} / width)" if inexact else f"{scaled} DIV width"
-    binned = extend(attach(counts, span), bin=f"int(least({index} + 1, {bins}))")
-    every_bin = span.dropna().selectExpr(f"explode(sequence(1, {bins})) AS bin", "low", "width")
-    return every_bin.join(aggregate(binned, ["bin"], weight="sum(weight)"), "bin", "left").selectExpr(
-        "bin",
-        f"double(low) + double(width) * (bin - 1) / {bins} AS lower_edge",
-        f"double(low) + double(width) * bin / {bins} AS upper_edge",
-        "coalesce(weight, 0) AS row_count",
+    low, high = counts.agg(F.min("value"), F.max("value")).first()
+    if low == high:
+        start, width, index = float(low or 0) - 0.5, 1.0, F.lit(bins // 2)
+    else:
+        start, width = float(low), float(high - low)
+        scaled = (F.col("value") - low) * bins
+        index = F.floor(scaled / width) if isinstance(low, float) else F.call_function("div", scaled, F.lit(high - low))
+    every_bin = counts.sparkSession.range(0, 0 if low is None else bins, numPartitions=1).withColumn("weight", F.lit(0))
+    number = F.col("id") + 1
+    return (
+        every_bin.unionByName(counts.select(F.least(index, F.lit(bins - 1)).alias("id"), "weight"))
+        .groupBy("id")
+        .agg(F.sum("weight").alias("row_count"))
+        .select(
+            number.cast("int").alias("bin"),
+            (start + (number - 1) * width / bins).alias("lower_edge"),
+            (start + number * width / bins).alias("upper_edge"),
+            "row_count",
+        )
     )
 
 
 def payment_counts(facts: DataFrame) -> DataFrame:
     """Value counts of the payment totals, counting an order once per item."""
-    return value_counts(with_revenue(facts), f"CAST(payment_value AS {TOTAL})", weight="item_rows")
+    return value_counts(with_revenue(facts), F.col("payment_value").cast(TOTAL), weight="item_rows")
 
 
 def on_log_scale(counts: DataFrame) -> DataFrame:
     """Value counts of ``ln(1 + value)``; values of -1 or less have no logarithm and are left out."""
-    return extend(counts.where("value > -1"), value="log1p(value)")
+    return counts.where(F.col("value") > -1).withColumn("value", F.log1p("value"))
 
 
 def describe_delivery_days(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

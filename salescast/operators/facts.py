@@ -8,19 +8,19 @@ The facts come in two grains with the same revenue. ``item_facts`` has a row per
 an order's items into the weight ``item_rows``, which is cheaper wherever products play no part.
 """
 
+from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescast.functions.columns import as_column
 from salescast.functions.dates import elapsed_days, time_parts
-from salescast.functions.expressions import aggregate, extend
-from salescast.functions.money import AMOUNT, TOTAL
+from salescast.functions.money import AMOUNT, TOTAL, total
 from salescast.operators.joins import fits_broadcast, splittable
 from salescast.sources.tables import ShopTables
 
-IS_DELIVERED = "order_status <=> 'delivered'"
-PAYMENT_TOTAL = f"coalesce(sum(CAST(payment_value AS {AMOUNT})), 0)"
+DELIVERED = "delivered"
 
 ITEM_COLUMNS = ("product_id", "price", "freight_value", "product_category_name", "category_en")
 CUSTOMER_COLUMNS = ("customer_state", "customer_city")
@@ -28,26 +28,31 @@ CUSTOMER_COLUMNS = ("customer_state", "customer_city")
 
 def delivered_orders(orders: DataFrame) -> DataFrame:
     """The orders whose status is exactly ``delivered``."""
-    return orders.where(IS_DELIVERED)
+    return orders.where(F.col("order_status") == DELIVERED)
+
+
+def payment_total() -> Column:
+    """Aggregate: the exact sum of ``payment_value``, which is 0 if all amounts are null."""
+    return F.coalesce(F.sum(F.col("payment_value").cast(AMOUNT)), F.lit(0)).alias("payment_value")
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
-    """Each order's number of payments and their exact sum, which is 0 if all amounts are null."""
-    return aggregate(payments, ["order_id"], payment_rows="count(*)", payment_value=PAYMENT_TOTAL)
+    """Each order's number of payments and their sum."""
+    return payments.groupBy("order_id").agg(F.count("*").alias("payment_rows"), payment_total())
 
 
 def translate_categories(rows: DataFrame, translation: DataFrame) -> DataFrame:
     """Add ``category_en``: the category's English name or, failing that, its local one."""
-    names = translation.selectExpr("product_category_name", "product_category_name_english AS category_en")
+    names = translation.select("product_category_name", F.col("product_category_name_english").alias("category_en"))
     joined = rows.join(names, "product_category_name", "left")
-    return extend(joined, category_en="coalesce(category_en, product_category_name)")
+    return joined.withColumn("category_en", F.coalesce("category_en", "product_category_name"))
 
 
 def add_purchase_times(orders: DataFrame) -> DataFrame:
     """Add the calendar parts of the purchase time, and the whole days until delivery."""
-    purchased = "order_purchase_timestamp"
+    purchased = F.col("order_purchase_timestamp")
     waited = elapsed_days(purchased, "order_delivered_customer_date")
-    return extend(orders, **time_parts(purchased), delivery_days=waited)
+    return orders.withColumns({**time_parts(purchased), "delivery_days": waited})
 
 
 def item_facts(tables: ShopTables) -> DataFrame:
@@ -59,8 +64,8 @@ def item_facts(tables: ShopTables) -> DataFrame:
     totals = splittable(payment_totals(tables.order_payments), "order_id")
     orders = _with_customers(delivered_orders(tables.shop_orders).join(totals, "order_id"), tables)
     sold = translate_categories(_known_items(tables).join(orders, "order_id"), tables.category_translation)
-    columns = [*tables.shop_orders.columns, *ITEM_COLUMNS, "payment_value", *CUSTOMER_COLUMNS]
-    return add_purchase_times(sold.selectExpr(*(f"`{name}`" for name in columns)))
+    order_columns = map(as_column, tables.shop_orders.columns)
+    return add_purchase_times(sold.select(*order_columns, *ITEM_COLUMNS, "payment_value", *CUSTOMER_COLUMNS))
 
 
 def order_facts(tables: ShopTables) -> DataFrame:
@@ -69,14 +74,17 @@ def order_facts(tables: ShopTables) -> DataFrame:
     Items and payments are reduced to one row per order by a single aggregation, before they meet the orders.
     """
     items = translate_categories(_known_items(tables), tables.category_translation)
-    payments = tables.order_payments.selectExpr("order_id", "false AS is_item", "payment_value")
-    entries = items.selectExpr("order_id", "true AS is_item").unionByName(payments, allowMissingColumns=True)
-    totals = aggregate(
-        entries, ["order_id"], item_rows="count_if(is_item)", paid="any(NOT is_item)", payment_value=PAYMENT_TOTAL
+    payments = tables.order_payments.select("order_id", F.lit(False).alias("is_item"), "payment_value")
+    totals = (
+        items.select("order_id", F.lit(True).alias("is_item"))
+        .unionByName(payments, allowMissingColumns=True)
+        .groupBy("order_id")
+        .agg(F.count_if("is_item").alias("item_rows"), F.bool_and("is_item").alias("unpaid"), payment_total())
+        .where("item_rows > 0 AND NOT unpaid")
+        .drop("unpaid")
     )
-    complete = splittable(totals.where("paid AND item_rows > 0").drop("paid"), "order_id")
     orders = _with_customers(delivered_orders(tables.shop_orders), tables)
-    return add_purchase_times(orders.join(complete, "order_id"))
+    return add_purchase_times(orders.join(splittable(totals, "order_id"), "order_id"))
 
 
 def with_revenue(facts: DataFrame) -> DataFrame:
@@ -86,42 +94,56 @@ def with_revenue(facts: DataFrame) -> DataFrame:
     """
     if "revenue" in facts.columns:
         return facts
-    payment = f"CAST(payment_value AS {TOTAL})"
+    payment = F.col("payment_value").cast(TOTAL)
     if "item_rows" in facts.columns:
-        return extend(facts, revenue=f"{payment} * item_rows")
-    return extend(facts, revenue=payment, item_rows="1L")
+        return facts.withColumn("revenue", payment * F.col("item_rows"))
+    return facts.withColumns({"revenue": payment, "item_rows": F.lit(1).cast("bigint")})
 
 
-def revenue_by(facts: DataFrame, *keys: str, **derived_keys: str) -> DataFrame:
+def revenue_by(facts: DataFrame, *keys: str, **derived_keys: Column) -> DataFrame:
     """Exact ``revenue`` and ``item_rows`` per group. Keywords define further keys by an expression."""
     names = [*keys, *derived_keys]
-    rows = extend(with_revenue(facts), **derived_keys).where(" AND ".join(f"{key} IS NOT NULL" for key in names))
-    return aggregate(rows, names, revenue=f"CAST(sum(revenue) AS {TOTAL})", item_rows="sum(item_rows)")
+    return (
+        with_known(with_revenue(facts).withColumns(derived_keys), *names)
+        .groupBy(*names)
+        .agg(total("revenue").alias("revenue"), F.sum("item_rows").alias("item_rows"))
+    )
+
+
+def with_known(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows without a null in ``columns``. Unlike with ``dropna``, each condition can reach its own table's scan."""
+    for name in columns:
+        rows = rows.where(F.isnotnull(name))
+    return rows
 
 
 def for_orders(tables: ShopTables, orders: DataFrame) -> ShopTables:
     """The tables needed to build the facts of ``orders`` alone."""
-    return _narrowed(replace(tables, shop_orders=orders), orders, "order_items", "order_payments")
+    links = {"order_items": "order_id", "order_payments": "order_id", "shop_customers": "customer_id"}
+    return _narrowed(replace(tables, shop_orders=orders), orders.select("order_id", "customer_id"), links)
 
 
 def for_items(tables: ShopTables, items: DataFrame) -> ShopTables:
     """The tables needed to build the facts of ``items`` alone."""
-    return _narrowed(replace(tables, order_items=items), items, "shop_orders", "order_payments")
+    links = {"shop_orders": "order_id", "order_payments": "order_id", "products": "product_id"}
+    return _narrowed(replace(tables, order_items=items), items.select("order_id", "product_id"), links)
 
 
-def _narrowed(tables: ShopTables, batch: DataFrame, *names: str) -> ShopTables:
-    """Filter big tables to a small batch's orders while scanning; a large batch just joins them whole."""
-    order_ids = batch.select("order_id")
-    if not fits_broadcast(order_ids):
+def _narrowed(tables: ShopTables, batch_keys: DataFrame, links: Mapping[str, str]) -> ShopTables:
+    """Filter big tables to a small batch's keys while scanning; a large batch just joins them whole."""
+    if not fits_broadcast(batch_keys):
         return tables
-    wanted = F.broadcast(order_ids)
-    return replace(tables, **{name: getattr(tables, name).join(wanted, "order_id", "semi") for name in names})
+    filtered = {
+        name: getattr(tables, name).join(F.broadcast(batch_keys.select(key)), key, "semi")
+        for name, key in links.items()
+    }
+    return replace(tables, **filtered)
 
 
 def _known_items(tables: ShopTables) -> DataFrame:
-    items = tables.order_items.selectExpr("order_id", "product_id", "price", "freight_value")
-    return items.join(tables.products.selectExpr("product_id", "product_category_name"), "product_id")
+    items = tables.order_items.select("order_id", "product_id", "price", "freight_value")
+    return items.join(tables.products.select("product_id", "product_category_name"), "product_id")
 
 
 def _with_customers(orders: DataFrame, tables: ShopTables) -> DataFrame:
-    return orders.join(tables.shop_customers.selectExpr("customer_id", *CUSTOMER_COLUMNS), "customer_id")
+    return orders.join(tables.shop_customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id")

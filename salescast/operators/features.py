@@ -1,13 +1,18 @@
-"""Forecasting features of a gap-free daily series. None of them uses its own day's revenue, or a later one."""
+"""Forecasting features of daily revenue. None of them uses its own day's revenue, or a later one.
 
-from collections.abc import Collection, Sequence
+The input has one row per series and date, and may leave out the days without sales.
+"""
+
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from salescast.functions.columns import add_up, as_double, named, never_null
 from salescast.functions.dates import calendar_features, cyclical_features
-from salescast.functions.expressions import added, aggregate, extend, over, quoted
 from salescast.functions.holidays import HOLIDAYS, holiday_features
+from salescast.operators.series import pack_series
 
 LAGS = (7, 14, 30)
 WINDOWS = (7, 14, 30)
@@ -38,81 +43,96 @@ MODEL_FEATURES = (
 TARGET = "revenue"
 
 
-def history_features(earlier: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS) -> dict[str, str]:
-    """Expressions for ``lag_k``, ``rolling_mean_k`` and ``rolling_std_k``.
+def history_features(
+    earlier: Callable[[int], Column], lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
+) -> dict[str, Column]:
+    """Expressions for ``lag_k``, ``rolling_mean_k`` and ``rolling_std_k``; null if a day they need is.
 
-    ``earlier`` is a template for the revenue ``{}`` days ago, so stored series and forecasts share one definition.
+    ``earlier(k)`` is the revenue k days ago, so that stored series and forecasts share one definition.
     Sums are taken of the differences from yesterday, which keeps them accurate and gives equal days a spread of 0.
     """
     if any(days < 1 for days in lags) or any(days < 2 for days in windows):
         raise ValueError("A lag must look back at least one day, and a rolling window at least two.")
-    features = {f"lag_{days}": earlier.format(days) for days in lags}
-    yesterday = earlier.format(1)
-    for days in windows:
-        differences = [f"({earlier.format(back)} - {yesterday})" for back in range(2, days + 1)]
-        total, squares = added(differences), added([f"pow({difference}, 2)" for difference in differences])
-        features[f"rolling_mean_{days}"] = f"{yesterday} + {total} / {days}"
-        features[f"rolling_std_{days}"] = f"sqrt(({squares} - pow({total}, 2) / {days}) / {days - 1})"
+    features = {f"lag_{days}": earlier(days) for days in lags}
+    yesterday = earlier(1)
+    summed_days, total, squares = 1, F.lit(0.0), F.lit(0.0)
+    for days in sorted(windows):
+        differences = [earlier(back) - yesterday for back in range(summed_days + 1, days + 1)]
+        total = add_up([total, *differences])
+        squares = add_up([squares, *(difference * difference for difference in differences)])
+        summed_days = days
+        features[f"rolling_mean_{days}"] = yesterday + total / days
+        features[f"rolling_std_{days}"] = F.sqrt((squares - total * total / days) / (days - 1))
     return features
 
 
 def add_history_features(
-    series: DataFrame,
+    days: DataFrame,
     keys: Sequence[str] = (),
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
     keep_warm_up: bool = True,
 ) -> DataFrame:
-    """Add earlier revenue, and the mean and sample standard deviation of the preceding days.
+    """Every day of every series with earlier revenue, and the mean and sample deviation of the preceding days.
 
     A feature that looks back k days is null on a series' first k days, the warm-up; a shorter stretch is never
-    averaged. The days are fetched with ``lag``, as Spark would aggregate a sliding frame anew for every row, which
-    takes three times as long.
+    averaged. The days are read from the packed series, in one generated loop. Sliding window frames give the
+    same values, but Spark aggregates such a frame anew for every row, which takes many times as long.
     """
-    features = history_features("_back_{}", lags, windows)
-    needed = sorted({*lags, *range(1, max(windows, default=0) + 1)})
-    earlier = [f"lag(revenue, {days}) {over(keys, 'date')} AS _back_{days}" for days in needed]
-    rows = extend(series, revenue="double(revenue)").selectExpr("*", *earlier)
-    if needed and not keep_warm_up:
-        rows = rows.where(f"_back_{needed[-1]} IS NOT NULL")
-    return rows.selectExpr(*series.columns, *(f"{sql} AS {name}" for name, sql in features.items()))
+    skipped = 0 if keep_warm_up else max([*lags, *windows], default=0)
+    revenues, position = F.col("revenues"), F.col("position")
+
+    def earlier(back: int) -> Column:
+        revenue = F.get(revenues, position - back)
+        return never_null(revenue, 0.0) if back <= skipped else revenue
+
+    return (
+        pack_series(days, keys)
+        .where(F.col("day_count") > skipped)
+        .withColumn("position", F.explode(F.sequence(F.lit(skipped), F.col("day_count") - 1)))
+        .select(
+            *keys,
+            never_null(F.date_add("first_date", position), date.max).alias("date"),
+            earlier(0).alias(TARGET),
+            *named(history_features(earlier, lags, windows)),
+        )
+    )
 
 
-def date_features(day: str, holidays: Collection[date] = HOLIDAYS) -> dict[str, str]:
+def date_features(day: Column, holidays: Collection[date] = HOLIDAYS) -> dict[str, Column]:
     """Expressions for the features that follow from the date alone, and so are known in advance."""
-    return {**calendar_features(day), **cyclical_features(day), **holiday_features(day, holidays)}
+    return calendar_features(day) | cyclical_features(day) | holiday_features(day, holidays)
 
 
 def add_date_features(rows: DataFrame, holidays: Collection[date] = HOLIDAYS) -> DataFrame:
     """Add the calendar, cyclical and holiday features of the column ``date``."""
-    return extend(rows, **date_features("date", holidays))
+    return rows.withColumns(date_features(F.col("date"), holidays))
 
 
 def feature_matrix(
-    series: DataFrame,
+    days: DataFrame,
     keys: Sequence[str] = (),
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
     holidays: Collection[date] = HOLIDAYS,
 ) -> DataFrame:
-    """The series with all features, less the warm-up days on which some are still unknown."""
-    return add_date_features(add_history_features(series, keys, lags, windows, keep_warm_up=False), holidays)
+    """Every day of every series with all features, less the warm-up days on which some are still unknown."""
+    return add_date_features(add_history_features(days, keys, lags, windows, keep_warm_up=False), holidays)
 
 
 def model_input(matrix: DataFrame, keys: Sequence[str] = (), features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """The features as doubles and the target, with each series' days numbered from 0."""
-    row_index = f"bigint(row_number() {over(keys, 'date')} - 1) AS row_index"
-    return matrix.selectExpr(*keys, "date", row_index, *(f"double({name}) AS {name}" for name in features), TARGET)
+    row_index = F.row_number().over(Window.partitionBy(*keys).orderBy("date")).cast("bigint") - 1
+    return matrix.select(*keys, "date", row_index.alias("row_index"), *map(as_double, features), TARGET)
 
 
 def summarize_matrix(matrix: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row with a feature matrix's size, date range and feature names."""
-    names = ", ".join(name for name in matrix.columns if name not in (*keys, "date", TARGET))
-    return aggregate(
-        matrix,
-        row_count="count(*)",
-        column_count=str(len(matrix.columns)),
-        first_date="min(date)",
-        last_date="max(date)",
-        feature_names=quoted([names]),
+    names = [name for name in matrix.columns if name not in (*keys, "date", TARGET)]
+    return matrix.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(matrix.columns)).alias("column_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.lit(", ".join(names)).alias("feature_names"),
     )

@@ -1,11 +1,12 @@
-"""Join inputs that stay safe when one key is hot or a summary turns out large."""
+"""Ways to combine tables that stay safe when one key is hot or a summary turns out large."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.functions.expressions import extend
 from salescast.runtime import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
@@ -14,21 +15,22 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
     """The same rows, no longer known to be partitioned by ``keys``.
 
-    Adaptive execution splits a hot join key only if both inputs come straight from a shuffle and no later
-    step relies on the join's partitioning. Totals just aggregated by the join key would skip their shuffle,
-    and leave the hot key of the other side in one task. If the rows are broadcast, this costs nothing.
+    Adaptive execution splits a hot join key only if both inputs come straight from a shuffle. Totals just
+    aggregated by the join key would skip theirs, and leave the hot key of the other side in one task.
+    If the rows end up being broadcast, this costs nothing.
     """
-    return extend(rows, **{key: f"CASE WHEN {key} IS NOT NULL THEN {key} END" for key in keys})
+    return rows.withColumns({key: F.when(F.isnotnull(key), F.col(key)) for key in keys})
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are small enough to send to every executor."""
-    (size,) = rows.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()
-    return size <= BROADCAST_LIMIT_BYTES
+    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast if the measured size allows it; otherwise the join shuffles."""
+    """Compute ``rows`` once, and hint a broadcast if their measured size allows it; otherwise joins shuffle."""
+    rows = checkpoint(rows)
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
@@ -38,6 +40,21 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
     This does what a window over the whole group would do, without moving the group into one task.
     """
     if keys:
-        return rows.join(broadcast_if_small(checkpoint(summary)), list(keys))
-    packed = rows.withColumn("_summary", summary.selectExpr("struct(*)").scalar())
-    return packed.selectExpr("* EXCEPT (_summary)", "_summary.*")
+        return rows.join(broadcast_if_small(summary), list(keys))
+    packed = rows.withColumn("_summary", summary.select(F.struct("*")).scalar())
+    return packed.select("*", "_summary.*").drop("_summary")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of tables with the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Tables with the same columns as one, told apart by their names in the column ``label``."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
+    """A short, non-empty list of labels or settings as a table. Going through Arrow starts no Python workers."""
+    return spark.createDataFrame(pa.table(list(zip(*rows)), names=list(columns)))

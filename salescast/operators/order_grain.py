@@ -1,24 +1,25 @@
 """Revenue that counts each order's payment once, next to the per-item figure that overstates it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend, over
+from salescast.functions.columns import as_double
 from salescast.functions.money import TOTAL
-from salescast.operators.facts import with_revenue
-from salescast.operators.joins import splittable
+from salescast.operators.facts import with_known, with_revenue
 from salescast.operators.series import fill_missing_days
 
 
 def daily_order_revenue(facts: DataFrame) -> DataFrame:
     """A gap-free daily series in which every order counts once, on the earliest of its dates."""
-    order_days = _order_parts(facts.where("date IS NOT NULL"), "date")
-    marked = extend(order_days, is_first=f"date = min(date) {over(['order_id'])}")
-    totals = aggregate(
-        marked,
-        ["date"],
-        order_count="count_if(is_first)",
-        revenue="sum(if(is_first, payment_value, 0))",
-        item_revenue="sum(item_revenue)",
+    totals = (
+        _order_parts(with_known(facts, "date"), "date")
+        .withColumn("is_first", F.col("date") == F.min("date").over(Window.partitionBy("order_id")))
+        .groupBy("date")
+        .agg(
+            F.count_if("is_first").alias("order_count"),
+            F.sum(F.when(F.col("is_first"), F.col("payment_value")).otherwise(0)).alias("revenue"),
+            F.sum("item_revenue").alias("item_revenue"),
+        )
     )
     return fill_missing_days(totals)
 
@@ -28,20 +29,26 @@ def shared_category_revenue(facts: DataFrame) -> DataFrame:
 
     Items without a category take their share but are not reported.
     """
-    order_categories = _order_parts(splittable(facts, "order_id"), "category_en")
-    share = f"double(payment_value) * item_rows / sum(item_rows) {over(['order_id'])}"
-    shares = extend(order_categories, share=share).where("category_en IS NOT NULL")
-    return aggregate(
-        shares, ["category_en"], order_count="count(*)", revenue="sum(share)", item_revenue="sum(item_revenue)"
+    share = as_double("payment_value") * F.col("item_rows") / F.sum("item_rows").over(Window.partitionBy("order_id"))
+    return (
+        with_known(_order_parts(facts, "category_en").withColumn("share", share), "category_en")
+        .groupBy("category_en")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.sum("share").alias("revenue"),
+            F.sum("item_revenue").alias("item_revenue"),
+        )
     )
 
 
 def _order_parts(facts: DataFrame, part: str) -> DataFrame:
     """One row per order and ``part``, so that a window over an order stays small however many items it has."""
-    return aggregate(
-        with_revenue(facts),
-        ["order_id", part],
-        payment_value=f"CAST(max(payment_value) AS {TOTAL})",
-        item_rows="sum(item_rows)",
-        item_revenue="sum(revenue)",
+    return (
+        with_revenue(facts)
+        .groupBy("order_id", part)
+        .agg(
+            F.max("payment_value").cast(TOTAL).alias("payment_value"),
+            F.sum("item_rows").alias("item_rows"),
+            F.sum("revenue").alias("item_revenue"),
+        )
     )

@@ -1,55 +1,62 @@
 """Size, coverage and completeness of tables."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, quoted
+from salescast.functions.columns import as_column
+from salescast.operators.joins import literal_table, stack
 
 
 def overview(master: DataFrame) -> DataFrame:
     """One row with the size and date range of item facts, and their distinct orders, customers and categories."""
-    return aggregate(
-        master,
-        row_count="count(*)",
-        column_count=str(len(master.columns)),
-        first_date="min(date)",
-        last_date="max(date)",
-        order_count="count(DISTINCT order_id)",
-        customer_count="count(DISTINCT customer_id)",
-        category_count="count(DISTINCT category_en)",
+    return master.agg(
+        F.count("*").alias("row_count"),
+        F.lit(len(master.columns)).alias("column_count"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.count_distinct("customer_id").alias("customer_count"),
+        F.count_distinct("category_en").alias("category_count"),
     )
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Every column's nulls, as a count and as a percentage with two decimals, halves going to the even digit."""
-    per_column = ", ".join(f"{quoted([name])}, count_if(`{name}` IS NULL)" for name in rows.columns)
-    totals = aggregate(rows, row_count="count(*)", nulls=f"map({per_column})")
-    share = "try_divide(CAST(null_count AS decimal(19,0)), CAST(row_count AS decimal(19,0)))"
-    return totals.selectExpr("row_count", "explode(nulls) AS (column_name, null_count)").selectExpr(
-        "column_name",
-        "null_count",
-        f"double(100 * bround({share}, 4)) AS missing_pct",
-        "null_count > 0 AS has_missing",
+    filled = F.map_from_arrays(F.lit(rows.columns), F.array(*(F.count(as_column(name)) for name in rows.columns)))
+    null_count = F.col("row_count") - F.col("filled")
+    share = F.try_divide(null_count.cast("decimal(19,0)"), F.col("row_count").cast("decimal(19,0)"))
+    return (
+        rows.agg(F.count("*").alias("row_count"), filled.alias("per_column"))
+        .select("row_count", F.explode("per_column").alias("column_name", "filled"))
+        .select(
+            "column_name",
+            null_count.alias("null_count"),
+            (F.bround(share, 4) * 100).cast("double").alias("missing_pct"),
+            (null_count > 0).alias("has_missing"),
+        )
     )
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column of every table, empty tables included."""
-    spark = next(iter(tables.values())).sparkSession
-    columns = [(table, column) for table, rows in tables.items() for column in rows.columns]
-    cells = []
-    for table, rows in tables.items():
-        stacked = ", ".join(f"{columns.index((table, name))}, string(`{name}`)" for name in rows.columns)
-        cells.append(rows.selectExpr(f"stack({len(rows.columns)}, {stacked}) AS (position, value)"))
-    counts = aggregate(reduce(DataFrame.unionByName, cells), ["position", "value"], weight="count(*)")
-    measures = {
-        "row_count": "sum(weight)",
-        "null_count": "sum(if(value IS NULL, weight, 0))",
-        "distinct_count": "count(value)",
-    }
-    listed = ", ".join(f"({position}, {quoted(names)})" for position, names in enumerate(columns))
-    every_column = spark.sql(f"VALUES {listed} AS columns(position, table_name, column_name)")
-    profile = every_column.join(aggregate(counts, ["position"], **measures), "position", "left")
-    return profile.drop("position").fillna(0, list(measures))
+
+    def cells_of(rows: DataFrame) -> DataFrame:
+        texts = rows.select(*(as_column(name).cast("string") for name in rows.columns))
+        return texts.unpivot([], None, "column_name", "value")
+
+    column = ["table_name", "column_name"]
+    profile = (
+        stack("table_name", {name: cells_of(rows) for name, rows in tables.items()})
+        .groupBy(*column, "value")
+        .agg(F.count("*").alias("weight"))
+        .groupBy(*column)
+        .agg(
+            F.sum("weight").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("weight"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    return literal_table(profile.sparkSession, names, column).join(profile, column, "left").fillna(0)

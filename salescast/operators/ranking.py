@@ -1,4 +1,4 @@
-"""Exact ranks and quantiles of groups too large for one task.
+"""Exact ranks and quartiles of groups too large for one task.
 
 A window over a whole group would sort it in a single task. Here the rows are range-partitioned into slices
 instead. A row's position is its position within its slice plus the size of the group's earlier slices, and
@@ -7,57 +7,80 @@ only those sizes, one row per slice, pass through a window over the group.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend, over
-from salescast.operators.joins import attach
+from salescast.functions.columns import ColumnOrName, as_column
+from salescast.operators.joins import broadcast_if_small
 from salescast.runtime import checkpoint
 
 
-def rank_rows(rows: DataFrame, order: Sequence[str | Column], keys: Sequence[str] = ()) -> DataFrame:
+def rank_rows(rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, which numbers each group's rows from 1 by ``order``, and ``group_size``."""
-    sliced = _sorted_slices(rows, [*keys, *order])
-    extents = aggregate(sliced, [*keys, "_slice"], _size="count(*)", _first="min(_serial)")
-    placed = attach(sliced, _slice_offsets(extents, keys), [*keys, "_slice"])
-    return placed.selectExpr(*rows.columns, "_before + _serial - _first + 1 AS rank", "group_size")
+    ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    sliced = _pin_slices(ordered.withColumn("_serial", F.monotonically_increasing_id()))
+    slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
+    rank = F.col("_before") + F.col("_serial") - F.col("_first") + 1
+    placed = _join_slices(sliced, _add_offsets(slices, keys), keys)
+    return placed.select(*rows.columns, rank.alias("rank"), "group_size")
 
 
-def value_counts(rows: DataFrame, value: str, keys: Sequence[str] = (), weight: str = "1") -> DataFrame:
+def value_counts(
+    rows: DataFrame, value: ColumnOrName, keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Each group's distinct non-null values as ``value``, and how often each occurs as ``weight``."""
-    present = rows.selectExpr(*keys, f"{value} AS value", f"{weight} AS weight").dropna()
-    return aggregate(present, [*keys, "value"], weight="sum(weight)")
+    present = rows.withColumn("value", as_column(value)).dropna(subset=[*keys, "value"])
+    return present.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
 
 
-def running_counts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add to value counts ``at_or_below``, the weight up to and including the value, and ``group_size``."""
-    slice_keys = [*keys, "_slice"]
-    sliced = _sorted_slices(counts, [*keys, "value"])
-    placed = attach(sliced, _slice_offsets(aggregate(sliced, slice_keys, _size="sum(weight)"), keys), slice_keys)
-    running = f"_before + sum(weight) {over(slice_keys, '_serial')} AS at_or_below"
-    return placed.selectExpr(*counts.columns, running, "group_size")
+def quartile_edges(counts: DataFrame, keys: Sequence[str] = (), tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Five rows per group of value counts, for ``edge`` 0 (the minimum) to 4 (the maximum).
 
+    ``edge_value`` is read at position ``(n - 1) * edge / 4`` with linear interpolation, without rounding for
+    integers and decimals. ``cut`` holds ``value`` and the ``tiebreak`` columns of the last row at or before that
+    position. Only the few slices that reach an edge are ever sorted.
+    """
+    order = ["value", *tiebreak]
+    sliced = _pin_slices(counts.repartitionByRange(*keys, *order))
+    slices = _add_offsets(sliced.groupBy(*keys, "_slice").agg(F.sum("weight").alias("_size")), keys)
+    before, edge = F.col("_before"), F.col("edge")
+    reached = F.filter(F.sequence(F.lit(0), F.lit(4)), lambda each: _reaches(each, before, before + F.col("_size")))
+    near_edges = _join_slices(sliced, slices.withColumn("_edges", reached).where(F.size("_edges") > 0), keys)
 
-def value_at(position: str) -> str:
-    """Aggregate over running counts: the value at a position of the sorted group, counted from 0."""
-    return f"min(CASE WHEN at_or_below > {position} THEN value END)"
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    neighbours = (
+        near_edges.withColumn("_end", before + F.sum("weight").over(so_far))
+        .withColumn("edge", F.explode("_edges"))
+        .where(_reaches(edge, F.col("_end") - F.col("weight"), F.col("_end")))
+    )
+    below, above = F.min("value"), F.max("value")
+    fraction = (F.max(_quarters(edge) % 4) / 4).cast("decimal(3,2)")
+    return neighbours.groupBy(*keys, "edge").agg(
+        (below + (above - below) * fraction).alias("edge_value"), F.min(F.struct(*order)).alias("cut")
+    )
 
 
-def quartile(number: int) -> str:
-    """Aggregate over running counts: a linearly interpolated quartile; 0 is the minimum, 4 the maximum.
+def _quarters(edge: Column) -> Column:
+    """Four times an edge's position in the sorted group, counted from 0."""
+    return (F.col("group_size") - 1) * edge
 
-    Positions are counted in whole quarters, so the result is exact for integers and decimals.
-    """
-    quarters = f"(group_size - 1) * {number}"
-    below, above = value_at(f"({quarters}) DIV 4"), value_at(f"({quarters} + 3) DIV 4")
-    fraction = f"CAST(max({quarters} % 4) / 4 AS decimal(3,2))"
-    return f"({below} + ({above} - {below}) * {fraction})"
+
+def _reaches(edge: Column, start: Column, end: Column) -> Column:
+    """Whether one of the positions from ``start`` up to ``end`` lies less than a whole step from the edge."""
+    return ((start - 1) * 4 < _quarters(edge)) & (_quarters(edge) < end * 4)
+
+
+def _pin_slices(rows: DataFrame) -> DataFrame:
+    """Range boundaries come from sampling; the checkpoint fixes them for every later reader and retry."""
+    return checkpoint(rows.withColumn("_slice", F.spark_partition_id()))
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    # The slice boundaries come from sampling; the checkpoint pins them for every later reader and retry.
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(extend(ordered, _slice="spark_partition_id()", _serial="monotonically_increasing_id()"))
+def _add_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    before = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
+    return slices.withColumns({"_before": before, "group_size": F.sum("_size").over(group)})
 
 
-def _slice_offsets(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return extend(sizes, _before=f"sum(_size) {over(keys, '_slice')} - _size", group_size=f"sum(_size) {over(keys)}")
+def _join_slices(sliced: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # Without keys there is at most one row per shuffle partition; with keys the size has to be measured.
+    return sliced.join(broadcast_if_small(slices) if keys else F.broadcast(slices), [*keys, "_slice"])

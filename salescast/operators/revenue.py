@@ -2,55 +2,60 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.functions.columns import as_double
 from salescast.functions.dates import month_start
-from salescast.functions.expressions import aggregate, extend, over
-from salescast.functions.money import percent
+from salescast.functions.money import in_millions, percent
 from salescast.operators.facts import revenue_by
 from salescast.operators.joins import attach
 from salescast.runtime import checkpoint
 
 TOP_CATEGORIES = 15
-
-IN_MILLIONS = "double(revenue) / 1e6"
-WEEKDAY = {"dayofweek": "weekday(date)", "day_name": "dayname(date)"}
-CATEGORY_ORDER = "revenue DESC, category_en"
+HOURS = range(24)
 
 
 def monthly_revenue(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Revenue per calendar month with sales. ``is_peak`` marks the highest, the earliest on a tie."""
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("revenue"), "month_start")
     months = revenue_by(facts, *keys, month_start=month_start("date")).drop("item_rows")
-    return extend(months, is_peak=f"row_number() {over(keys, 'revenue DESC, month_start')} = 1")
+    return months.withColumn("is_peak", F.row_number().over(best_first) == 1)
 
 
 def peak_months(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's best month, the earliest on a tie, next to its months with sales and its total."""
-    return aggregate(
-        monthly_revenue(facts, keys),
-        keys,
-        peak_month="max(CASE WHEN is_peak THEN month_start END)",
-        peak_revenue="max(revenue)",
-        active_months="int(count(*))",
-        total_revenue="sum(revenue)",
+    return (
+        monthly_revenue(facts, keys)
+        .groupBy(*keys)
+        .agg(
+            F.max_by("month_start", "is_peak").alias("peak_month"),
+            F.max("revenue").alias("peak_revenue"),
+            F.count("*").cast("int").alias("active_months"),
+            F.sum("revenue").alias("total_revenue"),
+        )
     )
 
 
 def weekday_revenue(facts: DataFrame) -> DataFrame:
     """Revenue per day of the week; Monday is 0."""
-    return extend(revenue_by(facts, **WEEKDAY).drop("item_rows"), revenue_millions=IN_MILLIONS)
+    return revenue_by(facts, **_weekday()).drop("item_rows").withColumn("revenue_millions", in_millions("revenue"))
 
 
 def weekday_hour_totals(facts: DataFrame) -> DataFrame:
     """Revenue per weekday and clock hour with sales."""
-    return revenue_by(facts, "hour", **WEEKDAY).select(*WEEKDAY, "hour", "revenue")
+    return revenue_by(facts, "hour", **_weekday()).select("dayofweek", "day_name", "hour", "revenue")
 
 
 def weekday_hour_matrix(facts: DataFrame) -> DataFrame:
     """One row per weekday with the columns ``hour_0`` to ``hour_23``; a cell without sales is null."""
-    cells = {f"hour_{hour}": f"max(CASE WHEN hour = {hour} THEN double(revenue) END)" for hour in range(24)}
-    return aggregate(weekday_hour_totals(facts), list(WEEKDAY), **cells)
+    return (
+        weekday_hour_totals(facts)
+        .groupBy("dayofweek", "day_name")
+        .pivot("hour", list(HOURS))
+        .agg(F.max(as_double("revenue")))
+        .withColumnsRenamed({str(hour): f"hour_{hour}" for hour in HOURS})
+    )
 
 
 def category_revenue(facts: DataFrame) -> DataFrame:
@@ -61,8 +66,7 @@ def category_revenue(facts: DataFrame) -> DataFrame:
 def top_categories(totals: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
     """The ``top`` largest category totals, ranked from 1; ties go to the smaller name."""
     best = totals.orderBy(F.desc("revenue"), "category_en").limit(top)
-    rank = f"row_number() {over(order=CATEGORY_ORDER)} AS revenue_rank"
-    return best.selectExpr("category_en", rank, "revenue", f"{IN_MILLIONS} AS revenue_millions")
+    return best.select("category_en", _revenue_rank(), "revenue", in_millions("revenue").alias("revenue_millions"))
 
 
 def monthly_top_categories(facts: DataFrame, keys: Sequence[str] = (), top: int = TOP_CATEGORIES) -> DataFrame:
@@ -70,7 +74,16 @@ def monthly_top_categories(facts: DataFrame, keys: Sequence[str] = (), top: int
     group = [*keys, "month_start"]
     totals = checkpoint(revenue_by(facts, *keys, "category_en", month_start=month_start("date")))
     # With the rank as its only window, Spark keeps just the leading rows of each task before it shuffles.
-    best = extend(totals, revenue_rank=f"row_number() {over(group, CATEGORY_ORDER)}").where(f"revenue_rank <= {top}")
-    return attach(best, aggregate(totals, group, whole="sum(revenue)"), group).selectExpr(
-        *group, "category_en", "revenue_rank", "revenue", f"{percent('revenue', 'whole')} AS revenue_pct"
+    best = totals.select("*", _revenue_rank(*group)).where(F.col("revenue_rank") <= top)
+    return attach(best, totals.groupBy(*group).agg(F.sum("revenue").alias("whole")), group).select(
+        *group, "category_en", "revenue_rank", "revenue", percent("revenue", "whole").alias("revenue_pct")
     )
+
+
+def _weekday() -> dict[str, Column]:
+    return {"dayofweek": F.weekday("date"), "day_name": F.dayname("date")}
+
+
+def _revenue_rank(*keys: str) -> Column:
+    best_first = Window.partitionBy(*keys).orderBy(F.desc("revenue"), "category_en")
+    return F.row_number().over(best_first).alias("revenue_rank")

@@ -1,65 +1,57 @@
-"""Customer scores by recency, frequency and monetary value (RFM), and the segments that follow from them."""
+"""Customer scores by recency, frequency and monetary value (RFM), and the segments that follow from them.
+
+A score is a comparison with three cut points. Once those are found, customers are scored where they lie.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend
-from salescast.functions.money import TOTAL
-from salescast.operators.facts import with_revenue
+from salescast.functions.columns import add_up
+from salescast.functions.money import TOTAL, total
+from salescast.operators.facts import with_known, with_revenue
 from salescast.operators.joins import attach
-from salescast.operators.ranking import quartile, rank_rows, running_counts, value_counts
-from salescast.runtime import checkpoint, concurrently
+from salescast.operators.ranking import quartile_edges, rank_rows, value_counts
+from salescast.runtime import checkpoint
 
 MEASURES = ("recency", "frequency", "monetary")
 
-# The segments with their conditions on the three scores. A customer belongs to the first that applies.
-SEGMENT_RULES = {
-    "Champions": "r_score >= 3 AND f_score >= 3 AND m_score >= 3",
-    "Loyal": "r_score >= 3 AND f_score >= 2",
-    "Recent": "r_score >= 3",
-    "At Risk": "f_score >= 3",
-    "Lost": "r_score = 1 AND f_score = 1",
-    "Needs Attention": "true",
-}
-
-
-def customer_totals(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each customer's first and last purchase date, distinct orders and exact spending."""
-    return aggregate(
-        with_revenue(facts).where("customer_id IS NOT NULL"),
-        [*keys, "customer_id"],
-        first_date="min(date)",
-        last_date="max(date)",
-        frequency="count(DISTINCT order_id)",
-        monetary=f"CAST(sum(revenue) AS {TOTAL})",
+
+def customer_totals(facts: DataFrame, keys: Sequence[str] = (), further: Sequence[Column] = ()) -> DataFrame:
+    """Each customer's first and last purchase date, distinct orders, exact spending and ``further`` aggregates."""
+    return (
+        with_known(with_revenue(facts), "customer_id")
+        .groupBy(*keys, "customer_id")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count_distinct("order_id").alias("frequency"),
+            total("revenue").alias("monetary"),
+            *further,
+        )
     )
 
 
 def add_recency(totals: DataFrame) -> DataFrame:
     """Add the days from a customer's last purchase to the day after anyone's last.
 
-    Customers without a dated purchase have no recency and are left out.
+    Customers without a dated purchase have no recency and are left out. The totals are read twice, so they
+    should come from a checkpoint or a stored table.
     """
-    dated = attach(totals.where("last_date IS NOT NULL"), aggregate(totals, _latest="max(last_date)"))
-    return extend(dated, recency="datediff(_latest, last_date) + 1").drop("_latest")
+    (latest_day,) = totals.agg(F.unix_date(F.max("last_date"))).first()
+    return with_known(totals, "last_date").withColumn("recency", F.lit(latest_day) + 1 - F.unix_date("last_date"))
 
 
 def customer_measures(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Recency, frequency and monetary value per customer. Undated purchases count in the latter two."""
-    return add_recency(checkpoint(customer_totals(facts, keys))).selectExpr(*keys, "customer_id", *MEASURES)
-
-
-def quartile_edges(measures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Edges 0 (minimum) to 4 (maximum) of recency and monetary value, exact and linearly interpolated."""
-    group = [*keys, "measure"]
-    both = f"stack(2, 'recency', CAST(recency AS {TOTAL}), 'monetary', CAST(monetary AS {TOTAL}))"
-    counts = value_counts(measures.selectExpr(*keys, f"{both} AS (measure, amount)"), "amount", group)
-    five_edges = ", ".join(quartile(number) for number in range(5))
-    edges = aggregate(running_counts(counts, group), group, edges=f"array({five_edges})")
-    return edges.selectExpr("*", "posexplode(edges) AS (edge, edge_value)").selectExpr(
-        *group, "edge", "edge_value", "edge_value <=> get(edges, edge - 1) AS repeats_previous"
-    )
+    totals = checkpoint(customer_totals(facts, keys).drop("first_date"))
+    return with_known(add_recency(totals), *keys).select(*keys, "customer_id", *MEASURES)
+
+
+def score_edges(measures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Edges 0 (minimum) to 4 (maximum) of recency and monetary value, and whether each repeats the one before."""
+    return _mark_repeats(quartile_edges(_value_counts(measures, keys), [*keys, "measure"]).drop("cut"), keys)
 
 
 def rank_by_frequency(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -67,20 +59,10 @@ def rank_by_frequency(customers: DataFrame, keys: Sequence[str] = ()) -> DataFra
 
     Most customers buy once, so quartiles of the frequency itself would coincide. Ties go by customer id.
     """
+    quarters = F.array(*((F.col("group_size") - 1) * edge for edge in (1, 2, 3)))
+    f_score = _bucket((F.col("rank") - 1) * 4, quarters)
     ranked = rank_rows(customers, ["frequency", "customer_id"], keys)
-    quartiles_passed = " + ".join(f"int(4 * (rank - 1) > {number} * (group_size - 1))" for number in (1, 2, 3))
-    return ranked.selectExpr(*customers.columns, "rank AS frequency_rank", f"1 + {quartiles_passed} AS f_score")
-
-
-def bucket(value: str, cuts: str) -> str:
-    """1 plus the number of the three ``cuts``, an array, that lie strictly below ``value``."""
-    return "(1 + " + " + ".join(f"int({cuts}[{index}] < {value})" for index in range(3)) + ")"
-
-
-def assign_segments(scores: DataFrame) -> DataFrame:
-    """Add the sum of the three scores and the segment."""
-    cases = " ".join(f"WHEN {condition} THEN '{segment}'" for segment, condition in SEGMENT_RULES.items())
-    return extend(scores, rfm_total="r_score + f_score + m_score", segment=f"CASE {cases} END")
+    return ranked.select(*customers.columns, F.col("rank").alias("frequency_rank"), f_score.alias("f_score"))
 
 
 def score_customers(measures: DataFrame, keys: Sequence[str] = (), allow_equal_edges: bool = False) -> DataFrame:
@@ -88,34 +70,75 @@ def score_customers(measures: DataFrame, keys: Sequence[str] = (), allow_equal_e
 
     Coinciding edges would leave a score without customers, so they raise ``ValueError`` unless allowed.
     """
-    ranked, edges = concurrently(
-        measures.sparkSession,
-        [lambda: rank_by_frequency(measures, keys), lambda: checkpoint(quartile_edges(measures, keys))],
+    frequencies = measures.select(
+        *keys,
+        F.lit("frequency").alias("measure"),
+        F.col("frequency").cast(TOTAL).alias("value"),
+        F.lit(1).alias("weight"),
+        "customer_id",
     )
+    counts = _value_counts(measures, keys).unionByName(frequencies, allowMissingColumns=True)
+    edges = checkpoint(quartile_edges(counts, [*keys, "measure"], tiebreak=["customer_id"]))
     if not allow_equal_edges:
-        _require_distinct_edges(edges)
-    cuts = aggregate(
-        edges.where("edge BETWEEN 1 AND 3"),
-        keys,
-        recency_cuts="sort_array(collect_list(CASE measure WHEN 'recency' THEN edge_value END))",
-        monetary_cuts="sort_array(collect_list(CASE measure WHEN 'monetary' THEN edge_value END))",
-    )
-    scores = attach(ranked, cuts, keys).selectExpr(
+        _require_distinct_edges(edges.where(F.col("measure") != "frequency"), keys)
+    points = {"recency": F.col("cut.value"), "frequency": F.col("cut"), "monetary": F.col("cut.value")}
+    lists = [F.collect_list(F.when(F.col("measure") == name, points[name])).alias(f"{name}_cuts") for name in MEASURES]
+    return apply_cuts(measures, edges.where("edge BETWEEN 1 AND 3").groupBy(*keys).agg(*lists), keys)
+
+
+def apply_cuts(measures: DataFrame, cuts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add scores and segments, given each group's ``recency_cuts``, ``frequency_cuts`` and ``monetary_cuts``.
+
+    Each is an array of three cut points; those of the frequency are pairs of a ``value`` and a ``customer_id``.
+    """
+    in_frequency_order = F.struct(F.col("frequency").alias("value"), "customer_id")
+    frequency_type = cuts.schema["frequency_cuts"].dataType.elementType
+    scores = attach(measures, cuts, keys).select(
         *measures.columns,
-        f"5 - {bucket('recency', 'recency_cuts')} AS r_score",
-        "f_score",
-        f"{bucket('monetary', 'monetary_cuts')} AS m_score",
+        (5 - _bucket(F.col("recency"), F.col("recency_cuts"))).alias("r_score"),
+        _bucket(in_frequency_order.cast(frequency_type.simpleString()), F.col("frequency_cuts")).alias("f_score"),
+        _bucket(F.col("monetary"), F.col("monetary_cuts")).alias("m_score"),
     )
     return assign_segments(scores)
 
 
+def assign_segments(scores: DataFrame) -> DataFrame:
+    """Add the sum of the three scores, and the first segment whose condition the customer meets."""
+    r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
+    # The six segments with their conditions on the scores.
+    segment = (
+        F.when((r >= 3) & (f >= 3) & (m >= 3), "Champions")
+        .when((r >= 3) & (f >= 2), "Loyal")
+        .when(r >= 3, "Recent")
+        .when(f >= 3, "At Risk")
+        .when((r == 1) & (f == 1), "Lost")
+        .otherwise("Needs Attention")
+    )
+    return scores.withColumns({"rfm_total": r + f + m, "segment": segment})
+
+
 def rfm_table(facts: DataFrame, keys: Sequence[str] = (), allow_equal_edges: bool = False) -> DataFrame:
     """From facts to every customer's measures, scores and segment."""
     return score_customers(customer_measures(facts, keys), keys, allow_equal_edges)
 
 
-def _require_distinct_edges(edges: DataFrame) -> None:
-    repeated = edges.where("repeats_previous").first()
+def _value_counts(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    amounts = measures.select(*keys, F.col("recency").cast(TOTAL), F.col("monetary").cast(TOTAL))
+    return value_counts(amounts.unpivot(list(keys), None, "measure", "value"), "value", [*keys, "measure"])
+
+
+def _bucket(value: Column, cuts: Column) -> Column:
+    """1 plus the number of the three ``cuts`` that lie strictly below ``value``."""
+    return add_up([(F.get(cuts, position) < value).cast("int") for position in range(3)]) + 1
+
+
+def _mark_repeats(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    previous = F.lag("edge_value").over(Window.partitionBy(*keys, "measure").orderBy("edge"))
+    return edges.withColumn("repeats_previous", F.col("edge_value").eqNullSafe(previous))
+
+
+def _require_distinct_edges(edges: DataFrame, keys: Sequence[str]) -> None:
+    repeated = _mark_repeats(edges, keys).where("repeats_previous").first()
     if repeated:
         raise ValueError(
             f"Cannot score customers by quartile: edges {repeated.edge - 1} and {repeated.edge} of "

@@ -3,58 +3,53 @@
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import functions as F
 
 from salescast.functions.dates import is_weekend
-from salescast.functions.expressions import aggregate, extend, over, quoted
 from salescast.functions.holidays import HOLIDAYS, is_holiday
 from salescast.functions.money import mean_amount, percent_change, ratio
-
-DAILY_MEAN = {"day_count": "count(*)", "mean_revenue": mean_amount("revenue")}
+from salescast.operators.joins import literal_table
 
 
 def month_of_year_average(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean daily revenue per month of the year, with years pooled."""
-    labelled = extend(series, month="month(date)", month_name="monthname(date)")
-    return aggregate(labelled, [*keys, "month", "month_name"], **DAILY_MEAN)
+    return _daily_means(series.groupBy(*keys, F.month("date").alias("month"), F.monthname("date").alias("month_name")))
 
 
 def weekend_average(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Mean daily revenue on weekdays and on weekends."""
     weekend = is_weekend("date")
-    labelled = extend(series, is_weekend=f"int({weekend})", day_type=f"if({weekend}, 'Weekend', 'Weekday')")
-    return aggregate(labelled, [*keys, "is_weekend", "day_type"], **DAILY_MEAN)
+    day_type = F.when(weekend, "Weekend").otherwise("Weekday")
+    return _daily_means(series.groupBy(*keys, weekend.cast("int").alias("is_weekend"), day_type.alias("day_type")))
 
 
 def holiday_uplift(series: DataFrame, keys: Sequence[str] = (), holidays: Collection[date] = HOLIDAYS) -> DataFrame:
     """Mean revenue on holidays and on all other days, and by how many percent the former differs."""
-    means = aggregate(
-        extend(series, holiday=is_holiday("date", holidays)),
-        keys,
-        holiday_days="count_if(holiday)",
-        normal_days="count_if(NOT holiday)",
-        holiday_mean=mean_amount("revenue", "holiday"),
-        normal_mean=mean_amount("revenue", "NOT holiday"),
+    holiday = is_holiday("date", holidays)
+    means = series.groupBy(*keys).agg(
+        F.count_if(holiday).alias("holiday_days"),
+        F.count_if(~holiday).alias("normal_days"),
+        _mean_where(holiday).alias("holiday_mean"),
+        _mean_where(~holiday).alias("normal_mean"),
     )
-    return extend(means, uplift_pct=percent_change("holiday_mean", "normal_mean"))
+    return means.withColumn("uplift_pct", percent_change("holiday_mean", "normal_mean"))
 
 
 def yearly_calendar_effects(
     series: DataFrame, keys: Sequence[str] = (), holidays: Collection[date] = HOLIDAYS
 ) -> DataFrame:
     """The weekend gap and the holiday uplift of every series in every year."""
-    days = extend(series, year="year(date)", weekend=is_weekend("date"), holiday=is_holiday("date", holidays))
-    weekday, weekend = mean_amount("revenue", "NOT weekend"), mean_amount("revenue", "weekend")
-    normal, holiday = mean_amount("revenue", "NOT holiday"), mean_amount("revenue", "holiday")
-    return aggregate(
-        days,
-        [*keys, "year"],
-        weekday_mean=weekday,
-        weekend_mean=weekend,
-        weekend_gap_pct=percent_change(weekend, weekday),
-        normal_mean=normal,
-        holiday_mean=holiday,
-        holiday_uplift_pct=percent_change(holiday, normal),
+    weekend, holiday = is_weekend("date"), is_holiday("date", holidays)
+    weekday_mean, weekend_mean = _mean_where(~weekend), _mean_where(weekend)
+    normal_mean, holiday_mean = _mean_where(~holiday), _mean_where(holiday)
+    return series.groupBy(*keys, F.year("date").alias("year")).agg(
+        weekday_mean.alias("weekday_mean"),
+        weekend_mean.alias("weekend_mean"),
+        percent_change(weekend_mean, weekday_mean).alias("weekend_gap_pct"),
+        normal_mean.alias("normal_mean"),
+        holiday_mean.alias("holiday_mean"),
+        percent_change(holiday_mean, normal_mean).alias("holiday_uplift_pct"),
     )
 
 
@@ -62,15 +57,32 @@ def revenue_around_holidays(series: DataFrame, holidays: Mapping[date, str] = HO
     """Every holiday with one series' revenue on it, before it and after it; null outside the series."""
     if not holidays:
         raise ValueError("The holiday calendar is empty.")
-    listed = ", ".join(f"(DATE'{day}', {quoted([kind])})" for day, kind in holidays.items())
-    calendar = series.sparkSession.sql(f"VALUES {listed} AS holidays(holiday_date, kind)")
-    nearby = extend(calendar.selectExpr("*", "explode(array(-1, 0, 1)) AS shift"), date="holiday_date + shift")
-    days = extend(series, times_mean=ratio("revenue", ratio(f"sum(revenue) {over()}", f"count(*) {over()}")))
-    return aggregate(
-        nearby.join(days, "date", "left"),
-        ["holiday_date", "kind"],
-        revenue="max(CASE shift WHEN 0 THEN revenue END)",
-        revenue_day_before="max(CASE shift WHEN -1 THEN revenue END)",
-        revenue_day_after="max(CASE shift WHEN 1 THEN revenue END)",
-        times_mean="max(CASE shift WHEN 0 THEN times_mean END)",
+    nearby = (
+        literal_table(series.sparkSession, holidays.items(), ["holiday_date", "kind"])
+        .withColumn("shift", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("date", F.date_add("holiday_date", "shift"))
+    )
+    all_days = Window.partitionBy()
+    mean = ratio(F.sum("revenue").over(all_days), F.count("*").over(all_days))
+
+    def on_day(shift: int, measure: str) -> Column:
+        return F.max(F.when(F.col("shift") == shift, F.col(measure)))
+
+    return (
+        nearby.join(series.withColumn("times_mean", ratio("revenue", mean)), "date", "left")
+        .groupBy("holiday_date", "kind")
+        .agg(
+            on_day(0, "revenue").alias("revenue"),
+            on_day(-1, "revenue").alias("revenue_day_before"),
+            on_day(1, "revenue").alias("revenue_day_after"),
+            on_day(0, "times_mean").alias("times_mean"),
+        )
     )
+
+
+def _daily_means(days: GroupedData) -> DataFrame:
+    return days.agg(F.count("*").alias("day_count"), mean_amount("revenue").alias("mean_revenue"))
+
+
+def _mean_where(condition: Column) -> Column:
+    return mean_amount(F.when(condition, F.col("revenue")))

@@ -1,16 +1,14 @@
 """Reports on scored customers: who matters, who stays and who is slipping away."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.functions.dates import months_apart
-from salescast.functions.expressions import aggregate, extend, over
+from salescast.functions.dates import month_start, months_apart
 from salescast.functions.money import percent, ratio
-from salescast.operators.cohorts import customer_months
 from salescast.operators.facts import with_revenue
 from salescast.operators.joins import attach
 from salescast.operators.ranking import rank_rows
-from salescast.operators.rfm import rfm_table
+from salescast.operators.rfm import add_recency, customer_totals, rfm_table, score_customers
 from salescast.runtime import checkpoint
 
 MIGRATION_DAYS = 90
@@ -18,10 +16,11 @@ MIGRATION_DAYS = 90
 
 def segment_summary(customers: DataFrame) -> DataFrame:
     """Customers and revenue per segment, ranked from the largest by size and from the smallest by revenue."""
-    return extend(
-        aggregate(customers, ["segment"], customers="count(*)", revenue="sum(monetary)"),
-        size_rank=f"row_number() {over(order='customers DESC, segment')}",
-        revenue_rank=f"row_number() {over(order='revenue, segment')}",
+    return (
+        customers.groupBy("segment")
+        .agg(F.count("*").alias("customers"), F.sum("monetary").alias("revenue"))
+        .withColumn("size_rank", F.row_number().over(Window.orderBy(F.desc("customers"), "segment")))
+        .withColumn("revenue_rank", F.row_number().over(Window.orderBy("revenue", "segment")))
     )
 
 
@@ -32,48 +31,56 @@ def segment_points(customers: DataFrame) -> DataFrame:
 
 def rank_within_segments(customers: DataFrame) -> DataFrame:
     """Each segment's customers, numbered from the most valuable; ties go by customer id."""
-    points = segment_points(customers)
-    ranked = rank_rows(points, [F.desc("monetary"), "customer_id"], keys=["segment"])
-    return ranked.selectExpr(*points.columns, "rank AS value_rank")
+    ranked = rank_rows(segment_points(customers), [F.desc("monetary"), "customer_id"], keys=["segment"])
+    return ranked.drop("group_size").withColumnRenamed("rank", "value_rank")
 
 
 def monetary_quartile_revenue(customers: DataFrame) -> DataFrame:
     """Revenue per monetary score, as a share of the total and as a multiple of the bottom score's."""
-    scores = aggregate(
-        customers,
-        ["m_score"],
-        customers="count(*)",
-        repeat_customers="count_if(frequency > 1)",
-        revenue="sum(monetary)",
+    scores = customers.groupBy("m_score").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("frequency") > 1).alias("repeat_customers"),
+        F.sum("monetary").alias("revenue"),
     )
-    return extend(
-        scores,
-        revenue_pct=percent("revenue", f"sum(revenue) {over()}"),
-        times_bottom=ratio("revenue", f"max(CASE m_score WHEN 1 THEN revenue END) {over()}"),
+    four_scores = Window.partitionBy()
+    bottom = F.max(F.when(F.col("m_score") == 1, F.col("revenue"))).over(four_scores)
+    return scores.select(
+        "*",
+        percent("revenue", F.sum("revenue").over(four_scores)).alias("revenue_pct"),
+        ratio("revenue", bottom).alias("times_bottom"),
     )
 
 
 def segment_retention(facts: DataFrame) -> DataFrame:
     """Per segment and months since the first purchase, the share of customers who bought in that month.
 
-    Only customers whose cohort is old enough to have reached the month are counted as eligible.
+    Only customers whose cohort is old enough to have reached the month are counted as eligible. Each customer's
+    row carries their active calendar months through the scoring, so purchases and scores need no join.
     """
-    purchases = stored_purchases(facts)
-    months = customer_months(purchases).join(rfm_table(purchases).select("customer_id", "segment"), "customer_id")
-    cells = aggregate(months, ["segment", "cohort_month", "cohort_index", "order_month"], active="count(*)")
-    cohorts = aggregate(
-        extend(cells, latest_month=f"max(order_month) {over()}"),
-        ["segment", "cohort_month", "latest_month"],
-        active="map_from_entries(collect_list(struct(cohort_index, active)))",
+    totals = customer_totals(facts, further=[F.collect_set(month_start("date")).alias("active_months")])
+    latest_date = F.date_add("last_date", F.col("recency") - 1)
+    cells = (
+        score_customers(add_recency(checkpoint(totals)))
+        .withColumn("active_month", F.explode("active_months"))
+        .groupBy(
+            "segment",
+            months_apart("first_date", latest_date).alias("cohort_age"),
+            months_apart("first_date", "active_month").alias("active_at"),
+        )
+        .agg(F.count("*").alias("customers"))
     )
-    reached = f"explode(sequence(0, {months_apart('cohort_month', 'latest_month')})) AS cohort_index"
-    curves = aggregate(
-        cohorts.selectExpr("*", reached),
-        ["segment", "cohort_index"],
-        eligible_customers="sum(active[0])",
-        active_customers="coalesce(sum(try_element_at(active, cohort_index)), 0)",
+    # Everyone is active at index 0, so that cell also tells how many are eligible up to the cohort's age.
+    active_at, customers = F.col("active_at"), F.col("customers")
+    indexes = F.sequence(active_at, F.when(active_at == 0, F.col("cohort_age")).otherwise(active_at))
+    return (
+        cells.withColumn("cohort_index", F.explode(indexes))
+        .groupBy("segment", "cohort_index")
+        .agg(
+            F.sum(F.when(active_at == 0, customers)).alias("eligible_customers"),
+            F.sum(F.when(active_at == F.col("cohort_index"), customers).otherwise(0)).alias("active_customers"),
+        )
+        .withColumn("retention_pct", percent("active_customers", "eligible_customers"))
     )
-    return extend(curves, retention_pct=percent("active_customers", "eligible_customers"))
 
 
 def segment_migration(facts: DataFrame, days: int = MIGRATION_DAYS) -> DataFrame:
@@ -82,19 +89,22 @@ def segment_migration(facts: DataFrame, days: int = MIGRATION_DAYS) -> DataFrame
     Both moments are scored in one pass, as two groups. Customers unknown at the earlier one come from ``New``.
     """
     purchases = stored_purchases(facts)
-    moments = f"if(date <= date_sub(latest_date, {days}), array('before', 'now'), array('now'))"
-    seen = attach(purchases, aggregate(purchases, latest_date="max(date)")).selectExpr(
-        "*", f"explode({moments}) AS moment"
-    )
+    is_early = F.col("date") <= F.date_sub("latest_date", days)
+    moments = F.when(is_early, F.lit([False, True])).otherwise(F.lit([True]))
+    seen = attach(purchases, purchases.agg(F.max("date").alias("latest_date"))).withColumn("now", F.explode(moments))
+    now, segment, monetary = F.col("now"), F.col("segment"), F.col("monetary")
     # Recency counts to today in both groups. That shifts all earlier recencies alike, which changes no score.
-    moves = aggregate(
-        rfm_table(seen, keys=["moment"]),
-        ["customer_id"],
-        from_segment="coalesce(max(CASE moment WHEN 'before' THEN segment END), 'New')",
-        to_segment="max(CASE moment WHEN 'now' THEN segment END)",
-        change="sum(if(moment = 'now', monetary, -monetary))",
+    return (
+        rfm_table(seen, keys=["now"])
+        .groupBy("customer_id")
+        .agg(
+            F.coalesce(F.max(F.when(~now, segment)), F.lit("New")).alias("from_segment"),
+            F.max(F.when(now, segment)).alias("to_segment"),
+            F.sum(F.when(now, monetary).otherwise(-monetary)).alias("change"),
+        )
+        .groupBy("from_segment", "to_segment")
+        .agg(F.count("*").alias("customers"), F.sum("change").alias("monetary_change"))
     )
-    return aggregate(moves, ["from_segment", "to_segment"], customers="count(*)", monetary_change="sum(change)")
 
 
 def stored_purchases(facts: DataFrame) -> DataFrame:

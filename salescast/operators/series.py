@@ -1,61 +1,100 @@
-"""Gap-free daily revenue series.
+"""Daily revenue series.
 
 Facts are summed per series and day before anything else happens. From then on a series has at most one row
-per calendar day, however hot its key, so windows within a series are safe at any size of input.
+per calendar day, however hot its key, so a task can hold a whole series at any size of input.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend, over
-from salescast.functions.money import mean_amount
-from salescast.operators.facts import revenue_by, with_revenue
+from salescast.functions.columns import as_double
+from salescast.functions.money import mean_amount, total
+from salescast.operators.facts import revenue_by, with_known, with_revenue
 from salescast.operators.joins import attach
 from salescast.runtime import checkpoint, shuffle_width
 
 
-def fill_missing_days(totals: DataFrame, keys: Sequence[str] = (), until: str = "date") -> DataFrame:
+def daily_totals(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Exact revenue for every day on which a series has sales."""
+    return revenue_by(facts, *keys, "date").drop("item_rows")
+
+
+def aligned_daily_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Daily totals in which every series reaches the shop's latest date, as forecasts from a common origin need."""
+    dated = with_known(with_revenue(facts), "date")
+    totals = checkpoint(dated.groupBy(*keys, "date").agg(total("revenue").alias("revenue")))
+    last_days = attach(totals.select(*keys).distinct(), totals.agg(F.max("date").alias("date")))
+    days = with_known(totals.unionByName(last_days.withColumn("revenue", F.lit(0))), *keys)
+    return days.groupBy(*keys, "date").agg(total("revenue").alias("revenue"))
+
+
+def fill_missing_days(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the days missing between each series' first and last date, with 0 in every other column.
 
-    Each row emits itself and the gap that follows it, so no calendar has to be joined. ``until`` may name a
-    date column to which the series is continued past its own last day.
+    Each row emits itself and the gap that follows it, so no calendar has to be joined.
     """
-    measures = [name for name in totals.columns if name not in (*keys, "date", until)]
-    if keys:
-        # Sparse series grow manyfold here, so their partitions must not be merged for being small now.
-        totals = totals.repartition(shuffle_width(totals.sparkSession), *keys)
-    gap = f"coalesce(datediff(lead(date) {over(keys, 'date')}, date) - 1, datediff({until}, date))"
-    days = extend(totals, _gap=gap).selectExpr("*", "explode(sequence(0, _gap)) AS _offset")
-    zero_filled = [f"if(_offset = 0, {name}, 0) AS {name}" for name in measures]
-    return days.selectExpr(*keys, "date_add(date, _offset) AS date", *zero_filled)
+    next_date = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
+    days = (
+        _spread(totals, keys)
+        .withColumn("_gap", F.coalesce(F.datediff(next_date, "date") - 1, F.lit(0)))
+        .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap")))
+    )
+    is_own_day = F.col("_offset") == 0
+    measures = [name for name in totals.columns if name not in (*keys, "date")]
+    return days.select(
+        *keys,
+        F.date_add("date", "_offset").alias("date"),
+        *(F.when(is_own_day, F.col(name)).otherwise(0).alias(name) for name in measures),
+    )
 
 
 def daily_series(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact revenue for every day from each series' first sale to its last."""
-    return fill_missing_days(revenue_by(facts, *keys, "date").drop("item_rows"), keys)
+    return fill_missing_days(daily_totals(facts, keys), keys)
 
 
-def aligned_daily_series(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Daily series that all end on the shop's latest date, as forecasts from a common origin need."""
-    dated = with_revenue(facts).where("date IS NOT NULL")
-    totals = checkpoint(aggregate(dated, [*keys, "date"], revenue="sum(revenue)"))
-    ending = attach(totals.dropna(subset=list(keys)), aggregate(totals, latest_date="max(date)"))
-    return fill_missing_days(ending, keys, until="latest_date")
+def pack_series(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One row per series: ``first_date``, ``day_count`` and ``revenues``, an array with a double for every day.
 
+    ``days`` has at most one row per series and date; the days that it leaves out get 0. Looking back and ahead
+    is then a matter of indexing, and a year of a series takes 3 KB.
+    """
+    sales = F.sort_array(F.collect_list(F.struct("date", as_double("revenue").alias("revenue"))))
+    day_count = F.datediff(F.max("date"), F.min("date")) + 1
 
-def keep_long_series(series: DataFrame, keys: Sequence[str], min_days: int) -> DataFrame:
-    """The series that have at least ``min_days`` rows."""
-    return extend(series, _days=f"count(*) {over(keys)}").where(f"_days >= {min_days}").drop("_days")
+    def with_following_gap(sale: Column, position: Column) -> Column:
+        gap = F.datediff(F.get("sales", position + 1)["date"], sale["date"]) - 1
+        return F.concat(F.array(sale["revenue"]), F.array_repeat(F.lit(0.0), F.coalesce(gap, F.lit(0))))
+
+    return (
+        _spread(days, keys)
+        .groupBy(*keys)
+        .agg(F.min("date").alias("first_date"), day_count.alias("day_count"), sales.alias("sales"))
+        .where("day_count > 0")
+        .withColumn("revenues", F.flatten(F.transform("sales", with_following_gap)))
+        .drop("sales")
+    )
+
+
+def keep_long_series(days: DataFrame, keys: Sequence[str], min_days: int) -> DataFrame:
+    """The series that span at least ``min_days`` calendar days."""
+    series = Window.partitionBy(*keys)
+    span = F.datediff(F.max("date").over(series), F.min("date").over(series)) + 1
+    return days.withColumn("_span", span).where(F.col("_span") >= min_days).drop("_span")
 
 
 def summarize_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Each series' length, mean and maximum revenue, and days without revenue."""
-    return aggregate(
-        series,
-        keys,
-        day_count="count(*)",
-        mean_revenue=mean_amount("revenue"),
-        max_revenue="double(max(revenue))",
-        zero_days="count_if(revenue = 0)",
+    """Each gap-free series' length, mean and maximum revenue, and days without revenue."""
+    return series.groupBy(*keys).agg(
+        F.count("*").alias("day_count"),
+        mean_amount("revenue").alias("mean_revenue"),
+        as_double(F.max("revenue")).alias("max_revenue"),
+        F.count_if(F.col("revenue") == 0).alias("zero_days"),
     )
+
+
+def _spread(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sparse series are about to grow manyfold, so their partitions must not be merged for being small now."""
+    return days.repartition(shuffle_width(days.sparkSession), *keys) if keys else days

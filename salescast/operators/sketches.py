@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from salescast.functions.columns import ColumnOrName, as_double
 from salescast.functions.dates import month_label, month_start
-from salescast.functions.expressions import aggregate, extend, over
+from salescast.operators.distributions import QUARTILES
+from salescast.operators.facts import with_known
 from salescast.operators.joins import attach
-from salescast.operators.ranking import running_counts, value_at
-from salescast.operators.rfm import assign_segments, bucket
-from salescast.runtime import checkpoint
+from salescast.operators.ranking import quartile_edges
+from salescast.operators.rfm import apply_cuts
 
 # 2**15 registers give distinct counts a standard error of about 0.6%, in at most 32 KB.
 SKETCH_BITS = 15
@@ -21,68 +23,68 @@ RANK_ERROR = 0.001
 
 def monthly_sketches(master: DataFrame) -> DataFrame:
     """Per month of item facts, the row count and HyperLogLog sketches of its orders, customers and products."""
-    dated = extend(master.where("date IS NOT NULL"), month_start=month_start("date"))
-    sketches = {f"{name}_sketch": f"hll_sketch_agg(xxhash64({name}_id), {SKETCH_BITS})" for name in COUNTED_IDS}
-    return aggregate(dated, ["month_start"], item_rows="count(*)", **sketches)
+    sketches = [F.hll_sketch_agg(F.xxhash64(f"{name}_id"), SKETCH_BITS).alias(f"{name}_sketch") for name in COUNTED_IDS]
+    months = with_known(master, "date").groupBy(month_start("date").alias("month_start"))
+    return months.agg(F.count("*").alias("item_rows"), *sketches)
 
 
 def combine_sketches(sketches: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct counts over any selection or grouping of months; an id seen in several counts once."""
-    estimates = {f"{name}_estimate": f"hll_sketch_estimate(hll_union_agg({name}_sketch))" for name in COUNTED_IDS}
-    return aggregate(sketches, keys, item_rows="sum(item_rows)", **estimates)
+    return sketches.groupBy(*keys).agg(
+        F.sum("item_rows").alias("item_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(f"{name}_sketch")).alias(f"{name}_estimate") for name in COUNTED_IDS),
+    )
 
 
 def monthly_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct counts for every month, and for all of them together under the label ``all``."""
-    labelled = sketches.selectExpr("*", f"explode(array({month_label('month_start')}, 'all')) AS month_label")
-    return combine_sketches(labelled, ["month_label"])
+    labels = F.array(month_label("month_start"), F.lit("all"))
+    return combine_sketches(sketches.withColumn("month_label", F.explode(labels)), ["month_label"])
 
 
 def estimate_quartiles(rows: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """Each group's exact count and extremes, and its quartiles to within ``RANK_ERROR``."""
-    return aggregate(
-        rows.selectExpr(*keys, f"double({value}) AS value").dropna(),
-        keys,
-        row_count="count(*)",
-        min_value="min(value)",
-        **{f"q{25 * (index + 1)}": f"{_quartiles('value')}[{index}]" for index in range(3)},
-        max_value="max(value)",
+    number = as_double(value)
+    quartiles = _quartiles(number, RANK_ERROR)
+    return (
+        with_known(rows, *keys, value)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min(number).alias("min_value"),
+            *(F.element_at(quartiles, edge).alias(name) for name, edge in QUARTILES.items()),
+            F.max(number).alias("max_value"),
+        )
     )
 
 
 def score_customers_approximately(measures: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
-    """RFM scores from estimated cut points, which spares the customers a shuffle into rank order."""
-    cuts = aggregate(
-        measures,
-        recency_cuts=_quartiles("recency", rank_error),
-        monetary_cuts=_quartiles("double(monetary)", rank_error),
-    )
-    frequency_order = "struct(frequency, customer_id)"
-    summary = running_counts(summarize_order(measures, frequency_order, rank_error))
-    three_cuts = ", ".join(value_at(f"(group_size - 1) * {number} DIV 4") for number in (1, 2, 3))
-    scores = attach(attach(measures, cuts), aggregate(summary, frequency_cuts=f"array({three_cuts})")).selectExpr(
-        *measures.columns,
-        f"5 - {bucket('recency', 'recency_cuts')} AS r_score",
-        f"{bucket(frequency_order, 'frequency_cuts')} AS f_score",
-        f"{bucket('double(monetary)', 'monetary_cuts')} AS m_score",
+    """RFM scores from estimated cut points, for which the customers are not shuffled at all."""
+    by_frequency = measures.select(F.col("frequency").alias("value"), "customer_id")
+    edges = quartile_edges(summarize_order(by_frequency, rank_error), tiebreak=["customer_id"])
+    frequency_cuts = edges.where("edge BETWEEN 1 AND 3").agg(F.collect_list("cut").alias("frequency_cuts"))
+    value_cuts = measures.agg(
+        _quartiles("recency", rank_error).alias("recency_cuts"),
+        _quartiles(as_double("monetary"), rank_error).alias("monetary_cuts"),
     )
-    return assign_segments(scores)
+    return apply_cuts(measures, attach(value_cuts, frequency_cuts))
 
 
-def summarize_order(rows: DataFrame, value: str, rank_error: float = RANK_ERROR) -> DataFrame:
-    """Value counts that stand in for all rows, for values that ``percentile_approx`` cannot take, such as text.
+def summarize_order(rows: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
+    """A quantile summary of rows ordered by all their columns, for what ``percentile_approx`` cannot take, like text.
 
-    Every partition is sorted where it lies, and each run of ``step`` rows is represented by its last. That
-    misplaces fewer than ``step`` rows per partition, and ``step`` keeps their sum within ``rank_error``.
+    Every partition is sorted where it lies and cut into runs. A run is represented by its last row, with its
+    length as ``weight``. That misplaces less than a run per partition, which in sum stays within ``rank_error``.
     """
-    values = rows.selectExpr(f"{value} AS value")
-    placed = extend(values.sortWithinPartitions("value"), part="spark_partition_id()")
-    numbered = checkpoint(extend(placed, serial="monotonically_increasing_id()"))
-    step = f"greatest(1, floor({rank_error}D * avg(size) {over()}))"
-    parts = extend(aggregate(numbered, ["part"], size="count(*)", start="min(serial)"), step=step)
-    run_ends = attach(numbered, parts, ["part"]).where("(serial - start + 1) % step = 0")
-    return run_ends.selectExpr("value", "step AS weight")
+    run_length = max(1, int(rank_error * rows.count() / max(1, rows.rdd.getNumPartitions())))
+    return (
+        rows.sortWithinPartitions(*rows.columns)
+        .withColumn("run", F.call_function("div", F.monotonically_increasing_id(), F.lit(run_length)))
+        .groupBy("run")
+        .agg(F.max(F.struct(*rows.columns)).alias("last"), F.count("*").alias("weight"))
+        .select("last.*", "weight")
+    )
 
 
-def _quartiles(value: str, rank_error: float = RANK_ERROR) -> str:
-    return f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {round(1 / rank_error)})"
+def _quartiles(value: ColumnOrName, rank_error: float) -> Column:
+    return F.percentile_approx(value, [0.25, 0.5, 0.75], round(1 / rank_error))

@@ -1,9 +1,9 @@
 """Choosing among the versions of an order in a feed that repeats and reorders its messages."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate
-from salescast.operators.joins import broadcast_if_small
+from salescast.operators.joins import broadcast_if_small, splittable
 from salescast.runtime import checkpoint
 from salescast.sources.schemas import ORDER_VERSION_COLUMNS
 
@@ -16,9 +16,9 @@ def latest_versions(updates: DataFrame) -> DataFrame:
     ``versions`` counts the order's messages. This is an aggregation, so it works on a stream as well, and a
     much-updated order is reduced within each task before anything is shuffled.
     """
-    winner = f"max_by(struct({', '.join(_FIELDS)}, update_id), struct(exported_at, update_id))"
-    winners = aggregate(updates, ["order_id"], winner=winner, versions="count(*)")
-    return winners.selectExpr("order_id", "winner.*", "versions")
+    winner = F.max_by(F.struct(*_FIELDS, "update_id"), F.struct("exported_at", "update_id"))
+    winners = updates.groupBy("order_id").agg(winner.alias("winner"), F.count("*").alias("versions"))
+    return winners.select("order_id", "winner.*", "versions")
 
 
 def changed_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -26,14 +26,14 @@ def changed_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     A stored row is ``updated`` if its order's latest version was exported strictly later; stored rows of one
     order are judged separately, and the others keep their ``outcome``. An unknown order is ``inserted``.
+    The stored table is read once, and is not shuffled if the feed is small.
     """
-    winners = checkpoint(latest_versions(updates).selectExpr("order_id", f"struct({', '.join(_FIELDS)}) AS update"))
-    matched = checkpoint(stored.join(broadcast_if_small(winners), "order_id"))
-    is_newer = "update.exported_at > exported_at"
-    revised = matched.join(matched.where(is_newer).select("order_id").distinct(), "order_id", "semi").selectExpr(
-        "order_id",
-        *(f"if({is_newer}, update.{name}, {name}) AS {name}" for name in _FIELDS),
-        f"if({is_newer}, 'updated', outcome) AS outcome",
-    )
-    unknown = winners.join(matched.select("order_id").distinct(), "order_id", "anti")
-    return revised.unionByName(unknown.selectExpr("order_id", "update.*", "'inserted' AS outcome"))
+    update = F.struct(*_FIELDS, F.lit("updated").alias("outcome"))
+    winners = broadcast_if_small(latest_versions(updates).select("order_id", update.alias("update")))
+    matched = checkpoint(stored.join(winners, "order_id"))
+    is_newer = F.col("update.exported_at") > F.col("exported_at")
+    known = splittable(matched.groupBy("order_id").agg(F.bool_or(is_newer).alias("changes")), "order_id")
+    version = F.when(is_newer, F.col("update")).otherwise(F.struct(*_FIELDS, "outcome"))
+    revised = matched.join(known.where("changes"), "order_id", "semi").withColumn("version", version)
+    inserted = winners.join(known, "order_id", "anti").select("order_id", "update.*")
+    return revised.select("order_id", "version.*").unionByName(inserted.withColumn("outcome", F.lit("inserted")))

@@ -29,7 +29,7 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_quartile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact cut points behind the recency and monetary scores, and whether any coincide."""
-    return totals_as_doubles(rfm.quartile_edges(rfm.customer_measures(read_order_facts(spark, data_dir))))
+    return totals_as_doubles(rfm.score_edges(rfm.customer_measures(read_order_facts(spark, data_dir))))
 
 
 def frequency_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,4 +36,4 @@ def approx_state_cohort_retention(spark: SparkSession, data_dir: str) -> DataFra
     """
     keys = ["customer_state"]
     cells = cohorts.cohort_retention(cohorts.customer_months(read_order_facts(spark, data_dir), keys), keys)
-    return cells.selectExpr(*keys, "cohort_month", "cohort_index", "active_customers AS active_estimate", "retention_pct")
+    return cells.drop("cohort_size").withColumnRenamed("active_customers", "active_estimate")

@@ -1,19 +1,19 @@
 """Jobs that build the fact table and the daily series, and that check what went into them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate
 from salescast.functions.money import totals_as_doubles
 from salescast.operators import audits, facts, profiling, series
-from salescast.plans.inputs import read_item_facts, read_order_facts, read_series
+from salescast.plans.inputs import open_shop, read_item_facts, read_order_facts, read_series
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.schemas import SHOP_COLUMNS
-from salescast.sources.tables import ShopTables, read_shop_tables, read_table
+from salescast.sources.tables import ShopTables, read_table
 
 
 def master_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the fact table, one row per item of a delivered order, and report its size and missing values."""
-    return store_master(OutputFolder(spark, output_dir), read_shop_tables(spark, data_dir))
+    return store_master(OutputFolder(spark, output_dir), open_shop(spark, data_dir))
 
 
 def master_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +66,14 @@ def product_daily_series(spark: SparkSession, data_dir: str, output_dir: str | N
 def dropped_orders_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every order row that never reaches the fact table, with the reason, and count the reasons."""
     output = OutputFolder(spark, output_dir)
-    dropped = output.write("dropped_orders", audits.dropped_orders(read_shop_tables(spark, data_dir)))
-    output.report(drop_reasons=aggregate(dropped, ["reason"], order_rows="count(*)"))
+    dropped = output.write("dropped_orders", audits.dropped_orders(open_shop(spark, data_dir)))
+    output.report(drop_reasons=dropped.groupBy("reason").agg(F.count("*").alias("order_rows")))
     return dropped
 
 
 def join_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each join behind the fact table, the keys that dangle and lose rows or repeat and multiply them."""
-    return audits.audit_join_keys(read_shop_tables(spark, data_dir))
+    return audits.audit_join_keys(open_shop(spark, data_dir))
 
 
 def store_master(output: OutputFolder, tables: ShopTables) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators import correlation, features
-from salescast.operators.facts import add_purchase_times
+from salescast.operators.facts import add_purchase_times, with_known
 from salescast.operators.features import LAGS, WINDOWS
-from salescast.plans.inputs import read_features, read_series
+from salescast.plans.inputs import read_daily_totals, read_features
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.schemas import SHOP_COLUMNS
 from salescast.sources.tables import read_table
@@ -22,7 +22,7 @@ def feature_matrix(
 ) -> DataFrame:
     """Store the daily series with its lag, rolling, calendar, cyclical and holiday features, less the warm-up."""
     output = OutputFolder(spark, output_dir)
-    matrix = features.feature_matrix(read_series(spark, data_dir), lags=lags, windows=windows)
+    matrix = features.feature_matrix(read_daily_totals(spark, data_dir), lags=lags, windows=windows)
     stored = output.write("feature_matrix", matrix)
     output.report(feature_summary=features.summarize_matrix(stored))
     return stored
@@ -37,7 +37,7 @@ def daily_lag_rolling_features(
     spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """The whole daily series next to its lags and rolling statistics, which show the trend behind the noise."""
-    return features.add_history_features(read_series(spark, data_dir), lags=lags, windows=windows)
+    return features.add_history_features(read_daily_totals(spark, data_dir), lags=lags, windows=windows)
 
 
 def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,15 @@ def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar, cyclical and holiday features of every order that has a purchase time."""
     orders = add_purchase_times(read_table(spark, data_dir, "shop_orders", SHOP_COLUMNS["shop_orders"]))
-    return features.add_date_features(orders.where("date IS NOT NULL").select("order_id", "date", "hour"))
+    return features.add_date_features(with_known(orders, "order_purchase_timestamp").select("order_id", "date", "hour"))
 
 
 def product_lag_rolling_features(
     spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> DataFrame:
     """Every product's daily series with its lag and rolling features, which are null during the warm-up."""
-    return features.add_history_features(read_series(spark, data_dir, "product_id"), ["product_id"], lags, windows)
+    days = read_daily_totals(spark, data_dir, "product_id")
+    return features.add_history_features(days, ["product_id"], lags, windows)
 
 
 def category_state_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

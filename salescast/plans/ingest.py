@@ -4,8 +4,8 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate
 from salescast.operators.profiling import profile_columns
 from salescast.plans.facts import store_daily_series, store_master
 from salescast.runtime import cached
@@ -23,10 +23,14 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     output = OutputFolder(spark, output_dir)
     tables, rejected = store_exports(output, read_exports(spark, data_dir))
-    rejections = aggregate(rejected, ["table_name"], rejected_rows="count(*)")
-    report = profile_columns(tables).join(rejections, "table_name", "left")
-    columns = ("row_count AS loaded_rows", "coalesce(rejected_rows, 0) AS rejected_rows", "null_count", "distinct_count")
-    return output.write("load_report", report.selectExpr("table_name", "column_name", *columns))
+    rejections = rejected.groupBy("table_name").agg(F.count("*").alias("rejected_rows"))
+    report = (
+        profile_columns(tables)
+        .withColumnRenamed("row_count", "loaded_rows")
+        .join(rejections, "table_name", "left")
+        .select("table_name", "column_name", "loaded_rows", "rejected_rows", "null_count", "distinct_count")
+    )
+    return output.write("load_report", report.fillna(0))
 
 
 def load_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:

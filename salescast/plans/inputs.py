@@ -2,45 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts, revenue_by
-from salescast.operators.features import feature_matrix
-from salescast.operators.series import daily_series, fill_missing_days
-from salescast.runtime import checkpoint
-from salescast.sources.tables import read_shop_tables
+from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts
+from salescast.operators.features import WARM_UP_DAYS, feature_matrix
+from salescast.operators.series import daily_totals, fill_missing_days, keep_long_series
+from salescast.runtime import checkpoint, split_hot_keys
+from salescast.sources.tables import ShopTables, read_shop_tables
+
+
+def open_shop(spark: SparkSession, data_dir: str) -> ShopTables:
+    """The six tables, with the session prepared for the best sellers and big customers in their joins."""
+    split_hot_keys(spark)
+    return read_shop_tables(spark, data_dir)
 
 
 def read_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts with one row per item."""
-    return item_facts(read_shop_tables(spark, data_dir))
+    return item_facts(open_shop(spark, data_dir))
 
 
 def read_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts with one weighted row per order."""
-    return order_facts(read_shop_tables(spark, data_dir))
+    return order_facts(open_shop(spark, data_dir))
+
+
+def read_daily_totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """Revenue per ``keys`` on the days with sales, from the cheapest facts that have those columns."""
+    read_facts = read_item_facts if set(keys) & set(ITEM_COLUMNS) else read_order_facts
+    return daily_totals(read_facts(spark, data_dir), keys)
 
 
 def read_series(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     """Gap-free daily revenue per ``keys``."""
-    return daily_series(_facts_with(spark, data_dir, keys), keys)
+    return fill_missing_days(read_daily_totals(spark, data_dir, *keys), keys)
 
 
 def read_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     """The feature matrix of the daily series per ``keys``."""
-    return feature_matrix(read_series(spark, data_dir, *keys), keys)
+    return feature_matrix(read_daily_totals(spark, data_dir, *keys), keys)
 
 
-def reusable_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    """The feature matrix for jobs that read it several times; the raw tables are joined only once.
+def reusable_features(spark: SparkSession, data_dir: str, *keys: str, min_days: int = 0) -> DataFrame:
+    """The feature matrix for jobs that read it several times, of the series that have ``min_days`` in it.
 
-    The matrix of many sparse series can outgrow the raw tables, so there the checkpoint holds the daily totals.
+    The raw tables are joined only once. The matrix of many sparse series can outgrow them, so with ``keys`` the
+    checkpoint holds the daily totals instead.
     """
-    if not keys:
-        return checkpoint(read_features(spark, data_dir))
-    totals = checkpoint(revenue_by(_facts_with(spark, data_dir, keys), *keys, "date").drop("item_rows"))
-    return feature_matrix(fill_missing_days(totals, keys), keys)
-
-
-def _facts_with(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
-    """The cheapest facts that have ``columns``."""
-    read_facts = read_item_facts if set(columns) & set(ITEM_COLUMNS) else read_order_facts
-    return read_facts(spark, data_dir)
+    days = read_daily_totals(spark, data_dir, *keys)
+    if min_days:
+        days = keep_long_series(days, keys, WARM_UP_DAYS + min_days)
+    return feature_matrix(checkpoint(days), keys) if keys else checkpoint(feature_matrix(days))

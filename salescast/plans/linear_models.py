@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.forecasting import evaluation, experiments
 from salescast.forecasting.base import SeasonalBaseline
-from salescast.forecasting.recursive import errors_by_horizon, fit_and_forecast
+from salescast.forecasting.recursive import backtest_horizons, errors_by_horizon, fit_and_forecast
 from salescast.forecasting.ridge import Ridge, RidgeModel
 from salescast.forecasting.scaling import standardize
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
-from salescast.functions.expressions import aggregate
+from salescast.functions.columns import named
 from salescast.functions.statistics import forecast_errors
 from salescast.operators.features import MODEL_FEATURES, TARGET, add_history_features
-from salescast.operators.series import aligned_daily_series, keep_long_series
-from salescast.plans.inputs import read_features, read_item_facts, read_series, reusable_features
+from salescast.operators.joins import stack
+from salescast.operators.series import aligned_daily_totals, keep_long_series
+from salescast.plans.inputs import read_daily_totals, read_features, read_item_facts, reusable_features
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
@@ -29,7 +30,7 @@ def time_series_folds(spark: SparkSession, data_dir: str, folds: int = FOLDS) ->
 def standardize_features(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
     """All days with their role in a hold-out, and their features standardised by the training days alone."""
     scaled = standardize(holdout(reusable_features(spark, data_dir), test_days))
-    return scaled.selectExpr("date", "role", *MODEL_FEATURES, TARGET)
+    return scaled.select("date", "role", *MODEL_FEATURES, TARGET)
 
 
 def baseline_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,9 @@ def baseline_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of the last-week forecast for every product, with a percentage error over its selling days."""
-    lagged = add_history_features(read_series(spark, data_dir, "product_id"), ["product_id"], lags=[7], windows=())
-    return evaluation.score(SeasonalBaseline().transform(lagged), ["product_id"], with_nonzero=True)
+    keys = ["product_id"]
+    lagged = add_history_features(read_daily_totals(spark, data_dir, *keys), keys, lags=[7], windows=())
+    return evaluation.score(SeasonalBaseline().transform(lagged), keys, with_nonzero=True)
 
 
 def ridge_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS) -> DataFrame:
@@ -61,7 +63,7 @@ def cv_summary(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFr
     split = expanding_folds(reusable_features(spark, data_dir), folds)
     models = {"baseline": SeasonalBaseline(), "ridge": Ridge()}
     scores = {name: evaluation.score_folds(model.backtest(split)) for name, model in models.items()}
-    return evaluation.summarize_folds(evaluation.stack("model", scores), ["model"])
+    return evaluation.summarize_folds(stack("model", scores), ["model"])
 
 
 def ridge_variant_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
@@ -72,7 +74,7 @@ def ridge_variant_backtest(spark: SparkSession, data_dir: str, folds: int = FOLD
 def category_ridge_alpha_search(spark: SparkSession, data_dir: str, min_days: int = 360) -> DataFrame:
     """Choose the ridge penalty of every category with enough days, by backtests on its own folds."""
     keys = ["category_en"]
-    matrix = keep_long_series(reusable_features(spark, data_dir, *keys), keys, min_days)
+    matrix = reusable_features(spark, data_dir, *keys, min_days=min_days)
     return experiments.search_alpha(expanding_folds(matrix, keys=keys))
 
 
@@ -81,10 +83,10 @@ def category_state_ridge_holdout(
 ) -> DataFrame:
     """One ridge model per category and state, scored against the last-week baseline on the pair's final days."""
     keys = ["category_en", "customer_state"]
-    matrix = keep_long_series(reusable_features(spark, data_dir, *keys), keys, min_days)
+    matrix = reusable_features(spark, data_dir, *keys, min_days=min_days)
     predictions = Ridge().backtest(holdout(matrix, test_days, keys))
     baseline_mae = forecast_errors(TARGET, SeasonalBaseline().feature)["mae"]
-    return aggregate(predictions, [*keys, "train_rows"], **evaluation.ERRORS, baseline_mae=baseline_mae)
+    return predictions.groupBy(*keys, "train_rows").agg(*named(evaluation.errors()), baseline_mae.alias("baseline_mae"))
 
 
 def ridge_model_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +107,7 @@ def ridge_model_export(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def recursive_revenue_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
     """Forecast daily revenue past the end of the data, feeding each prediction into the next day's features."""
-    return fit_and_forecast(read_series(spark, data_dir), days)
+    return fit_and_forecast(read_daily_totals(spark, data_dir), days)
 
 
 def category_next_week_forecast(
@@ -113,19 +115,20 @@ def category_next_week_forecast(
 ) -> DataFrame:
     """Store next week's daily revenue for every category with enough history, each from its own ridge model."""
     keys = ["category_en"]
-    series = keep_long_series(aligned_daily_series(read_item_facts(spark, data_dir), keys), keys, min_days)
+    series = keep_long_series(aligned_daily_totals(read_item_facts(spark, data_dir), keys), keys, min_days)
     return OutputFolder(spark, output_dir).write("category_forecast", fit_and_forecast(series, days, keys))
 
 
 def forecast_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 30, folds: int = FOLDS) -> DataFrame:
     """The errors of the recursive forecast by the number of days ahead, which tell how far it can be trusted."""
-    return errors_by_horizon(read_series(spark, data_dir), days, folds=folds)
+    return errors_by_horizon(backtest_horizons(read_daily_totals(spark, data_dir), days, folds=folds))
 
 
 def category_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390) -> DataFrame:
     """For every category with enough history, whether its next-week forecast beats repeating the last week."""
     keys = ["category_en"]
-    return errors_by_horizon(keep_long_series(read_series(spark, data_dir, *keys), keys, min_days), days, keys)
+    series = keep_long_series(read_daily_totals(spark, data_dir, *keys), keys, min_days)
+    return errors_by_horizon(backtest_horizons(series, days, keys), keys)
 
 
 def _ridge_fold_scores(matrix: DataFrame, folds: int) -> DataFrame:

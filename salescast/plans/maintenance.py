@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import quoted
 from salescast.functions.money import totals_as_doubles
 from salescast.incremental import features, orders
 from salescast.incremental.backfill import MONTHS_PER_STEP, MonthlyMaster, summarize_months
 from salescast.operators.facts import for_orders, item_facts
+from salescast.plans.inputs import open_shop
 from salescast.runtime import concurrently
 from salescast.sources.keyed_table import KeyedTable
 from salescast.sources.outputs import OutputFolder
-from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, ORDER_VERSION_COLUMNS
-from salescast.sources.tables import read_shop_tables, read_table
+from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, ORDER_VERSION_COLUMNS, TIMESTAMP
+from salescast.sources.tables import read_table
 
 
 def upsert_order_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,9 +29,11 @@ def upsert_order_updates(spark: SparkSession, data_dir: str, output_dir: str | N
 def restate_daily_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Correct the stored daily series for orders delivered, canceled or redated later, and show the changes."""
     output = OutputFolder(spark, output_dir)
-    tables = read_shop_tables(spark, data_dir)
+    tables = open_shop(spark, data_dir)
     series = output.keyed_table("daily_series", "date")
-    merged, _ = concurrently(spark, [lambda: _merged_orders(output, data_dir), lambda: orders.store_series(series, tables)])
+    merged, _ = concurrently(
+        spark, [lambda: _merged_orders(output, data_dir), lambda: orders.store_series(series, tables)]
+    )
     orders.restate_series(series, merged, tables)
     return totals_as_doubles(orders.compare_series(series.read(version=0), series.read()))
 
@@ -39,11 +42,11 @@ def refresh_category_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: str = "2018-10-01"
 ) -> DataFrame:
     """Store the categories' lag and rolling features, then refresh them for the orders exported since a cut-off."""
-    tables = read_shop_tables(spark, data_dir)
+    tables = open_shop(spark, data_dir)
     stored = OutputFolder(spark, output_dir).keyed_table("category_features", "category_en", "date")
-    is_early = f"exported_at < CAST({quoted([second_load_from])} AS timestamp_ntz)"
+    is_early = F.col("exported_at") < F.lit(second_load_from).cast(TIMESTAMP)
     features.apply_load(stored, 0, item_facts(replace(tables, shop_orders=tables.shop_orders.where(is_early))))
-    features.apply_load(stored, 1, item_facts(for_orders(tables, tables.shop_orders.where(f"NOT {is_early}"))))
+    features.apply_load(stored, 1, item_facts(for_orders(tables, tables.shop_orders.where(~is_early))))
     return features.read_features(stored)
 
 
@@ -55,7 +58,7 @@ def master_monthly_backfill(
     months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
     """Write the fact table's missing months and those to redo, and summarise every month that is stored."""
-    master = MonthlyMaster(read_shop_tables(spark, data_dir), OutputFolder(spark, output_dir).path_of("master_by_month"))
+    master = MonthlyMaster(open_shop(spark, data_dir), OutputFolder(spark, output_dir).path_of("master_by_month"))
     master.backfill(redo, months_per_step)
     return totals_as_doubles(summarize_months(master.read()))
 

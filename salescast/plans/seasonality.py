@@ -8,7 +8,7 @@ from salescast.functions.money import totals_as_doubles
 from salescast.operators import correlation, seasonality
 from salescast.operators.correlation import MAX_LAG
 from salescast.operators.features import LAGS
-from salescast.plans.inputs import read_series
+from salescast.plans.inputs import read_daily_totals, read_series
 
 
 def month_of_year_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +38,15 @@ def category_calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
     """The autocorrelation of daily revenue with confidence bands; its peaks suggest lag features."""
-    return correlation.autocorrelation(read_series(spark, data_dir), max_lag=max_lag).drop("day_count")
+    return correlation.autocorrelation(read_daily_totals(spark, data_dir), max_lag=max_lag).drop("day_count")
 
 
 def category_autocorrelation(spark: SparkSession, data_dir: str, max_lag: int = MAX_LAG) -> DataFrame:
     """The autocorrelation of every category's daily revenue."""
-    series = read_series(spark, data_dir, "category_en")
-    return correlation.autocorrelation(series, ["category_en"], max_lag).drop("band_99")
+    days = read_daily_totals(spark, data_dir, "category_en")
+    return correlation.autocorrelation(days, ["category_en"], max_lag).drop("band_99")
 
 
 def lag_correlation(spark: SparkSession, data_dir: str, lags: Sequence[int] = LAGS) -> DataFrame:
     """How well the revenue of some days earlier tracks a day's own."""
-    return correlation.lag_correlation(read_series(spark, data_dir), lags=lags)
+    return correlation.lag_correlation(read_daily_totals(spark, data_dir), lags=lags)

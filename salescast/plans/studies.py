@@ -5,16 +5,19 @@ from functools import partial
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.forecasting import evaluation
 from salescast.forecasting.base import Forecaster, SeasonalBaseline
 from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
 from salescast.forecasting.trees import GradientBoosting, RandomForest
+from salescast.functions.columns import ColumnOrName, as_column, as_double
 from salescast.functions.dates import month_label
 from salescast.operators import correlation, distributions, features, profiling, revenue, rfm, seasonality, segments
 from salescast.operators.distributions import PAYMENT_BINS
 from salescast.operators.facts import revenue_by
+from salescast.operators.joins import stack
 from salescast.operators.series import daily_series, summarize_series
 from salescast.plans.inputs import read_item_facts, read_order_facts, reusable_features
 from salescast.plans.linear_models import TEST_DAYS
@@ -53,17 +56,18 @@ def revenue_report_job(spark: SparkSession, data_dir: str, output_dir: str | Non
         weekday_hour_revenue=revenue.weekday_hour_matrix(hours),
         top_categories=revenue.top_categories(revenue.category_revenue(master)),
     )
-    counts = {"rows": "row_count", "orders": "order_count", "customers": "customer_count", "categories": "category_count"}
+    counts = dict(rows="row_count", orders="order_count", customers="customer_count", categories="category_count")
+    day_and_hour = F.concat_ws(" ", "day_name", F.lpad(F.col("hour").cast("string"), 2, "0"))
     months = stored["monthly_revenue"]
     headlines = {
         "overview": _column_figures(stored["master_overview"], counts),
         "monthly": _figures(months, month_label("month_start"), "revenue"),
         "peak_month": _figures(months.where("is_peak"), month_label("month_start"), "revenue"),
         "weekday": _figures(stored["weekday_revenue"], "day_name", "revenue"),
-        "weekday_hour": _figures(revenue.weekday_hour_totals(hours), "printf('%s %02d', day_name, hour)", "revenue"),
+        "weekday_hour": _figures(revenue.weekday_hour_totals(hours), day_and_hour, "revenue"),
         "top_category": _figures(stored["top_categories"], "category_en", "revenue"),
     }
-    return evaluation.stack("report", headlines)
+    return stack("report", headlines)
 
 
 def feature_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +96,7 @@ def feature_report_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     uplift = {name: name for name in ("normal_mean", "holiday_mean", "uplift_pct")}
     headlines = {
         "autocorrelation": _figures(stored["autocorrelation"], "lag_days", "autocorrelation"),
-        "lag_correlation": _figures(stored["lag_correlation"], "'lag_' || lag_days", "correlation"),
+        "lag_correlation": _figures(stored["lag_correlation"], F.concat(F.lit("lag_"), "lag_days"), "correlation"),
         "month_of_year_average": _figures(stored["month_of_year_average"], "month_name", "mean_revenue"),
         "weekend_average": _figures(stored["weekend_average"], "day_type", "mean_revenue"),
         "holiday_uplift": _column_figures(stored["holiday_uplift"], uplift),
@@ -101,7 +105,7 @@ def feature_report_job(spark: SparkSession, data_dir: str, output_dir: str | Non
         "segment_revenue": _figures(stored["segment_summary"], "segment", "revenue"),
         "feature_matrix": _column_figures(stored["feature_summary"], {"rows": "row_count", "columns": "column_count"}),
     }
-    return evaluation.stack("report", headlines)
+    return stack("report", headlines)
 
 
 def model_evaluation_job(
@@ -127,12 +131,10 @@ def model_evaluation_job(
             *(partial(model.backtest, split) for model in candidates.values()),
         ],
     )
+    all_days = matrix.withColumns({"fold": F.lit(None).cast("int"), "role": F.lit("test")})
+    tested = {BASELINE_NAME: SeasonalBaseline().transform(all_days), **dict(zip(candidates, backtests))}
     columns = ("fold", "role", "date", "revenue", "prediction")
-    tested = evaluation.stack("model", {name: rows.select(*columns) for name, rows in zip(candidates, backtests)})
-    baseline = SeasonalBaseline().transform(matrix).selectExpr(
-        f"'{BASELINE_NAME}' AS model", "int(NULL) AS fold", "'test' AS role", "date", "revenue", "prediction"
-    )
-    predictions = checkpoint(baseline.unionByName(tested))
+    predictions = checkpoint(stack("model", {name: rows.select(*columns) for name, rows in tested.items()}))
     fold_scores = evaluation.score_folds(predictions, ["model"])
     residuals = checkpoint(evaluation.residuals(refitted.transform(matrix)))
     return OutputFolder(spark, output_dir).report(
@@ -147,10 +149,12 @@ def model_evaluation_job(
     )["model_comparison"]
 
 
-def _figures(report: DataFrame, label: str, value: str) -> DataFrame:
-    return report.selectExpr(f"string({label}) AS label", f"double({value}) AS value")
+def _figures(report: DataFrame, label: ColumnOrName, value: str) -> DataFrame:
+    """One figure per row of a report."""
+    return report.select(as_column(label).cast("string").alias("label"), as_double(value).alias("value"))
 
 
 def _column_figures(report: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    cells = ", ".join(f"'{label}', double({column})" for label, column in columns.items())
-    return report.selectExpr(f"stack({len(columns)}, {cells}) AS (label, value)")
+    """One figure per label in ``columns``, from a report with a single row."""
+    cells = report.select(*(as_double(column).alias(label) for label, column in columns.items()))
+    return cells.unpivot([], None, "label", "value")

@@ -1,6 +1,7 @@
 """Jobs that backtest, hold out and explain random forests and boosted trees."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.forecasting import evaluation
 from salescast.forecasting.base import Forecaster
@@ -48,7 +49,7 @@ def pooled_forest_holdout(
 ) -> DataFrame:
     """Every category's actual and predicted revenue of the last days, from one forest for all categories."""
     predictions = model.backtest(holdout(checkpoint(read_features(spark, data_dir, "category_en")), test_days))
-    return predictions.selectExpr("category_en", "date", "revenue AS actual", "prediction")
+    return predictions.select("category_en", "date", F.col("revenue").alias("actual"), "prediction")
 
 
 def feature_importance(

@@ -4,9 +4,9 @@ Spark reads a large file's lines in parallel, but a line break may lie inside a
 an odd number of quotes precedes it, so counting quotes per run of lines is enough to find the record boundaries.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend, over, quoted
 from salescast.operators.joins import attach, broadcast_if_small
 from salescast.runtime import checkpoint
 from salescast.sources.csv_records import header_of
@@ -16,41 +16,70 @@ LINES_PER_CHUNK = 5_000
 # From inside a quoted field to the end of its record.
 REST_OF_RECORD = r'\A[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n'
 
+_RUN = ["file_name", "run"]
+
 
 def cut_into_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """``file_name`` and ``csv_text`` of chunks that each hold the file's header and whole records.
 
     ``lines`` comes straight from Spark's text reader, with LF as its only separator.
     """
-    numbered = lines.selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line",
-        "value || '\\n' AS text",
+    runs = checkpoint(_runs_of_lines(lines, lines_per_chunk))
+    return _repeat_headers(_complete_records(attach(runs, _quote_states(runs), _RUN)))
+
+
+def _runs_of_lines(lines: DataFrame, length: int) -> DataFrame:
+    """The ``text`` of up to ``length`` consecutive lines, and the ``rest`` of a record that it may continue."""
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        F.concat("value", F.lit("\n")).alias("text"),
     )
-    keys = ["file_name", "run"]
-    texts = aggregate(extend(numbered, run=f"array(block, line DIV {lines_per_chunk})"), keys, text=_joined("line"))
-    runs = checkpoint(extend(texts, rest=f"regexp_substr(text, {quoted([REST_OF_RECORD])})"))
-
-    # Only two numbers per run, never its text, pass through the window over a file.
-    earlier = over(["file_name"], "run", "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    outline = runs.selectExpr(*keys, "rest IS NOT NULL AS closes", """regexp_count(text, '"') AS quotes""")
-    outline = extend(outline, inside=f"coalesce(sum(quotes) {earlier}, 0) % 2 = 1")
-    outline = extend(outline, opener=f"max(CASE WHEN closes OR NOT inside THEN run END) {earlier}")
-
-    # A run that starts inside a field hands the rest of that record to the run in which the record began.
-    placed = extend(attach(runs, outline, keys), overhang="if(inside, coalesce(rest, text), '')")
-    handed = placed.where("inside").selectExpr("file_name", "opener AS run", "run AS origin", "overhang AS text")
-    endings = broadcast_if_small(checkpoint(aggregate(handed, keys, ending=_joined("origin"))))
-    chunks = placed.join(endings, keys, "left").selectExpr(
-        *keys, "substr(text, length(overhang) + 1) || coalesce(ending, '') AS text"
+    return (
+        numbered.withColumn("run", F.array("block", F.col("line") - F.col("line") % length))
+        .groupBy(*_RUN)
+        .agg(_texts_in_order("line").alias("text"))
+        .withColumn("rest", F.regexp_substr("text", F.lit(REST_OF_RECORD)))
     )
-    first_records = extend(chunks, record=header_of("text")).where("record != ''")
-    headers = aggregate(first_records, ["file_name"], header="min_by(record, run)", header_run="min(run)")
-    return attach(chunks, headers, ["file_name"]).selectExpr(
-        "file_name", "if(run > header_run, header || '\\n' || text, text) AS csv_text"
+
+
+def _quote_states(runs: DataFrame) -> DataFrame:
+    """Whether a run starts ``inside`` a quoted field, and the run in which that record began, its ``opener``.
+
+    Only two numbers per run, never its text, pass through the window over a file.
+    """
+    earlier = Window.partitionBy("file_name").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        runs.select(*_RUN, F.isnotnull("rest").alias("closes"), F.regexp_count("text", F.lit('"')).alias("quotes"))
+        .withColumn("inside", (F.sum("quotes").over(earlier) % 2).eqNullSafe(1))
+        .withColumn("opener", F.max(F.when(F.col("closes") | ~F.col("inside"), F.col("run"))).over(earlier))
+    )
+
+
+def _complete_records(runs: DataFrame) -> DataFrame:
+    """Let each run that starts inside a field hand the rest of that record to its opener."""
+    overhang = F.when(F.col("inside"), F.coalesce("rest", "text")).otherwise("")
+    endings = (
+        runs.where("inside")
+        .select("file_name", F.col("opener").alias("run"), F.col("run").alias("origin"), overhang.alias("text"))
+        .groupBy(*_RUN)
+        .agg(_texts_in_order("origin").alias("ending"))
+    )
+    completed = F.concat_ws("", F.substr("text", F.length(overhang) + 1), "ending")
+    return runs.join(broadcast_if_small(endings), _RUN, "left").select(*_RUN, completed.alias("text"))
+
+
+def _repeat_headers(chunks: DataFrame) -> DataFrame:
+    headers = (
+        chunks.withColumn("record", header_of("text"))
+        .where(F.col("record") != "")
+        .groupBy("file_name")
+        .agg(F.min_by("record", "run").alias("header"), F.min("run").alias("header_run"))
     )
+    with_header = F.concat_ws("\n", F.when(F.col("run") > F.col("header_run"), F.col("header")), "text")
+    return attach(chunks, headers, ["file_name"]).select("file_name", with_header.alias("csv_text"))
 
 
-def _joined(order: str) -> str:
-    return f"array_join(sort_array(collect_list(struct({order}, text))).text, '')"
+def _texts_in_order(order: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, "text")))["text"], "")

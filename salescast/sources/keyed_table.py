@@ -3,8 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescast.functions.expressions import aggregate, extend
 from salescast.operators.joins import splittable
 from salescast.sources.files import mark, marked_folders
 
@@ -35,13 +35,13 @@ class KeyedTable:
         """Replace all stored rows of the keys in ``rows``, and drop those of the keys in ``removed``."""
         if version <= self.latest_version():
             return
-        changes = extend(rows, _removed="false")
+        changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
-            tombstones = removed.selectExpr(*self.keys, "true AS _removed")
+            tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit("changes", version, changes)
         if len(self._folders(version)) > self.snapshot_every:
-            self._commit("snapshots", version, extend(self.read(version), _removed="false"))
+            self._commit("snapshots", version, self.read(version).withColumn("_removed", F.lit(False)))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it stood after ``version``, by default the newest."""
@@ -50,7 +50,7 @@ class KeyedTable:
         columns = [name for name in rows.columns if name not in ("_version", "_removed")]
         if later:
             changes = self.spark.read.schema(rows.schema).parquet(*later)
-            newest = splittable(aggregate(changes, self.keys, _newest="max(_version)"), *self.keys)
+            newest = splittable(changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest")), *self.keys)
             rows = rows.join(newest, self.keys, "left").where("_version = coalesce(_newest, _version)")
         return rows.where("NOT _removed").select(*columns)
 
@@ -61,7 +61,7 @@ class KeyedTable:
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         folder = self._folder(kind, version)
-        extend(rows, _version=f"{version}L").write.mode("overwrite").parquet(folder)
+        rows.withColumn("_version", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(folder)
         mark(self.spark, folder, COMMITTED)
 
     def _committed(self, kind: str) -> list[int]:
