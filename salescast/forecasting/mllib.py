@@ -1,4 +1,4 @@
-"""Random forests, boosted trees and any other MLlib regressor, trained so that a rerun gives the same model."""
+"""Any MLlib regressor as a forecaster, trained so that a rerun gives the same model."""
 
 import math
 from abc import abstractmethod
@@ -9,7 +9,6 @@ from functools import partial
 import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +22,6 @@ SEED = 42
 # Every task keeps split statistics for every open tree node, so it needs many rows to be worth its overhead.
 ROWS_PER_TASK = 50_000
 
-# A forest is grown in up to this many groves side by side, each with at least this many rows times trees.
-MAX_GROVES = 6
-MIN_GROVE_WORK = 30_000
-
 
 @dataclass(frozen=True)
 class AveragedModel:
@@ -56,10 +51,13 @@ class MLlibForecaster(Forecaster):
 
     MLlib draws its samples by partition and position. With this layout, neither the order of the input nor
     the size of the cluster nor any row outside the training set changes the draws.
+
+    ``passed_on`` names further columns that the estimators read, such as row weights.
     """
 
     features: tuple[str, ...] = MODEL_FEATURES
     target: str = TARGET
+    passed_on: tuple[str, ...] = ()
 
     @abstractmethod
     def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
@@ -67,13 +65,13 @@ class MLlibForecaster(Forecaster):
 
     def fit(self, rows: DataFrame) -> AveragedModel:
         """Train on the complete rows of a feature matrix."""
-        columns = [*self.features, "label"]
-        examples = rows.select(*self.features, as_double(self.target).alias("label")).dropna()
+        examples = rows.select(*self.features, as_double(self.target).alias("label"), *self.passed_on).dropna()
+        columns = examples.columns
         row_count = examples.count()
         if row_count == 0:
             raise ValueError("There are no rows with complete features to fit a model on.")
         spread = examples.repartition(math.ceil(row_count / ROWS_PER_TASK), *columns).sortWithinPartitions(*columns)
-        training = checkpoint(_assemble(spread, self.features).select("features", "label"))
+        training = checkpoint(_assemble(spread, self.features).select("features", "label", *self.passed_on))
         estimators, weights = zip(*self.estimators(row_count))
         members = concurrently(rows.sparkSession, [partial(estimator.fit, training) for estimator in estimators])
         return AveragedModel(members, weights, self.features)
@@ -90,56 +88,5 @@ class Regressor(MLlibForecaster):
         return [(self.estimator.copy(), 1)]
 
 
-@dataclass(frozen=True)
-class RandomForest(MLlibForecaster):
-    """The average of regression trees, each grown on a bootstrap sample with every feature open to every split."""
-
-    trees: int = 300
-    max_depth: int = 10
-    min_leaf_rows: int = 5
-    seed: int = SEED
-
-    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
-        """The trees divided into groves; MLlib runs one task per partition, so few rows would use one core."""
-        if row_count < 2 * self.min_leaf_rows:
-            # No tree can split, and MLlib's bootstrap would leave some without any row, to predict 0.
-            return [(RandomForestRegressor(numTrees=1, maxDepth=0, bootstrap=False), 1)]
-        groves = max(1, min(MAX_GROVES, self.trees, row_count * self.trees // MIN_GROVE_WORK))
-        sizes = [len(range(grove, self.trees, groves)) for grove in range(groves)]
-        # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-        return [(self._grove(size, self.seed + (grove << 32)), size) for grove, size in enumerate(sizes)]
-
-    def _grove(self, trees: int, seed: int) -> Estimator:
-        return RandomForestRegressor(
-            numTrees=trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy="all",
-            seed=seed,
-        )
-
-
-@dataclass(frozen=True)
-class GradientBoosting(MLlibForecaster):
-    """Shallow trees, each fitted to the remaining squared error on a random share of the rows."""
-
-    trees: int = 300
-    learning_rate: float = 0.05
-    max_depth: int = 4
-    subsample: float = 0.8
-    seed: int = SEED
-
-    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
-        """One booster. MLlib fits each tree to twice the residual, so half the step gives ``learning_rate``."""
-        booster = GBTRegressor(
-            maxIter=self.trees,
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.max_depth,
-            subsamplingRate=self.subsample,
-            seed=self.seed,
-        )
-        return [(booster, 1)]
-
-
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions.columns import as_double
 from salescast.functions.statistics import pearson
+from salescast.operators.facts import with_known
 from salescast.operators.features import LAGS, MODEL_FEATURES, TARGET, add_history_features
 from salescast.operators.joins import literal_table
 from salescast.operators.series import pack_series
@@ -63,28 +64,21 @@ def lag_correlation(days: DataFrame, keys: Sequence[str] = (), lags: Sequence[in
 
 def correlation_matrix(matrix: DataFrame, variables: Sequence[str] = (*MODEL_FEATURES, TARGET)) -> DataFrame:
     """The strict lower triangle of the variables' correlation matrix, one row per cell, from one pass."""
-    cell = ["row", "column"]
-    measured = (
-        matrix.select(F.array(*map(as_double, variables)).alias("values"))
+    points = (
+        matrix.select(_as_array(variables).alias("values"))
         .select("values", F.posexplode("values").alias("row", "x"))
         .select("row", "x", F.posexplode(F.slice("values", 1, "row")).alias("column", "y"))
-        .dropna()
-        .groupBy(*cell)
-        .agg(pearson("x", "y").alias("correlation"))
     )
     cells = [(row, column, name, variables[column]) for row, name in enumerate(variables) for column in range(row)]
-    labels = literal_table(matrix.sparkSession, cells, [*cell, "row_variable", "column_variable"])
-    return labels.join(measured, cell, "left").drop(*cell)
+    labels = literal_table(matrix.sparkSession, cells, ["row", "column", "row_variable", "column_variable"])
+    return _correlate(points, labels, ["row", "column"]).drop("row_count")
 
 
 def target_correlations(matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Each feature's correlation with revenue over all rows of a feature matrix, whichever series they belong to."""
-    by_feature = F.map_from_arrays(F.lit(list(features)), F.array(*(pearson(name, TARGET) for name in features)))
-    return (
-        matrix.agg(F.count("*").alias("row_count"), by_feature.alias("by_feature"))
-        .select("row_count", F.explode("by_feature").alias("feature", "correlation"))
-        .select("feature", "row_count", "correlation")
-    )
+    points = matrix.select(F.posexplode(_as_array(features)).alias("column", "x"), as_double(TARGET).alias("y"))
+    labels = literal_table(matrix.sparkSession, enumerate(features), ["column", "feature"])
+    return _correlate(points, labels, ["column"])
 
 
 def ranked_target_correlations(matrix: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -94,6 +88,21 @@ def ranked_target_correlations(matrix: DataFrame, features: Sequence[str] = MODE
     return correlations.withColumn("correlation_rank", F.row_number().over(strongest_first))
 
 
+def _correlate(points: DataFrame, labels: DataFrame, cell: list[str]) -> DataFrame:
+    """For every row of ``labels``, the number and the correlation of its complete points ``x`` and ``y``.
+
+    Each task reduces its points to one row per cell. One wide row of aggregates would need no grouping, but it
+    outgrows Spark's code generation and runs several times slower.
+    """
+    complete = with_known(points, "x", "y")
+    measured = complete.groupBy(*cell).agg(F.count("*").alias("row_count"), pearson("x", "y").alias("correlation"))
+    return labels.join(measured, cell, "left").drop(*cell).fillna(0, ["row_count"])
+
+
+def _as_array(columns: Sequence[str]) -> Column:
+    return F.array(*map(as_double, columns))
+
+
 def _sum_of(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0.0)))
 

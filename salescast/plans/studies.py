@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from salescast.forecasting import evaluation
 from salescast.forecasting.base import Forecaster, SeasonalBaseline
+from salescast.forecasting.boosting import GradientBoosting
+from salescast.forecasting.forest import RandomForest
 from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
-from salescast.forecasting.trees import GradientBoosting, RandomForest
 from salescast.functions.columns import ColumnOrName, as_column, as_double
 from salescast.functions.dates import month_label
 from salescast.operators import correlation, distributions, features, profiling, revenue, rfm, seasonality, segments

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from salescast.forecasting import evaluation
 from salescast.forecasting.base import Forecaster
+from salescast.forecasting.boosting import GradientBoosting
 from salescast.forecasting.evaluation import RESIDUAL_BINS
+from salescast.forecasting.forest import RandomForest
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
-from salescast.forecasting.trees import GradientBoosting, RandomForest
 from salescast.plans.inputs import read_features, reusable_features
 from salescast.plans.linear_models import TEST_DAYS
 from salescast.runtime import checkpoint

@@ -48,7 +48,7 @@ def skewed_shop(tmp_path, as_if_large, configure):
             "shop_orders": [shops.order(f"o{n}", f"c{n}", f"2018-01-{n % 28 + 1:02d}") for n in numbers],
             "order_items": [(f"o{n}", f"p{n}", n, 0) for n in numbers],
             "order_payments": [(f"o{n}", n) for n in numbers],
-            "products": [(f"p{n}", "jogos") for n in numbers],
+            "products": [(f"p{n}", f"category {n}") for n in numbers],
             "shop_customers": [(f"c{n}", "vila", "AA") for n in numbers],
         }
         even, at = rows.pop(table), list(SHOP_COLUMNS[table]).index(column)
@@ -68,6 +68,7 @@ def skewed_shop(tmp_path, as_if_large, configure):
         (read_item_facts, "shop_orders", "customer_id"),
         (read_item_facts, "shop_orders", "order_id"),
         (customers.customer_cohorts, "shop_orders", "order_id"),
+        (revenue.category_revenue_order_grain, "order_items", "order_id"),
     ],
 )
 def test_a_hot_join_key_is_split_among_tasks(spark, skewed_shop, plan_of, job, table, column):

@@ -8,9 +8,11 @@ import pytest
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
+from salescast.forecasting.boosting import GradientBoosting
+from salescast.forecasting.forest import RandomForest
+from salescast.forecasting.mllib import Regressor
 from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import expanding_folds, holdout
-from salescast.forecasting.trees import GradientBoosting, RandomForest, Regressor
 from salescast.operators.features import feature_matrix
 from salescast.plans import studies, tree_models
 from salescast.runtime import checkpoint
@@ -45,14 +47,26 @@ def test_default_settings_reach_mllib(spark):
     for grove in groves:
         settings = (grove.getMaxDepth(), grove.getMinInstancesPerNode(), grove.getFeatureSubsetStrategy())
         assert settings == (10, 5, "all") and grove.getBootstrap()
-    ((booster, _),) = GradientBoosting().estimators(row_count=700)
-    assert (booster.getMaxIter(), booster.getMaxDepth(), booster.getSubsamplingRate()) == (300, 4, 0.8)
+    booster = GradientBoosting().booster()
+    assert (booster.getMaxIter(), booster.getMaxDepth(), booster.getSubsamplingRate()) == (1 + 300, 4, 0.8)
 
 
-def test_each_boosting_step_removes_the_learning_rates_share_of_the_error(spark):
-    rows = shops.frame(spark, a=[0, 0, 1, 1], b=[0, 1, 0, 1], revenue=[-10.0, 10.0, 990.0, 1010.0])
-    stumps = GradientBoosting(trees=2, max_depth=1, subsample=1.0, features=("a", "b"))
-    assert stumps.fit(rows).transform(rows.where("revenue = 10")).first().prediction == pytest.approx(0.05 * 10)
+@pytest.mark.parametrize(("trees", "unit"), [(0, 1.0), (1, 1e-3), (3, 1e12)])
+def test_boosting_starts_from_the_mean_and_removes_a_share_of_the_error_per_tree(spark, trees, unit):
+    revenues = np.array([-10, 10, 990, 5010]) * unit
+    rows = shops.frame(spark, a=[0, 0, 1, 1], b=[0, 1, 0, 1], revenue=revenues)
+    fitted = GradientBoosting(trees=trees, subsample=1.0, features=("a", "b")).fit(rows)
+    expected = revenues - (revenues - revenues.mean()) * 0.95**trees
+    assert [row[-1] for row in rows_of(fitted.transform(rows))] == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_the_start_of_boosting_is_the_same_for_rows_unlike_any_seen(spark, matrix, seed):
+    start = GradientBoosting(trees=0, seed=seed).fit(shops.frame(spark, **matrix[: 2 + 40 * seed]))
+    unseen = np.random.default_rng(seed).normal(size=(19, 300)) * np.logspace(-2, 9, 300)
+    predicted = start.transform(shops.frame(spark, **dict(zip(brute_force.FEATURES, unseen)))).toPandas().prediction
+    assert predicted.nunique() == 1
+    assert matrix.revenue.min() <= predicted[0] <= matrix.revenue.max()
 
 
 def test_forest_backtest_is_as_accurate_as_exact_trees(spark, messy_shop, matrix, tmp_path):
@@ -74,7 +88,7 @@ def test_boosting_backtest_is_as_accurate_as_exact_trees(spark, messy_shop, matr
         assert_scored(found[found.fold == fold], train, test)
         predicted = boosted_predictions(train, test, BOOSTING.trees, BOOSTING.learning_rate)
         exact.append(errors(test.revenue, predicted)["mae"])
-    assert found.mae.mean() <= 1.5 * np.mean(exact)
+    assert found.mae.mean() <= 1.1 * np.mean(exact)
 
 
 def test_hold_out(spark, messy_shop, matrix):
@@ -115,7 +129,7 @@ def test_importances_are_ranked_shares(spark, messy_shop, tmp_path):
 
 
 def test_groves_together_find_a_planted_signal(spark, monkeypatch):
-    monkeypatch.setattr("salescast.forecasting.trees.MIN_GROVE_WORK", 1)
+    monkeypatch.setattr("salescast.forecasting.forest.MIN_GROVE_WORK", 1)
     noise = np.random.default_rng(5).normal(size=(2, 200))
     rows = shops.frame(spark, signal=np.sign(noise[0]), noise=noise[1], flat=[1] * 200, revenue=100 * np.sign(noise[0]))
     fitted = RandomForest(trees=10, features=("signal", "noise", "flat")).fit(rows)
@@ -168,5 +182,7 @@ def test_model_study_agrees_with_the_tables_it_writes(spark, messy_shop, matrix,
 def test_trees_need_rows(spark, small_shop):
     with pytest.raises(ValueError, match="no rows with complete features"):
         tree_models.forest_residuals(spark, small_shop)
+    with pytest.raises(ValueError, match="no rows with complete features"):
+        tree_models.forest_residuals(spark, small_shop, model=BOOSTING)
     with pytest.raises(ValueError, match="a hold-out of 90 days"):
         studies.model_evaluation_job(spark, small_shop)
