@@ -13,6 +13,7 @@ from salescast.plans import (
     estimates,
     facts,
     features,
+    forecasts,
     ingest,
     linear_models,
     maintenance,
@@ -36,6 +37,7 @@ JOB_MODULES = (
     estimates,
     linear_models,
     tree_models,
+    forecasts,
     maintenance,
     streaming,
 )
@@ -69,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
             if isinstance(default, tuple):
                 (element,) = get_args(parameter.annotation)
                 command.add_argument(option, type=element, nargs="*", default=default, help=f"default: {default}")
-            elif isinstance(default, (int, str)):
+            elif isinstance(default, (int, float, str)):
                 command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
     return parser
 

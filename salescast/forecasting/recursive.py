@@ -45,10 +45,14 @@ def fit_and_forecast(
     keys: Sequence[str] = (),
     ridge: Ridge = Ridge(),
     holidays: Collection[date] = HOLIDAYS,
+    pooled: bool = False,
 ) -> DataFrame:
-    """Fit each series' own ridge model on all its days after the warm-up, and continue it by ``horizon`` days."""
+    """Fit each series' own ridge model on all its days after the warm-up, and continue it by ``horizon`` days.
+
+    Series too sparse for models of their own can be ``pooled``, and then share one.
+    """
     days = checkpoint(days)
-    model = ridge.fit(feature_matrix(days, keys, holidays=holidays), keys)
+    model = ridge.fit(feature_matrix(days, keys, holidays=holidays), () if pooled else keys)
     return forecast_ahead(days, model, horizon, keys, holidays)
 
 
@@ -95,6 +99,22 @@ def errors_by_horizon(forecasts: DataFrame, keys: Sequence[str] = ()) -> DataFra
     )
 
 
+def add_intervals(forecasts: DataFrame, past: DataFrame, coverage: float, keys: Sequence[str] = ()) -> DataFrame:
+    """Add a ``lower`` and an ``upper`` bound that held the share ``coverage`` of the ``past`` forecasts' errors.
+
+    Each horizon gets its own bounds. It has one past error per calendar day at most, so exact percentiles are cheap.
+    """
+    if not 0 < coverage < 1:
+        raise ValueError("The coverage must lie between 0 and 1.")
+    group, prediction = [*keys, "horizon"], F.col("prediction")
+    tails = F.percentile(F.col(TARGET) - prediction, [(1 - coverage) / 2, (1 + coverage) / 2])
+    return forecasts.join(past.groupBy(*group).agg(tails.alias("tails")), group, "left").select(
+        *forecasts.columns,
+        (prediction + F.get("tails", 0)).alias("lower"),
+        (prediction + F.get("tails", 1)).alias("upper"),
+    )
+
+
 def _continue(origins: DataFrame, features: Sequence[str], horizon: int, holidays: Collection[date]) -> DataFrame:
     """One row per day ahead for rows with coefficients, a first ``date`` to predict and the revenues ``known`` before.
 

@@ -1,10 +1,9 @@
-"""Jobs that split the days in time and backtest, tune, export and apply the baseline and ridge regression."""
+"""Jobs that split the days in time and backtest, tune and export the baseline and ridge regression."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.forecasting import evaluation, experiments
 from salescast.forecasting.base import SeasonalBaseline
-from salescast.forecasting.recursive import backtest_horizons, errors_by_horizon, fit_and_forecast
 from salescast.forecasting.ridge import Ridge, RidgeModel
 from salescast.forecasting.scaling import standardize
 from salescast.forecasting.splits import FOLDS, expanding_folds, holdout
@@ -12,8 +11,7 @@ from salescast.functions.columns import named
 from salescast.functions.statistics import forecast_errors
 from salescast.operators.features import MODEL_FEATURES, TARGET, add_history_features
 from salescast.operators.joins import stack
-from salescast.operators.series import aligned_daily_totals, keep_long_series
-from salescast.plans.inputs import read_daily_totals, read_features, read_item_facts, reusable_features
+from salescast.plans.inputs import read_daily_totals, read_features, reusable_features
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
@@ -105,31 +103,5 @@ def ridge_model_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     return saved.terms()
 
 
-def recursive_revenue_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
-    """Forecast daily revenue past the end of the data, feeding each prediction into the next day's features."""
-    return fit_and_forecast(read_daily_totals(spark, data_dir), days)
-
-
-def category_next_week_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7, min_days: int = 90
-) -> DataFrame:
-    """Store next week's daily revenue for every category with enough history, each from its own ridge model."""
-    keys = ["category_en"]
-    series = keep_long_series(aligned_daily_totals(read_item_facts(spark, data_dir), keys), keys, min_days)
-    return OutputFolder(spark, output_dir).write("category_forecast", fit_and_forecast(series, days, keys))
-
-
-def forecast_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 30, folds: int = FOLDS) -> DataFrame:
-    """The errors of the recursive forecast by the number of days ahead, which tell how far it can be trusted."""
-    return errors_by_horizon(backtest_horizons(read_daily_totals(spark, data_dir), days, folds=folds))
-
-
-def category_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390) -> DataFrame:
-    """For every category with enough history, whether its next-week forecast beats repeating the last week."""
-    keys = ["category_en"]
-    series = keep_long_series(read_daily_totals(spark, data_dir, *keys), keys, min_days)
-    return errors_by_horizon(backtest_horizons(series, days, keys), keys)
-
-
 def _ridge_fold_scores(matrix: DataFrame, folds: int) -> DataFrame:
     return evaluation.score_folds(Ridge().backtest(expanding_folds(matrix, folds)), ["train_rows"])

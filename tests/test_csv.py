@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from salescast.plans import facts_sql, ingest
 from salescast.sources.csv_chunks import cut_into_chunks
-from salescast.sources.csv_files import read_csv_files
+from salescast.sources.csv_files import read_csv_files, read_csv_shop
 from salescast.sources.csv_records import loaded_records, parse_records, rejected_records
 from salescast.sources.schemas import SHOP_COLUMNS
 from salescast.sources.tables import read_table
@@ -139,6 +139,12 @@ def test_orders_match_pythons_reader(spark, busy_shop, exports):
     assert_same_table(ingest.load_csv_orders(spark, busy_shop), expected)
 
 
+def test_tables_can_be_read_without_storing_them(spark, busy_shop, exported_tables):
+    tables = read_csv_shop(spark, busy_shop)
+    for kind, records in exported_tables.items():
+        assert_same_table(getattr(tables, kind), shops.as_table(records, SHOP_COLUMNS[kind]))
+
+
 def test_streamed_file_counts_match_pythons_reader(spark, busy_shop, exports):
     expected = [(file_id, kind, len(records), rejected) for file_id, kind, records, rejected in exports]
     assert rows_of(stream_csv_ingest(spark, busy_shop)) == sorted(expected)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from salescast.forecasting.moments import Moments
 from salescast.forecasting.ridge import Ridge, RidgeModel
-from salescast.plans import linear_models
+from salescast.plans import forecasts, linear_models
 from tests import brute_force, shops
-from tests.brute_force import FEATURES, continue_series, errors, fit_ridge, folds_of
+from tests.brute_force import FEATURES, errors, fit_ridge, folds_of
 from tests.comparison import assert_same_rows, rows_of
 
 TOLERANCE = 1e-7
@@ -29,26 +29,6 @@ def fold_scores(matrix, fit=fit_ridge):
     )
 
 
-def horizon_errors(series, matrix, horizon):
-    forecasts = []
-    for _, train, test in folds_of(matrix):
-        predict = fit_ridge(train)
-        for day in test.date:
-            known, coming = series[series.date < day], series.revenue[series.date >= day]
-            last_week = np.resize(known.revenue[-7:], horizon)
-            for forecast, actual, repeated in zip(continue_series(known, predict, horizon), coming, last_week):
-                forecasts.append({**forecast, "actual": actual, "repeated": repeated})
-    return pd.DataFrame(
-        {
-            "horizon": ahead,
-            "forecasts": len(made),
-            **errors(made.actual, made.prediction),
-            "baseline_mae": errors(made.actual, made.repeated)["mae"],
-        }
-        for ahead, made in pd.DataFrame(forecasts).groupby("horizon")
-    ).drop(columns="mape")
-
-
 @pytest.fixture(scope="module")
 def matrix(messy_shop):
     return brute_force.read_matrix(messy_shop)
@@ -137,45 +117,7 @@ def test_a_constant_feature_gets_no_weight_and_incomplete_rows_no_say(spark):
     assert rows_of(terms) == [("flat", 0.1, 1, 0), ("intercept", None, None, 5), ("x", 0, 1, 2)]
 
 
-def test_recursive_forecast(spark, messy_shop, matrix):
-    expected = continue_series(brute_force.read_series(messy_shop), fit_ridge(matrix), 30)
-    assert_same_rows(linear_models.recursive_revenue_forecast(spark, messy_shop), pd.DataFrame(expected), TOLERANCE)
-
-
-def test_category_forecasts_start_from_the_shops_latest_date(spark, messy_shop, tmp_path):
-    # An order of every product for nothing, on the latest date, stretches each category's own series to that day.
-    rows = shops.messy_rows()
-    rows["shop_orders"].append(shops.order("last", "c0", str(brute_force.read_series(messy_shop).date.max())))
-    rows["order_items"] += [("last", product_id, 0, 0) for product_id, _ in rows["products"]]
-    rows["order_payments"].append(("last", 0))
-    stretched = shops.write_shop(tmp_path, rows)
-    matrices = brute_force.read_matrix(stretched, "category_en").groupby("category_en")
-    expected = pd.DataFrame(
-        {"category_en": category, **forecast}
-        for category, known in brute_force.read_series(stretched, "category_en").groupby("category_en")
-        if len(known) >= 90
-        for forecast in continue_series(known, fit_ridge(matrices.get_group(category)), 7)
-    )
-    assert_same_rows(linear_models.category_next_week_forecast(spark, messy_shop), expected, TOLERANCE)
-
-
-def test_errors_by_horizon(spark, messy_shop, matrix):
-    expected = horizon_errors(brute_force.read_series(messy_shop), matrix, 9)
-    assert_same_rows(linear_models.forecast_horizon_backtest(spark, messy_shop, days=9), expected, TOLERANCE)
-
-
-def test_errors_by_category_and_horizon(spark, messy_shop):
-    matrices = brute_force.read_matrix(messy_shop, "category_en").groupby("category_en")
-    expected = pd.concat(
-        horizon_errors(series, matrices.get_group(category), 2).assign(category_en=category)
-        for category, series in brute_force.read_series(messy_shop, "category_en").groupby("category_en")
-        if len(series) >= 390
-    )
-    found = linear_models.category_horizon_backtest(spark, messy_shop, days=2)
-    assert_same_rows(found, expected[found.columns], TOLERANCE)
-
-
-@pytest.mark.parametrize("job", [linear_models.ridge_model_export, linear_models.recursive_revenue_forecast])
+@pytest.mark.parametrize("job", [linear_models.ridge_model_export, forecasts.recursive_revenue_forecast])
 def test_a_single_model_needs_rows(spark, empty_shop, job):
     with pytest.raises(ValueError, match="no rows with complete features"):
         job(spark, empty_shop)
@@ -186,8 +128,8 @@ def test_a_single_model_needs_rows(spark, empty_shop, job):
     [
         linear_models.category_ridge_alpha_search,
         linear_models.category_state_ridge_holdout,
-        linear_models.category_next_week_forecast,
-        linear_models.category_horizon_backtest,
+        forecasts.category_next_week_forecast,
+        forecasts.category_horizon_backtest,
     ],
 )
 def test_short_series_get_no_models(spark, small_shop, job):

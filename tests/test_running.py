@@ -1,6 +1,8 @@
 """The shared folder, concurrent actions, the studies' outputs and the command line."""
 
 import logging
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +13,8 @@ from salescast.sources.outputs import OutputFolder
 from salescast.sources.tables import read_table
 from tests.comparison import rows_of
 
+README = Path(__file__).resolve().parents[1] / "README.md"
+
 
 def session_without_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -54,8 +58,15 @@ def test_job_parameters_become_options():
     assert (options.data_dir, options.lags, options.windows) == ("data", [1, 28], (7, 14, 30))
 
 
-def test_every_job_explains_itself():
-    assert all(name in cli.build_parser().format_help() and job.__doc__ for name, job in cli.find_jobs().items())
+def test_every_job_is_in_the_help_and_the_readme():
+    help_text, readme = cli.build_parser().format_help(), README.read_text()
+    assert [name for name in cli.find_jobs() if name not in help_text or f"`{name}`" not in readme] == []
+
+
+def test_the_readmes_example_runs(spark, sample_shop, capsys):
+    (example,) = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
+    exec(example, {"data_dir": sample_shop})
+    assert capsys.readouterr().out.count("fold_mean") == 3
 
 
 def test_the_command_line_stores_and_shows_a_result(spark, small_shop, tmp_path, capsys, caplog):
