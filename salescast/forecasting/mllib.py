@@ -20,16 +20,17 @@ from salescast.runtime import checkpoint, concurrently
 SEED = 42
 
 # Every task keeps split statistics for every open tree node, so it needs many rows to be worth its overhead.
-ROWS_PER_TASK = 50_000
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class AveragedModel:
-    """The weighted mean of fitted MLlib models over the same features."""
+    """The weighted mean of fitted MLlib models over the same features, plus an ``offset``."""
 
     members: Sequence[Transformer]
     weights: Sequence[int]
     features: Sequence[str]
+    offset: float = 0.0
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
@@ -37,7 +38,7 @@ class AveragedModel:
         for number, member in enumerate(self.members):
             scored = member.transform(scored).withColumnRenamed("prediction", f"_member_{number}")
         total = add_up([F.col(f"_member_{number}") * weight for number, weight in enumerate(self.weights)])
-        return scored.select(*rows.columns, (total / sum(self.weights)).alias("prediction"))
+        return scored.select(*rows.columns, (total / sum(self.weights) + self.offset).alias("prediction"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that the trees' splits remove; all 0 if no tree splits."""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.operators.facts import for_orders, order_facts, revenue_by
-from salescast.operators.joins import broadcast_if_small
 from salescast.operators.series import fill_missing_days
 from salescast.operators.versions import changed_orders
 from salescast.runtime import checkpoint
@@ -36,7 +35,7 @@ def restate_series(series: KeyedTable, orders: KeyedTable, tables: ShopTables) -
     """
     for version in range(series.latest_version() + 1, orders.latest_version() + 1):
         added = orders.written_by(version)
-        withdrawn = orders.read(version - 1).join(broadcast_if_small(added.select("order_id")), "order_id", "semi")
+        withdrawn = orders.lookup(added, version - 1)
         changes = checkpoint(added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1))))
         facts = order_facts(for_orders(tables, changes))
         signed_facts = facts.withColumn("item_rows", F.col("sign") * F.col("item_rows"))

@@ -66,7 +66,8 @@ def correlation_matrix(matrix: DataFrame, variables: Sequence[str] = (*MODEL_FEA
     """The strict lower triangle of the variables' correlation matrix, one row per cell, from one pass."""
     points = (
         matrix.select(_as_array(variables).alias("values"))
-        .select("values", F.posexplode("values").alias("row", "x"))
+        # For an inner explode, Spark would add a filter on the array that computes every feature a second time.
+        .select("values", F.posexplode_outer("values").alias("row", "x"))
         .select("row", "x", F.posexplode(F.slice("values", 1, "row")).alias("column", "y"))
     )
     cells = [(row, column, name, variables[column]) for row, name in enumerate(variables) for column in range(row)]

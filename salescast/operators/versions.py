@@ -1,5 +1,9 @@
 """Choosing among the versions of an order in a feed that repeats and reorders its messages."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +14,21 @@ from salescast.sources.schemas import ORDER_VERSION_COLUMNS
 _FIELDS = [name for name in ORDER_VERSION_COLUMNS if name != "order_id"]
 
 
+def without_resends(feed: DataFrame) -> DataFrame:
+    """Each message of a stream once, however much later it is sent again.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to its message's task. So the tasks that read the feed
+    first thin out the copies within each Arrow batch, and a message caught in a resend loop floods no one.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["update_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates(["update_id"])
+
+
 def latest_versions(updates: DataFrame) -> DataFrame:
     """Each order's message with the latest ``exported_at``, then the greatest ``update_id``.
 

@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts
 from salescast.operators.features import WARM_UP_DAYS, feature_matrix
 from salescast.operators.series import daily_totals, fill_missing_days, keep_long_series
-from salescast.runtime import checkpoint, split_hot_keys
+from salescast.runtime import checkpoint
+from salescast.session import JOIN_SETTINGS, set_defaults
 from salescast.sources.tables import ShopTables, read_shop_tables
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> ShopTables:
     """The six tables, with the session prepared for the best sellers and big customers in their joins."""
-    split_hot_keys(spark)
+    set_defaults(spark, JOIN_SETTINGS)
     return read_shop_tables(spark, data_dir)
 
 

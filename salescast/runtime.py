@@ -66,16 +66,6 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance") if narrow else rows
 
 
-def split_hot_keys(spark: SparkSession) -> None:
-    """Let adaptive execution split a hot join key even where the next step would have reused the join's partitions.
-
-    This costs a shuffle only when a key really is hot. A value that the user has set stays.
-    """
-    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "true")
-
-
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

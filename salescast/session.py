@@ -1,26 +1,40 @@
-"""A Spark session with the settings the jobs run best with."""
+"""The Spark settings that the jobs run best with. No result depends on them, on ANSI mode or on the time zone."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    # Stream state never expires here, so it is kept on disk instead of on the heap.
+# Split a hot join key even where the next step would have reused the join's partitions. This costs a shuffle only
+# when a key really is hot.
+JOIN_SETTINGS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
+# Stream state never expires here, so it is kept on disk instead of on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# These take effect only when a session starts.
+START_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A study generates more classes than the 100 that Spark keeps, and would compile its joins again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(name: str = "salescast", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session; ``settings`` override the recommended ones.
+    """Start or join a session with all of the above; ``settings`` override them."""
+    spark = SparkSession.builder.appName(name).config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    set_defaults(spark, JOIN_SETTINGS | STATE_SETTINGS)
+    return spark
+
 
-    No result depends on these settings, on ANSI mode or on the session's time zone.
-    """
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of ``settings`` that the session does not have yet."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescast.operators.joins import splittable
+from salescast.operators.joins import broadcast_if_small, splittable
 from salescast.sources.files import mark, marked_folders
 
 COMMITTED = "_COMMITTED"
@@ -54,6 +54,10 @@ class KeyedTable:
             rows = rows.join(newest, self.keys, "left").where("_version = coalesce(_newest, _version)")
         return rows.where("NOT _removed").select(*columns)
 
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows of the keys in ``wanted``. If those are few, the table is scanned but not shuffled."""
+        return self.read(version).join(broadcast_if_small(wanted.select(*self.keys)), self.keys, "semi")
+
     def written_by(self, version: int) -> DataFrame:
         """The rows that ``version`` inserted or replaced."""
         changes = self.spark.read.parquet(self._folder("changes", version))

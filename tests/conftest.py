@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.log.level": "ERROR",

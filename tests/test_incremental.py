@@ -24,6 +24,7 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
     table.upsert(3, shops.frame(spark, key=list("bc"), value=[8, 9]))
     assert rows_of(table.read()) == [("a", 5), ("b", 8), ("c", 9), ("d", 7), ("d", 7)]
     assert rows_of(table.read(version=1)) == [("a", 5), ("c", 4), ("d", 6)]
+    assert rows_of(table.lookup(shops.frame(spark, key=list("bddx")), version=2)) == [("d", 7), ("d", 7)]
     assert not [path for path in table.read().inputFiles() if "changes/0000000000" in path]
 
 

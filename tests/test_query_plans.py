@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescast.operators import facts
 from salescast.operators.joins import attach
-from salescast.plans import customers, features, linear_models, revenue
+from salescast.plans import customers, features, forecasts, linear_models, revenue
 from salescast.plans.inputs import open_shop, read_features, read_item_facts
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.schemas import SHOP_COLUMNS
@@ -92,7 +92,7 @@ def test_filters_and_columns_reach_the_scans(spark, sample_shop, plan_of):
         customers.segment_retention,
         features.correlation_matrix,
         linear_models.standardize_features,
-        linear_models.forecast_horizon_backtest,
+        forecasts.forecast_horizon_backtest,
     ],
 )
 def test_summaries_meet_their_rows_without_a_cross_join_or_row_wise_python(spark, sample_shop, plan_of, job):

@@ -154,6 +154,13 @@ def test_a_forest_on_a_handful_of_days_stays_within_their_range(spark):
     assert rows_of(predictions, "fold", "prediction") == [(1, 100), (2, 100.5), (3, 101)]
 
 
+def test_a_forest_finds_nothing_in_constant_revenue(spark):
+    rows = checkpoint(feature_matrix(shops.series(spark, [1234.1] * 100)))
+    fitted = FOREST.fit(rows)
+    assert set(fitted.importances().values()) == {0}
+    assert set(rows_of(fitted.transform(rows), "prediction")) == {(1234.1,)}
+
+
 def test_any_mllib_regressor_can_be_backtested(spark):
     rows = shops.series(spark, range(0, 36, 3)).withColumn("day", F.dayofmonth("date"))
     predictions = Regressor(LinearRegression(), features=("day",)).backtest(expanding_folds(rows, 2)).collect()
