@@ -3,6 +3,10 @@
 A window over a whole group would sort it in a single task. Here the rows are range-partitioned into slices
 instead. A row's position is its position within its slice plus the size of the group's earlier slices, and
 only those sizes, one row per slice, pass through a window over the group.
+
+There are about as many slices as groups and shuffle partitions together. So they are broadcast if there are no
+keys, or if the caller vouches with ``few_groups`` that the keys take a fixed handful of values. Otherwise their
+size is measured first.
 """
 
 from collections.abc import Sequence
@@ -15,13 +19,15 @@ from salescast.operators.joins import broadcast_if_small
 from salescast.runtime import checkpoint
 
 
-def rank_rows(rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
+def rank_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = (), few_groups: bool = False
+) -> DataFrame:
     """Add ``rank``, which numbers each group's rows from 1 by ``order``, and ``group_size``."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     sliced = _pin_slices(ordered.withColumn("_serial", F.monotonically_increasing_id()))
     slices = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_size"), F.min("_serial").alias("_first"))
     rank = F.col("_before") + F.col("_serial") - F.col("_first") + 1
-    placed = _join_slices(sliced, _add_offsets(slices, keys), keys)
+    placed = _join_slices(sliced, _add_offsets(slices, keys), keys, few_groups)
     return placed.select(*rows.columns, rank.alias("rank"), "group_size")
 
 
@@ -33,7 +39,9 @@ def value_counts(
     return present.groupBy(*keys, "value").agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
 
 
-def quartile_edges(counts: DataFrame, keys: Sequence[str] = (), tiebreak: Sequence[str] = ()) -> DataFrame:
+def quartile_edges(
+    counts: DataFrame, keys: Sequence[str] = (), tiebreak: Sequence[str] = (), few_groups: bool = False
+) -> DataFrame:
     """Five rows per group of value counts, for ``edge`` 0 (the minimum) to 4 (the maximum).
 
     ``edge_value`` is read at position ``(n - 1) * edge / 4`` with linear interpolation, without rounding for
@@ -45,11 +53,12 @@ def quartile_edges(counts: DataFrame, keys: Sequence[str] = (), tiebreak: Sequen
     slices = _add_offsets(sliced.groupBy(*keys, "_slice").agg(F.sum("weight").alias("_size")), keys)
     before, edge = F.col("_before"), F.col("edge")
     reached = F.filter(F.sequence(F.lit(0), F.lit(4)), lambda each: _reaches(each, before, before + F.col("_size")))
-    near_edges = _join_slices(sliced, slices.withColumn("_edges", reached).where(F.size("_edges") > 0), keys)
+    reaching = slices.withColumn("_edges", reached).where(F.size("_edges") > 0)
 
     so_far = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     neighbours = (
-        near_edges.withColumn("_end", before + F.sum("weight").over(so_far))
+        _join_slices(sliced, reaching, keys, few_groups)
+        .withColumn("_end", before + F.sum("weight").over(so_far))
         .withColumn("edge", F.explode("_edges"))
         .where(_reaches(edge, F.col("_end") - F.col("weight"), F.col("_end")))
     )
@@ -81,6 +90,6 @@ def _add_offsets(slices: DataFrame, keys: Sequence[str]) -> DataFrame:
     return slices.withColumns({"_before": before, "group_size": F.sum("_size").over(group)})
 
 
-def _join_slices(sliced: DataFrame, slices: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Without keys there is at most one row per shuffle partition; with keys the size has to be measured.
-    return sliced.join(broadcast_if_small(slices) if keys else F.broadcast(slices), [*keys, "_slice"])
+def _join_slices(sliced: DataFrame, slices: DataFrame, keys: Sequence[str], few_groups: bool) -> DataFrame:
+    hinted = F.broadcast(slices) if few_groups or not keys else broadcast_if_small(slices)
+    return sliced.join(hinted, [*keys, "_slice"])

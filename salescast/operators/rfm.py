@@ -51,7 +51,8 @@ def customer_measures(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def score_edges(measures: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Edges 0 (minimum) to 4 (maximum) of recency and monetary value, and whether each repeats the one before."""
-    return _mark_repeats(quartile_edges(_value_counts(measures, keys), [*keys, "measure"]).drop("cut"), keys)
+    edges = quartile_edges(_value_counts(measures, keys), [*keys, "measure"], few_groups=not keys)
+    return _mark_repeats(edges.drop("cut"), keys)
 
 
 def rank_by_frequency(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +79,7 @@ def score_customers(measures: DataFrame, keys: Sequence[str] = (), allow_equal_e
         "customer_id",
     )
     counts = _value_counts(measures, keys).unionByName(frequencies, allowMissingColumns=True)
-    edges = checkpoint(quartile_edges(counts, [*keys, "measure"], tiebreak=["customer_id"]))
+    edges = checkpoint(quartile_edges(counts, [*keys, "measure"], tiebreak=["customer_id"], few_groups=not keys))
     if not allow_equal_edges:
         _require_distinct_edges(edges.where(F.col("measure") != "frequency"), keys)
     points = {"recency": F.col("cut.value"), "frequency": F.col("cut"), "monetary": F.col("cut.value")}

@@ -31,7 +31,7 @@ def segment_points(customers: DataFrame) -> DataFrame:
 
 def rank_within_segments(customers: DataFrame) -> DataFrame:
     """Each segment's customers, numbered from the most valuable; ties go by customer id."""
-    ranked = rank_rows(segment_points(customers), [F.desc("monetary"), "customer_id"], keys=["segment"])
+    ranked = rank_rows(segment_points(customers), [F.desc("monetary"), "customer_id"], ["segment"], few_groups=True)
     return ranked.drop("group_size").withColumnRenamed("rank", "value_rank")
 
 

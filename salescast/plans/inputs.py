@@ -1,4 +1,9 @@
-"""What most jobs start from, built lazily from the six raw tables of a folder."""
+"""What most jobs start from, built lazily from the six raw tables of a folder.
+
+A folder without raw orders may hold the stored ``master_table`` instead. Many reports then share one join.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +12,7 @@ from salescast.operators.features import WARM_UP_DAYS, feature_matrix
 from salescast.operators.series import daily_totals, fill_missing_days, keep_long_series
 from salescast.runtime import checkpoint
 from salescast.session import JOIN_SETTINGS, set_defaults
-from salescast.sources.tables import ShopTables, read_shop_tables
+from salescast.sources.tables import ShopTables, has_table, read_shop_tables, read_table
 
 
 def open_shop(spark: SparkSession, data_dir: str) -> ShopTables:
@@ -16,14 +21,19 @@ def open_shop(spark: SparkSession, data_dir: str) -> ShopTables:
     return read_shop_tables(spark, data_dir)
 
 
+def has_stored_facts(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the facts come from a stored table. Raw orders take precedence, since they may be newer."""
+    return has_table(spark, data_dir, "master_table") and not has_table(spark, data_dir, "shop_orders")
+
+
 def read_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales facts with one row per item."""
-    return item_facts(open_shop(spark, data_dir))
+    return _read_facts(spark, data_dir, item_facts)
 
 
 def read_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales facts with one weighted row per order."""
-    return order_facts(open_shop(spark, data_dir))
+    """The sales facts for jobs that need no item columns; from raw tables, one weighted row per order."""
+    return _read_facts(spark, data_dir, order_facts)
 
 
 def read_daily_totals(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
@@ -52,3 +62,9 @@ def reusable_features(spark: SparkSession, data_dir: str, *keys: str, min_days:
     if min_days:
         days = keep_long_series(days, keys, WARM_UP_DAYS + min_days)
     return feature_matrix(checkpoint(days), keys) if keys else checkpoint(feature_matrix(days))
+
+
+def _read_facts(spark: SparkSession, data_dir: str, build: Callable[[ShopTables], DataFrame]) -> DataFrame:
+    if has_stored_facts(spark, data_dir):
+        return read_table(spark, data_dir, "master_table")
+    return build(open_shop(spark, data_dir))

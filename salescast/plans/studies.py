@@ -20,7 +20,7 @@ from salescast.operators.distributions import PAYMENT_BINS
 from salescast.operators.facts import revenue_by
 from salescast.operators.joins import stack
 from salescast.operators.series import daily_series, summarize_series
-from salescast.plans.inputs import read_item_facts, read_order_facts, reusable_features
+from salescast.plans.inputs import has_stored_facts, read_item_facts, read_order_facts, reusable_features
 from salescast.plans.linear_models import TEST_DAYS
 from salescast.runtime import checkpoint, concurrently
 from salescast.sources.outputs import OutputFolder
@@ -34,7 +34,9 @@ CANDIDATES = MappingProxyType(
 def revenue_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the exploratory study of revenue, and return its headline figures by report and label."""
     output = OutputFolder(spark, output_dir)
-    master = output.write("master_table", read_item_facts(spark, data_dir))
+    master = read_item_facts(spark, data_dir)
+    if not has_stored_facts(spark, data_dir):
+        master = output.write("master_table", master)
     summaries = revenue_by(master, "date", "hour"), distributions.payment_counts(master)
     hours, payments = concurrently(spark, [partial(checkpoint, summary) for summary in summaries])
     statistics, histogram, log_histogram = concurrently(

@@ -45,9 +45,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions of one block. The lineage stays, so lost blocks are rebuilt."""
+    """Cache ``rows`` for the actions of one block. The lineage stays, so lost partitions are rebuilt.
+
+    The cache is filled first, since actions that start together would each compute the rows for themselves.
+    """
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

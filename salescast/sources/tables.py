@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from salescast.runtime import concurrently
+from salescast.sources.files import exists
 from salescast.sources.schemas import SHOP_COLUMNS, ddl, require_columns
 
 # A backlog is worked off in micro-batches of this many files, so that a stop loses little progress.
@@ -30,6 +31,11 @@ class ShopTables:
             require_columns(getattr(self, name), columns, name)
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` holds a table of that name."""
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str] = ()) -> DataFrame:
     """One table with all its columns, of which ``needed`` must be present."""
     return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), needed, name)

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen moment."""
+"""Stopping a job at a chosen moment, and taking away what its executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -6,6 +6,7 @@ from itertools import count
 from pkgutil import resolve_name
 
 import pytest
+from pyspark.sql import SparkSession
 
 
 @contextmanager
@@ -23,3 +24,11 @@ def stopped_at(target: str, call: int, afterwards: bool = False) -> Iterator[Non
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(target, failing)
         yield
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached partitions, as it does when their executors disappear."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)

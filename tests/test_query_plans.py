@@ -9,6 +9,8 @@ from salescast.operators import facts
 from salescast.operators.joins import attach
 from salescast.plans import customers, features, forecasts, linear_models, revenue
 from salescast.plans.inputs import open_shop, read_features, read_item_facts
+from salescast.sources.csv_files import read_exports
+from salescast.sources.csv_records import parse_records
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.schemas import SHOP_COLUMNS
 from salescast.sources.tables import stream_table
@@ -133,9 +135,10 @@ def test_the_joins_of_a_micro_batch_can_split_hot_keys(spark, small_shop, plan_o
         pytest.param(lambda spark, data_dir: read_features(spark, data_dir, "product_id"), id="feature_matrix"),
         features.pooled_target_correlations,
         linear_models.pooled_ridge_backtest,
+        pytest.param(lambda spark, data_dir: parse_records(read_exports(spark, data_dir)), id="csv_records"),
     ],
 )
-def test_the_loops_over_all_product_days_get_compiled(spark, sample_shop, plan_of, configure, job):
+def test_the_longest_generated_loops_get_compiled(spark, sample_shop, plan_of, configure, job):
     configure({"spark.sql.adaptive.enabled": "false"})
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job(spark, sample_shop), "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD

@@ -5,13 +5,15 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from salescast import cli, runtime
-from salescast.plans import studies
+from salescast.plans import customers, customers_sql, facts, studies
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.tables import read_table
-from tests.comparison import rows_of
+from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.faults import lose_executors
 
 README = Path(__file__).resolve().parents[1] / "README.md"
 
@@ -29,6 +31,20 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert OutputFolder(spark).path.startswith(shared)
 
 
+def test_ranks_survive_the_loss_of_all_executors_after_every_step(spark, messy_shop, as_if_large, monkeypatch):
+    frame_type = type(spark.range(1))
+    write_checkpoint = frame_type.checkpoint
+
+    def checkpoint_and_lose(rows):
+        stored = write_checkpoint(rows)
+        lose_executors(spark)
+        return stored
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_and_lose)
+    listed = customers.segment_customer_lists(spark, messy_shop)
+    assert_same_table(listed, run_sql(messy_shop, customers_sql.SEGMENT_CUSTOMER_LISTS))
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -53,6 +69,31 @@ def test_a_rerun_of_a_study_replaces_its_reports_and_nothing_else(spark, messy_s
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_a_study_of_stored_facts_leaves_them_untouched(spark, small_shop, tmp_path):
+    facts.master_table(spark, small_shop, tmp_path)
+    files = set(tmp_path.glob("master_table.parquet/*"))
+    assert ("overview", "rows", 4) in rows_of(studies.revenue_report_job(spark, str(tmp_path), tmp_path))
+    assert set(tmp_path.glob("master_table.parquet/*")) == files
+
+
+def test_the_feature_study_stores_all_its_tables(spark, small_shop, tmp_path):
+    studies.feature_report_job(spark, small_shop, tmp_path)
+    assert {table.stem: pq.read_table(table).num_rows for table in tmp_path.iterdir()} == {
+        "feature_matrix": 0,
+        "feature_summary": 1,
+        "autocorrelation": 5,
+        "lag_correlation": 3,
+        "month_of_year_average": 1,
+        "weekend_average": 2,
+        "holiday_uplift": 1,
+        "target_correlations": 19,
+        "correlation_matrix": 190,
+        "rfm_table": 3,
+        "segment_points": 3,
+        "segment_summary": 2,
+    }
+
+
 def test_job_parameters_become_options():
     options = cli.build_parser().parse_args(["feature_matrix", "data", "--lags", "1", "28"])
     assert (options.data_dir, options.lags, options.windows) == ("data", [1, 28], (7, 14, 30))
