@@ -25,7 +25,7 @@ def cut_into_chunks(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) ->
     ``lines`` comes straight from Spark's text reader, with LF as its only separator.
     """
     runs = checkpoint(_runs_of_lines(lines, lines_per_chunk))
-    return _repeat_headers(_complete_records(attach(runs, _quote_states(runs), _RUN)))
+    return _repeat_headers(_complete_records(runs.join(broadcast_if_small(_openers(runs)), _RUN, "left")))
 
 
 def _runs_of_lines(lines: DataFrame, length: int) -> DataFrame:
@@ -44,8 +44,8 @@ def _runs_of_lines(lines: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _quote_states(runs: DataFrame) -> DataFrame:
-    """Whether a run starts ``inside`` a quoted field, and the run in which that record began, its ``opener``.
+def _openers(runs: DataFrame) -> DataFrame:
+    """For the few runs that start inside a quoted field, the run in which that record began, its ``opener``.
 
     Only two numbers per run, never its text, pass through the window over a file.
     """
@@ -54,14 +54,16 @@ def _quote_states(runs: DataFrame) -> DataFrame:
         runs.select(*_RUN, F.isnotnull("rest").alias("closes"), F.regexp_count("text", F.lit('"')).alias("quotes"))
         .withColumn("inside", (F.sum("quotes").over(earlier) % 2).eqNullSafe(1))
         .withColumn("opener", F.max(F.when(F.col("closes") | ~F.col("inside"), F.col("run"))).over(earlier))
+        .where("inside")
+        .select(*_RUN, "opener")
     )
 
 
 def _complete_records(runs: DataFrame) -> DataFrame:
     """Let each run that starts inside a field hand the rest of that record to its opener."""
-    overhang = F.when(F.col("inside"), F.coalesce("rest", "text")).otherwise("")
+    overhang = F.when(F.isnotnull("opener"), F.coalesce("rest", "text")).otherwise("")
     endings = (
-        runs.where("inside")
+        runs.where(F.isnotnull("opener"))
         .select("file_name", F.col("opener").alias("run"), F.col("run").alias("origin"), overhang.alias("text"))
         .groupBy(*_RUN)
         .agg(_texts_in_order("origin").alias("ending"))
