@@ -15,7 +15,7 @@ from salescast.functions.holidays import HOLIDAYS
 from salescast.functions.statistics import forecast_errors
 from salescast.operators.features import TARGET, WARM_UP_DAYS, date_features, feature_matrix, history_features
 from salescast.operators.joins import attach
-from salescast.operators.series import pack_series
+from salescast.operators.series import pack_series, spread_series
 from salescast.runtime import checkpoint
 
 
@@ -51,9 +51,9 @@ def fit_and_forecast(
 
     Series too sparse for models of their own can be ``pooled``, and then share one.
     """
-    days = checkpoint(days)
-    model = ridge.fit(feature_matrix(days, keys, holidays=holidays), () if pooled else keys)
-    return forecast_ahead(days, model, horizon, keys, holidays)
+    series = checkpoint(pack_series(days, keys))
+    model = ridge.fit(feature_matrix(series, keys, holidays=holidays), () if pooled else keys)
+    return forecast_ahead(series, model, horizon, keys, holidays)
 
 
 def backtest_horizons(
@@ -69,11 +69,11 @@ def backtest_horizons(
     A plain backtest always knows yesterday's revenue. Here a whole forecast starts on every test day, from the
     revenue before it and the model of its fold, and goes as far as actual revenue reaches.
     """
-    days = checkpoint(days)
-    split = expanding_folds(feature_matrix(days, keys, holidays=holidays), folds, keys)
+    series = checkpoint(pack_series(days, keys))
+    split = expanding_folds(feature_matrix(spread_series(series, keys), keys, holidays=holidays), folds, keys)
     test_days = ridge.with_fold_models(split.test_rows().select(*keys, "fold", "date"), split)
     ordinal = F.datediff("date", "first_date") + 1
-    origins = attach(test_days, pack_series(days, keys), keys).withColumns(
+    origins = attach(test_days, series, keys).withColumns(
         {
             "known": F.slice("revenues", ordinal - WARM_UP_DAYS, WARM_UP_DAYS),
             "coming": F.slice("revenues", ordinal, horizon),

@@ -19,7 +19,7 @@ def store_orders(stored: KeyedTable, orders: DataFrame) -> None:
 
 def merge_updates(stored: KeyedTable, updates: DataFrame) -> None:
     """Apply a feed of order versions. Only the changed orders are written; a repeated feed changes none."""
-    stored.upsert(stored.latest_version() + 1, changed_orders(stored.read(), updates))
+    stored.upsert(stored.latest_version() + 1, changed_orders(stored.read(keys_of=updates), updates))
 
 
 def store_series(series: KeyedTable, tables: ShopTables) -> None:
@@ -35,7 +35,7 @@ def restate_series(series: KeyedTable, orders: KeyedTable, tables: ShopTables) -
     """
     for version in range(series.latest_version() + 1, orders.latest_version() + 1):
         added = orders.written_by(version)
-        withdrawn = orders.lookup(added, version - 1)
+        withdrawn = orders.read(version - 1, keys_of=added)
         changes = checkpoint(added.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1))))
         facts = order_facts(for_orders(tables, changes))
         signed_facts = facts.withColumn("item_rows", F.col("sign") * F.col("item_rows"))

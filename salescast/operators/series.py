@@ -30,6 +30,11 @@ def aligned_daily_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return days.groupBy(*keys, "date").agg(total("revenue").alias("revenue"))
 
 
+def spread_series(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by series. Sparse ones are about to grow manyfold, so partitions must not be merged for being small."""
+    return days.repartition(shuffle_width(days.sparkSession), *keys) if keys else days
+
+
 def fill_missing_days(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add the days missing between each series' first and last date, with 0 in every other column.
 
@@ -37,7 +42,7 @@ def fill_missing_days(totals: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """
     next_date = F.lead("date").over(Window.partitionBy(*keys).orderBy("date"))
     days = (
-        _spread(totals, keys)
+        spread_series(totals, keys)
         .withColumn("_gap", F.coalesce(F.datediff(next_date, "date") - 1, F.lit(0)))
         .withColumn("_offset", F.explode(F.sequence(F.lit(0), "_gap")))
     )
@@ -55,12 +60,16 @@ def daily_series(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return fill_missing_days(daily_totals(facts, keys), keys)
 
 
-def pack_series(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def pack_series(days: DataFrame, keys: Sequence[str] = (), min_days: int = 1) -> DataFrame:
     """One row per series: ``first_date``, ``day_count`` and ``revenues``, an array with a double for every day.
 
     ``days`` has at most one row per series and date; the days that it leaves out get 0. Looking back and ahead
-    is then a matter of indexing, and a year of a series takes 3 KB.
+    is then a matter of indexing, and a year of a series takes 3 KB. Series that span fewer than ``min_days`` are
+    left out. Rows that are packed already stay so, and can thus stand in for ``days`` wherever these get packed.
     """
+    long_enough = F.col("day_count") >= min_days
+    if "revenues" in days.columns:
+        return days.where(long_enough)
     sales = F.sort_array(F.collect_list(F.struct("date", as_double("revenue").alias("revenue"))))
     day_count = F.datediff(F.max("date"), F.min("date")) + 1
 
@@ -69,22 +78,15 @@ def pack_series(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         return F.concat(F.array(sale["revenue"]), F.array_repeat(F.lit(0.0), F.coalesce(gap, F.lit(0))))
 
     return (
-        _spread(days, keys)
+        spread_series(days, keys)
         .groupBy(*keys)
         .agg(F.min("date").alias("first_date"), day_count.alias("day_count"), sales.alias("sales"))
-        .where("day_count > 0")
+        .where(long_enough)
         .withColumn("revenues", F.flatten(F.transform("sales", with_following_gap)))
         .drop("sales")
     )
 
 
-def keep_long_series(days: DataFrame, keys: Sequence[str], min_days: int) -> DataFrame:
-    """The series that span at least ``min_days`` calendar days."""
-    series = Window.partitionBy(*keys)
-    span = F.datediff(F.max("date").over(series), F.min("date").over(series)) + 1
-    return days.withColumn("_span", span).where(F.col("_span") >= min_days).drop("_span")
-
-
 def summarize_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Each gap-free series' length, mean and maximum revenue, and days without revenue."""
     return series.groupBy(*keys).agg(
@@ -93,8 +95,3 @@ def summarize_series(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         as_double(F.max("revenue")).alias("max_revenue"),
         F.count_if(F.col("revenue") == 0).alias("zero_days"),
     )
-
-
-def _spread(days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sparse series are about to grow manyfold, so their partitions must not be merged for being small now."""
-    return days.repartition(shuffle_width(days.sparkSession), *keys) if keys else days

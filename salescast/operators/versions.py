@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.operators.joins import broadcast_if_small, splittable
+from salescast.operators.joins import splittable
 from salescast.runtime import checkpoint
 from salescast.sources.schemas import ORDER_VERSION_COLUMNS
 
@@ -45,10 +45,9 @@ def changed_orders(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
     A stored row is ``updated`` if its order's latest version was exported strictly later; stored rows of one
     order are judged separately, and the others keep their ``outcome``. An unknown order is ``inserted``.
-    The stored table is read once, and is not shuffled if the feed is small.
     """
     update = F.struct(*_FIELDS, F.lit("updated").alias("outcome"))
-    winners = broadcast_if_small(latest_versions(updates).select("order_id", update.alias("update")))
+    winners = checkpoint(latest_versions(updates).select("order_id", update.alias("update")))
     matched = checkpoint(stored.join(winners, "order_id"))
     is_newer = F.col("update.exported_at") > F.col("exported_at")
     known = splittable(matched.groupBy("order_id").agg(F.bool_or(is_newer).alias("changes")), "order_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.forecasting.recursive import add_intervals, backtest_horizons, errors_by_horizon, fit_and_forecast
 from salescast.forecasting.splits import FOLDS
-from salescast.operators.series import aligned_daily_totals, keep_long_series
+from salescast.operators.series import aligned_daily_totals, pack_series
 from salescast.plans.inputs import read_daily_totals, read_item_facts
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
@@ -26,7 +26,7 @@ def category_next_week_forecast(
 ) -> DataFrame:
     """Store next week's daily revenue for every category with enough history, each from its own ridge model."""
     keys = ["category_en"]
-    series = keep_long_series(aligned_daily_totals(read_item_facts(spark, data_dir), keys), keys, min_days)
+    series = pack_series(aligned_daily_totals(read_item_facts(spark, data_dir), keys), keys, min_days)
     return OutputFolder(spark, output_dir).write("category_forecast", fit_and_forecast(series, days, keys))
 
 
@@ -51,5 +51,5 @@ def forecast_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 30
 def category_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390) -> DataFrame:
     """For every category with enough history, whether its next-week forecast beats repeating the last week."""
     keys = ["category_en"]
-    series = keep_long_series(read_daily_totals(spark, data_dir, *keys), keys, min_days)
+    series = pack_series(read_daily_totals(spark, data_dir, *keys), keys, min_days)
     return errors_by_horizon(backtest_horizons(series, days, keys), keys)

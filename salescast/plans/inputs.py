@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts
 from salescast.operators.features import WARM_UP_DAYS, feature_matrix
-from salescast.operators.series import daily_totals, fill_missing_days, keep_long_series
+from salescast.operators.series import daily_totals, fill_missing_days, pack_series, spread_series
 from salescast.runtime import checkpoint
 from salescast.session import JOIN_SETTINGS, set_defaults
 from salescast.sources.tables import ShopTables, has_table, read_shop_tables, read_table
@@ -52,16 +52,20 @@ def read_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return feature_matrix(read_daily_totals(spark, data_dir, *keys), keys)
 
 
-def reusable_features(spark: SparkSession, data_dir: str, *keys: str, min_days: int = 0) -> DataFrame:
-    """The feature matrix for jobs that read it several times, of the series that have ``min_days`` in it.
+def reusable_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+    """The feature matrix for jobs that read it several times; the raw tables are joined only once.
 
-    The raw tables are joined only once. The matrix of many sparse series can outgrow them, so with ``keys`` the
-    checkpoint holds the daily totals instead.
+    The matrix of many sparse series can outgrow the raw tables, so with ``keys`` the checkpoint holds the packed
+    series instead. Each reading derives the features from these, without a shuffle.
     """
     days = read_daily_totals(spark, data_dir, *keys)
-    if min_days:
-        days = keep_long_series(days, keys, WARM_UP_DAYS + min_days)
-    return feature_matrix(checkpoint(days), keys) if keys else checkpoint(feature_matrix(days))
+    return feature_matrix(checkpoint(pack_series(days, keys)), keys) if keys else checkpoint(feature_matrix(days))
+
+
+def features_by_series(spark: SparkSession, data_dir: str, *keys: str, min_days: int) -> DataFrame:
+    """Reusable features of the series with ``min_days`` after the warm-up, partitioned to split each on its own."""
+    series = pack_series(read_daily_totals(spark, data_dir, *keys), keys, WARM_UP_DAYS + min_days)
+    return feature_matrix(spread_series(checkpoint(series), keys), keys)
 
 
 def _read_facts(spark: SparkSession, data_dir: str, build: Callable[[ShopTables], DataFrame]) -> DataFrame:

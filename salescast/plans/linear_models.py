@@ -11,11 +11,11 @@ from salescast.functions.columns import named
 from salescast.functions.statistics import forecast_errors
 from salescast.operators.features import MODEL_FEATURES, TARGET, add_history_features
 from salescast.operators.joins import stack
-from salescast.plans.inputs import read_daily_totals, read_features, reusable_features
+from salescast.plans.inputs import features_by_series, read_daily_totals, read_features, reusable_features
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
-# The jobs judge a model by the last quarter of the data.
+# The hold-out jobs judge a model by the last three months.
 TEST_DAYS = 90
 
 
@@ -72,7 +72,7 @@ def ridge_variant_backtest(spark: SparkSession, data_dir: str, folds: int = FOLD
 def category_ridge_alpha_search(spark: SparkSession, data_dir: str, min_days: int = 360) -> DataFrame:
     """Choose the ridge penalty of every category with enough days, by backtests on its own folds."""
     keys = ["category_en"]
-    matrix = reusable_features(spark, data_dir, *keys, min_days=min_days)
+    matrix = features_by_series(spark, data_dir, *keys, min_days=min_days)
     return experiments.search_alpha(expanding_folds(matrix, keys=keys))
 
 
@@ -81,7 +81,7 @@ def category_state_ridge_holdout(
 ) -> DataFrame:
     """One ridge model per category and state, scored against the last-week baseline on the pair's final days."""
     keys = ["category_en", "customer_state"]
-    matrix = reusable_features(spark, data_dir, *keys, min_days=min_days)
+    matrix = features_by_series(spark, data_dir, *keys, min_days=min_days)
     predictions = Ridge().backtest(holdout(matrix, test_days, keys))
     baseline_mae = forecast_errors(TARGET, SeasonalBaseline().feature)["mae"]
     return predictions.groupBy(*keys, "train_rows").agg(*named(evaluation.errors()), baseline_mae.alias("baseline_mae"))

@@ -4,20 +4,19 @@ Run again with the same ``output_dir``, each finishes what a stopped run left un
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescast.functions.money import totals_as_doubles
 from salescast.incremental import features, orders
 from salescast.incremental.backfill import MONTHS_PER_STEP, MonthlyMaster, summarize_months
+from salescast.incremental.loads import divide_into_loads
 from salescast.operators.facts import for_orders, item_facts
 from salescast.plans.inputs import open_shop
 from salescast.runtime import concurrently
 from salescast.sources.keyed_table import KeyedTable
 from salescast.sources.outputs import OutputFolder
-from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, ORDER_VERSION_COLUMNS, TIMESTAMP
+from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, ORDER_VERSION_COLUMNS
 from salescast.sources.tables import read_table
 
 
@@ -41,12 +40,16 @@ def restate_daily_series(spark: SparkSession, data_dir: str, output_dir: str | N
 def refresh_category_features(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, second_load_from: str = "2018-10-01"
 ) -> DataFrame:
-    """Store the categories' lag and rolling features, then refresh them for the orders exported since a cut-off."""
-    tables = open_shop(spark, data_dir)
-    stored = OutputFolder(spark, output_dir).keyed_table("category_features", "category_en", "date")
-    is_early = F.col("exported_at") < F.lit(second_load_from).cast(TIMESTAMP)
-    features.apply_load(stored, 0, item_facts(replace(tables, shop_orders=tables.shop_orders.where(is_early))))
-    features.apply_load(stored, 1, item_facts(for_orders(tables, tables.shop_orders.where(~is_early))))
+    """Keep the categories' stored lag and rolling features up to date with fresh and late orders.
+
+    The first run stores the features of the orders exported before a cut-off, and then refreshes them for the rest.
+    Every later run refreshes them for the orders exported since.
+    """
+    tables, output = open_shop(spark, data_dir), OutputFolder(spark, output_dir)
+    stored = output.keyed_table("category_features", "category_en", "date")
+    loads = divide_into_loads(tables.shop_orders, output.keyed_table("feature_loads", "load"), second_load_from)
+    for number in range(stored.latest_version() + 1, len(loads)):
+        features.apply_load(stored, number, item_facts(for_orders(tables, loads[number])))
     return features.read_features(stored)
 
 

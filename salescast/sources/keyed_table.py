@@ -43,21 +43,23 @@ class KeyedTable:
         if len(self._folders(version)) > self.snapshot_every:
             self._commit("snapshots", version, self.read(version).withColumn("_removed", F.lit(False)))
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it stood after ``version``, by default the newest."""
+    def read(self, version: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+        """The table as it stood after ``version``, by default the newest.
+
+        ``keys_of`` narrows it to the keys of those rows. If they are few, the table is scanned but not shuffled.
+        """
         base, *later = self._folders(self.latest_version() if version is None else version)
         rows = self.spark.read.parquet(base, *later)
         columns = [name for name in rows.columns if name not in ("_version", "_removed")]
+        changes = self.spark.read.schema(rows.schema).parquet(*later)
+        if keys_of is not None:
+            wanted = broadcast_if_small(keys_of.select(*self.keys).distinct())
+            rows, changes = (stored.join(wanted, self.keys, "semi") for stored in (rows, changes))
         if later:
-            changes = self.spark.read.schema(rows.schema).parquet(*later)
             newest = splittable(changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest")), *self.keys)
             rows = rows.join(newest, self.keys, "left").where("_version = coalesce(_newest, _version)")
         return rows.where("NOT _removed").select(*columns)
 
-    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
-        """The stored rows of the keys in ``wanted``. If those are few, the table is scanned but not shuffled."""
-        return self.read(version).join(broadcast_if_small(wanted.select(*self.keys)), self.keys, "semi")
-
     def written_by(self, version: int) -> DataFrame:
         """The rows that ``version`` inserted or replaced."""
         changes = self.spark.read.parquet(self._folder("changes", version))

@@ -1,6 +1,6 @@
 """Stored tables survive stops, and repeating a step changes nothing."""
 
-from datetime import date
+from datetime import date, datetime
 
 from salescast.incremental.backfill import MonthlyMaster
 from salescast.plans import facts_sql, maintenance, maintenance_sql
@@ -24,7 +24,7 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
     table.upsert(3, shops.frame(spark, key=list("bc"), value=[8, 9]))
     assert rows_of(table.read()) == [("a", 5), ("b", 8), ("c", 9), ("d", 7), ("d", 7)]
     assert rows_of(table.read(version=1)) == [("a", 5), ("c", 4), ("d", 6)]
-    assert rows_of(table.lookup(shops.frame(spark, key=list("bddx")), version=2)) == [("d", 7), ("d", 7)]
+    assert rows_of(table.read(2, keys_of=shops.frame(spark, key=list("bddx")))) == [("d", 7), ("d", 7)]
     assert not [path for path in table.read().inputFiles() if "changes/0000000000" in path]
 
 
@@ -68,6 +68,16 @@ def test_a_stopped_or_repeated_load_counts_once(spark, messy_shop, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_later_runs_add_the_orders_exported_since(spark, messy_shop, tmp_path):
+    rows = shops.messy_rows()
+    known = [order for order in rows["shop_orders"] if order[-1] < datetime(2018, 10, 1)]
+    shop = shops.write_shop(tmp_path / "shop", rows | {"shop_orders": known})
+    maintenance.refresh_category_features(spark, shop, tmp_path, second_load_from="2018-03-01")
+    shops.add_file(shop, "shop_orders", [order for order in rows["shop_orders"] if order not in known])
+    refreshed = maintenance.refresh_category_features(spark, shop, tmp_path)
+    assert_same_table(refreshed, run_sql(messy_shop, maintenance_sql.REFRESHED_CATEGORY_FEATURES))
+
+
 def test_a_backfill_resumes_and_redoes_single_months(spark, messy_shop, tmp_path):
     master = MonthlyMaster(read_shop_tables(spark, messy_shop), str(tmp_path))
     with stopped_at("salescast.incremental.backfill.mark", call=3):

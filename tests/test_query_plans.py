@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from salescast.forecasting.splits import holdout
 from salescast.operators import facts
 from salescast.operators.joins import attach
 from salescast.plans import customers, features, forecasts, linear_models, revenue
-from salescast.plans.inputs import open_shop, read_features, read_item_facts
+from salescast.plans.inputs import features_by_series, open_shop, read_features, read_item_facts, reusable_features
 from salescast.sources.csv_files import read_exports
 from salescast.sources.csv_records import parse_records
 from salescast.sources.outputs import OutputFolder
@@ -116,6 +117,22 @@ def test_a_small_batch_filters_the_big_tables_before_they_are_shuffled(spark, sm
     assert "hashpartitioning" not in plan_of(narrowed.order_items)
 
 
+def test_looking_up_a_few_keys_filters_the_stored_rows_before_any_shuffle(spark, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = OutputFolder(spark).keyed_table("numbers", "id")
+    for version in range(2):
+        table.upsert(version, spark.range(100).withColumn("x", F.lit(version)))
+    plan = plan_of(table.read(keys_of=spark.range(3)))
+    below_the_filter = re.search(r"BroadcastHashJoin[^\n]*LeftSemi(.*?)FileScan", plan, re.DOTALL)
+    assert "Exchange" not in below_the_filter[1]
+
+
+def test_product_days_are_never_shuffled(spark, sample_shop, plan_of):
+    assert "Exchange" not in plan_of(reusable_features(spark, sample_shop, "product_id"))
+    split = holdout(features_by_series(spark, sample_shop, "product_id", min_days=10), 5, ["product_id"])
+    assert "Exchange" not in plan_of(split.rows).partition("Generate explode")[0]
+
+
 def test_the_joins_of_a_micro_batch_can_split_hot_keys(spark, small_shop, plan_of):
     tables, seen = open_shop(spark, small_shop), []
 
