@@ -13,6 +13,9 @@ from salescast.functions.columns import ColumnOrName
 # Brazil's national holidays that fall on the same month and day every year.
 FIXED_HOLIDAYS = ("01-01", "04-21", "05-01", "09-07", "10-12", "11-02", "11-15", "12-25")
 
+# The years that the default calendar covers.
+HOLIDAY_YEARS = (2016, 2017, 2018)
+
 
 def black_friday(year: int) -> date:
     """The day after the fourth Thursday of November."""
@@ -29,7 +32,7 @@ def holiday_calendar(years: Iterable[int]) -> dict[date, str]:
     return dict(sorted(kinds.items()))
 
 
-HOLIDAYS = MappingProxyType(holiday_calendar((2016, 2017, 2018)))
+HOLIDAYS = MappingProxyType(holiday_calendar(HOLIDAY_YEARS))
 
 
 def holiday_features(day: ColumnOrName, holidays: Collection[date] = HOLIDAYS) -> dict[str, Column]:

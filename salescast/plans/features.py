@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salescast.functions.holidays import HOLIDAY_YEARS, holiday_calendar
 from salescast.operators import correlation, features
 from salescast.operators.facts import add_purchase_times, with_known
 from salescast.operators.features import LAGS, WINDOWS
@@ -19,10 +20,12 @@ def feature_matrix(
     output_dir: str | None = None,
     lags: Sequence[int] = LAGS,
     windows: Sequence[int] = WINDOWS,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
 ) -> DataFrame:
     """Store the daily series with its lag, rolling, calendar, cyclical and holiday features, less the warm-up."""
     output = OutputFolder(spark, output_dir)
-    matrix = features.feature_matrix(read_daily_totals(spark, data_dir), lags=lags, windows=windows)
+    days = read_daily_totals(spark, data_dir)
+    matrix = features.feature_matrix(days, lags=lags, windows=windows, holidays=holiday_calendar(holiday_years))
     stored = output.write("feature_matrix", matrix)
     output.report(feature_summary=features.summarize_matrix(stored))
     return stored

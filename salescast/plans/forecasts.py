@@ -1,37 +1,62 @@
-"""Jobs that forecast revenue past the end of the data, and that measure how far such forecasts can be trusted."""
+"""Jobs that forecast revenue past the end of the data, and that measure how far such forecasts can be trusted.
+
+Their ``holiday_years`` should cover the data and the days to be forecast; other years count as having no holidays.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.forecasting.recursive import add_intervals, backtest_horizons, errors_by_horizon, fit_and_forecast
 from salescast.forecasting.splits import FOLDS
+from salescast.functions.holidays import HOLIDAY_YEARS, holiday_calendar
 from salescast.operators.series import aligned_daily_totals, pack_series
 from salescast.plans.inputs import read_daily_totals, read_item_facts
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
 
-def recursive_revenue_forecast(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def recursive_revenue_forecast(
+    spark: SparkSession, data_dir: str, days: int = 30, holiday_years: Sequence[int] = HOLIDAY_YEARS
+) -> DataFrame:
     """Forecast daily revenue past the end of the data, feeding each prediction into the next day's features."""
-    return fit_and_forecast(read_daily_totals(spark, data_dir), days)
+    return fit_and_forecast(read_daily_totals(spark, data_dir), days, holidays=holiday_calendar(holiday_years))
 
 
-def revenue_forecast_intervals(spark: SparkSession, data_dir: str, days: int = 30, coverage: float = 0.8) -> DataFrame:
+def revenue_forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 30,
+    coverage: float = 0.8,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
+) -> DataFrame:
     """The daily revenue forecast with a likely range, taken from how far past forecasts missed at each distance."""
-    totals = checkpoint(read_daily_totals(spark, data_dir))
-    return add_intervals(fit_and_forecast(totals, days), backtest_horizons(totals, days), coverage)
+    totals, holidays = checkpoint(read_daily_totals(spark, data_dir)), holiday_calendar(holiday_years)
+    past = backtest_horizons(totals, days, holidays=holidays)
+    return add_intervals(fit_and_forecast(totals, days, holidays=holidays), past, coverage)
 
 
 def category_next_week_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7, min_days: int = 90
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = 7,
+    min_days: int = 90,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
 ) -> DataFrame:
     """Store next week's daily revenue for every category with enough history, each from its own ridge model."""
     keys = ["category_en"]
     series = pack_series(aligned_daily_totals(read_item_facts(spark, data_dir), keys), keys, min_days)
-    return OutputFolder(spark, output_dir).write("category_forecast", fit_and_forecast(series, days, keys))
+    forecasts = fit_and_forecast(series, days, keys, holidays=holiday_calendar(holiday_years))
+    return OutputFolder(spark, output_dir).write("category_forecast", forecasts)
 
 
 def product_next_week_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    days: int = 7,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
 ) -> DataFrame:
     """Store next week's daily revenue for every product with 30 days of history, for stock planning.
 
@@ -39,17 +64,23 @@ def product_next_week_forecast(
     those that have stopped selling.
     """
     keys = ["product_id"]
-    series = aligned_daily_totals(read_item_facts(spark, data_dir), keys)
-    return OutputFolder(spark, output_dir).write("product_forecast", fit_and_forecast(series, days, keys, pooled=True))
+    totals = aligned_daily_totals(read_item_facts(spark, data_dir), keys)
+    forecasts = fit_and_forecast(totals, days, keys, holidays=holiday_calendar(holiday_years), pooled=True)
+    return OutputFolder(spark, output_dir).write("product_forecast", forecasts)
 
 
-def forecast_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 30, folds: int = FOLDS) -> DataFrame:
+def forecast_horizon_backtest(
+    spark: SparkSession, data_dir: str, days: int = 30, folds: int = FOLDS, holiday_years: Sequence[int] = HOLIDAY_YEARS
+) -> DataFrame:
     """The errors of the recursive forecast by the number of days ahead, which tell how far it can be trusted."""
-    return errors_by_horizon(backtest_horizons(read_daily_totals(spark, data_dir), days, folds=folds))
+    totals = read_daily_totals(spark, data_dir)
+    return errors_by_horizon(backtest_horizons(totals, days, folds=folds, holidays=holiday_calendar(holiday_years)))
 
 
-def category_horizon_backtest(spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390) -> DataFrame:
+def category_horizon_backtest(
+    spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390, holiday_years: Sequence[int] = HOLIDAY_YEARS
+) -> DataFrame:
     """For every category with enough history, whether its next-week forecast beats repeating the last week."""
     keys = ["category_en"]
     series = pack_series(read_daily_totals(spark, data_dir, *keys), keys, min_days)
-    return errors_by_horizon(backtest_horizons(series, days, keys), keys)
+    return errors_by_horizon(backtest_horizons(series, days, keys, holidays=holiday_calendar(holiday_years)), keys)

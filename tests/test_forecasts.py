@@ -61,6 +61,12 @@ def test_recursive_forecast(spark, messy_shop, next_month):
     assert_same_rows(forecasts.recursive_revenue_forecast(spark, messy_shop), next_month, TOLERANCE)
 
 
+def test_years_outside_the_calendar_have_no_holidays(spark, messy_shop):
+    no_flags = read_matrix(messy_shop).assign(is_holiday=0, is_pre_holiday=0, is_post_holiday=0)
+    expected = pd.DataFrame(continue_series(read_series(messy_shop), fit_ridge(no_flags), 30))
+    assert_same_rows(forecasts.recursive_revenue_forecast(spark, messy_shop, holiday_years=[2030]), expected, TOLERANCE)
+
+
 def test_intervals_come_from_past_errors_at_the_same_horizon(spark, messy_shop, next_month, past):
     missed = (past.actual - past.prediction).groupby(past.horizon)
     days = next_month[:HORIZON]
