@@ -24,3 +24,9 @@ def marked_folders(spark: SparkSession, parent: str, marker: str) -> list[str]:
     """The names of the folders directly below ``parent`` that hold a file named ``marker``."""
     system, pattern = _locate(spark, f"{parent}/*/{marker}")
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and host, so that it means the same to readers other than Spark's."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
