@@ -31,13 +31,14 @@ class Training:
     """Mini-batch Adam on the logistic loss. With ``rank=0`` this is plain logistic regression.
 
     The penalties are on each feature's absolute weight and on the length of its vector, so that most end at zero.
+    The latter sets in gradually, since vectors that are all near zero have no gradient to grow by.
     """
 
     rank: int = 8
     steps: int = 600
-    rate: float = 0.1
-    weight_penalty: float = 5e-4
-    factor_penalty: float = 3e-3
+    rate: float = 0.2
+    weight_penalty: float = 5e-5
+    factor_penalty: float = 4e-4
     seed: int = 0
 
     def fit(self, features: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
@@ -55,7 +56,7 @@ class Training:
             rows = random.integers(len(labels), size=BATCH_ROWS)
             gradients = _gradients(model, features[rows].astype(np.float32), labels[rows])
             rate = self.rate * min(1, 2 - 2 * step / (self.steps + 1))
-            settings = ((rate, 0), (rate, self.weight_penalty), (rate / 5, self.factor_penalty))
+            settings = ((rate, 0), (rate, self.weight_penalty), (rate / 5, self.factor_penalty * step / self.steps))
             for part, gradient, mean, square, (pace, penalty) in zip(parts, gradients, means, squares, settings):
                 mean += (gradient - mean) * 0.1
                 square += (np.square(gradient).sum(1, keepdims=True) / max(part.shape[1], 1) - square) * 0.01
