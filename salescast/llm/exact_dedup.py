@@ -51,7 +51,14 @@ class DigestIndex:
     def unseen(self, digests: DataFrame) -> DataFrame:
         """Those of ``digests(doc_id, digest)`` that the index lacks, each with its largest id as ``keep_id``."""
         newest = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
-        return newest.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        return self.merge(newest, "left_anti")
+
+    def merge(self, rows: DataFrame, how: str) -> DataFrame:
+        """Join ``rows`` with the entries by ``digest``. The rows are dealt to the buckets, and the index stays put.
+
+        Spark would rather shuffle the index if it knew the rows to lie in more partitions already.
+        """
+        return splittable(rows, "digest").join(self.entries().hint("merge"), "digest", how)
 
     def append(self, digests: DataFrame, batch: str) -> None:
         """Add the unseen digests, as one sorted file per bucket. After a stop, a rerun adds just what is missing."""
@@ -76,7 +83,7 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex, batch: str = "initial
         index.append(load, batch)
     top = F.max(F.struct("doc_id", "row"))
     groups = digests.groupBy("digest").agg(F.count("*").alias("group_size"), top.alias("top"))
-    known = groups.join(index.entries().hint("merge"), "digest")
+    known = index.merge(groups, "inner")
     kept = (F.col("batch") == batch) & F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("row") == F.col("top.row"))
     return digests.join(splittable(known, "digest"), "digest").select(
         "doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
