@@ -1,11 +1,14 @@
 """What the corpus operators share on the Spark side: their view of a document, and stored intermediate tables."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators.joins import broadcast_if_small
 from salescast.runtime import checkpoint, fresh_folder
 from salescast.session import JOIN_SETTINGS, default_settings
+from salescast.sources.tables import read_table
 
 # Rows may hold whole documents. Small row groups bound the memory of writers and readers, and keep files splittable.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
@@ -14,6 +17,11 @@ ROW_GROUP_BYTES = 16 * 1024 * 1024
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus of a data folder."""
+    return read_table(spark, data_dir, "documents", ["doc_id", "text"])
+
+
 def whole_text(docs: DataFrame) -> Column:
     """The text of ``docs``, with null as empty."""
     return F.coalesce(docs["text"].cast("string"), F.lit(""))
@@ -58,10 +66,15 @@ def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return kept.select("row.*")
 
 
-def with_text(docs: DataFrame, joined: DataFrame, text: Column) -> DataFrame:
-    """The columns of ``docs`` out of ``joined``, with a new ``text`` and, if there is one, its ``n_chars``."""
-    changed = {"text": text}
+def edit_texts(docs: DataFrame, edits: DataFrame, apply: Callable[[Column], Column]) -> DataFrame:
+    """All of ``docs`` with ``apply(text)`` for a text and, if there is one, a matching ``n_chars``.
+
+    ``apply`` may use the columns of ``edits``, which has at most one row per ``digest`` of a text.
+    """
+    rows = docs.select(text_key(docs).alias("digest"), F.struct("*").alias("row"))
+    edited = rows.join(broadcast_if_small(edits), "digest", "left").withColumn("text", apply(F.col("row.text")))
+    row, text = F.col("row").withField("text", F.col("text")), F.col("text")
     if "n_chars" in docs.columns:
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
-        changed["n_chars"] = F.when(text != docs["text"], length).otherwise(docs["n_chars"])
-    return joined.select(*[changed.get(name, docs[place]).alias(name) for place, name in enumerate(docs.columns)])
+        row = row.withField("n_chars", F.when(text != F.col("row.text"), length).otherwise(F.col("row.n_chars")))
+    return edited.select(row.alias("row")).select("row.*")

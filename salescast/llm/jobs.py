@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm import boilerplate, exact_dedup, jaccard, licenses, packing, personal_data, token_files, toxicity
+from salescast.llm.corpus import read_documents
 from salescast.llm.segmentation import PieceCodec
 from salescast.llm.shingles import Similarity
 from salescast.llm.tokens import tokenize, vocabulary_path
@@ -15,11 +16,6 @@ PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 2048
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus of a data folder."""
-    return read_table(spark, data_dir, "documents", ["doc_id", "text"])
-
-
 def exact_copies(
     spark: SparkSession, data_dir: str, index_dir: str = "", batch: str = "initial", loads: int = 2
 ) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from salescast.functions.columns import named
 from salescast.llm.bootstrapping import Bootstrap
-from salescast.llm.corpus import store, text_key, texts_of, with_text
+from salescast.llm.corpus import edit_texts, store, text_key, texts_of
 from salescast.llm.spans import find_matches, let, replace_spans
-from salescast.operators.joins import broadcast_if_small, splittable
+from salescast.operators.joins import splittable
 from salescast.session import JOIN_SETTINGS, default_settings
 
 
@@ -86,13 +86,12 @@ def redact_personal_data(
     Other texts, null ones too, stay as they are. A column ``n_chars`` follows the text.
     """
     found = find_personal_data(docs, seeds, bootstrap).where(F.size("spans") > 0)
-    edits = broadcast_if_small(found.groupBy("digest").agg(F.first("spans").alias("spans")))
+    edits = found.groupBy("digest").agg(F.first("spans").alias("spans"))
 
     def tag(span: Column, covered: Column) -> Column:
         return F.when(span["start"] >= covered, F.format_string("<%s>", F.upper(span["kind"]))).otherwise("")
 
-    joined = docs.join(edits, text_key(docs) == edits["digest"], "left")
-    return with_text(docs, joined, replace_spans(docs["text"], edits["spans"], tag))
+    return edit_texts(docs, edits, lambda text: replace_spans(text, F.col("spans"), tag))
 
 
 def rule_matches(text: Column) -> Column:
