@@ -8,13 +8,13 @@ further columns are passed on untouched, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.llm import exact_dedup, jaccard, jobs, personal_data, toxicity
-from salescast.llm.corpus import store
+from salescast.llm.corpus import read_documents, store
 from salescast.llm.shingles import Similarity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents takes for toxic. Without labels, all stay."""
-    return toxicity.drop_toxic(docs, jobs.fit_on_training_labels(jobs.read_documents(spark, sf_dir), sf_dir))
+    return toxicity.drop_toxic(docs, jobs.fit_on_training_labels(read_documents(spark, sf_dir), sf_dir))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet, and read again by the next."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
