@@ -63,7 +63,7 @@ def item_facts(tables: ShopTables) -> DataFrame:
     """
     totals = splittable(payment_totals(tables.order_payments), "order_id")
     orders = _with_customers(delivered_orders(tables.shop_orders).join(totals, "order_id"), tables)
-    sold = translate_categories(_known_items(tables).join(orders, "order_id"), tables.category_translation)
+    sold = _known_items(tables).join(orders, "order_id")
     order_columns = map(as_column, tables.shop_orders.columns)
     return add_purchase_times(sold.select(*order_columns, *ITEM_COLUMNS, "payment_value", *CUSTOMER_COLUMNS))
 
@@ -73,7 +73,7 @@ def order_facts(tables: ShopTables) -> DataFrame:
 
     Items and payments are reduced to one row per order by a single aggregation, before they meet the orders.
     """
-    items = translate_categories(_known_items(tables), tables.category_translation)
+    items = _known_items(tables)
     payments = tables.order_payments.select("order_id", F.lit(False).alias("is_item"), "payment_value")
     totals = (
         items.select("order_id", F.lit(True).alias("is_item"))
@@ -142,7 +142,8 @@ def _narrowed(tables: ShopTables, batch_keys: DataFrame, links: Mapping[str, str
 
 def _known_items(tables: ShopTables) -> DataFrame:
     items = tables.order_items.select("order_id", "product_id", "price", "freight_value")
-    return items.join(tables.products.select("product_id", "product_category_name"), "product_id")
+    products = tables.products.select("product_id", "product_category_name")
+    return items.join(translate_categories(products, tables.category_translation), "product_id")
 
 
 def _with_customers(orders: DataFrame, tables: ShopTables) -> DataFrame:

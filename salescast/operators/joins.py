@@ -4,12 +4,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from salescast.runtime import checkpoint
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
+HASH_ENTRY_BYTES = 24
 
 
 def splittable(rows: DataFrame, *keys: str) -> DataFrame:
@@ -24,7 +26,8 @@ def splittable(rows: DataFrame, *keys: str) -> DataFrame:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows`` and tell whether they are small enough to send to every executor."""
-    (size,) = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    row_bytes = _bytes_of(F.struct("*"), rows.schema) + HASH_ENTRY_BYTES
+    (size,) = rows.agg(F.sum(row_bytes)).first()
     return (size or 0) <= BROADCAST_LIMIT_BYTES
 
 
@@ -58,3 +61,18 @@ def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Sequence[str]) -> DataFrame:
     """A short, non-empty list of labels or settings as a table. Going through Arrow starts no Python workers."""
     return spark.createDataFrame(pa.table(list(zip(*rows)), names=list(columns)))
+
+
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """About the room that a value takes in a row. Values of a fixed width are not even read."""
+    if isinstance(data_type, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in data_type), F.lit(0))
+    if isinstance(data_type, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(data_type.keyType))
+        return keys + _bytes_of(F.map_values(value), ArrayType(data_type.valueType))
+    content = F.lit(0).cast("long")
+    if isinstance(data_type, ArrayType):
+        content = F.aggregate(value, content, lambda size, element: size + _bytes_of(element, data_type.elementType))
+    elif isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value).cast("long")
+    return F.coalesce(content, F.lit(0)) + 8

@@ -1,5 +1,6 @@
 """Intermediate results that survive a lost executor, and Spark actions that run side by side."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -7,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 12
@@ -74,3 +75,8 @@ def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions a shuffle has before adaptive execution merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Let tasks carry the code of a module, so that it has to be installed only where the job is submitted."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

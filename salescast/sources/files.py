@@ -1,4 +1,6 @@
-"""Look at folders on any file system Spark can reach: local, HDFS or an object store."""
+"""Folders on any file system Spark can reach: local, HDFS or an object store."""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -30,3 +32,30 @@ def full_uri(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and host, so that it means the same to readers other than Spark's."""
     system, path = _locate(spark, location)
     return system.makeQualified(path).toUri().toASCIIString()
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, fetched in one call however many there are."""
+    system, path = _locate(spark, pattern)
+    found = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(path))
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(found)[1:-1]
+    return re.split(r",(?=[a-z][a-z0-9+.-]*:/)", listed) if listed else []
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, at which there must be nothing yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Only for those that the caller has itself written in this run."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
+def literal_path(path: str) -> str:
+    """``path`` in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
