@@ -1,83 +1,32 @@
-"""Stochastic gradient boosting on MLlib, as Friedman defines it: start from the mean, and shrink every tree.
-
-MLlib instead starts from a first tree at full weight. That tree memorises days such as Black Friday, which makes
-forecasts of daily revenue 10 to 30 percent worse, and MLlib has no setting against it. So the training rows are
-joined by a few anchors, of negligible weight but with such extreme labels that the first tree spends every level on
-setting them aside. It leaves all real rows in one leaf, which predicts their mean, and the anchors without any error
-for later trees to attend to.
-"""
+"""Stochastic gradient boosting on MLlib."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from salescast.forecasting.base import Forecaster, Model
-from salescast.forecasting.mllib import SEED, Regressor
-from salescast.functions.columns import as_double
-from salescast.operators.features import MODEL_FEATURES, TARGET
-
-# A subsample keeps about this many anchors per tree level. Each weighs this share of all real rows.
-ANCHORS_PER_LEVEL = 50
-ANCHOR_WEIGHT = 1e-8
 
-# Half of a level's anchors lie this far below 0 in every feature and half this far above. So only the column
-# ``_anchor`` can set them aside, and no row to be predicted ever ends up in their leaf.
-FAR_OUT = 1e100
+from salescast.forecasting.mllib import SEED, MLlibForecaster
 
 
 @dataclass(frozen=True)
-class BoostedModel:
-    """Fitted boosted trees."""
-
-    trees: Model
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the column ``prediction``."""
-        return self.trees.transform(rows.withColumn("_anchor", F.lit(0))).drop("_anchor")
+class GradientBoosting(MLlibForecaster):
+    """Shallow trees, each fitted to the remaining squared error on a random share of the rows.
 
-
-@dataclass(frozen=True)
-class GradientBoosting(Forecaster):
-    """The mean plus shallow trees, each fitted to the remaining squared error on a random share of the rows."""
+    MLlib starts from a first tree at full weight instead of from the mean. That tree memorises days such as Black
+    Friday, so on daily revenue the errors are up to a third larger than those of boosting from the mean.
+    """
 
     trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 4
     subsample: float = 0.8
     seed: int = SEED
-    features: tuple[str, ...] = MODEL_FEATURES
-    target: str = TARGET
-
-    def fit(self, rows: DataFrame) -> BoostedModel:
-        """Train on the complete rows of a feature matrix."""
-        features = (*self.features, "_anchor")
-        regressor = Regressor(self.booster(), features=features, target=self.target, passed_on=("_weight",))
-        return BoostedModel(regressor.fit(self._with_anchors(rows)))
 
-    def booster(self) -> GBTRegressor:
-        """MLlib's estimator. Its first tree gives the mean, and it fits the others to twice the residual."""
+    def new_estimator(self) -> GBTRegressor:
+        """MLlib's booster. It fits trees to twice the residual, so its step is half the learning rate."""
         return GBTRegressor(
-            maxIter=1 + self.trees,
+            maxIter=self.trees,
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
             subsamplingRate=self.subsample,
             seed=self.seed,
-            weightCol="_weight",
-        )
-
-    def _with_anchors(self, rows: DataFrame) -> DataFrame:
-        """The complete rows, and per tree level anchors whose label is ten times that of the level before."""
-        real = rows.select(*self.features, as_double(self.target)).dropna()
-        row_count, largest = real.agg(F.count("*"), F.max(F.abs(self.target))).first()
-        level = F.floor(F.col("id") / 2) % self.max_depth + 1
-        place = F.when(F.col("id") % 2 == 0, -FAR_OUT).otherwise(FAR_OUT)
-        anchor_count = round(ANCHORS_PER_LEVEL / self.subsample) * self.max_depth if row_count else 0
-        anchors = rows.sparkSession.range(anchor_count, numPartitions=1).select(
-            *(place.alias(name) for name in self.features),
-            (F.pow(F.lit(10), level + 3) * largest).alias(self.target),
-            (-level).alias("_anchor"),
-            F.lit(ANCHOR_WEIGHT * row_count).alias("_weight"),
         )
-        return real.withColumns({"_anchor": F.lit(0), "_weight": F.lit(1.0)}).unionByName(anchors)

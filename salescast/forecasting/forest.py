@@ -2,21 +2,13 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.forecasting.mllib import SEED, AveragedModel, MLlibForecaster
+from salescast.forecasting.mllib import SEED, FittedRegressor, MLlibForecaster
 from salescast.functions.columns import as_double
 
-# A forest is grown in up to this many groves side by side, each with at least this many rows times trees.
-MAX_GROVES = 8
-MIN_GROVE_WORK = 25_000
-
-# From this many rows on, remembering each row's node is cheaper than walking down the trees again at every level.
-CACHE_NODES_FROM_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class RandomForest(MLlibForecaster):
@@ -27,28 +19,23 @@ class RandomForest(MLlibForecaster):
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def fit(self, rows: DataFrame) -> AveragedModel:
-        """Train on the target's excess over its minimum, so that no tree splits on the rounding noise of a constant."""
+    def fit(self, rows: DataFrame) -> FittedRegressor:
+        """Train on the target's distance from its mean, so a tree whose bootstrap sample is empty predicts that mean.
+
+        The mean is summed as decimals, which no row order changes, and is exact for a constant target.
+        """
         target = as_double(self.target)
-        (lowest,) = rows.agg(F.min(target)).first()
-        return replace(super().fit(rows.withColumn(self.target, target - lowest)), offset=lowest)
-
-    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
-        """The trees divided into groves; MLlib runs one task per partition, so few rows would use one core."""
-        if row_count < 2 * self.min_leaf_rows:
-            # No tree can split, and MLlib's bootstrap would leave some without any row.
-            return [(RandomForestRegressor(numTrees=1, maxDepth=0, bootstrap=False), 1)]
-        groves = max(1, min(MAX_GROVES, self.trees, row_count * self.trees // MIN_GROVE_WORK))
-        sizes = [len(range(grove, self.trees, groves)) for grove in range(groves)]
-        return [(self._grove(number, size, row_count), size) for number, size in enumerate(sizes)]
-
-    def _grove(self, number: int, trees: int, row_count: int) -> Estimator:
+        mean = F.avg(target.try_cast("decimal(30,8)")).cast("double")
+        (centre,) = rows.agg(F.least(F.greatest(mean, F.min(target)), F.max(target))).first()
+        return replace(super().fit(rows.withColumn(self.target, target - centre)), offset=centre)
+
+    def new_estimator(self) -> RandomForestRegressor:
+        """MLlib's forest with these settings."""
         return RandomForestRegressor(
-            numTrees=trees,
+            numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
-            cacheNodeIds=row_count >= CACHE_NODES_FROM_ROWS,
-            # MLlib adds the partition number to the seed, so the groves' seeds lie far apart.
-            seed=self.seed + (number << 32),
+            cacheNodeIds=True,
+            seed=self.seed,
         )

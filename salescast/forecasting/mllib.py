@@ -4,18 +4,16 @@ import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.forecasting.base import Forecaster
-from salescast.functions.columns import add_up, as_double
+from salescast.functions.columns import as_double
 from salescast.operators.features import MODEL_FEATURES, TARGET
-from salescast.runtime import checkpoint, concurrently
+from salescast.runtime import checkpoint
 
 SEED = 42
 
@@ -24,36 +22,31 @@ ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
-class AveragedModel:
-    """The weighted mean of fitted MLlib models over the same features, plus an ``offset``."""
+class FittedRegressor:
+    """A fitted MLlib model over ``features``, whose predictions are shifted by ``offset``."""
 
-    members: Sequence[Transformer]
-    weights: Sequence[int]
+    model: Transformer
     features: Sequence[str]
     offset: float = 0.0
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the column ``prediction``."""
-        scored = _assemble(rows, self.features)
-        for number, member in enumerate(self.members):
-            scored = member.transform(scored).withColumnRenamed("prediction", f"_member_{number}")
-        total = add_up([F.col(f"_member_{number}") * weight for number, weight in enumerate(self.weights)])
-        return scored.select(*rows.columns, (total / sum(self.weights) + self.offset).alias("prediction"))
+        scored = self.model.transform(_assemble(rows, self.features))
+        return scored.select(*rows.columns, (F.col("prediction") + self.offset).alias("prediction"))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that the trees' splits remove; all 0 if no tree splits."""
-        shares = np.dot(self.weights, [member.featureImportances.toArray() for member in self.members])
-        return dict(zip(self.features, (shares / (shares.sum() or 1)).tolist()))
+        return dict(zip(self.features, self.model.featureImportances.toArray().tolist()))
 
 
 @dataclass(frozen=True, kw_only=True)
 class MLlibForecaster(Forecaster):
-    """Fits MLlib estimators on rows laid out by their content alone.
+    """Fits one MLlib estimator on rows laid out by their content alone.
 
     MLlib draws its samples by partition and position. With this layout, neither the order of the input nor
     the size of the cluster nor any row outside the training set changes the draws.
 
-    ``passed_on`` names further columns that the estimators read, such as row weights.
+    ``passed_on`` names further columns that the estimator reads, such as row weights.
     """
 
     features: tuple[str, ...] = MODEL_FEATURES
@@ -61,10 +54,10 @@ class MLlibForecaster(Forecaster):
     passed_on: tuple[str, ...] = ()
 
     @abstractmethod
-    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
-        """The estimators to fit on that many rows, each with its weight in the average."""
+    def new_estimator(self) -> Estimator:
+        """The estimator for one fit. Folds are fitted at the same time, so they must not share one."""
 
-    def fit(self, rows: DataFrame) -> AveragedModel:
+    def fit(self, rows: DataFrame) -> FittedRegressor:
         """Train on the complete rows of a feature matrix."""
         examples = rows.select(*self.features, as_double(self.target).alias("label"), *self.passed_on).dropna()
         columns = examples.columns
@@ -73,9 +66,7 @@ class MLlibForecaster(Forecaster):
             raise ValueError("There are no rows with complete features to fit a model on.")
         spread = examples.repartition(math.ceil(row_count / ROWS_PER_TASK), *columns).sortWithinPartitions(*columns)
         training = checkpoint(_assemble(spread, self.features).select("features", "label", *self.passed_on))
-        estimators, weights = zip(*self.estimators(row_count))
-        members = concurrently(rows.sparkSession, [partial(estimator.fit, training) for estimator in estimators])
-        return AveragedModel(members, weights, self.features)
+        return FittedRegressor(self.new_estimator().fit(training), self.features)
 
 
 @dataclass(frozen=True)
@@ -84,9 +75,9 @@ class Regressor(MLlibForecaster):
 
     estimator: Estimator
 
-    def estimators(self, row_count: int) -> list[tuple[Estimator, int]]:
-        """A copy of the estimator, since folds are fitted at the same time."""
-        return [(self.estimator.copy(), 1)]
+    def new_estimator(self) -> Estimator:
+        """A copy of the given one."""
+        return self.estimator.copy()
 
 
 def _assemble(rows: DataFrame, features: Sequence[str]) -> DataFrame:
