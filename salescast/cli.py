@@ -4,10 +4,14 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
 
+from salescast.forecasting.base import Forecaster
+from salescast.operators.features import LAGS, WINDOWS, History
 from salescast.plans import (
     customers,
     estimates,
@@ -43,11 +47,11 @@ JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir)`` that the job modules define, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -55,11 +59,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One command per job, whose number, text and list parameters become options."""
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    """One command per job, whose number, text and list parameters become options, as do its models' settings."""
     parser = argparse.ArgumentParser(prog="salescast", description="Sales analytics and forecasting on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -67,18 +71,32 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--output-dir", help="where to store the job's tables")
         for parameter in inspect.signature(job).parameters.values():
-            option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if isinstance(default, tuple):
-                (element,) = get_args(parameter.annotation)
-                command.add_argument(option, type=element, nargs="*", default=default, help=f"default: {default}")
-            elif isinstance(default, (int, float, str)):
-                command.add_argument(option, type=type(default), default=default, help=f"default: {default}")
+            _add_option(command, parameter.name, parameter.default, parameter.annotation)
+        for role, model in _models_of(job).items():
+            for option, setting in _settings_of(role, model).items():
+                _add_option(command, option, getattr(model, setting))
+        if _models_of(job):
+            _add_option(command, "lags", LAGS, Sequence[int])
+            _add_option(command, "windows", WINDOWS, Sequence[int])
+            command.add_argument("--features", nargs="+", help="the columns to learn from, instead of lags and windows")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def parse_arguments(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> dict:
+    """The ``job`` and its arguments, in which the options for models have become models."""
+    options = vars(build_parser(modules).parse_args(arguments))
+    if models := _models_of(options["job"]):
+        derived = History(options.pop("lags"), options.pop("windows")).model_features()
+        columns = tuple(options.pop("features") or derived)
+        for role, model in models.items():
+            settings = {setting: options.pop(option) for option, setting in _settings_of(role, model).items()}
+            options[role] = replace(model, features=columns, **settings)
+    return options
+
+
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = parse_arguments(arguments, modules)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("salescast").setLevel(logging.INFO)
     job, output_dir = options.pop("job"), options.pop("output_dir")
@@ -90,3 +108,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         result = job(spark, **options)
     result.show(truncate=40)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object, annotation: object = None) -> None:
+    option = f"--{name.replace('_', '-')}"
+    if isinstance(default, tuple):
+        (element,) = get_args(annotation)
+        command.add_argument(option, type=element, nargs="*", default=default, help=f"default: {default}")
+    elif isinstance(default, (int, float, str)):
+        command.add_argument(option, type=type(default), default=default, help=f"default: {default!r}")
+
+
+def _models_of(job: Callable[..., DataFrame]) -> dict[str, Forecaster]:
+    defaults = {name: parameter.default for name, parameter in inspect.signature(job).parameters.items()}
+    return {role: model for role, model in defaults.items() if isinstance(model, Forecaster)}
+
+
+def _settings_of(role: str, model: Forecaster) -> dict[str, str]:
+    """A model's numeric settings by their options' names, which start with its role if a job has several."""
+    prefix = "" if role == "model" else f"{role}_"
+    return {prefix + name: name for name, value in vars(model).items() if isinstance(value, (int, float))}

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.forecasting.splits import TimeSplit
+from salescast.operators.features import MODEL_FEATURES
 from salescast.operators.joins import union_all
 from salescast.runtime import checkpoint, concurrently
 
@@ -21,7 +22,12 @@ class Model(Protocol):
 
 
 class Forecaster(ABC):
-    """A kind of model with its settings. Implementing ``fit`` is enough for backtests and hold-outs."""
+    """A kind of model with its settings. Implementing ``fit`` is enough for backtests and hold-outs.
+
+    Jobs derive the lags and rolling windows that its ``features`` name.
+    """
+
+    features: tuple[str, ...] = MODEL_FEATURES
 
     @abstractmethod
     def fit(self, rows: DataFrame) -> Model:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from salescast.forecasting.evaluation import METRICS, average_folds, score_folds
 from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import TimeSplit
-from salescast.operators.features import MODEL_FEATURES, TARGET
+from salescast.operators.features import TARGET
 from salescast.operators.joins import stack
 
 ALPHA_EXPONENTS = (-1, 0, 1, 2, 3, 4, 5)
@@ -18,9 +18,9 @@ ALPHA_EXPONENTS = (-1, 0, 1, 2, 3, 4, 5)
 TIE_TOLERANCE = 1e-9
 
 
-def search_alpha(split: TimeSplit, exponents: Sequence[int] = ALPHA_EXPONENTS) -> DataFrame:
+def search_alpha(split: TimeSplit, exponents: Sequence[int] = ALPHA_EXPONENTS, ridge: Ridge = Ridge()) -> DataFrame:
     """Each series' mean errors with the penalties ``10 ** exponent``; the smallest with the lowest MAE is best."""
-    backtest = Ridge().backtest(split, alphas=[10.0**exponent for exponent in exponents])
+    backtest = ridge.backtest(split, alphas=[10.0**exponent for exponent in exponents])
     trial = [*split.keys, "alpha"]
     series, alpha = Window.partitionBy(*split.keys), F.col("alpha")
     return (
@@ -36,22 +36,22 @@ def search_alpha(split: TimeSplit, exponents: Sequence[int] = ALPHA_EXPONENTS) -
     )
 
 
-def compare_variants(split: TimeSplit) -> DataFrame:
+def compare_variants(split: TimeSplit, ridge: Ridge = Ridge()) -> DataFrame:
     """Fold errors of the full model, of one without holidays, one without history and one on a log target."""
     backtests = {
-        "full": Ridge().backtest(split),
-        "no_holidays": _ridge_without("holiday").backtest(split),
-        "no_history": _ridge_without("lag_", "rolling_").backtest(split),
-        "log_target": _backtest_on_log_scale(split),
+        "full": ridge.backtest(split),
+        "no_holidays": _without(ridge, "holiday").backtest(split),
+        "no_history": _without(ridge, "lag_", "rolling_").backtest(split),
+        "log_target": _backtest_on_log_scale(split, ridge),
     }
     scores = stack("variant", {name: score_folds(backtest, split.keys) for name, backtest in backtests.items()})
     return scores.select(*split.keys, "variant", "fold", *METRICS)
 
 
-def _ridge_without(*kinds: str) -> Ridge:
-    return Ridge(features=tuple(name for name in MODEL_FEATURES if not any(kind in name for kind in kinds)))
+def _without(ridge: Ridge, *kinds: str) -> Ridge:
+    return replace(ridge, features=tuple(name for name in ridge.features if not any(kind in name for kind in kinds)))
 
 
-def _backtest_on_log_scale(split: TimeSplit) -> DataFrame:
+def _backtest_on_log_scale(split: TimeSplit, ridge: Ridge) -> DataFrame:
     logged = replace(split, rows=split.rows.withColumn("log_target", F.log1p(F.greatest(TARGET, F.lit(0.0)))))
-    return Ridge(target="log_target").backtest(logged).withColumn("prediction", F.expm1("prediction"))
+    return replace(ridge, target="log_target").backtest(logged).withColumn("prediction", F.expm1("prediction"))

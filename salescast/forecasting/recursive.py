@@ -13,7 +13,7 @@ from salescast.forecasting.ridge import Ridge, RidgeModel, linear_prediction
 from salescast.forecasting.splits import FOLDS, expanding_folds
 from salescast.functions.holidays import HOLIDAYS
 from salescast.functions.statistics import forecast_errors
-from salescast.operators.features import TARGET, WARM_UP_DAYS, date_features, feature_matrix, history_features
+from salescast.operators.features import TARGET, History, date_features, feature_matrix, history_features
 from salescast.operators.joins import attach
 from salescast.operators.series import pack_series, spread_series
 from salescast.runtime import checkpoint
@@ -22,18 +22,14 @@ from salescast.runtime import checkpoint
 def forecast_ahead(
     days: DataFrame, model: RidgeModel, horizon: int, keys: Sequence[str] = (), holidays: Collection[date] = HOLIDAYS
 ) -> DataFrame:
-    """Continue every series that has a model and a full warm-up by ``horizon`` days; predictions are not clipped.
+    """Continue every series that has a model by ``horizon`` days; predictions are not clipped.
 
-    A model without keys serves all series.
+    A model without keys serves all series. The days before a young series' first sale count as 0.
     """
-    origins = (
-        pack_series(days, keys)
-        .where(F.col("day_count") >= WARM_UP_DAYS)
-        .select(
-            *keys,
-            F.date_add("first_date", "day_count").alias("date"),
-            F.slice("revenues", -WARM_UP_DAYS, WARM_UP_DAYS).alias("known"),
-        )
+    warm_up = History.behind(model.features).warm_up_days()
+    padded = F.concat(F.array_repeat(F.lit(0.0), warm_up), "revenues")
+    origins = pack_series(days, keys).select(
+        *keys, F.date_add("first_date", "day_count").alias("date"), F.slice(padded, -warm_up, warm_up).alias("known")
     )
     forecasts = _continue(model.with_coefficients(origins), model.features, horizon, holidays)
     return forecasts.select(*keys, "date", "horizon", "prediction")
@@ -52,8 +48,8 @@ def fit_and_forecast(
     Series too sparse for models of their own can be ``pooled``, and then share one.
     """
     series = checkpoint(pack_series(days, keys))
-    model = ridge.fit(feature_matrix(series, keys, holidays=holidays), () if pooled else keys)
-    return forecast_ahead(series, model, horizon, keys, holidays)
+    matrix = feature_matrix(series, keys, *History.behind(ridge.features), holidays)
+    return forecast_ahead(series, ridge.fit(matrix, () if pooled else keys), horizon, keys, holidays)
 
 
 def backtest_horizons(
@@ -69,13 +65,13 @@ def backtest_horizons(
     A plain backtest always knows yesterday's revenue. Here a whole forecast starts on every test day, from the
     revenue before it and the model of its fold, and goes as far as actual revenue reaches.
     """
-    series = checkpoint(pack_series(days, keys))
-    split = expanding_folds(feature_matrix(spread_series(series, keys), keys, holidays=holidays), folds, keys)
+    series, history = checkpoint(pack_series(days, keys)), History.behind(ridge.features)
+    split = expanding_folds(feature_matrix(spread_series(series, keys), keys, *history, holidays), folds, keys)
     test_days = ridge.with_fold_models(split.test_rows().select(*keys, "fold", "date"), split)
     ordinal = F.datediff("date", "first_date") + 1
     origins = attach(test_days, series, keys).withColumns(
         {
-            "known": F.slice("revenues", ordinal - WARM_UP_DAYS, WARM_UP_DAYS),
+            "known": F.slice("revenues", ordinal - history.warm_up_days(), history.warm_up_days()),
             "coming": F.slice("revenues", ordinal, horizon),
         }
     )
@@ -125,7 +121,7 @@ def _continue(origins: DataFrame, features: Sequence[str], horizon: int, holiday
         raise ValueError("A forecast must reach at least one day ahead.")
 
     def append_prediction(revenues: Column, step: Column) -> Column:
-        values = history_features(lambda back: F.element_at(revenues, -back))
+        values = history_features(lambda back: F.element_at(revenues, -back), *History.behind(features))
         values |= date_features(F.date_add("date", step), holidays)
         return F.concat(revenues, F.array(linear_prediction(values[name] for name in features)))
 

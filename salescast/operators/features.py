@@ -3,8 +3,10 @@
 The input has one row per series and date, and may leave out the days without sales.
 """
 
-from collections.abc import Callable, Collection, Sequence
+import re
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,6 +45,34 @@ MODEL_FEATURES = (
 TARGET = "revenue"
 
 
+class History(NamedTuple):
+    """The lags and rolling windows of a feature matrix."""
+
+    lags: Sequence[int] = LAGS
+    windows: Sequence[int] = WINDOWS
+
+    @classmethod
+    def behind(cls, features: Iterable[str]) -> "History":
+        """The usual lags and windows, and those of further features such as ``lag_1`` or ``rolling_std_60``."""
+        names = " ".join(features)
+        lags, windows = (map(int, re.findall(rf"\b{kind}_(\d+)\b", names)) for kind in ("lag", "rolling_(?:mean|std)"))
+        return cls(sorted({*LAGS, *lags}), sorted({*WINDOWS, *windows}))
+
+    def warm_up_days(self) -> int:
+        """How far the features look back."""
+        return max([*self.lags, *self.windows], default=0)
+
+    def model_features(self) -> tuple[str, ...]:
+        """The models' usual features, with these lags and windows in place of the usual ones."""
+        usual = {kind: [name for name in MODEL_FEATURES if name.startswith(kind)] for kind in ("lag_", "rolling_")}
+        rolling = [f"rolling_{statistic}_{days}" for days in self.windows for statistic in ("mean", "std")]
+        return (
+            *(f"lag_{days}" for days in self.lags),
+            *(usual["rolling_"] if tuple(self.windows) == WINDOWS else rolling),
+            *(name for name in MODEL_FEATURES if not name.startswith(tuple(usual))),
+        )
+
+
 def history_features(
     earlier: Callable[[int], Column], lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS
 ) -> dict[str, Column]:
@@ -79,7 +109,7 @@ def add_history_features(
     averaged. The days are read from the packed series, in one generated loop. Sliding window frames give the
     same values, but Spark aggregates such a frame anew for every row, which takes many times as long.
     """
-    skipped = 0 if keep_warm_up else max([*lags, *windows], default=0)
+    skipped = 0 if keep_warm_up else History(lags, windows).warm_up_days()
     revenues, position = F.col("revenues"), F.col("position")
 
     def earlier(back: int) -> Column:

@@ -21,12 +21,19 @@ def daily_totals(facts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return revenue_by(facts, *keys, "date").drop("item_rows")
 
 
+def all_daily_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Daily totals, computed once, with further rows for the sales whose date or key is unknown."""
+    return checkpoint(with_revenue(facts).groupBy(*keys, "date").agg(total("revenue").alias("revenue")))
+
+
 def aligned_daily_totals(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Daily totals in which every series reaches the shop's latest date, as forecasts from a common origin need."""
-    dated = with_known(with_revenue(facts), "date")
-    totals = checkpoint(dated.groupBy(*keys, "date").agg(total("revenue").alias("revenue")))
+    """Daily totals in which every series reaches the shop's latest date, as forecasts from a common origin need.
+
+    A series with none but undated sales consists of that one day, with 0.
+    """
+    totals = all_daily_totals(facts, keys)
     last_days = attach(totals.select(*keys).distinct(), totals.agg(F.max("date").alias("date")))
-    days = with_known(totals.unionByName(last_days.withColumn("revenue", F.lit(0))), *keys)
+    days = with_known(totals.unionByName(last_days.withColumn("revenue", F.lit(0))), *keys, "date")
     return days.groupBy(*keys, "date").agg(total("revenue").alias("revenue"))
 
 

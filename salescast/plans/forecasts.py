@@ -6,21 +6,29 @@ Their ``holiday_years`` should cover the data and the days to be forecast; other
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.forecasting.recursive import add_intervals, backtest_horizons, errors_by_horizon, fit_and_forecast
+from salescast.forecasting.ridge import Ridge
 from salescast.forecasting.splits import FOLDS
 from salescast.functions.holidays import HOLIDAY_YEARS, holiday_calendar
-from salescast.operators.series import aligned_daily_totals, pack_series
+from salescast.operators.facts import with_known
+from salescast.operators.features import History
+from salescast.operators.series import aligned_daily_totals, all_daily_totals, pack_series
 from salescast.plans.inputs import read_daily_totals, read_item_facts
 from salescast.runtime import checkpoint
 from salescast.sources.outputs import OutputFolder
 
 
 def recursive_revenue_forecast(
-    spark: SparkSession, data_dir: str, days: int = 30, holiday_years: Sequence[int] = HOLIDAY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 30,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
+    model: Ridge = Ridge(),
 ) -> DataFrame:
     """Forecast daily revenue past the end of the data, feeding each prediction into the next day's features."""
-    return fit_and_forecast(read_daily_totals(spark, data_dir), days, holidays=holiday_calendar(holiday_years))
+    return fit_and_forecast(read_daily_totals(spark, data_dir), days, (), model, holiday_calendar(holiday_years))
 
 
 def revenue_forecast_intervals(
@@ -29,11 +37,12 @@ def revenue_forecast_intervals(
     days: int = 30,
     coverage: float = 0.8,
     holiday_years: Sequence[int] = HOLIDAY_YEARS,
+    model: Ridge = Ridge(),
 ) -> DataFrame:
     """The daily revenue forecast with a likely range, taken from how far past forecasts missed at each distance."""
     totals, holidays = checkpoint(read_daily_totals(spark, data_dir)), holiday_calendar(holiday_years)
-    past = backtest_horizons(totals, days, holidays=holidays)
-    return add_intervals(fit_and_forecast(totals, days, holidays=holidays), past, coverage)
+    past = backtest_horizons(totals, days, ridge=model, holidays=holidays)
+    return add_intervals(fit_and_forecast(totals, days, ridge=model, holidays=holidays), past, coverage)
 
 
 def category_next_week_forecast(
@@ -43,11 +52,12 @@ def category_next_week_forecast(
     days: int = 7,
     min_days: int = 90,
     holiday_years: Sequence[int] = HOLIDAY_YEARS,
+    model: Ridge = Ridge(),
 ) -> DataFrame:
     """Store next week's daily revenue for every category with enough history, each from its own ridge model."""
     keys = ["category_en"]
     series = pack_series(aligned_daily_totals(read_item_facts(spark, data_dir), keys), keys, min_days)
-    forecasts = fit_and_forecast(series, days, keys, holidays=holiday_calendar(holiday_years))
+    forecasts = fit_and_forecast(series, days, keys, model, holiday_calendar(holiday_years))
     return OutputFolder(spark, output_dir).write("category_forecast", forecasts)
 
 
@@ -57,30 +67,53 @@ def product_next_week_forecast(
     output_dir: str | None = None,
     days: int = 7,
     holiday_years: Sequence[int] = HOLIDAY_YEARS,
+    model: Ridge = Ridge(),
 ) -> DataFrame:
-    """Store next week's daily revenue for every product with 30 days of history, for stock planning.
+    """Store next week's daily revenue for every product that has sold, for stock planning.
 
     All products share one ridge model. Their series run on to the shop's latest date, so it also learns from
-    those that have stopped selling.
+    those that have stopped selling. The days before a new product's first sale count as days without revenue.
     """
     keys = ["product_id"]
     totals = aligned_daily_totals(read_item_facts(spark, data_dir), keys)
-    forecasts = fit_and_forecast(totals, days, keys, holidays=holiday_calendar(holiday_years), pooled=True)
+    forecasts = fit_and_forecast(totals, days, keys, model, holiday_calendar(holiday_years), pooled=True)
     return OutputFolder(spark, output_dir).write("product_forecast", forecasts)
 
 
 def forecast_horizon_backtest(
-    spark: SparkSession, data_dir: str, days: int = 30, folds: int = FOLDS, holiday_years: Sequence[int] = HOLIDAY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 30,
+    folds: int = FOLDS,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
+    model: Ridge = Ridge(),
 ) -> DataFrame:
     """The errors of the recursive forecast by the number of days ahead, which tell how far it can be trusted."""
     totals = read_daily_totals(spark, data_dir)
-    return errors_by_horizon(backtest_horizons(totals, days, folds=folds, holidays=holiday_calendar(holiday_years)))
+    return errors_by_horizon(backtest_horizons(totals, days, (), folds, model, holiday_calendar(holiday_years)))
 
 
 def category_horizon_backtest(
-    spark: SparkSession, data_dir: str, days: int = 7, min_days: int = 390, holiday_years: Sequence[int] = HOLIDAY_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    days: int = 7,
+    folds: int = FOLDS,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
+    model: Ridge = Ridge(),
 ) -> DataFrame:
-    """For every category with enough history, whether its next-week forecast beats repeating the last week."""
+    """For every category and day ahead, whether its own forecast beats repeating the last week.
+
+    Where a category's history is too short to tell, the errors are null and ``reason`` says so.
+    """
     keys = ["category_en"]
-    series = pack_series(read_daily_totals(spark, data_dir, *keys), keys, min_days)
-    return errors_by_horizon(backtest_horizons(series, days, keys, holidays=holiday_calendar(holiday_years)), keys)
+    totals = with_known(all_daily_totals(read_item_facts(spark, data_dir), keys), *keys)
+    needed = History.behind(model.features).warm_up_days() + folds + 1
+    series = pack_series(with_known(totals, "date"), keys, needed)
+    past = backtest_horizons(series, days, keys, folds, model, holiday_calendar(holiday_years))
+    spans = totals.groupBy(*keys).agg(F.zeroifnull(F.datediff(F.max("date"), F.min("date")) + 1).alias("span"))
+    wanted = spans.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    reason = F.when(F.col("span") < needed, f"fewer than {needed} days of history").when(
+        F.isnull("forecasts"), "no test day has actual revenue this far ahead"
+    )
+    scored = wanted.join(errors_by_horizon(past, keys), [*keys, "horizon"], "left")
+    return scored.withColumns({"reason": reason, "forecasts": F.zeroifnull("forecasts")}).drop("span")

@@ -1,14 +1,15 @@
 """What most jobs start from, built lazily from the six raw tables of a folder.
 
 A folder without raw orders may hold the stored ``master_table`` instead. Many reports then share one join.
+A folder with neither may hold a ``feature_matrix``, whose columns, however they were made, the models can learn from.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators.facts import ITEM_COLUMNS, item_facts, order_facts
-from salescast.operators.features import WARM_UP_DAYS, feature_matrix
+from salescast.operators.features import MODEL_FEATURES, TARGET, History, feature_matrix
 from salescast.operators.series import daily_totals, fill_missing_days, pack_series, spread_series
 from salescast.runtime import checkpoint
 from salescast.session import JOIN_SETTINGS, set_defaults
@@ -47,25 +48,37 @@ def read_series(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
     return fill_missing_days(read_daily_totals(spark, data_dir, *keys), keys)
 
 
-def read_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
-    """The feature matrix of the daily series per ``keys``."""
-    return feature_matrix(read_daily_totals(spark, data_dir, *keys), keys)
+def read_features(
+    spark: SparkSession, data_dir: str, *keys: str, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
+    """The feature matrix of the daily series per ``keys``, with the usual features and any further ``features``."""
+    has_facts = any(has_table(spark, data_dir, name) for name in ("shop_orders", "master_table"))
+    if not keys and not has_facts and has_table(spark, data_dir, "feature_matrix"):
+        return read_table(spark, data_dir, "feature_matrix", ["date", TARGET, *features])
+    return feature_matrix(read_daily_totals(spark, data_dir, *keys), keys, *History.behind(features))
 
 
-def reusable_features(spark: SparkSession, data_dir: str, *keys: str) -> DataFrame:
+def reusable_features(
+    spark: SparkSession, data_dir: str, *keys: str, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
     """The feature matrix for jobs that read it several times; the raw tables are joined only once.
 
     The matrix of many sparse series can outgrow the raw tables, so with ``keys`` the checkpoint holds the packed
     series instead. Each reading derives the features from these, without a shuffle.
     """
-    days = read_daily_totals(spark, data_dir, *keys)
-    return feature_matrix(checkpoint(pack_series(days, keys)), keys) if keys else checkpoint(feature_matrix(days))
+    if not keys:
+        return checkpoint(read_features(spark, data_dir, features=features))
+    series = checkpoint(pack_series(read_daily_totals(spark, data_dir, *keys), keys))
+    return feature_matrix(series, keys, *History.behind(features))
 
 
-def features_by_series(spark: SparkSession, data_dir: str, *keys: str, min_days: int) -> DataFrame:
+def features_by_series(
+    spark: SparkSession, data_dir: str, *keys: str, min_days: int, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
     """Reusable features of the series with ``min_days`` after the warm-up, partitioned to split each on its own."""
-    series = pack_series(read_daily_totals(spark, data_dir, *keys), keys, WARM_UP_DAYS + min_days)
-    return feature_matrix(spread_series(checkpoint(series), keys), keys)
+    history = History.behind(features)
+    series = pack_series(read_daily_totals(spark, data_dir, *keys), keys, history.warm_up_days() + min_days)
+    return feature_matrix(spread_series(checkpoint(series), keys), keys, *history)
 
 
 def _read_facts(spark: SparkSession, data_dir: str, build: Callable[[ShopTables], DataFrame]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that split the days in time and backtest, tune and export the baseline and ridge regression."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.forecasting import evaluation, experiments
@@ -43,58 +45,70 @@ def product_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.score(SeasonalBaseline().transform(lagged), keys, with_nonzero=True)
 
 
-def ridge_backtest(spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS) -> DataFrame:
+def ridge_backtest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folds: int = FOLDS, model: Ridge = Ridge()
+) -> DataFrame:
     """Store the errors of ridge regression in every fold, and report their mean and spread."""
     output = OutputFolder(spark, output_dir)
-    scores = output.write("fold_scores", _ridge_fold_scores(reusable_features(spark, data_dir), folds))
+    matrix = reusable_features(spark, data_dir, features=model.features)
+    scores = output.write("fold_scores", _ridge_fold_scores(matrix, model, folds))
     output.report(fold_summary=evaluation.summarize_folds(scores))
     return scores
 
 
-def pooled_ridge_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+def pooled_ridge_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS, model: Ridge = Ridge()) -> DataFrame:
     """The fold errors of one ridge model for the daily series of all products, split on shared dates."""
-    return _ridge_fold_scores(reusable_features(spark, data_dir, "product_id"), folds)
+    return _ridge_fold_scores(reusable_features(spark, data_dir, "product_id", features=model.features), model, folds)
 
 
-def cv_summary(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+def cv_summary(spark: SparkSession, data_dir: str, folds: int = FOLDS, model: Ridge = Ridge()) -> DataFrame:
     """Ridge regression and the last-week baseline on the same test days: each metric's mean and spread."""
-    split = expanding_folds(reusable_features(spark, data_dir), folds)
-    models = {"baseline": SeasonalBaseline(), "ridge": Ridge()}
-    scores = {name: evaluation.score_folds(model.backtest(split)) for name, model in models.items()}
+    split = expanding_folds(reusable_features(spark, data_dir, features=model.features), folds)
+    rivals = {"baseline": SeasonalBaseline(), "ridge": model}
+    scores = {name: evaluation.score_folds(rival.backtest(split)) for name, rival in rivals.items()}
     return evaluation.summarize_folds(stack("model", scores), ["model"])
 
 
-def ridge_variant_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+def ridge_variant_backtest(spark: SparkSession, data_dir: str, folds: int = FOLDS, model: Ridge = Ridge()) -> DataFrame:
     """Whether holiday flags, revenue history and a logarithmic target really improve the ridge forecast."""
-    return experiments.compare_variants(expanding_folds(reusable_features(spark, data_dir), folds))
+    matrix = reusable_features(spark, data_dir, features=model.features)
+    return experiments.compare_variants(expanding_folds(matrix, folds), model)
 
 
-def category_ridge_alpha_search(spark: SparkSession, data_dir: str, min_days: int = 360) -> DataFrame:
+def category_ridge_alpha_search(
+    spark: SparkSession,
+    data_dir: str,
+    min_days: int = 360,
+    exponents: Sequence[int] = experiments.ALPHA_EXPONENTS,
+    features: Sequence[str] = MODEL_FEATURES,
+) -> DataFrame:
     """Choose the ridge penalty of every category with enough days, by backtests on its own folds."""
     keys = ["category_en"]
-    matrix = features_by_series(spark, data_dir, *keys, min_days=min_days)
-    return experiments.search_alpha(expanding_folds(matrix, keys=keys))
+    matrix = features_by_series(spark, data_dir, *keys, min_days=min_days, features=features)
+    return experiments.search_alpha(expanding_folds(matrix, keys=keys), exponents, Ridge(features=tuple(features)))
 
 
 def category_state_ridge_holdout(
-    spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, min_days: int = 150
+    spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, min_days: int = 150, model: Ridge = Ridge()
 ) -> DataFrame:
     """One ridge model per category and state, scored against the last-week baseline on the pair's final days."""
     keys = ["category_en", "customer_state"]
-    matrix = features_by_series(spark, data_dir, *keys, min_days=min_days)
-    predictions = Ridge().backtest(holdout(matrix, test_days, keys))
+    matrix = features_by_series(spark, data_dir, *keys, min_days=min_days, features=model.features)
+    predictions = model.backtest(holdout(matrix, test_days, keys))
     baseline_mae = forecast_errors(TARGET, SeasonalBaseline().feature)["mae"]
     return predictions.groupBy(*keys, "train_rows").agg(*named(evaluation.errors()), baseline_mae.alias("baseline_mae"))
 
 
-def ridge_model_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ridge_model_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model: Ridge = Ridge()
+) -> DataFrame:
     """Fit ridge regression on all days, save it for later scoring, and return the saved weights.
 
     The job fails unless the model that it reads back predicts every day as the fitted one does.
     """
-    matrix = reusable_features(spark, data_dir)
+    matrix = reusable_features(spark, data_dir, features=model.features)
     path = OutputFolder(spark, output_dir).path_of("ridge_model")
-    fitted = Ridge().fit(matrix)
+    fitted = model.fit(matrix)
     fitted.save(path)
     saved = RidgeModel.load(spark, path)
     both = saved.transform(fitted.transform(matrix).withColumnRenamed("prediction", "expected"))
@@ -103,5 +117,5 @@ def ridge_model_export(spark: SparkSession, data_dir: str, output_dir: str | Non
     return saved.terms()
 
 
-def _ridge_fold_scores(matrix: DataFrame, folds: int) -> DataFrame:
-    return evaluation.score_folds(Ridge().backtest(expanding_folds(matrix, folds)), ["train_rows"])
+def _ridge_fold_scores(matrix: DataFrame, model: Ridge, folds: int) -> DataFrame:
+    return evaluation.score_folds(model.backtest(expanding_folds(matrix, folds)), ["train_rows"])

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from functools import partial
-from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,7 @@ from salescast.runtime import checkpoint, concurrently
 from salescast.sources.outputs import OutputFolder
 
 BASELINE_NAME = "Baseline (lag_7)"
-CANDIDATES = MappingProxyType(
-    {"Linear Regression (Ridge)": Ridge(), "Random Forest": RandomForest(), "Gradient Boosting": GradientBoosting()}
-)
+MODEL_NAMES = ("Linear Regression (Ridge)", "Random Forest", "Gradient Boosting")
 
 
 def revenue_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -117,19 +114,28 @@ def model_evaluation_job(
     output_dir: str | None = None,
     folds: int = FOLDS,
     test_days: int = TEST_DAYS,
-    candidates: Mapping[str, Forecaster] = CANDIDATES,
+    candidates: Mapping[str, Forecaster] | None = None,
+    holdout_model: Forecaster | None = None,
+    ridge: Ridge = Ridge(),
     forest: RandomForest = RandomForest(),
+    boosting: GradientBoosting = GradientBoosting(),
 ) -> DataFrame:
     """Backtest the candidates, then hold out, explain and check the forest; returns the model comparison.
 
+    The ``candidates`` are by default ``ridge``, ``forest`` and ``boosting``; any ``holdout_model`` can take the
+    forest's place in the hold-out.
+
     The baseline needs no training, so it is scored on all days; ``cv_summary`` scores it on the test days only.
     """
-    matrix = reusable_features(spark, data_dir)
+    candidates = candidates or dict(zip(MODEL_NAMES, (ridge, forest, boosting)))
+    holdout_model = holdout_model or forest
+    needed = [name for model in (*candidates.values(), holdout_model, forest) for name in model.features]
+    matrix = reusable_features(spark, data_dir, features=needed)
     last_days, split = holdout(matrix, test_days), expanding_folds(matrix, folds)
     held_out, refitted, *backtests = concurrently(
         spark,
         [
-            partial(forest.backtest, last_days, with_training=True),
+            partial(holdout_model.backtest, last_days, with_training=True),
             partial(forest.fit, matrix),
             *(partial(model.backtest, split) for model in candidates.values()),
         ],

@@ -23,7 +23,8 @@ def random_forest_backtest(
     model: Forecaster = RandomForest(),
 ) -> DataFrame:
     """Store a forest's predictions for every fold's test days, and report the errors' mean and spread."""
-    return store_backtest(OutputFolder(spark, output_dir), reusable_features(spark, data_dir), model, folds)
+    matrix = reusable_features(spark, data_dir, features=model.features)
+    return store_backtest(OutputFolder(spark, output_dir), matrix, model, folds)
 
 
 def gradient_boosting_backtest(
@@ -34,14 +35,16 @@ def gradient_boosting_backtest(
     model: Forecaster = GradientBoosting(),
 ) -> DataFrame:
     """Store boosted trees' predictions for every fold's test days, and report the errors' mean and spread."""
-    return store_backtest(OutputFolder(spark, output_dir), reusable_features(spark, data_dir), model, folds)
+    matrix = reusable_features(spark, data_dir, features=model.features)
+    return store_backtest(OutputFolder(spark, output_dir), matrix, model, folds)
 
 
 def holdout_forecast(
     spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, model: Forecaster = RandomForest()
 ) -> DataFrame:
     """Actual and predicted revenue of the last days, from a model trained on all earlier ones."""
-    backtest = model.backtest(holdout(reusable_features(spark, data_dir), test_days), with_training=True)
+    matrix = reusable_features(spark, data_dir, features=model.features)
+    backtest = model.backtest(holdout(matrix, test_days), with_training=True)
     return evaluation.predictions_with_scores(backtest).drop("fold")
 
 
@@ -49,7 +52,8 @@ def pooled_forest_holdout(
     spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS, model: Forecaster = RandomForest()
 ) -> DataFrame:
     """Every category's actual and predicted revenue of the last days, from one forest for all categories."""
-    predictions = model.backtest(holdout(checkpoint(read_features(spark, data_dir, "category_en")), test_days))
+    matrix = checkpoint(read_features(spark, data_dir, "category_en", features=model.features))
+    predictions = model.backtest(holdout(matrix, test_days))
     return predictions.select("category_en", "date", F.col("revenue").alias("actual"), "prediction")
 
 
@@ -57,7 +61,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model: RandomForest = RandomForest()
 ) -> DataFrame:
     """Rank the features by their importance in a forest fitted on all days, and report the top 15 and top 10."""
-    fitted = model.fit(reusable_features(spark, data_dir))
+    fitted = model.fit(reusable_features(spark, data_dir, features=model.features))
     ranked = evaluation.importance_table(spark, fitted.importances())
     leaders = {f"top_{top}_features": ranked.where(f"importance_rank <= {top}") for top in (15, 10)}
     return OutputFolder(spark, output_dir).report(feature_importance=ranked, **leaders)["feature_importance"]
@@ -65,7 +69,7 @@ def feature_importance(
 
 def forest_residuals(spark: SparkSession, data_dir: str, model: Forecaster = RandomForest()) -> DataFrame:
     """What a forest fitted on all days still gets wrong on each of them."""
-    matrix = reusable_features(spark, data_dir)
+    matrix = reusable_features(spark, data_dir, features=model.features)
     return evaluation.residuals(model.fit(matrix).transform(matrix))
 
 

@@ -62,12 +62,12 @@ def fit_ridge(train: pd.DataFrame, alpha: float = 1.0, features: list[str] = FEA
 
 def continue_series(known: pd.DataFrame, predict: Predictor, horizon: int) -> list[dict]:
     """Predict one day after the other, from features worked out anew each time."""
-    revenues, forecasts = list(known.revenue), []
+    revenues, forecasts = [0.0] * 30 + list(known.revenue), []
     for ahead in range(1, horizon + 1):
         day = known.date.iloc[-1] + timedelta(days=ahead)
         stamp = pd.Timestamp(day)
         row = {
-            **{f"lag_{k}": revenues[-k] for k in (7, 14, 30)},
+            **{f"lag_{k}": revenues[-k] for k in (1, 7, 14, 30)},
             **{f"rolling_mean_{k}": np.mean(revenues[-k:]) for k in (7, 14, 30)},
             **{f"rolling_std_{k}": np.std(revenues[-k:], ddof=1) for k in (7, 30)},
             **{f"month_{wave.__name__}": wave(2 * np.pi * day.month / 12) for wave in (np.sin, np.cos)},

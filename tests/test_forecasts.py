@@ -4,10 +4,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from salescast.plans import forecasts
+from salescast.forecasting.ridge import Ridge
+from salescast.plans import facts_sql, forecasts
 from tests import shops
-from tests.brute_force import continue_series, errors, fit_ridge, folds_of, read_matrix, read_series
-from tests.comparison import assert_same_rows
+from tests.brute_force import FEATURES, continue_series, errors, fit_ridge, folds_of, read_matrix, read_series
+from tests.comparison import assert_same_rows, rows_of, run_sql
 
 TOLERANCE = 1e-7
 HORIZON = 9
@@ -92,7 +93,6 @@ def test_products_share_one_model(spark, messy_shop, stretched_shop):
     expected = pd.DataFrame(
         {"product_id": product_id, **forecast}
         for product_id, known in read_series(stretched_shop, "product_id").groupby("product_id")
-        if len(known) >= 30
         for forecast in continue_series(known, predict, 7)
     )
     assert_same_rows(forecasts.product_next_week_forecast(spark, messy_shop), expected, TOLERANCE)
@@ -107,7 +107,31 @@ def test_errors_by_category_and_horizon(spark, messy_shop):
     expected = pd.concat(
         horizon_errors(past_forecasts(series, matrices.get_group(category), 2)).assign(category_en=category)
         for category, series in read_series(messy_shop, "category_en").groupby("category_en")
-        if len(series) >= 390
     )
-    found = forecasts.category_horizon_backtest(spark, messy_shop, days=2)
+    found = forecasts.category_horizon_backtest(spark, messy_shop, days=2).drop("reason")
     assert_same_rows(found, expected[found.columns], TOLERANCE)
+
+
+def test_a_forecast_feeds_yesterdays_prediction_into_a_lag_of_one_day(spark, messy_shop):
+    series, matrix, features = read_series(messy_shop), read_matrix(messy_shop), ["lag_1", *FEATURES]
+    predict = fit_ridge(matrix.assign(lag_1=series.revenue[29:-1].to_numpy()), 20, features)
+    found = forecasts.recursive_revenue_forecast(spark, messy_shop, model=Ridge(20, tuple(features)))
+    assert_same_rows(found, pd.DataFrame(continue_series(series, predict, 30)), TOLERANCE)
+
+
+def test_new_and_undated_sellers_are_not_left_out(spark, tmp_path):
+    rows = shops.messy_rows()
+    for name, purchased in (("new", "2018-10-29 12:00"), ("undated", None)):
+        rows["shop_orders"].append(shops.order(name, "c0", purchased))
+        rows["order_items"].append((name, name, 9, 0))
+        rows["order_payments"].append((name, 9))
+        rows["products"].append((name, name))
+    shop = shops.write_shop(tmp_path, rows)
+    sold = run_sql(shop, facts_sql.MASTER_TABLE).to_pandas()
+
+    products = forecasts.product_next_week_forecast(spark, shop, days=1).dropna()
+    assert rows_of(products, "product_id") == sorted(zip(sold.product_id.unique()))
+    categories = forecasts.category_horizon_backtest(spark, shop, days=1).toPandas().set_index("category_en")
+    assert sorted(categories.index) == sorted(sold.category_en.dropna().unique())
+    unscored = dict.fromkeys(["new", "undated"], "fewer than 36 days of history")
+    assert categories.reason.dropna().to_dict() == categories.reason[categories.mae.isna()].to_dict() == unscored

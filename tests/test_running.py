@@ -9,9 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from salescast import cli, runtime
+from salescast.forecasting.forest import RandomForest
+from salescast.operators.features import History
 from salescast.plans import customers, customers_sql, facts, studies
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.tables import read_table
+from tests.brute_force import errors, fit_ridge, folds_of
 from tests.comparison import assert_same_table, rows_of, run_sql
 from tests.faults import lose_executors
 
@@ -99,6 +102,27 @@ def test_job_parameters_become_options():
     assert (options.data_dir, options.lags, options.windows) == ("data", [1, 28], (7, 14, 30))
 
 
+def test_model_settings_become_options():
+    forest = cli.parse_arguments(["holdout_forecast", "data", "--trees", "50", "--max-depth", "3"])["model"]
+    assert forest == RandomForest(trees=50, max_depth=3)
+    study = cli.parse_arguments(["model_evaluation_job", "data", "--ridge-alpha", "9", "--lags", "1", "--windows", "3"])
+    assert study["ridge"].alpha == 9
+    assert study["boosting"].features[:4] == ("lag_1", "rolling_mean_3", "rolling_std_3", "month_sin")
+
+
+def test_models_learn_from_other_lags_derived_or_stored(spark, messy_shop, tmp_path):
+    history = ["--lags", "1", "45", "--windows", "3"]
+    cli.main(["feature_matrix", messy_shop, *history, "--output-dir", f"{tmp_path}/matrix"])
+    for name, folder in {"derived": messy_shop, "stored": f"{tmp_path}/matrix"}.items():
+        cli.main(["ridge_backtest", folder, *history, "--alpha", "30", "--output-dir", f"{tmp_path}/{name}"])
+    matrix = pq.read_table(tmp_path / "matrix/feature_matrix.parquet").to_pandas()
+    features = list(History([1, 45], [3]).model_features())
+    expected = [errors(test.revenue, fit_ridge(past, 30, features)(test))["mae"] for _, past, test in folds_of(matrix)]
+    for name in ("derived", "stored"):
+        found = rows_of(read_table(spark, tmp_path / name, "fold_scores"), "fold", "mae")
+        assert [mae for _, mae in found] == pytest.approx(expected)
+
+
 def test_every_job_is_in_the_help_and_the_readme():
     help_text, readme = cli.build_parser().format_help(), README.read_text()
     assert [name for name in cli.find_jobs() if name not in help_text or f"`{name}`" not in readme] == []
