@@ -3,18 +3,21 @@
 ``data_dir`` is a folder of headered CSV files, or holds the table ``csv_files`` with one file per row.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators.profiling import profile_columns
 from salescast.plans.facts import store_daily_series, store_master
-from salescast.runtime import cached
-from salescast.sources.csv_files import read_exports
-from salescast.sources.csv_records import loaded_records, parse_records, sort_into_tables
+from salescast.sources.csv_files import Exports, parsed_tables, read_exports
+from salescast.sources.csv_records import loaded_records, parse_records
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.schemas import SHOP_COLUMNS
 from salescast.sources.tables import ShopTables
 
+log = logging.getLogger(__name__)
+
 
 def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the exports into six typed tables, set bad records aside, and report on every column.
@@ -35,8 +38,8 @@ def load_csv_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def load_csv_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the order exports into typed rows with zone-less timestamps, each with the file it came from."""
-    files = read_exports(spark, data_dir).where("table_name = 'shop_orders'")
-    return loaded_records(parse_records(files), "shop_orders", "file_id")
+    files = read_exports(spark, data_dir).of_kind("shop_orders")
+    return loaded_records(parse_records(files, "shop_orders"), "shop_orders", "file_id")
 
 
 def csv_to_master_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,8 +51,10 @@ def csv_to_master_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return master
 
 
-def store_exports(output: OutputFolder, files: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Parse the files once and store the six tables and the rejected records; returns both."""
-    with cached(parse_records(files)) as records:
-        stored = output.write_all(**sort_into_tables(records))
+def store_exports(output: OutputFolder, exports: Exports) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Store the six tables, the rejected records and the lists of read and skipped files; returns the first two."""
+    with parsed_tables(output.spark, exports) as tables:
+        stored = output.write_all(**tables)
+    if skipped := stored["skipped_files"].count():
+        log.warning("skipped %d files, which are listed in %s", skipped, output.path_of("skipped_files"))
     return {name: stored[name] for name in SHOP_COLUMNS}, stored["rejected_records"]

@@ -1,35 +1,62 @@
 """Upserts on plain Parquet."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salescast.operators.joins import broadcast_if_small, splittable
-from salescast.sources.files import mark, marked_folders
+from salescast.runtime import shuffle_width
+from salescast.sources.files import literal_path, mark, marked_folders, matching, remove
 
 COMMITTED = "_COMMITTED"
+OLDEST = "_OLDEST_READABLE"
+FEWEST_BUCKETS = 16
+
+
+class _Folder(NamedTuple):
+    version: int
+    kind: str
+    bucket: int
+    path: str
 
 
 class KeyedTable:
     """A table whose rows are replaced by key, in numbered versions.
 
-    A version stores only the keys it changes, in ``changes/<version>``, and counts once that folder is
-    marked as committed. So an upsert costs as much as its changes, a stop midway leaves the earlier
-    table readable, and repeating a version does nothing. Readers take each key's rows from the newest
-    version that has the key. Every ``snapshot_every`` versions the whole table is written to
-    ``snapshots/<version>``, and readers start from there. Keys must not be null. One writer at a time.
+    A version stores only the keys it changes, in ``changes/<version>``, and counts once that folder is marked as
+    committed. So a stop midway leaves the earlier table readable, and repeating a version does nothing. Readers take
+    each key's rows from the newest version that has the key. Keys must not be null. One writer at a time.
+
+    Keys are hashed into ``buckets``, by default one per shuffle partition of the session that starts the table. A
+    lookup opens only the buckets of its keys, and a bucket that has changed ``snapshot_every`` times is rewritten on
+    its own, to ``snapshots/<version>``. With ``keep_versions``, only so many earlier versions stay readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 20,
+        buckets: int | None = None,
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.snapshot_every = snapshot_every
+        self.keep_versions = keep_versions
+        self._buckets = buckets or max(FEWEST_BUCKETS, shuffle_width(spark))
+        self._schema = None
+        self._written_here = set()
 
     def latest_version(self) -> int:
         """The newest committed version, or -1 before the first."""
-        return max(self._committed("changes"), default=-1)
+        return max(self._marked("changes", COMMITTED), default=-1)
 
     def upsert(self, version: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``, and drop those of the keys in ``removed``."""
@@ -40,47 +67,108 @@ class KeyedTable:
             tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit("changes", version, changes)
-        if len(self._folders(version)) > self.snapshot_every:
-            self._commit("snapshots", version, self.read(version).withColumn("_removed", F.lit(False)))
+        depths = Counter(folder.bucket for folder in _in_use(self._folders(), version))
+        if deep := [bucket for bucket, depth in depths.items() if depth > self.snapshot_every]:
+            self._commit("snapshots", version, self._merged(version, deep).withColumn("_removed", F.lit(False)))
+        self._expire(version)
 
     def read(self, version: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
-        """The table as it stood after ``version``, by default the newest.
+        """The table as it stood after ``version``, by default the newest. ``keys_of`` narrows it to some keys."""
+        version = self.latest_version() if version is None else version
+        self._require(version)
+        if keys_of is None:
+            return self._merged(version)
+        wanted = broadcast_if_small(keys_of.select(*self.keys).distinct())
+        return self._merged(version, [row[0] for row in wanted.select(self._bucket()).distinct().collect()], wanted)
+
+    def written_by(self, version: int) -> DataFrame:
+        """The rows that ``version`` inserted or replaced."""
+        self._require(version)
+        changes = self._scan([each for each in self._folders() if (each.version, each.kind) == (version, "changes")])
+        return changes.where("NOT _removed").drop("_version", "_removed")
 
-        ``keys_of`` narrows it to the keys of those rows. If they are few, the table is scanned but not shuffled.
+    def expired_folders(self) -> list[str]:
+        """The folders that no kept version needs.
+
+        A run deletes those that it wrote itself. Those of earlier runs are left to the owner of the storage.
         """
-        base, *later = self._folders(self.latest_version() if version is None else version)
-        rows = self.spark.read.parquet(base, *later)
+        return [folder.path for folder in self._expired(self.latest_version())]
+
+    def _expired(self, latest: int) -> list[_Folder]:
+        if self.keep_versions is None:
+            return []
+        folders, oldest = self._folders(), latest - self.keep_versions
+        return sorted({each for each in folders if each.version < oldest}.difference(_in_use(folders, oldest)))
+
+    def _expire(self, latest: int) -> None:
+        if own := [each for each in self._expired(latest) if (each.version, each.kind) in self._written_here]:
+            mark(self.spark, self._folder("changes", latest - self.keep_versions), OLDEST)
+            for folder in own:
+                remove(self.spark, folder.path)
+
+    def _require(self, version: int) -> None:
+        if version < min(self._marked("changes", COMMITTED), default=version + 1):
+            raise ValueError(f"Nothing has been committed to {self.path} yet.")
+        if version < max(self._marked("changes", OLDEST), default=version):
+            raise ValueError(f"Version {version} of {self.path} has expired.")
+
+    def _merged(self, version: int, buckets: Collection[int] | None = None, keys: DataFrame | None = None) -> DataFrame:
+        folders = _in_use(self._folders(buckets), version)
+        oldest = {folder.bucket: folder for folder in reversed(folders)}
+        later = [folder for folder in folders if folder != oldest[folder.bucket]]
+        rows, changes = self._scan(folders), self._scan(later)
         columns = [name for name in rows.columns if name not in ("_version", "_removed")]
-        changes = self.spark.read.schema(rows.schema).parquet(*later)
-        if keys_of is not None:
-            wanted = broadcast_if_small(keys_of.select(*self.keys).distinct())
-            rows, changes = (stored.join(wanted, self.keys, "semi") for stored in (rows, changes))
+        if keys is not None:
+            rows, changes = (stored.join(keys, self.keys, "semi") for stored in (rows, changes))
         if later:
             newest = splittable(changes.groupBy(*self.keys).agg(F.max("_version").alias("_newest")), *self.keys)
             rows = rows.join(newest, self.keys, "left").where("_version = coalesce(_newest, _version)")
         return rows.where("NOT _removed").select(*columns)
 
-    def written_by(self, version: int) -> DataFrame:
-        """The rows that ``version`` inserted or replaced."""
-        changes = self.spark.read.parquet(self._folder("changes", version))
-        return changes.where("NOT _removed").drop("_version", "_removed")
-
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        folder = self._folder(kind, version)
-        rows.withColumn("_version", F.lit(version).cast("bigint")).write.mode("overwrite").parquet(folder)
-        mark(self.spark, folder, COMMITTED)
-
-    def _committed(self, kind: str) -> list[int]:
-        return [int(name) for name in marked_folders(self.spark, f"{self.path}/{kind}", COMMITTED)]
-
-    def _folder(self, kind: str, version: int) -> str:
-        return f"{self.path}/{kind}/{version:010d}"
-
-    def _folders(self, version: int) -> list[str]:
-        """The last snapshot up to ``version``, if any, followed by the changes since."""
-        start = max((taken for taken in self._committed("snapshots") if taken <= version), default=-1)
-        folders = [self._folder("snapshots", start)] if start >= 0 else []
-        folders += [self._folder("changes", n) for n in self._committed("changes") if start < n <= version]
-        if not folders:
-            raise ValueError(f"Nothing has been committed to {self.path} yet.")
-        return folders
+        rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
+        if not self._marked("layout", "_SUCCESS"):
+            rows.limit(0).write.mode("append").parquet(self._folder("layout", self._buckets))
+        bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
+        writer = bucketed.sortWithinPartitions("_bucket", *self.keys).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._folder(kind, version), mode="overwrite", partitionBy="_bucket")
+        mark(self.spark, self._folder(kind, version), COMMITTED)
+        self._written_here.add((version, kind))
+
+    def _layout(self) -> tuple[StructType, int]:
+        """The columns and the number of buckets, from an empty table that is named after the latter."""
+        if self._schema is None:
+            self._buckets = self._marked("layout", "_SUCCESS")[0]
+            self._schema = self.spark.read.parquet(self._folder("layout", self._buckets)).schema
+        return self._schema, self._buckets
+
+    def _bucket(self) -> Column:
+        schema, buckets = self._layout()
+        return F.pmod(F.xxhash64(*(F.col(key).cast(schema[key].dataType) for key in self.keys)), F.lit(buckets))
+
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        return self.spark.read.schema(self._layout()[0]).parquet(*(literal_path(folder.path) for folder in folders))
+
+    def _marked(self, kind: str, marker: str) -> list[int]:
+        return [int(name) for name in marked_folders(self.spark, f"{self.path}/{kind}", marker)]
+
+    def _folder(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}/{number:010d}"
+
+    def _folders(self, buckets: Collection[int] | None = None) -> list[_Folder]:
+        """The committed folders of ``buckets``, by default of all, oldest first."""
+        wanted, found = None if buckets is None else set(buckets), []
+        for kind in ("changes", "snapshots"):
+            committed = set(self._marked(kind, COMMITTED))
+            for path in matching(self.spark, f"{self.path}/{kind}/*/_bucket=*"):
+                version, bucket = (int(name.removeprefix("_bucket=")) for name in path.split("/")[-2:])
+                if version in committed and (wanted is None or bucket in wanted):
+                    found.append(_Folder(version, kind, bucket, path))
+        return sorted(found)
+
+
+def _in_use(folders: Sequence[_Folder], version: int) -> list[_Folder]:
+    """Each bucket's last snapshot up to ``version``, if it has one, and its changes since."""
+    known = [folder for folder in folders if folder.version <= version]
+    starts = {folder.bucket: folder for folder in known if folder.kind == "snapshots"}
+    return [folder for folder in known if folder >= starts.get(folder.bucket, folder)]

@@ -29,9 +29,9 @@ class OutputFolder:
         """Where the table ``name`` lies, which is where ``read_table`` looks for it."""
         return f"{self.path}/{name}.parquet"
 
-    def keyed_table(self, name: str, *keys: str) -> KeyedTable:
+    def keyed_table(self, name: str, *keys: str, **settings: int) -> KeyedTable:
         """A table in this folder that is maintained by upserts instead of being replaced."""
-        return KeyedTable(self.spark, f"{self.path}/{name}", keys)
+        return KeyedTable(self.spark, f"{self.path}/{name}", keys, **settings)
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a table, with exact totals as doubles, and return the stored rows for further steps."""

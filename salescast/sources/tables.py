@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from salescast.runtime import concurrently
-from salescast.sources.files import exists
+from salescast.sources.appended import AppendedTables, up_to_batch
+from salescast.sources.files import exists, literal_path, matching
 from salescast.sources.schemas import SHOP_COLUMNS, ddl, require_columns
 
 # A backlog is worked off in micro-batches of this many files, so that a stop loses little progress.
 FILES_PER_BATCH = 10_000
 
+INGESTED_TABLES = (*SHOP_COLUMNS, "rejected_records", "ingested_files", "skipped_files")
+
 
 @dataclass(frozen=True)
 class ShopTables:
@@ -36,15 +39,28 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return exists(spark, f"{data_dir}/{name}.parquet")
 
 
+def ingested_tables(spark: SparkSession, data_dir: str) -> AppendedTables:
+    """The tables of ``data_dir`` as far as a stream of CSV exports fills them."""
+    return AppendedTables(spark, str(data_dir), "csv_ingest")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, needed: Iterable[str] = ()) -> DataFrame:
     """One table with all its columns, of which ``needed`` must be present."""
-    return require_columns(spark.read.parquet(f"{data_dir}/{name}.parquet"), needed, name)
+    published = _published(spark, data_dir, name)
+    return require_columns(up_to_batch(spark.read.parquet(f"{data_dir}/{name}.parquet"), published), needed, name)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of a table's files, none of which is opened."""
+    listing = spark.read.format("binaryFile").load(_pattern(spark, data_dir, name), recursiveFileLookup=True)
+    return listing.drop("content")
 
 
 def read_shop_tables(spark: SparkSession, data_dir: str) -> ShopTables:
     """The six tables of ``data_dir``; their files are listed side by side."""
-    tables = concurrently(spark, [partial(read_table, spark, data_dir, name) for name in SHOP_COLUMNS])
-    return ShopTables(**dict(zip(SHOP_COLUMNS, tables)))
+    published = ingested_tables(spark, data_dir).published()
+    tables = concurrently(spark, [partial(spark.read.parquet, f"{data_dir}/{name}.parquet") for name in SHOP_COLUMNS])
+    return ShopTables(**{name: up_to_batch(rows, published) for name, rows in zip(SHOP_COLUMNS, tables)})
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -59,7 +75,25 @@ def stream_table(
     columns: Mapping[str, str],
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """One table's files as a stream with the declared ``columns``."""
-    # A file stream takes a folder or a pattern but no single file; the braces make the name a pattern.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return stream_reader(spark, files_per_batch).schema(ddl(columns)).parquet(pattern)
+    """One table's files as a stream with the declared ``columns``, in whatever folders they lie."""
+    reader, folder = stream_reader(spark, files_per_batch).schema(ddl(columns)), f"{data_dir}/{name}.parquet"
+    if columns.keys() & _partition_columns(spark, folder):
+        return reader.parquet(folder).select(*columns)
+    return reader.parquet(_pattern(spark, data_dir, name), recursiveFileLookup=True)
+
+
+def _published(spark: SparkSession, data_dir: str, name: str) -> list[int] | None:
+    return ingested_tables(spark, data_dir).published() if name in INGESTED_TABLES else None
+
+
+def _pattern(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A pattern for a table's published files. A file stream takes a folder or a pattern, but no single file."""
+    published = _published(spark, data_dir, name)
+    batches = "" if published is None else f"/batch={{{','.join(map(str, published))}}}"
+    return f"{data_dir}/{{{name}.parquet}}{batches}"
+
+
+def _partition_columns(spark: SparkSession, folder: str) -> set[str]:
+    """The columns whose values stand in the names of the folders below ``folder``."""
+    inner = matching(spark, f"{literal_path(folder)}/*=*")
+    return {inner[0].rpartition("/")[2].partition("=")[0], *_partition_columns(spark, inner[0])} if inner else set()

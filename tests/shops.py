@@ -25,9 +25,9 @@ def as_table(rows: Sequence[tuple], columns: Mapping[str, str]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(columns, row, strict=True)) for row in rows], schema)
 
 
-def add_file(folder: Path, name: str, rows: Sequence[tuple]) -> None:
-    """Add a Parquet file to a table of a data folder."""
-    table = Path(folder, f"{name}.parquet")
+def add_file(folder: Path, name: str, rows: Sequence[tuple], partition: str = "") -> None:
+    """Add a Parquet file to a table of a data folder, or to one of its partitions."""
+    table = Path(folder, f"{name}.parquet", partition)
     table.mkdir(parents=True, exist_ok=True)
     pq.write_table(as_table(rows, TABLES[name]), table / f"part-{len(list(table.iterdir()))}.parquet")
 

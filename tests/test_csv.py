@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -10,11 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from salescast.plans import facts_sql, ingest
-from salescast.sources.csv_chunks import cut_into_chunks
-from salescast.sources.csv_files import read_csv_files, read_csv_shop
+from salescast.sources.csv_files import CsvFiles, CsvRows, read_csv_shop
+from salescast.sources.csv_lines import assemble_records
 from salescast.sources.csv_records import loaded_records, parse_records, rejected_records
 from salescast.sources.schemas import SHOP_COLUMNS
 from salescast.sources.tables import read_table
@@ -27,8 +27,8 @@ AWKWARD_CITIES = ["plain", 'say "hi"', "a,b", "one\ntwo\r\n\nthree", '"\n"\n' *
 
 
 def parse(spark, kind, *texts):
-    files = shops.frame(spark, file_id=range(len(texts)), csv_text=texts)
-    return parse_records(files.withColumns({"table_name": F.lit(kind), "file_name": F.lit("export.csv")}))
+    files = shops.frame(spark, file_id=range(len(texts)), table_name=[kind] * len(texts), csv_text=texts)
+    return parse_records(CsvRows(files).of_kind(kind), kind)
 
 
 def loaded(spark, kind, *texts):
@@ -100,26 +100,57 @@ def test_any_text_survives_a_round_trip(spark, rows):
     assert loaded(spark, "shop_customers", *texts) == sorted(rows * 2)
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 7])
-def test_a_large_file_is_cut_only_between_records(spark, tmp_path, configure, lines_per_chunk):
-    rows = [(f"c{number:03d}", AWKWARD_CITIES[number % len(AWKWARD_CITIES)], "AA") for number in range(200)]
-    (tmp_path / "big.csv").write_text("\ufeff\n\n" + to_csv(SHOP_COLUMNS["shop_customers"], rows).rstrip(), newline="")
-    configure({"spark.sql.files.maxPartitionBytes": "700"})
-    lines = spark.read.text(str(tmp_path), lineSep="\n")
-    chunks = [row.csv_text for row in cut_into_chunks(lines, lines_per_chunk).collect()]
-    assert lines.rdd.getNumPartitions() > 5
-    assert max(map(len, chunks)) < 400
-    assert loaded(spark, "shop_customers", *chunks) == rows
-
-
-def test_files_of_any_size_are_recognised_by_their_name_or_folder(spark, tmp_path):
-    many = [(f"c{number}", city, "AA") for number, city in enumerate(AWKWARD_CITIES)]
-    (tmp_path / "customers").mkdir()
-    (tmp_path / "customers" / "monday.csv").write_text(to_csv(SHOP_COLUMNS["shop_customers"], many), newline="")
-    (tmp_path / "new customers.csv.gz").write_bytes(gzip.compress(b"customer_id\nz1\n"))
-    (tmp_path / "customers" / "order_items.csv").write_text("customer_id\nz2\n")
-    records = parse_records(read_csv_files(spark, str(tmp_path), whole_file_bytes=100))
-    assert rows_of(loaded_records(records, "shop_customers")) == [*many, ("z1", None, None)]
+@pytest.mark.parametrize("task_bytes", ["17", "700", "128m"])
+def test_stray_quotes_and_multi_line_fields_are_read_alike_however_a_file_is_split(
+    spark, tmp_path, configure, task_bytes
+):
+    kind = "shop_customers"
+    rows = [(f"c{number:03d}", AWKWARD_CITIES[number % len(AWKWARD_CITIES)], "AA") for number in range(40)]
+    text = "\ufeff" + "\n" * 30 + to_csv([*SHOP_COLUMNS[kind], "two\nlines"], rows).rstrip()
+    text = text.replace("c008,plain", 'c008,5" bay')
+    rows[8] = ("c008", '5" bay', "AA")
+    (tmp_path / "customers.csv").write_text(text, newline="")
+    configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+    records = parse_records(CsvFiles(spark, str(tmp_path)).of_kind(kind), kind)
+    assert rows_of(loaded_records(records, kind)) == loaded(spark, kind, text) == rows
+
+
+@pytest.mark.parametrize("task_bytes", ["90", "1000", "128m"])
+def test_a_quote_that_stays_open_costs_no_line_and_fills_no_task(spark, tmp_path, configure, task_bytes):
+    plain = [f'{number},""' for number in range(200)]
+    records = ['a,"closed\nsoon"', 'b,"closed', *plain, 'too late"', 'c,"closed\nsoon"', 'd,"never', *plain[:9]]
+    (tmp_path / "open.csv").write_text("\n".join(["id,note", *records]))
+    configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+    parts = assemble_records(spark.read.text(str(tmp_path), lineSep="\n"), max_record_chars=200).collect()
+    assert sorted(record for part in parts for record in part.records) == sorted(records)
+    assert {part.header for part in parts} == {"id,note"}
+
+
+def test_any_tangle_of_quotes_gives_the_same_records_split_or_whole(spark, tmp_path, configure):
+    draw, found = random.Random(4), []
+    for number in range(6):
+        (tmp_path / f"{number}.csv").write_text("id\n" + "".join(draw.choices('aa,,""\n\n\r', k=400)), newline="")
+    for task_bytes in ("128m", "37"):
+        configure({"spark.sql.files.maxPartitionBytes": task_bytes})
+        parts = assemble_records(spark.read.text(str(tmp_path), lineSep="\n"), max_record_chars=25)
+        found.append(rows_of(parts.selectExpr("file_name", "header", "explode(records)")))
+    assert found[0] == found[1]
+
+
+def test_files_are_recognised_by_name_or_folder_in_any_case_and_others_are_listed(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    (inbox / "Customers").mkdir(parents=True)
+    names = ["Customers/monday.csv", "CUSTOMERS_2.CSV", "Customers/order_items.csv", "reviews.csv", "customers.txt"]
+    for number, name in enumerate(names):
+        (inbox / name).write_text(f"customer_id\nc{number}\n")
+    (inbox / "new customers.CSV.GZ").write_bytes(gzip.compress(b"customer_id\nz\n"))
+    ingest.load_csv_tables(spark, str(inbox), output)
+    assert rows_of(read_table(spark, output, "shop_customers"), "customer_id") == [("c0",), ("c1",), ("z",)]
+    skipped = rows_of(read_table(spark, output, "skipped_files"), "file_name", "reason")
+    assert [(path.rpartition("/")[2], reason) for path, reason in skipped] == [
+        ("customers.txt", "not a CSV file"),
+        ("reviews.csv", "unknown kind"),
+    ]
 
 
 def test_load_report_matches_pythons_reader(spark, busy_shop, exports, exported_tables, tmp_path):

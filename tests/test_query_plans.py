@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from salescast.forecasting.splits import holdout
 from salescast.operators import facts
 from salescast.operators.joins import attach
-from salescast.plans import customers, features, forecasts, linear_models, revenue
+from salescast.plans import customers, features, forecasts, ingest, linear_models, revenue
 from salescast.plans.inputs import features_by_series, open_shop, read_features, read_item_facts, reusable_features
-from salescast.sources.csv_files import read_exports
-from salescast.sources.csv_records import parse_records
 from salescast.sources.outputs import OutputFolder
 from salescast.sources.schemas import SHOP_COLUMNS
 from salescast.sources.tables import stream_table
@@ -152,7 +150,7 @@ def test_the_joins_of_a_micro_batch_can_split_hot_keys(spark, small_shop, plan_o
         pytest.param(lambda spark, data_dir: read_features(spark, data_dir, "product_id"), id="feature_matrix"),
         features.pooled_target_correlations,
         linear_models.pooled_ridge_backtest,
-        pytest.param(lambda spark, data_dir: parse_records(read_exports(spark, data_dir)), id="csv_records"),
+        ingest.load_csv_orders,
     ],
 )
 def test_the_longest_generated_loops_get_compiled(spark, sample_shop, plan_of, configure, job):
