@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Collection, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,9 @@ from salescast.operators.facts import delivered_orders, for_orders, item_facts,
 from salescast.sources.files import mark, marked_folders
 from salescast.sources.tables import ShopTables
 
+WRITTEN = "_WRITTEN"
 COMPLETE = "_COMPLETE"
+UNDATED = "undated"
 MONTHS_PER_STEP = 12
 
 log = logging.getLogger(__name__)
@@ -21,7 +25,8 @@ log = logging.getLogger(__name__)
 class MonthlyMaster:
     """Item facts in the folders ``month_label=yyyy-MM`` and ``month_label=undated``.
 
-    A month counts once its folder is marked as complete. Replacing the folder takes the mark with it.
+    A month can be read once its folder is marked as written. It is marked as complete as well, and is then left
+    alone, unless it is still open: the newest month and the undated rows may grow. Replacing a folder clears its marks.
     """
 
     def __init__(self, tables: ShopTables, path: str):
@@ -30,39 +35,56 @@ class MonthlyMaster:
         self.path = path
 
     def complete_months(self) -> list[str]:
-        """The months that have been written in full."""
-        return [name.removeprefix("month_label=") for name in marked_folders(self.spark, self.path, COMPLETE)]
+        """The months that have been written in full and are over."""
+        return self._marked(COMPLETE)
 
     def backfill(self, redo: Collection[str] = (), months_per_step: int = MONTHS_PER_STEP) -> None:
-        """Write the incomplete months and those in ``redo``, oldest first, and leave all others untouched.
+        """Write the incomplete months, oldest first; with ``redo``, only those and any that were never written.
 
         Items and payments carry no date, so every step scans them whole. Fewer ``months_per_step`` lose less
         work to a stop, and more of them need fewer scans.
         """
         ordered = delivered_orders(self.tables.shop_orders).select(_purchase_month()).distinct().collect()
-        pending = sorted({month for (month,) in ordered}.difference(self.complete_months()).union(redo))
+        months = {month for (month,) in ordered}
+        newest = max(months - {UNDATED}, default="")
+        pending = sorted(months.difference(self._marked(WRITTEN if redo else COMPLETE)).union(redo))
         for start in range(0, len(pending), months_per_step):
-            self.write_months(pending[start : start + months_per_step])
+            self.write_months(pending[start : start + months_per_step], open_from=newest)
 
-    def write_months(self, months: Sequence[str]) -> None:
-        """Replace the folders of ``months`` with the output of one join, and mark them as complete."""
-        orders = delivered_orders(self.tables.shop_orders).where(_purchase_month().isin(*months))
-        rows = _labelled_facts(for_orders(self.tables, orders))
+    def orders_of(self, months: Sequence[str]) -> DataFrame:
+        """The delivered orders of ``months``, chosen by ranges of the purchase time, which reach the scan."""
+        purchased = F.col("order_purchase_timestamp")
+
+        def within(month: str) -> Column:
+            first_day = F.lit(f"{month}-01").cast("date")
+            return (purchased >= first_day) & (purchased < F.add_months(first_day, 1))
+
+        ranges = [purchased.isNull() if month == UNDATED else within(month) for month in months]
+        return delivered_orders(self.tables.shop_orders).where(reduce(or_, ranges))
+
+    def write_months(self, months: Sequence[str], open_from: str = UNDATED) -> None:
+        """Replace the folders of ``months`` with the output of one join; those before ``open_from`` are complete."""
+        rows = _labelled_facts(for_orders(self.tables, self.orders_of(months)))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, partitionBy="month_label")
         # A redone month that kept its mark was not replaced, because it no longer has any rows.
-        for emptied in set(months).intersection(self.complete_months()):
+        for emptied in set(months).intersection(self._marked(WRITTEN)):
             rows.drop("month_label").where("false").write.mode("overwrite").parquet(self._folder(emptied))
         for month in months:
-            mark(self.spark, self._folder(month), COMPLETE)
-        log.info("completed %s", ", ".join(months))
+            mark(self.spark, self._folder(month), WRITTEN)
+            if month < open_from:
+                mark(self.spark, self._folder(month), COMPLETE)
+        log.info("wrote %s", ", ".join(months))
 
     def read(self) -> DataFrame:
-        """The rows of the complete months."""
-        folders = [self._folder(month) for month in self.complete_months()]
+        """The rows of the months that have been written, open ones included."""
+        folders = [self._folder(month) for month in self._marked(WRITTEN)]
         reader = self.spark.read.schema(_labelled_facts(self.tables).schema)
         return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
 
+    def _marked(self, marker: str) -> list[str]:
+        return [name.removeprefix("month_label=") for name in marked_folders(self.spark, self.path, marker)]
+
     def _folder(self, month: str) -> str:
         return f"{self.path}/month_label={month}"
 
@@ -81,7 +103,7 @@ def summarize_months(stored: DataFrame) -> DataFrame:
 
 
 def _purchase_month() -> Column:
-    return F.coalesce(month_label(F.to_date("order_purchase_timestamp")), F.lit("undated"))
+    return F.coalesce(month_label(F.to_date("order_purchase_timestamp")), F.lit(UNDATED))
 
 
 def _labelled_facts(tables: ShopTables) -> DataFrame:

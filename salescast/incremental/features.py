@@ -12,22 +12,24 @@ from salescast.runtime import checkpoint
 from salescast.sources.keyed_table import KeyedTable
 
 
-def apply_load(features: KeyedTable, load: int, facts: DataFrame) -> None:
+def apply_load(features: KeyedTable, load: int, facts: DataFrame, whole: bool = False) -> None:
     """Add the facts of a load to the table, which is keyed by the series' keys and ``date``.
 
     Loads are numbered upwards, and one that has been applied is skipped. Earlier facts are not read again: the
     table keeps each day's ``exact_revenue``. Only the days that are new (``inserted``), or that can see a new or
-    changed day (``updated``), are written.
+    changed day (``updated``), are written. ``whole`` facts take the place of all earlier ones.
     """
     if load <= features.latest_version():
         return
     keys = [key for key in features.keys if key != "date"]
-    days = daily_totals(facts, keys).withColumns({"added": F.col("revenue"), "stored": F.lit(0)})
-    if features.latest_version() >= 0:
+    days, removed = daily_totals(facts, keys).withColumns({"added": F.col("revenue"), "stored": F.lit(0)}), None
+    if features.latest_version() >= 0 and whole:
+        days, removed = _against_stored_days(checkpoint(fill_missing_days(days, keys)), features.read(), keys)
+    elif features.latest_version() >= 0:
         days = _with_stored_days(checkpoint(days), features.read(), keys)
     days = checkpoint(days)
     refreshed = add_history_features(days, keys).join(_affected_days(days, keys), features.keys)
-    features.upsert(load, refreshed.withColumn("last_load", F.lit(load)))
+    features.upsert(load, refreshed.withColumn("last_load", F.lit(load)), removed)
 
 
 def read_features(features: KeyedTable) -> DataFrame:
@@ -48,6 +50,17 @@ def _with_stored_days(days: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     )
 
 
+def _against_stored_days(days: DataFrame, stored: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Whole gap-free series with ``added`` marking where they differ from the stored ones, and the days now gone."""
+    day = [*keys, "date"]
+    removed = checkpoint(stored.select(*day).join(days, day, "anti"))
+    bereft = removed.select(*keys, F.date_add("date", 1).alias("date"), F.lit(True).alias("lost_history"))
+    differs = F.isnotnull("lost_history") | ~F.col("revenue").eqNullSafe(F.col("exact_revenue"))
+    compared = days.join(stored.select(*day, "exact_revenue"), day, "left").join(bereft, day, "left")
+    was_stored = F.isnotnull("exact_revenue").cast("int")
+    return compared.select(*day, "revenue", differs.cast("int").alias("added"), was_stored.alias("stored")), removed
+
+
 def _affected_days(days: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The days that are new or changed, and those whose features look back on one."""
     is_new = F.col("stored") == 0

@@ -1,31 +1,42 @@
-"""Dividing the exported orders into numbered loads, so that each order row is processed exactly once."""
+"""Which files of an input table a stored table has not taken in yet, whatever the times in their rows."""
 
-from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.operators.joins import literal_table
+from salescast.sources.files import literal_path, marked_folders
 from salescast.sources.keyed_table import KeyedTable
-from salescast.sources.schemas import TIMESTAMP, require_columns
+from salescast.sources.tables import read_table, table_files
 
 
-def divide_into_loads(orders: DataFrame, register: KeyedTable, first_before: str) -> list[DataFrame]:
-    """The orders of every load so far, oldest first.
+class Load(NamedTuple):
+    """The ``rows`` for the next ``version``. If they are ``whole``, they stand for all earlier loads as well."""
 
-    Load 0 has the orders exported before ``first_before``, and load 1 the others that exist at the first call. Each
-    later call adds a load if newer exports have come. The ends of the loads are stored in ``register``, keyed by
-    ``load``, before anyone processes them, so a stopped run finds the same loads again. A purchase may be reported
-    however late, but the exports themselves must arrive in the order of ``exported_at``.
+    version: int
+    rows: DataFrame
+    whole: bool
+
+
+def next_load(stored: KeyedTable, data_dir: str, name: str, first_version: int = 0) -> Load | None:
+    """The rows of the input table's new files, or ``None`` if there are none; upsert them as the load's version.
+
+    The list of the input's files is stored under that version beforehand, and so counts from the moment at which the
+    version is committed. If a listed file has changed or gone, as after a compaction, the load is the whole table.
     """
-    require_columns(orders, ["exported_at"], "shop_orders")
-    exported_at, first_end = F.col("exported_at"), F.lit(first_before).cast(TIMESTAMP)
-    ends = [row.end for row in register.read().orderBy("load").collect()] if register.latest_version() >= 0 else []
-    # Times come back as text, which no time zone can shift and which sorts as they do.
-    past_newest = F.max(exported_at) + F.expr("INTERVAL 1 MICROSECOND")
-    (end,) = orders.agg(F.greatest(first_end, past_newest).cast("string")).first()
-    if not ends or end > ends[-1]:
-        ends = [*(ends or [first_before]), end]
-        register.upsert(len(ends) - 1, literal_table(orders.sparkSession, enumerate(ends), ["load", "end"]))
-    before = [exported_at < F.lit(each).cast(TIMESTAMP) for each in ends]
-    return [orders.where(own & ~earlier) for earlier, own in pairwise([F.lit(False), *before])]
+    spark, latest, lists = stored.spark, stored.latest_version(), f"{stored.path}/inputs"
+    table, version = read_table(spark, data_dir, name), max(latest + 1, first_version)
+    within = F.substring_index("path", f"/{name}.parquet", -1)
+    identity = F.struct(within.alias("name"), "length", "modificationTime")
+    files = table_files(spark, data_dir, name).select("path", identity.alias("file"))
+    taken = [number for number in marked_folders(spark, lists, "_SUCCESS") if int(number) <= latest]
+    known = spark.read.schema(files.schema).parquet(*(f"{lists}/{number}" for number in taken[-1:]))
+    whole = not taken or not known.join(files, "file", "anti").isEmpty()
+    paths = [row.path for row in (files if whole else files.join(known, "file", "anti")).select("path").collect()]
+    if not (whole or paths):
+        return None
+    files.write.mode("overwrite").parquet(f"{lists}/{version:010d}")
+    reader = spark.read.schema(table.schema)
+    if any(f"/{name}.parquet/" in path for path in paths):
+        reader = reader.option("basePath", f"{data_dir}/{name}.parquet")
+    return Load(version, reader.parquet(*map(literal_path, paths)).select(*table.columns), whole)

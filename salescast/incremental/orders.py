@@ -1,20 +1,34 @@
 """The stored orders table, the update feed that is merged into it, and the daily series that follows it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salescast.incremental.loads import Load
 from salescast.operators.facts import for_orders, order_facts, revenue_by
 from salescast.operators.series import fill_missing_days
 from salescast.operators.versions import changed_orders
 from salescast.runtime import checkpoint
 from salescast.sources.keyed_table import KeyedTable
-from salescast.sources.schemas import ORDER_VERSION_COLUMNS
+from salescast.sources.schemas import ORDER_VERSION_COLUMNS, require_columns
 from salescast.sources.tables import ShopTables
 
 
-def store_orders(stored: KeyedTable, orders: DataFrame) -> None:
-    """Start the table, which is keyed by ``order_id``, unless it has been started."""
-    stored.upsert(0, orders.select(*ORDER_VERSION_COLUMNS, F.lit("kept").alias("outcome")))
+def store_orders(stored: KeyedTable, load: Load) -> None:
+    """Add a load of exported orders to the table, which is keyed by ``order_id``.
+
+    They join the exported rows that their orders already have, or replace these if the load is whole. Updates that were
+    merged before they came apply to them too.
+    """
+    exported = require_columns(load.rows, ORDER_VERSION_COLUMNS, "shop_orders")
+    rows = exported.select(*ORDER_VERSION_COLUMNS, F.lit("kept").alias("outcome"))
+    if stored.latest_version() >= 0:
+        earlier = checkpoint(stored.read(keys_of=rows))
+        rows = rows if load.whole else rows.unionByName(earlier.where("outcome != 'inserted'"))
+        revised = changed_orders(rows, earlier.where("outcome != 'kept'").withColumn("update_id", F.lit(0)))
+        rows = rows.join(revised, "order_id", "anti").unionByName(revised)
+    stored.upsert(load.version, rows)
 
 
 def merge_updates(stored: KeyedTable, updates: DataFrame) -> None:
@@ -22,9 +36,10 @@ def merge_updates(stored: KeyedTable, updates: DataFrame) -> None:
     stored.upsert(stored.latest_version() + 1, changed_orders(stored.read(keys_of=updates), updates))
 
 
-def store_series(series: KeyedTable, tables: ShopTables) -> None:
-    """Start the daily series, which is keyed by ``date``, from the same orders as the orders table."""
-    series.upsert(0, fill_missing_days(revenue_by(order_facts(tables), "date")))
+def store_series(series: KeyedTable, orders: KeyedTable, tables: ShopTables) -> None:
+    """Start the daily series, which is keyed by ``date``, from the first version of the orders table."""
+    facts = order_facts(replace(tables, shop_orders=orders.read(version=0)))
+    series.upsert(0, fill_missing_days(revenue_by(facts, "date")))
 
 
 def restate_series(series: KeyedTable, orders: KeyedTable, tables: ShopTables) -> None:

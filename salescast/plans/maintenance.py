@@ -6,17 +6,17 @@ Run again with the same ``output_dir``, each finishes what a stopped run left un
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescast.functions.money import totals_as_doubles
 from salescast.incremental import features, orders
 from salescast.incremental.backfill import MONTHS_PER_STEP, MonthlyMaster, summarize_months
-from salescast.incremental.loads import divide_into_loads
+from salescast.incremental.loads import next_load
 from salescast.operators.facts import for_orders, item_facts
 from salescast.plans.inputs import open_shop
-from salescast.runtime import concurrently
 from salescast.sources.keyed_table import KeyedTable
 from salescast.sources.outputs import OutputFolder
-from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, ORDER_VERSION_COLUMNS
+from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, TIMESTAMP, require_columns
 from salescast.sources.tables import read_table
 
 
@@ -29,10 +29,8 @@ def restate_daily_series(spark: SparkSession, data_dir: str, output_dir: str | N
     """Correct the stored daily series for orders delivered, canceled or redated later, and show the changes."""
     output = OutputFolder(spark, output_dir)
     tables = open_shop(spark, data_dir)
-    series = output.keyed_table("daily_series", "date")
-    merged, _ = concurrently(
-        spark, [lambda: _merged_orders(output, data_dir), lambda: orders.store_series(series, tables)]
-    )
+    series, merged = output.keyed_table("daily_series", "date", buckets=1), _merged_orders(output, data_dir)
+    orders.store_series(series, merged, tables)
     orders.restate_series(series, merged, tables)
     return totals_as_doubles(orders.compare_series(series.read(version=0), series.read()))
 
@@ -43,13 +41,18 @@ def refresh_category_features(
     """Keep the categories' stored lag and rolling features up to date with fresh and late orders.
 
     The first run stores the features of the orders exported before a cut-off, and then refreshes them for the rest.
-    Every later run refreshes them for the orders exported since.
+    Every later run refreshes them for the files that have arrived since, however old their orders are.
     """
     tables, output = open_shop(spark, data_dir), OutputFolder(spark, output_dir)
     stored = output.keyed_table("category_features", "category_en", "date")
-    loads = divide_into_loads(tables.shop_orders, output.keyed_table("feature_loads", "load"), second_load_from)
-    for number in range(stored.latest_version() + 1, len(loads)):
-        features.apply_load(stored, number, item_facts(for_orders(tables, loads[number])))
+    load = next_load(stored, data_dir, "shop_orders", first_version=1)
+    if load and stored.latest_version() < 0:
+        require_columns(load.rows, ["exported_at"], "shop_orders")
+        is_early = F.coalesce(F.col("exported_at") < F.lit(second_load_from).cast(TIMESTAMP), F.lit(False))
+        for number, part in enumerate([is_early, ~is_early]):
+            features.apply_load(stored, number, item_facts(for_orders(tables, load.rows.where(part))))
+    elif load:
+        features.apply_load(stored, load.version, item_facts(for_orders(tables, load.rows)), load.whole)
     return features.read_features(stored)
 
 
@@ -60,7 +63,7 @@ def master_monthly_backfill(
     redo: Sequence[str] = (),
     months_per_step: int = MONTHS_PER_STEP,
 ) -> DataFrame:
-    """Write the fact table's missing months and those to redo, and summarise every month that is stored."""
+    """Write the fact table's missing and open months, or those to redo, and summarise every stored month."""
     master = MonthlyMaster(open_shop(spark, data_dir), OutputFolder(spark, output_dir).path_of("master_by_month"))
     master.backfill(redo, months_per_step)
     return totals_as_doubles(summarize_months(master.read()))
@@ -68,6 +71,7 @@ def master_monthly_backfill(
 
 def _merged_orders(output: OutputFolder, data_dir: str) -> KeyedTable:
     stored = output.keyed_table("orders", "order_id")
-    orders.store_orders(stored, read_table(output.spark, data_dir, "shop_orders", ORDER_VERSION_COLUMNS))
+    if load := next_load(stored, data_dir, "shop_orders"):
+        orders.store_orders(stored, load)
     orders.merge_updates(stored, read_table(output.spark, data_dir, "order_updates", ORDER_UPDATE_COLUMNS))
     return stored

@@ -1,6 +1,10 @@
 """Stored tables survive stops, and repeating a step changes nothing."""
 
 from datetime import date, datetime
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pytest
 
 from salescast.incremental.backfill import MonthlyMaster
 from salescast.plans import facts_sql, maintenance, maintenance_sql
@@ -16,7 +20,7 @@ def data_files(folder):
 
 
 def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2, buckets=1)
     table.upsert(0, shops.frame(spark, key=list("aabc"), value=[1, 2, 3, 4]))
     table.upsert(1, shops.frame(spark, key=list("ad"), value=[5, 6]), removed=shops.frame(spark, key=["b"]))
     table.upsert(1, shops.frame(spark, key=["a"], value=[99]))
@@ -28,6 +32,39 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path):
     assert not [path for path in table.read().inputFiles() if "changes/0000000000" in path]
 
 
+def test_a_small_feed_opens_and_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=2, buckets=8)
+    table.upsert(0, spark.range(1000).selectExpr("id", "0 AS value"))
+    for version in (1, 2):
+        table.upsert(version, spark.range(7, 8).selectExpr("id", f"{version} AS value"))
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], buckets=5)
+    found = reopened.read(keys_of=spark.range(7, 8).selectExpr("int(id) AS id"))
+    assert rows_of(found) == [(7, 2)]
+    assert len(found.inputFiles()) == len(data_files(tmp_path / "snapshots")) == 1
+    assert rows_of(reopened.read()) == [(key, 2 * (key == 7)) for key in range(1000)]
+
+
+def test_old_versions_expire_and_only_this_runs_folders_are_deleted(spark, tmp_path):
+    for versions in ([0], range(1, 7)):
+        table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=2, buckets=1, keep_versions=1)
+        for version in versions:
+            table.upsert(version, shops.frame(spark, key=["a", f"k{version}"], value=[version] * 2))
+    assert [Path(folder).parent.name for folder in table.expired_folders()] == ["0000000000"]
+    assert len(data_files(tmp_path / "changes")) == 3
+    assert rows_of(table.read(version=5)) == [("a", 5), *((f"k{version}", version) for version in range(6))]
+    with pytest.raises(ValueError, match="has expired"):
+        table.read(version=4)
+
+
+def test_orders_exported_after_a_merge_join_the_table(spark, messy_shop, tmp_path):
+    rows = shops.messy_rows()
+    shop = shops.write_shop(tmp_path / "shop", rows | {"shop_orders": rows["shop_orders"][::2]})
+    maintenance.upsert_order_updates(spark, shop, tmp_path)
+    shops.add_file(shop, "shop_orders", rows["shop_orders"][1::2])
+    merged = maintenance.upsert_order_updates(spark, shop, tmp_path)
+    assert_same_table(merged, run_sql(messy_shop, maintenance_sql.MERGED_ORDERS))
+
+
 def test_a_stopped_merge_leaves_the_old_table_and_a_rerun_completes_it(spark, messy_shop, tmp_path, as_if_large):
     with stopped_at("salescast.sources.keyed_table.mark", call=2):
         maintenance.upsert_order_updates(spark, messy_shop, tmp_path)
@@ -78,9 +115,40 @@ def test_later_runs_add_the_orders_exported_since(spark, messy_shop, tmp_path):
     assert_same_table(refreshed, run_sql(messy_shop, maintenance_sql.REFRESHED_CATEGORY_FEATURES))
 
 
+def test_late_and_rewritten_files_give_the_features_of_a_rebuild(spark, tmp_path):
+    rows = shops.small_rows()
+    shop = shops.write_shop(tmp_path / "shop", rows | {"shop_orders": rows["shop_orders"][2:]})
+
+    def assert_equal_to_a_rebuild():
+        refreshed = maintenance.refresh_category_features(spark, shop, tmp_path).drop("outcome")
+        assert_same_table(refreshed, run_sql(shop, maintenance_sql.REFRESHED_CATEGORY_FEATURES).drop_columns("outcome"))
+
+    assert_equal_to_a_rebuild()
+    shops.add_file(shop, "shop_orders", rows["shop_orders"][:1])
+    shops.add_file(shop, "shop_orders", [shops.order("o4", "c1", "2017-11-25 12:00", exported="2017-11-26")])
+    assert_equal_to_a_rebuild()
+    pq.write_table(shops.as_table([], shops.TABLES["shop_orders"]), f"{shop}/shop_orders.parquet/part-1.parquet")
+    assert_equal_to_a_rebuild()
+
+
+def test_the_newest_month_stays_open_until_a_later_one_begins(spark, tmp_path, capsys):
+    shop = shops.write_shop(tmp_path / "shop", shops.small_rows())
+    maintenance.master_monthly_backfill(spark, shop, tmp_path)
+    later = [shops.order("o4", "c1", "2017-11-30 23:59:59"), shops.order("o3", "c3", "2017-12-01 00:00")]
+    shops.add_file(shop, "shop_orders", later)
+    months = maintenance.master_monthly_backfill(spark, shop, tmp_path)
+    assert rows_of(months) == [("2017-11", 5, 4, 290), ("2017-12", 1, 1, 30)]
+
+    master = MonthlyMaster(read_shop_tables(spark, shop), f"{tmp_path}/master_by_month.parquet")
+    assert master.complete_months() == ["2017-11"]
+    master.orders_of(["2017-11", "undated"]).explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert all(f"{test}(order_purchase_timestamp" in pushed for test in ("GreaterThanOrEqual", "LessThan", "IsNull"))
+
+
 def test_a_backfill_resumes_and_redoes_single_months(spark, messy_shop, tmp_path):
     master = MonthlyMaster(read_shop_tables(spark, messy_shop), str(tmp_path))
-    with stopped_at("salescast.incremental.backfill.mark", call=3):
+    with stopped_at("salescast.incremental.backfill.mark", call=5):
         master.backfill(months_per_step=4)
     assert rows_of(master.read().select("month_label").distinct()) == [("2017-07",), ("2017-08",)]
     july = data_files(tmp_path / "month_label=2017-07")
