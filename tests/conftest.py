@@ -60,13 +60,20 @@ def as_if_large(configure, monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def samples():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample data sets sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def busy_shop():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample_shop(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def busy_shop(samples):
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
