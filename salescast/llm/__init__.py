@@ -10,9 +10,6 @@ A corpus is a DataFrame with an integer ``doc_id`` and a string ``text``. All op
 Token ids travel as binary values of little-endian unsigned 32-bit integers.
 """
 
-import sys
+from salescast.runtime import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry this package's code with them, so that it has to be installed only where the job is submitted.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

@@ -1,6 +1,7 @@
 """What the corpus operators share on the Spark side: their view of a document, and stored intermediate tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from salescast.operators.joins import broadcast_if_small
 from salescast.runtime import checkpoint, fresh_folder
 from salescast.session import JOIN_SETTINGS, default_settings
+from salescast.sources.files import remove
 from salescast.sources.tables import read_table
 
 # Rows may hold whole documents. Small row groups bound the memory of writers and readers, and keep files splittable.
@@ -37,18 +39,28 @@ def text_key(docs: DataFrame) -> Column:
     return F.unhex(F.sha2(whole_text(docs), 256))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder.
+def store(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table, by default in the shared folder.
 
     Like a checkpoint, it outlives any executor. Unlike one, it is compressed, and readers skip unused columns.
     """
-    path = fresh_folder(rows.sparkSession)
+    path = path or fresh_folder(rows.sparkSession)
     layout = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
     with default_settings(rows.sparkSession, JOIN_SETTINGS | RELEASE_SHUFFLES):
         rows.write.options(**layout).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Store ``rows`` for the actions of one block, and then delete the new folder again."""
+    path = fresh_folder(rows.sparkSession)
+    try:
+        yield store(rows, path)
+    finally:
+        remove(rows.sparkSession, path)
+
+
 def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``verdicts(doc_id, digest, kept)``, which has a row for each, marks as kept.
 

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.taskcontext import TaskContext
 
 from salescast.llm.arrays import chunks, offsets_of, pack, runs_within, unpack
-from salescast.llm.corpus import store
+from salescast.llm.corpus import stored_meanwhile
 from salescast.llm.rans import Coded, Coder, scale_counts
 from salescast.llm.tokens import tokenize, vocabulary_size
 from salescast.runtime import checkpoint, shuffle_width
@@ -49,20 +49,19 @@ def write_token_files(
         raise FileExistsError(f"{path} already holds token files.")
     n_ids = max(vocabulary_size(tokenizer_path), end_id + 1)
     id_type = "<u2" if n_ids <= 1 << 16 else "<u4"
-    tokenized = store(tokenize(docs, tokenizer_path, end_id, id_type))
-    table = scale_counts(_count_tokens(tokenized, n_ids, id_type)).astype("<u4").tobytes()
-    uri = full_uri(spark, str(path))
-    system, folder = fs.FileSystem.from_uri(uri)
-    system.create_dir(f"{folder}/shards")
-    with system.open_output_stream(f"{folder}/frequencies.bin") as output:
-        output.write(table)
+    uri, order = full_uri(spark, str(path)), ["doc_id", F.crc32("ids")]
+    with stored_meanwhile(tokenize(docs, tokenizer_path, end_id, id_type)) as tokenized:
+        table = scale_counts(_count_tokens(tokenized, n_ids, id_type)).astype("<u4").tobytes()
+        system, folder = fs.FileSystem.from_uri(uri)
+        system.create_dir(f"{folder}/shards")
+        with system.open_output_stream(f"{folder}/frequencies.bin") as output:
+            output.write(table)
 
-    def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _write_shard(_blocks(batches, block_tokens, id_type), uri, table, id_type)
+        def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return _write_shard(_blocks(batches, block_tokens, id_type), uri, table, id_type)
 
-    order = ["doc_id", F.crc32("ids")]
-    ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = checkpoint(ordered.mapInArrow(write_shard, from_arrow_schema(INDEX)))
+        ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
+        blocks = checkpoint(ordered.mapInArrow(write_shard, from_arrow_schema(INDEX)))
     # There is one row per shuffle partition in this window and broadcast.
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
     before = shards.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("before"))
