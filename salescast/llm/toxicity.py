@@ -14,13 +14,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescast.llm.arrays import CHUNK_BYTES, pack, row_numbers, run_starts, runs_within, unpack
-from salescast.llm.corpus import store, texts_of, whole_text
+from salescast.llm.corpus import stored_meanwhile, texts_of, whole_text
 from salescast.llm.factorization import FactorizationMachine, Training
+from salescast.llm.shingles import shingle_sets
 from salescast.llm.words import Words
+from salescast.runtime import checkpoint
 
 MAX_ROWS = 20_000
 MAX_TERMS = 1024
@@ -34,6 +36,9 @@ ROW_BITS = 10
 TYPICAL_WORDS = 300
 # The share of terms chosen for being common. Alone they may say nothing, and still matter in a pair.
 COMMON_SHARE = 1 / 8
+# Near copies are recognised by so many word pairs, and share one text's weight in the choice of terms.
+SKETCH_PAIRS = 9
+FULL_WEIGHT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -65,18 +70,9 @@ def fit_toxicity(
     verdicts = verdicts.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     joined = texts_of(docs).join(F.broadcast(chosen), "doc_id")
-    sample = store(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-    terms = _choose_terms(sample, max_terms)
-
-    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _chunks(batch["text"]):
-                values = term_values(batch["text"][part], terms).astype(np.float16)
-                packed = pack(values.ravel(), np.arange(len(values) + 1) * len(terms))
-                yield batch[part].select(["doc_id", "toxic"]).append_column("values", packed)
-
-    rows = sample.mapInArrow(featurize, "doc_id long, toxic int, values binary").toArrow().sort_by("doc_id")
-    machine = training.fit(unpack(rows["values"], "<f2")[0].reshape(len(rows), len(terms)), rows["toxic"].to_numpy())
+    with stored_meanwhile(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))) as sample:
+        terms = _choose_terms(sample, max_terms)
+        machine = training.fit(*_training_matrix(sample, terms))
     used = (machine.weights != 0) | machine.factors.any(1)
     return ToxicityModel(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
 
@@ -124,7 +120,7 @@ def _hash_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For every chunk, in how many of its texts each term occurs, and in how many toxic ones."""
+    """For every chunk and term, the number of its ``texts``, their ``weight``, and that of the ``toxic`` ones."""
     for batch in batches:
         for part in _chunks(batch["text"]):
             hashes, rows, _ = _hash_terms(batch["text"][part])
@@ -132,24 +128,58 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pairs = pairs[run_starts(pairs)]
             terms, rows = pairs & -(1 << ROW_BITS), pairs & ((1 << ROW_BITS) - 1)
             firsts = np.flatnonzero(run_starts(terms))
-            toxic = np.add.reduceat(batch["toxic"][part].to_numpy()[rows], firsts, dtype=np.int64)
-            yield pa.record_batch({"term": terms[firsts], "texts": np.diff(firsts, append=len(terms)), "toxic": toxic})
+            weights, toxic = (batch[name][part].to_numpy()[rows] for name in ("weight", "toxic"))
+            sums = [np.add.reduceat(values, firsts) for values in (np.ones_like(weights), weights, weights * toxic)]
+            yield pa.record_batch([terms[firsts], *sums], ["term", "texts", "weight", "toxic"])
+
+
+def _weigh(sample: DataFrame) -> DataFrame:
+    """Each text's ``weight``, divided by the number of texts that share most of it.
+
+    Otherwise every word of one much-copied text would seem to predict its label, and crowd out the telling ones.
+    """
+
+    def sketch(texts: pa.Array) -> pa.Array:
+        sets = (shingle_sets(texts[part], 2) for part in _chunks(texts))
+        smallest = [each[:SKETCH_PAIRS].astype(np.int64) for flat, ends in sets for each in np.split(flat, ends[1:-1])]
+        return pa.array(smallest, pa.list_(pa.int64()))
+
+    sketches = checkpoint(sample.select("doc_id", "toxic", F.arrow_udf(sketch, "array<long>")("text").alias("pairs")))
+    pairs = sketches.withColumn("pair", F.explode_outer("pairs"))
+    holders = pairs.withColumn("holders", F.count("*").over(Window.partitionBy("pair", "toxic")))
+    weight = F.ceil(FULL_WEIGHT / F.median("holders"))
+    return checkpoint(holders.groupBy("doc_id", "toxic").agg(weight.alias("weight")))
 
 
 def _choose_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
     """The terms that tell most about the label, by the likelihood-ratio test, and the most common ones."""
-    n_texts, n_toxic = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-    partial = sample.mapInArrow(_count_terms, "term long, texts long, toxic long")
-    counts = partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-    texts, toxic = F.col("texts"), F.col("toxic")
-    repeated = store(counts.where(texts > 1))
-    evidence = _log_likelihood(toxic, texts) + _log_likelihood(n_toxic - toxic, n_texts - texts)
+    weights, weight, toxic = _weigh(sample), F.col("weight"), F.col("toxic")
+    all_weight, all_toxic = weights.agg(F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * toxic))).first()
+    weighted = sample.join(F.broadcast(weights), ["doc_id", "toxic"])
+    partial = weighted.mapInArrow(_count_terms, "term long, texts long, weight long, toxic long")
+    counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "weight", "toxic")))
+    repeated = checkpoint(counts.where(F.col("texts") > 1))
+    evidence = _log_likelihood(toxic, weight) + _log_likelihood(all_toxic - toxic, all_weight - weight)
     n_common = int(max_terms * COMMON_SHARE)
     telling = repeated.orderBy(evidence.desc(), "term").limit(max_terms - n_common)
     common = repeated.orderBy(toxic.desc(), "term").limit(n_common)
     return np.unique(telling.union(common).select("term").toArrow()["term"].to_numpy())
 
 
+def _training_matrix(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The term values and the labels of the sample, in the order of its ids."""
+
+    def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in _chunks(batch["text"]):
+                values = term_values(batch["text"][part], terms).astype(np.float16)
+                packed = pack(values.ravel(), np.arange(len(values) + 1) * len(terms))
+                yield batch[part].select(["doc_id", "toxic"]).append_column("values", packed)
+
+    rows = sample.mapInArrow(featurize, "doc_id long, toxic int, values binary").toArrow().sort_by("doc_id")
+    return unpack(rows["values"], "<f2")[0].reshape(len(rows), len(terms)), rows["toxic"].to_numpy()
+
+
 def _log_likelihood(hits: Column, trials: Column) -> Column:
     """Of so many hits at their own observed rate."""
     return sum(F.zeroifnull(part * F.log(F.try_divide(part, trials))) for part in (hits, trials - hits))

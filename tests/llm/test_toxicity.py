@@ -54,6 +54,16 @@ def test_other_forms_of_an_insult_are_found_to_the_end_of_a_text(spark, model):
     assert rows_of(drop_toxic(corpus(spark, texts), model), "doc_id") == [(0,)]
 
 
+def test_one_much_copied_text_does_not_crowd_out_the_telling_words(spark):
+    draw = random.Random(5)
+    rant = prose(draw, 300)
+    texts = [" ".join(prose(draw, 30) + ["blarg"] * 2 * (number % 8 == 0)) for number in range(400)]
+    texts += [" ".join(rant + prose(draw, 3)) for _ in range(200)]
+    toxic = [number % 8 == 0 or number >= 400 for number in range(600)]
+    fitted = fit_toxicity(corpus(spark, texts), shops.frame(spark, doc_id=range(600), toxic=toxic), max_terms=64)
+    assert rows_of(drop_toxic(corpus(spark, ["kind words", "blarg blarg"]), fitted), "doc_id") == [(0,)]
+
+
 def test_odd_rows_are_scored_and_stay(spark, model):
     scores = rows_of(score_toxicity(odd_corpus(spark), model))
     assert len(scores) == len(ODD_ROWS) and all(0 <= score < 0.5 for _, score, _ in scores)
