@@ -22,7 +22,7 @@ from salescast.session import build_session
 from salescast.sources.csv_files import read_csv_shop
 from salescast.sources.tables import ShopTables, read_shop_tables
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "MODEL_FEATURES",

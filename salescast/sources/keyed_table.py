@@ -127,7 +127,7 @@ class KeyedTable:
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         rows = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        if not self._marked("layout", "_SUCCESS"):
+        if not self._marked("layout", "_SUCCESS") and self.latest_version() < 0:
             rows.limit(0).write.mode("append").parquet(self._folder("layout", self._buckets))
         bucketed = rows.withColumn("_bucket", self._bucket()).hint("rebalance", "_bucket")
         writer = bucketed.sortWithinPartitions("_bucket", *self.keys).write.option("partitionOverwriteMode", "static")
@@ -138,7 +138,9 @@ class KeyedTable:
     def _layout(self) -> tuple[StructType, int]:
         """The columns and the number of buckets, from an empty table that is named after the latter."""
         if self._schema is None:
-            self._buckets = self._marked("layout", "_SUCCESS")[0]
+            if not (layouts := self._marked("layout", "_SUCCESS")):
+                raise ValueError(f"{self.path} is not laid out in buckets; build it anew in another folder.")
+            self._buckets = layouts[0]
             self._schema = self.spark.read.parquet(self._folder("layout", self._buckets)).schema
         return self._schema, self._buckets
 
