@@ -39,6 +39,8 @@ COMMON_SHARE = 1 / 8
 # Near copies are recognised by so many word pairs, and share one text's weight in the choice of terms.
 SKETCH_PAIRS = 9
 FULL_WEIGHT = 1 << 20
+# The log-likelihood ratio that the luckiest of some ten thousand unrelated terms reaches.
+CHANCE_EVIDENCE = 10
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,11 @@ def fit_toxicity(
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     joined = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     with stored_meanwhile(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))) as sample:
-        terms = _choose_terms(sample, max_terms)
-        machine = training.fit(*_training_matrix(sample, terms))
-    used = (machine.weights != 0) | machine.factors.any(1)
-    return ToxicityModel(terms[used], FactorizationMachine(machine.bias, machine.weights[used], machine.factors[used]))
+        terms, emphasis = _choose_terms(sample, max_terms)
+        machine = training.fit(*_training_matrix(sample, terms, emphasis))
+    weights, factors = machine.weights * emphasis, machine.factors * emphasis[:, None]
+    used = (weights != 0) | factors.any(1)
+    return ToxicityModel(terms[used], FactorizationMachine(machine.bias, weights[used], factors[used]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -151,28 +154,42 @@ def _weigh(sample: DataFrame) -> DataFrame:
     return checkpoint(holders.groupBy("doc_id", "toxic").agg(weight.alias("weight")))
 
 
-def _choose_terms(sample: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms that tell most about the label, by the likelihood-ratio test, and the most common ones."""
+def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that tell most about the label, and the most common ones, each with its emphasis."""
     weights, weight, toxic = _weigh(sample), F.col("weight"), F.col("toxic")
-    all_weight, all_toxic = weights.agg(F.zeroifnull(F.sum(weight)), F.zeroifnull(F.sum(weight * toxic))).first()
+    totals = weights.agg(F.sum(weight), F.sum(weight * toxic)).first()
     weighted = sample.join(F.broadcast(weights), ["doc_id", "toxic"])
     partial = weighted.mapInArrow(_count_terms, "term long, texts long, weight long, toxic long")
     counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "weight", "toxic")))
-    repeated = checkpoint(counts.where(F.col("texts") > 1))
-    evidence = _log_likelihood(toxic, weight) + _log_likelihood(all_toxic - toxic, all_weight - weight)
+    rating = _rate(weight / FULL_WEIGHT, toxic / FULL_WEIGHT, *((total or 1) / FULL_WEIGHT for total in totals))
+    rated = checkpoint(counts.where(F.col("texts") > 1).withColumns(rating))
     n_common = int(max_terms * COMMON_SHARE)
-    telling = repeated.orderBy(evidence.desc(), "term").limit(max_terms - n_common)
-    common = repeated.orderBy(toxic.desc(), "term").limit(n_common)
-    return np.unique(telling.union(common).select("term").toArrow()["term"].to_numpy())
+    telling = rated.orderBy(F.desc("evidence"), "term").limit(max_terms - n_common)
+    chosen = telling.union(rated.orderBy(toxic.desc(), "term").limit(n_common)).toArrow()
+    terms, places = np.unique(chosen["term"].to_numpy(), return_index=True)
+    return terms, chosen["emphasis"].to_numpy()[places]
 
 
-def _training_matrix(sample: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The term values and the labels of the sample, in the order of its ids."""
+def _rate(seen: Column, hits: Column, n_texts: float, n_toxic: float) -> dict[str, Column]:
+    """For a term in ``seen`` texts, ``hits`` of them toxic: its likelihood-ratio ``evidence`` and its ``emphasis``.
+
+    The latter grows with the log ratio of its smoothed rates in the two classes, as far as the evidence bears that out.
+    Scaling values by it makes proven terms cheap to learn from (Wang and Manning, "Baselines and bigrams", 2012).
+    """
+    apart = _log_likelihood(hits, seen) + _log_likelihood(n_toxic - hits, n_texts - seen)
+    evidence = apart - _log_likelihood(F.lit(n_toxic), F.lit(n_texts))
+    clean_rate = F.try_divide(seen - hits, F.lit(n_texts - n_toxic))
+    ratio = F.greatest(F.log((hits / n_toxic + 2 / n_texts) / (clean_rate + 2 / n_texts)), F.lit(0))
+    return {"evidence": evidence, "emphasis": 1 + 2 * ratio * evidence**2 / (evidence**2 + CHANCE_EVIDENCE**2)}
+
+
+def _training_matrix(sample: DataFrame, terms: np.ndarray, emphasis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The emphasised term values and the labels of the sample, in the order of its ids."""
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _chunks(batch["text"]):
-                values = term_values(batch["text"][part], terms).astype(np.float16)
+                values = (term_values(batch["text"][part], terms) * emphasis).astype(np.float16)
                 packed = pack(values.ravel(), np.arange(len(values) + 1) * len(terms))
                 yield batch[part].select(["doc_id", "toxic"]).append_column("values", packed)
 
