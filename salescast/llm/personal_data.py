@@ -56,7 +56,7 @@ LEARNED = "context"
 # What could be an identifier: digits in groups, or a word with a digit, an underscore or a disguised at sign.
 AT_OR_DOT = r" ?[(\[](?i:at|dot)[)\]] ?"
 CANDIDATE = (
-    r"(?<![\p{L}\p{N}_.%+@-])(?:[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,}+(?![\p{L}_@])"
+    r"(?<![\p{L}\p{N}_.%+@-])(?:[+(]?[0-9](?:[ ()./-]{0,2}[0-9]){5,30}+(?![\p{L}_@])"
     rf"|(?=[\p{{L}}.%+-]*+(?:[0-9@_]|{AT_OR_DOT}))"
     rf"[\p{{L}}\p{{N}}_@]++(?:(?:[.%+:-]++|{AT_OR_DOT})[\p{{L}}\p{{N}}_@]++)*+)"
 )
