@@ -4,13 +4,13 @@ A forward Viterbi pass gives the best score of every beginning of a word. Search
 is exactly what the rest of a path can still reach, so A-star finishes whole paths in order of their scores (Soong and
 Huang, "A tree-trellis based fast search for finding the N-best sentence hypotheses", 1991).
 
-Pieces are written here with a space for the word mark.
+A word is here any stretch of text whose ends no piece can span, and pieces have a space for the word mark.
 """
 
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,17 +35,16 @@ class Vocabulary:
         self.byte_ids = [each for each in ids if processor.is_byte(each)]
         self.unknown_id = processor.unk_id()
         self.leading_mark = processor.normalize("a").startswith(WORD_MARK)
-        surfaces, steps, piece_at_node = [], {}, [NO_EDGE]
+        surfaces, steps, piece_at_node, inner_pairs = [], {}, [NO_EDGE], set()
         for each in ids:
             piece = processor.id_to_piece(each).replace(WORD_MARK, " ")
             if processor.is_byte(each):
                 surfaces.append(bytes([int(piece[1:-1], 16)]))
             elif processor.is_control(each) or processor.is_unknown(each) or processor.is_unused(each):
                 surfaces.append(processor.decode([each]).encode())
-            elif " " in piece.lstrip(" "):
-                raise ValueError(f"The piece {piece!r} spans words, so words cannot be segmented on their own.")
             else:
                 surfaces.append(piece.encode())
+                inner_pairs.update(first << 8 | second for first, second in pairwise(surfaces[-1]))
                 node = 0
                 for letter in piece:
                     node = steps.setdefault(node << 21 | ord(letter), len(steps) + 1)
@@ -55,6 +54,12 @@ class Vocabulary:
         # Step ``i``, a node and a code point in one number, leads to node ``i + 1``.
         self.steps = pd.Index(list(steps), dtype=np.int64)
         self.piece_at_node = np.array(piece_at_node, np.int32)
+        pairs = np.arange(1 << 16)
+        self._parting = ~np.isin(pairs, list(inner_pairs)) & (pairs & 0xC0 != 0x80)
+
+    def word_breaks(self, data: np.ndarray) -> np.ndarray:
+        """For each two neighbouring bytes of UTF-8, whether they are in two letters that no piece holds together."""
+        return self._parting[data[:-1].astype(np.uint16) << 8 | data[1:]]
 
     def spell_out(self, letter: str) -> bytes:
         """The packed ids of a character without a piece: those of its bytes, if the model has them."""

@@ -4,9 +4,10 @@ A segmentation's score is the sum of the model's scores of its pieces. For a uni
 For a BPE model they are negated merge ranks, and the best path need not be the one that merging takes. A character
 without a piece is spelled in byte pieces.
 
-No piece spans two words, so a text's lattice is a chain of word lattices, and the forward pass is needed only once per
-distinct word. The N best paths can leave the best one only in the N - 1 words whose second choice loses least. A-star
-searches the chain of those words, and the others keep their best pieces. The result is exact.
+A text is cut into words wherever no piece can span two letters, which also works for scripts without spaces. Its
+lattice is then a chain of word lattices, and the forward pass is needed only once per distinct word. The N best paths
+can leave the best one only in the N - 1 words whose second choice loses least. A-star searches the chain of those
+words, and the others keep their best pieces. The result is exact.
 
 A null or empty text has one segmentation, without pieces. A text with fewer than N has all of them. Ties are broken in
 a fixed way, so equal texts get equal results, whatever their ids.
@@ -95,11 +96,11 @@ class Segmenter:
             done += len(chosen)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words of the normalised texts, each with the spaces before it, and which of them belong to which text."""
+        """The words of the normalised texts, and which of them belong to which text."""
         normalized = [self.processor.normalize(text).replace(WORD_MARK, " ") for text in texts.to_pylist()]
         data, offsets = unpack(pa.array(normalized, pa.string()))
-        spaces, begins = data == ord(" "), np.zeros(len(data) + 1, bool)
-        begins[1:-1] = spaces[1:] > spaces[:-1]
+        begins = np.zeros(len(data) + 1, bool)
+        begins[1:-1] = self.vocabulary.word_breaks(data)
         begins[offsets] = True
         starts = np.flatnonzero(begins)
         return pack(data, starts).view(pa.string()), np.searchsorted(starts, offsets)

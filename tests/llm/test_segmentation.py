@@ -16,7 +16,7 @@ from tests import shops
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, ids_of, in_order, odd_corpus
 
-PARTS = ["the", "rest", "ing", "a", " ", "  ", "\n", ".", "é", "\U0001f9ff", "<s>", "12"]
+PARTS = ["the", "rest", "ing", "a", " ", "  ", "\n", ".", "é", "\U0001f9ff", "<s>", "12", "日本語", "при", ");"]
 
 
 @pytest.fixture(scope="module")
