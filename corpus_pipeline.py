@@ -6,10 +6,12 @@ further columns are passed on untouched, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salescast.llm import exact_dedup, jaccard, jobs, personal_data, toxicity
+from salescast.llm import exact_dedup, jaccard, jobs, packing, personal_data, toxicity
 from salescast.llm.corpus import read_documents, store
 from salescast.llm.shingles import Similarity
+from salescast.llm.tokens import tokenize, vocabulary_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,8 +35,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048, and return one row per piece."""
-    return jobs.packing_plan(docs)
+    """Place every document's tokens in sequences of 2048, and return one row per piece, with its place and its ids.
+
+    ``packing.assemble_sequences`` turns these rows into one per sequence.
+    """
+    pieces = packing.cut_pieces(tokenize(docs, vocabulary_path(jobs.WORD_TOKENIZER), end_id=0), jobs.SEQUENCE_TOKENS)
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), jobs.SEQUENCE_TOKENS)
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
 STAGES = [
