@@ -129,7 +129,7 @@ def test_every_job_is_in_the_help_and_the_readme():
 
 
 def test_the_readmes_example_runs(spark, sample_shop, capsys):
-    (example,) = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
+    example, *_ = re.findall(r"```python\n(.*?)```", README.read_text(), re.DOTALL)
     exec(example, {"data_dir": sample_shop})
     assert capsys.readouterr().out.count("fold_mean") == 3
 
