@@ -1,9 +1,11 @@
 """The corpus jobs and the pipeline on sample data, on planted cases and on no rows. All planted data is made up."""
 
 import random
+import re
 from concurrent.futures import ThreadPoolExecutor
 from hashlib import sha256
 from itertools import accumulate
+from pathlib import Path
 from zlib import crc32
 
 import duckdb
@@ -12,17 +14,21 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from salescast.cli import find_jobs
+from salescast.cli import build_parser, find_jobs
 from salescast.llm import jobs, jobs_sql
 from salescast.llm.corpus import store
 from tests.comparison import assert_same_table, rows_of
 from tests.faults import lose_executors
 from tests.llm.corpora import ODD_ROWS, odd_corpus, prose
-from tests.llm.test_jaccard import plain_components
 from tests.llm.test_packing import count_sequences
 from tests.llm.test_personal_data import plain_spans
 
 JOBS = find_jobs([jobs])
+STATEMENTS = {
+    "exact_copies": jobs_sql.EXACT_COPIES,
+    "texts_without_boilerplate": jobs_sql.TEXTS_WITHOUT_BOILERPLATE,
+    "near_copy_components": jobs_sql.NEAR_COPY_COMPONENTS,
+}
 
 
 def run_all(spark, data_dir):
@@ -50,14 +56,10 @@ def texts(documents):
     return documents["text"].to_pylist()
 
 
-@pytest.mark.parametrize(
-    ("name", "statement"),
-    {"exact_copies": jobs_sql.EXACT_COPIES, "texts_without_boilerplate": jobs_sql.TEXTS_WITHOUT_BOILERPLATE}.items(),
-    ids=["exact_copies", "texts_without_boilerplate"],
-)
-def test_job_matches_its_sql(results, documents, name, statement):
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(results, documents, name):
     with duckdb.connect() as connection:
-        assert_same_table(results[name], pa.table(connection.register("documents", documents).sql(statement)))
+        assert_same_table(results[name], pa.table(connection.register("documents", documents).sql(STATEMENTS[name])))
 
 
 def test_toxicity_reports_the_held_out_fifth(results):
@@ -107,17 +109,12 @@ def test_packed_pieces(results, texts, plain_ids):
     assert count_sequences(pieces.itertuples(), 2048) <= 1.05 * pieces.length.sum() / 2048
 
 
-def test_near_copy_components(results, texts):
-    found = results["near_copy_components"].select(["doc_id", "n_shingles", "component_id"])
-    assert list(zip(*found.to_pydict().values())) == plain_components(texts, 3, 0.9)
-
-
 def test_no_documents_give_no_rows_and_the_same_columns(spark, sample_shop, results, tmp_path):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(f"{sample_shop}/{name}").slice(0, 0), tmp_path / name)
     for name, table in run_all(spark, tmp_path).items():
         assert_same_table(table, results[name].slice(0, 0))
-    assert_same_table(corpus_pipeline.run(spark, str(tmp_path)), results["packed_pieces"].slice(0, 0))
+    assert_same_table(corpus_pipeline.run(spark, str(tmp_path)).drop("ids"), results["packed_pieces"].slice(0, 0))
 
 
 def test_every_stage_of_the_pipeline_takes_effect_though_executors_are_lost(spark, tmp_path, plain_ids, monkeypatch):
@@ -144,3 +141,12 @@ def test_every_stage_of_the_pipeline_takes_effect_though_executors_are_lost(spar
     redacted = rows_of(stages[3], "doc_id", "text")
     assert (303, "Write to <EMAIL> today.") in redacted
     assert sum(piece.length for piece in pieces) == sum(len(plain_ids(text)) + 1 for _, text in redacted)
+
+
+def test_the_readme_names_every_job_and_its_example_runs(spark, sample_shop, tmp_path):
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in readme or name not in build_parser([jobs]).format_help()] == []
+    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "salescast.llm" in code)
+    names = {"spark": spark, "data_dir": sample_shop, "index_dir": tmp_path}
+    exec(example, names)
+    assert names["sequences"].selectExpr("max(length(ids))").first()[0] == 2048 * 4
