@@ -100,7 +100,7 @@ def best_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str =
         "score",
         (F.length("ids") / packing.ID_BYTES).cast("long").alias("n_pieces"),
         F.crc32("ids").alias("ids_crc32"),
-        (F.crc32(codec.decode("ids")) == F.col("text_crc32")).alias("round_trip"),
+        "round_trip",
     )
 
 

@@ -32,7 +32,7 @@ from salescast.llm.lattice import WORD_MARK, Lattice, Vocabulary
 from salescast.llm.tokens import ID_TYPE
 
 SEGMENTATIONS = pa.schema(
-    {"doc_id": pa.int64(), "rank": pa.int32(), "score": pa.float64(), "ids": pa.binary(), "text_crc32": pa.int64()}
+    {"doc_id": pa.int64(), "rank": pa.int32(), "score": pa.float64(), "ids": pa.binary(), "round_trip": pa.bool_()}
 )
 
 
@@ -44,9 +44,9 @@ class PieceCodec:
         self.vocabulary = Vocabulary(SentencePieceProcessor(model_proto=self.model))
 
     def encode(self, docs: DataFrame, n_best: int = 4) -> DataFrame:
-        """Up to ``n_best`` rows per document: ``doc_id``, ``rank`` from 1, ``score``, ``ids`` and ``text_crc32``.
+        """Up to ``n_best`` rows per document: ``doc_id``, ``rank`` from 1, ``score``, ``ids`` and ``round_trip``.
 
-        The last is the checksum of the source text, against which a later decoding can be held.
+        The last tells whether the ids decode to the very text, which a model's normalisation can prevent.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1.")
@@ -55,18 +55,18 @@ class PieceCodec:
             segmenter = Segmenter(self.model, self.vocabulary)
             for batch in batches:
                 for part in chunks(batch["text"]):
-                    rows, ranks, scores, ids = map(list, zip(*segmenter.segment(batch["text"][part], n_best)))
-                    source = batch[part].select(["doc_id", "text_crc32"]).take(rows)
-                    yield pa.record_batch([source[0], ranks, scores, ids, source[1]], schema=SEGMENTATIONS)
+                    rows, ranks, scores, ids = map(pa.array, zip(*segmenter.segment(batch["text"][part], n_best)))
+                    source = batch[part].take(rows)
+                    same = pc.equal(decode_ids(ids, self.vocabulary), source["text"].cast(pa.binary()))
+                    yield pa.record_batch([source["doc_id"], ranks, scores, ids, same], schema=SEGMENTATIONS)
 
-        texts = texts_of(docs).withColumn("text_crc32", F.crc32("text"))
-        return texts.mapInArrow(encode_batches, from_arrow_schema(SEGMENTATIONS))
+        return texts_of(docs).mapInArrow(encode_batches, from_arrow_schema(SEGMENTATIONS))
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The text of packed ``ids``; null gives the empty text. As in SentencePiece, every word mark is a space."""
 
         def decode_batch(packed: pa.Array) -> pa.Array:
-            return pa.concat_arrays([decode_ids(packed[part], self.vocabulary) for part in chunks(packed)])
+            return decode_ids(packed, self.vocabulary)
 
         return F.make_valid_utf8(F.arrow_udf(decode_batch, "binary")(ids).cast("string"))
 
@@ -108,8 +108,8 @@ class Segmenter:
 
 def decode_ids(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The UTF-8 bytes that each list of ids stands for, without the space that encoding puts first."""
-    ids, offsets = unpack(packed, ID_TYPE)
-    texts = join_runs(vocabulary.surfaces.take(ids), offsets)
+    parts = (unpack(packed[part], ID_TYPE) for part in chunks(packed))
+    texts = pa.concat_arrays([join_runs(vocabulary.surfaces.take(ids), offsets) for ids, offsets in parts])
     if not vocabulary.leading_mark:
         return texts
     return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)

@@ -1,7 +1,6 @@
 """The N best segmentations against a list of all segmentations, and decoding against the library's."""
 
 from functools import cache
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from salescast.llm.segmentation import PieceCodec, Segmenter
 from salescast.llm.tokens import vocabulary_path
 from tests import shops
 from tests.comparison import rows_of
-from tests.llm.corpora import ODD_ROWS, ids_of, in_order, odd_corpus
+from tests.llm.corpora import ODD_ROWS, corpus, ids_of, in_order, odd_corpus
 
 PARTS = ["the", "rest", "ing", "a", " ", "  ", "\n", ".", "é", "\U0001f9ff", "<s>", "12", "日本語", "при", ");"]
 
@@ -59,12 +58,18 @@ def test_the_search_finds_the_best_paths_in_order(segmenter, texts, n_best):
 
 def test_odd_rows_survive_a_round_trip(spark, codec):
     encoded = codec.encode(odd_corpus(spark), n_best=3)
-    found = encoded.select("doc_id", codec.decode("ids").alias("text"), "rank", "text_crc32").collect()
+    found = encoded.select("doc_id", codec.decode("ids").alias("text"), "rank", "round_trip").collect()
     assert in_order(row[:2] for row in found if row.rank == 1) == in_order((key, text or "") for key, text in ODD_ROWS)
-    assert all(crc32(row.text.encode()) == row.text_crc32 for row in found)
+    assert all(row.round_trip for row in found)
     assert [row.rank for row in found if row.doc_id == 1] == [1]
 
 
+def test_a_word_mark_in_the_text_is_reported_as_lost(spark, codec):
+    assert rows_of(codec.encode(corpus(spark, ["a▁b"]), n_best=1).select(codec.decode("ids"), "round_trip")) == [
+        ("a b", False)
+    ]
+
+
 def test_decoding_agrees_with_the_library(spark, codec, segmenter):
     lists = [[1, *segmenter.processor.encode("  Two  spaces\tand \U0001f9ff"), 2], [], [300, 3 + 0xC3, 300]]
     packed = shops.frame(spark, place=range(4), ids=[*(np.array(ids, "<u4").tobytes() for ids in lists), None])
