@@ -129,8 +129,13 @@ def test_a_single_model_needs_rows(spark, empty_shop, job):
         linear_models.category_ridge_alpha_search,
         linear_models.category_state_ridge_holdout,
         forecasts.category_next_week_forecast,
-        forecasts.category_horizon_backtest,
     ],
 )
 def test_short_series_get_no_models(spark, small_shop, job):
     assert job(spark, small_shop).collect() == []
+
+
+def test_a_backtest_of_short_series_lists_them_without_errors(spark, small_shop):
+    listed = forecasts.category_horizon_backtest(spark, small_shop, days=1).collect()
+    unscored = (1, 0, None, None, None, "fewer than 36 days of history")
+    assert sorted(listed) == [("beauty", *unscored), ("jogos", *unscored)]

@@ -1,6 +1,6 @@
 """The tree jobs: held-out accuracy against exact trees in NumPy, and the laws that any fit must keep.
 
-The two backtests run at the jobs' full settings. Other ensembles are smaller, since MLlib runs a Spark job per tree level.
+The two backtests run at the jobs' full settings. Other ensembles are smaller, since MLlib runs a job per tree level.
 """
 
 import numpy as np
