@@ -1,16 +1,17 @@
 """Jobs that derive forecasting features and measure how they relate to revenue."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.functions.holidays import HOLIDAY_YEARS, holiday_calendar
-from salescast.operators import correlation, features
-from salescast.operators.facts import add_purchase_times, with_known
+from salescast.operators import correlation, features, point_in_time
+from salescast.operators.facts import add_purchase_times, order_facts, with_known
 from salescast.operators.features import LAGS, WINDOWS
-from salescast.plans.inputs import read_daily_totals, read_features
+from salescast.plans.inputs import open_shop, read_daily_totals, read_features
 from salescast.sources.outputs import OutputFolder
-from salescast.sources.schemas import SHOP_COLUMNS
+from salescast.sources.schemas import ORDER_UPDATE_COLUMNS, SHOP_COLUMNS
 from salescast.sources.tables import read_table
 
 
@@ -31,6 +32,26 @@ def feature_matrix(
     return stored
 
 
+def point_in_time_training_set(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+    holiday_years: Sequence[int] = HOLIDAY_YEARS,
+) -> DataFrame:
+    """Store training rows whose features use only the order versions that were known on each row's morning.
+
+    Later deliveries, cancellations and corrections thus reach the target, but no past feature. The stored
+    ``training_set`` also has the calendar and holiday features.
+    """
+    tables, updates = open_shop(spark, data_dir), read_table(spark, data_dir, "order_updates", ORDER_UPDATE_COLUMNS)
+    facts = order_facts(replace(tables, shop_orders=point_in_time.order_history(tables.shop_orders, updates)))
+    history = point_in_time.features_as_known(facts, lags, windows)
+    rows = features.add_date_features(history, holiday_calendar(holiday_years))
+    return OutputFolder(spark, output_dir).write("training_set", rows).select(*history.columns)
+
+
 def feature_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days and which features are left for modelling after the warm-up, without storing them."""
     return features.summarize_matrix(read_features(spark, data_dir))

@@ -1,7 +1,8 @@
 """DuckDB statements of the feature tables and their correlations."""
 
 from salescast.operators.features import MODEL_FEATURES
-from salescast.plans.inputs_sql import DATE_FEATURES, HOLIDAYS, pearson, with_series
+from salescast.plans.inputs_sql import DATE_FEATURES, HOLIDAYS, master_of, pearson, series_of, with_series
+from salescast.plans.maintenance_sql import MERGED_ORDERS
 
 _VARIABLES = (*MODEL_FEATURES, "revenue")
 
@@ -54,3 +55,31 @@ FROM variables r JOIN variables c ON r.place > c.place
 LEFT JOIN cells x ON x.name = r.name
 LEFT JOIN cells y ON y.name = c.name AND y.date = x.date
 GROUP BY 1, 2"""
+
+_KNOWN_HISTORY = [f"revenues[{k}] AS lag_{k}" for k in (7, 14, 30)] + [
+    f"list_avg(revenues[:{k}]) AS rolling_mean_{k}, list_stddev_samp(revenues[:{k}]) AS rolling_std_{k}"
+    for k in (7, 14, 30)
+]
+
+POINT_IN_TIME_FEATURES = f"""
+WITH merged AS ({MERGED_ORDERS}),
+master AS ({master_of("merged")}),
+mornings AS (SELECT date AS morning, revenue FROM ({series_of()}) QUALIFY row_number() OVER (ORDER BY date) > 30),
+known_rows AS (SELECT morning, o.* FROM mornings JOIN shop_orders o ON exported_at < morning),
+known_updates AS (
+    SELECT morning, u.* EXCLUDE (update_id) FROM mornings JOIN order_updates u ON exported_at < morning
+    QUALIFY row_number() OVER (PARTITION BY morning, order_id ORDER BY exported_at DESC, update_id DESC) = 1),
+known_orders AS (
+    SELECT o.* FROM known_rows o ANTI JOIN known_updates u
+        ON u.morning = o.morning AND u.order_id = o.order_id AND u.exported_at > o.exported_at
+    UNION ALL
+    SELECT u.* FROM known_rows o JOIN known_updates u
+        ON u.morning = o.morning AND u.order_id = o.order_id AND u.exported_at > o.exported_at
+    UNION ALL
+    SELECT u.* FROM known_updates u ANTI JOIN known_rows USING (morning, order_id)),
+known_revenue AS (
+    SELECT morning, morning - date AS age, sum(paid) AS known FROM ({master_of("known_orders")}) GROUP BY ALL)
+SELECT morning AS date, revenue::DOUBLE AS revenue, {", ".join(_KNOWN_HISTORY)}
+FROM (SELECT morning, revenue, list(coalesce(known, 0)::DOUBLE ORDER BY age) AS revenues
+      FROM (SELECT *, unnest(range(1, 31)) AS age FROM mornings) LEFT JOIN known_revenue USING (morning, age)
+      GROUP BY ALL)"""

@@ -62,6 +62,7 @@ STATEMENTS = {
     seasonality.category_autocorrelation: seasonality_sql.CATEGORY_AUTOCORRELATION,
     seasonality.lag_correlation: seasonality_sql.LAG_CORRELATION,
     features.feature_matrix: features_sql.FEATURE_MATRIX,
+    features.point_in_time_training_set: features_sql.POINT_IN_TIME_FEATURES,
     features.feature_matrix_summary: features_sql.FEATURE_MATRIX_SUMMARY,
     features.daily_lag_rolling_features: features_sql.DAILY_LAG_ROLLING_FEATURES,
     features.model_input: features_sql.MODEL_INPUT,
