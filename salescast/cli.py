@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from salescast.forecasting.base import Forecaster
 from salescast.operators.features import LAGS, WINDOWS, History
 from salescast.plans import (
+    custom_models,
     customers,
     estimates,
     facts,
@@ -32,6 +33,7 @@ from salescast.streaming import jobs as streaming
 
 JOB_MODULES = (
     studies,
+    custom_models,
     ingest,
     facts,
     revenue,
@@ -117,6 +119,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object, an
         command.add_argument(option, type=element, nargs="*", default=default, help=f"default: {default}")
     elif isinstance(default, (int, float, str)):
         command.add_argument(option, type=type(default), default=default, help=f"default: {default!r}")
+    elif annotation in (int | None, float | None):
+        command.add_argument(option, type=get_args(annotation)[0])
 
 
 def _models_of(job: Callable[..., DataFrame]) -> dict[str, Forecaster]:

@@ -18,6 +18,7 @@ class GradientBoosting(MLlibForecaster):
     trees: int = 300
     learning_rate: float = 0.05
     max_depth: int = 4
+    min_leaf_rows: int = 1
     subsample: float = 0.8
     seed: int = SEED
 
@@ -27,6 +28,7 @@ class GradientBoosting(MLlibForecaster):
             maxIter=self.trees,
             stepSize=self.learning_rate / 2,
             maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
             subsamplingRate=self.subsample,
             seed=self.seed,
         )

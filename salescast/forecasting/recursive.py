@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescast.forecasting.base import Model
 from salescast.forecasting.ridge import Ridge, RidgeModel, linear_prediction
 from salescast.forecasting.splits import FOLDS, expanding_folds
 from salescast.functions.holidays import HOLIDAYS
@@ -26,13 +27,28 @@ def forecast_ahead(
 
     A model without keys serves all series. The days before a young series' first sale count as 0.
     """
-    warm_up = History.behind(model.features).warm_up_days()
-    padded = F.concat(F.array_repeat(F.lit(0.0), warm_up), "revenues")
-    origins = pack_series(days, keys).select(
-        *keys, F.date_add("first_date", "day_count").alias("date"), F.slice(padded, -warm_up, warm_up).alias("known")
-    )
-    forecasts = _continue(model.with_coefficients(origins), model.features, horizon, holidays)
-    return forecasts.select(*keys, "date", "horizon", "prediction")
+    origins = model.with_coefficients(_origins(days, model.features, keys))
+    return _continue(origins, model.features, horizon, holidays).select(*keys, "date", "horizon", "prediction")
+
+
+def forecast_stepwise(
+    days: DataFrame,
+    model: Model,
+    features: Sequence[str],
+    horizon: int,
+    keys: Sequence[str] = (),
+    holidays: Collection[date] = HOLIDAYS,
+) -> DataFrame:
+    """``forecast_ahead`` for any fitted model, such as trees. One Spark job per day advances all series together."""
+    if horizon < 1:
+        raise ValueError("A forecast must reach at least one day ahead.")
+    rows, values = _origins(days, features, keys), _feature_values(F.col("known"), F.col("date"), features, holidays)
+    advanced = [F.date_add("date", 1).alias("date"), F.array_append("known", F.col("prediction")).alias("known")]
+    for _ in range(horizon):
+        rows = checkpoint(model.transform(rows.withColumns(values)).select(*keys, *advanced))
+    steps = rows.select("*", F.posexplode(F.slice("known", -horizon, horizon)).alias("step", "prediction"))
+    day = F.date_add("date", F.col("step") - horizon)
+    return steps.select(*keys, day.alias("date"), (F.col("step") + 1).alias("horizon"), "prediction")
 
 
 def fit_and_forecast(
@@ -111,6 +127,24 @@ def add_intervals(forecasts: DataFrame, past: DataFrame, coverage: float, keys:
     )
 
 
+def _origins(days: DataFrame, features: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Per series the first ``date`` to predict, and as many ``known`` revenues before it as the features need."""
+    warm_up = History.behind(features).warm_up_days()
+    padded = F.concat(F.array_repeat(F.lit(0.0), warm_up), "revenues")
+    return pack_series(days, keys).select(
+        *keys, F.date_add("first_date", "day_count").alias("date"), F.slice(padded, -warm_up, warm_up).alias("known")
+    )
+
+
+def _feature_values(
+    earlier: Column, day: Column, features: Sequence[str], holidays: Collection[date]
+) -> dict[str, Column]:
+    """The ``features`` of the ``day`` that follows the ``earlier`` revenues."""
+    values = history_features(lambda back: F.element_at(earlier, -back), *History.behind(features))
+    values |= date_features(day, holidays)
+    return {name: values[name] for name in features}
+
+
 def _continue(origins: DataFrame, features: Sequence[str], horizon: int, holidays: Collection[date]) -> DataFrame:
     """One row per day ahead for rows with coefficients, a first ``date`` to predict and the revenues ``known`` before.
 
@@ -121,8 +155,7 @@ def _continue(origins: DataFrame, features: Sequence[str], horizon: int, holiday
         raise ValueError("A forecast must reach at least one day ahead.")
 
     def append_prediction(revenues: Column, step: Column) -> Column:
-        values = history_features(lambda back: F.element_at(revenues, -back), *History.behind(features))
-        values |= date_features(F.date_add("date", step), holidays)
+        values = _feature_values(revenues, F.date_add("date", step), features, holidays)
         return F.concat(revenues, F.array(linear_prediction(values[name] for name in features)))
 
     continued = F.aggregate(F.sequence(F.lit(0), F.lit(horizon - 1)), "known", append_prediction)
