@@ -47,8 +47,8 @@ class AppendedTables:
         return up_to_batch(self.spark.read.parquet(f"{self.path}/{name}.parquet"), self.published())
 
 
-def up_to_batch(rows: DataFrame, published: list[int] | None) -> DataFrame:
-    """The rows of the ``published`` batches; all rows of a table that is not written in batches."""
+def up_to_batch(rows: DataFrame, published: list[int] | None, after: int = -1) -> DataFrame:
+    """The rows of the ``published`` batches ``after`` one; all rows of a table that is not written in batches."""
     if published is None or "batch" not in rows.columns:
         return rows
-    return rows.where(rows["batch"] <= max(published, default=-1)).drop("batch")
+    return rows.where(rows["batch"].between(after + 1, max(published, default=-1))).drop("batch")

@@ -56,11 +56,11 @@ def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return listing.drop("content")
 
 
-def read_shop_tables(spark: SparkSession, data_dir: str) -> ShopTables:
-    """The six tables of ``data_dir``; their files are listed side by side."""
+def read_shop_tables(spark: SparkSession, data_dir: str, after: int = -1) -> ShopTables:
+    """The six tables of ``data_dir``, listed side by side. Of ingested ones, ``after`` skips the batches up to it."""
     published = ingested_tables(spark, data_dir).published()
     tables = concurrently(spark, [partial(spark.read.parquet, f"{data_dir}/{name}.parquet") for name in SHOP_COLUMNS])
-    return ShopTables(**{name: up_to_batch(rows, published) for name, rows in zip(SHOP_COLUMNS, tables)})
+    return ShopTables(**{name: up_to_batch(rows, published, after) for name, rows in zip(SHOP_COLUMNS, tables)})
 
 
 def stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
