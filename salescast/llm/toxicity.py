@@ -41,6 +41,8 @@ SKETCH_PAIRS = 9
 FULL_WEIGHT = 1 << 20
 # The log-likelihood ratio that the luckiest of some ten thousand unrelated terms reaches.
 CHANCE_EVIDENCE = 10
+# So many tasks each pick their best terms, which bounds what the final choice gathers however wide shuffles are.
+PICKING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -162,7 +164,7 @@ def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.nda
     partial = weighted.mapInArrow(_count_terms, "term long, texts long, weight long, toxic long")
     counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "weight", "toxic")))
     rating = _rate(weight / FULL_WEIGHT, toxic / FULL_WEIGHT, *((total or 1) / FULL_WEIGHT for total in totals))
-    rated = checkpoint(counts.where(F.col("texts") > 1).withColumns(rating))
+    rated = checkpoint(counts.where(F.col("texts") > 1).withColumns(rating)).coalesce(PICKING_TASKS)
     n_common = int(max_terms * COMMON_SHARE)
     telling = rated.orderBy(F.desc("evidence"), "term").limit(max_terms - n_common)
     chosen = telling.union(rated.orderBy(toxic.desc(), "term").limit(n_common)).toArrow()
