@@ -1,6 +1,7 @@
 """Random forests on MLlib."""
 
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ class RandomForest(MLlibForecaster):
     max_depth: int = 10
     min_leaf_rows: int = 5
     seed: int = SEED
+    # MLlib chooses splits in as many tasks as the rows lie in, and a forest has thousands to choose even for few rows.
+    fewest_tasks: ClassVar[int] = 4
 
     def fit(self, rows: DataFrame) -> FittedRegressor:
         """Train on the target's distance from its mean, so a tree whose bootstrap sample is empty predicts that mean.

@@ -4,6 +4,7 @@ import math
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.feature import VectorAssembler
@@ -52,6 +53,7 @@ class MLlibForecaster(Forecaster):
     features: tuple[str, ...] = MODEL_FEATURES
     target: str = TARGET
     passed_on: tuple[str, ...] = ()
+    fewest_tasks: ClassVar[int] = 1
 
     @abstractmethod
     def new_estimator(self) -> Estimator:
@@ -64,7 +66,8 @@ class MLlibForecaster(Forecaster):
         row_count = examples.count()
         if row_count == 0:
             raise ValueError("There are no rows with complete features to fit a model on.")
-        spread = examples.repartition(math.ceil(row_count / ROWS_PER_TASK), *columns).sortWithinPartitions(*columns)
+        tasks = max(math.ceil(row_count / ROWS_PER_TASK), self.fewest_tasks)
+        spread = examples.repartition(tasks, *columns).sortWithinPartitions(*columns)
         training = checkpoint(_assemble(spread, self.features).select("features", "label", *self.passed_on))
         return FittedRegressor(self.new_estimator().fit(training), self.features)
 
