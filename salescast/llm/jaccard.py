@@ -14,7 +14,7 @@ Words are runs of characters other than ASCII white space, with A to Z in lower
 shingle is one shingle. A null text or one without words has the empty set, which is linked with nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +35,15 @@ TILE_SHINGLES = (1 << 14, 1 << 20)
 
 
 def find_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES, count_links: bool = False
 ) -> DataFrame:
     """Per document ``doc_id, n_shingles, component_id, component_size, kept`` and its text's ``digest``.
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks one row with that id. Null ids are
     passed over, so a component has the id null only if all its documents do.
+
+    ``count_links`` adds ``n_links``, the exact number of other documents that each is linked with. For that, every
+    distinct set of a component is compared with all others: memory stays bounded, but time grows with their square.
     """
     with default_settings(docs.sparkSession, JOIN_SETTINGS):
         ranked = rank_shingles(docs, similarity, block_bytes)
@@ -52,15 +55,18 @@ def find_near_copies(
             links = _verify(_with_enough_matches(pairs, sets, similarity), sets, classes, similarity)
             classes = checkpoint(_merge(classes, connected_components(links)))
 
-    members = sets.join(classes.select("set_digest", "class"), "set_digest")
+    counted = _with_link_counts(sets, classes, similarity) if count_links else classes.withColumn("n_links", F.lit(0))
+    members = sets.join(counted.select("set_digest", "class", "n_links"), "set_digest")
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
     groups = members.groupBy("class").agg(first.alias("first"), F.count("*").alias("component_size"))
+    is_first = F.col("node") == F.col("first.node")
     grouped = members.join(splittable(groups, "class"), "class").select(
-        "doc_id", "size", F.col("first.doc_id"), "component_size", F.col("node") == F.col("first.node"), "digest"
+        "doc_id", "size", F.col("first.doc_id"), "component_size", is_first, "digest", "n_links"
     )
     single = ranked.where(F.isnull("set_digest")).select("doc_id", "size", "doc_id", F.lit(1), F.lit(True), "digest")
     names = ("doc_id", "n_shingles", "component_id", "component_size", "kept", "digest")
-    return grouped.toDF(*names).union(single.toDF(*names))
+    found = grouped.toDF(*names, "n_links").union(single.toDF(*names).withColumn("n_links", F.lit(0)))
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -133,6 +139,27 @@ def _verify(pairs: DataFrame, sets: DataFrame, classes: DataFrame, similarity: S
     return seated.groupBy("target", "row", "column").applyInArrow(verify_tile, "class long, target long")
 
 
+def _with_link_counts(sets: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The final ``classes`` with each distinct set's ``n_links``.
+
+    Every set visits its own class, where each host stands for all its copies. Tiles return sums, and never pairs.
+    """
+    copies = splittable(sets.groupBy("set_digest").agg(F.count("*").alias("copies")), "set_digest")
+    weighted = checkpoint(classes.join(copies, "set_digest"))
+    merged = weighted.where(~F.col("alone"))
+    hosts = merged.select("node", "size", "class", F.col("class").alias("target"))
+    seats = _deal_into_tiles(hosts.union(hosts.withColumn("class", F.lit(-1))))
+
+    def count_in_tile(rows: pa.Table) -> pa.Table:
+        return _count_links(rows, similarity)
+
+    seated = sets.select("node", "size", "shared").join(merged.select("node", "copies"), "node").join(seats, "node")
+    partial = seated.groupBy("target", "row", "column").applyInArrow(count_in_tile, "node long, similar long")
+    totals = partial.groupBy("node").agg(F.sum("similar").alias("similar"))
+    n_links = F.zeroifnull("similar") + F.col("copies") - 1
+    return checkpoint(weighted.join(totals, "node", "left").withColumn("n_links", n_links))
+
+
 def _deal_into_tiles(seats: DataFrame) -> DataFrame:
     """A class's own members, the hosts, each take one row of its grid of tiles, and its visitors one column."""
     host, size = F.col("class") == F.col("target"), F.col("size")
@@ -161,12 +188,34 @@ def _parts(shingles: Column, opposite: Column) -> Column:
 
 
 def _linked_visitors(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """The visitors of a tile that are linked with one of its hosts, by their exact overlaps with all of them.
+    """The visitors of a tile that are linked with one of its hosts."""
+    hosts, visitors = _sides(tile)
+    linked = np.array([links.any() for links in _links_with_hosts(hosts, visitors, similarity)], bool)
+    return visitors.select(["class", "target"]).filter(linked)
+
+
+def _count_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """For each visitor of a tile, how many documents its linked hosts, other than itself, stand for."""
+    hosts, visitors = _sides(tile)
+    nodes, copies = hosts["node"].to_numpy(), hosts["copies"].to_numpy()
+    visits = zip(visitors["node"].to_pylist(), _links_with_hosts(hosts, visitors, similarity))
+    similar = np.array([copies[links & (nodes != node)].sum() for node, links in visits], np.int64)
+    return pa.table({"node": visitors["node"], "similar": similar})
+
+
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
+    hosting = pc.equal(tile["class"], tile["target"])
+    return tile.filter(hosting), tile.filter(pc.invert(hosting))
+
+
+def _links_with_hosts(hosts: pa.Table, visitors: pa.Table, similarity: Similarity) -> Iterator[np.ndarray]:
+    """For one visitor after the other, which hosts it is linked with, by its exact overlaps with all of them.
 
     Hosts are near copies of each other. So a token that most of them hold is listed with the few that lack it.
     """
-    hosting = pc.equal(tile["class"], tile["target"])
-    hosts, visitors = tile.filter(hosting), tile.filter(pc.invert(hosting))
+    if not (len(hosts) and len(visitors)):
+        yield from np.zeros((len(visitors), len(hosts)), bool)
+        return
     (flat, offsets), host_sizes = unpack(hosts["shared"], "u8"), hosts["size"].to_numpy()
     tokens, codes, counts = np.unique(flat, return_inverse=True, return_counts=True)
     usual, owners = counts * 2 > len(hosts), row_numbers(offsets)
@@ -179,15 +228,13 @@ def _linked_visitors(tile: pa.Table, similarity: Similarity) -> pa.Table:
     bounds = offsets_of(np.bincount(listed, minlength=len(tokens)))
 
     flat, offsets = unpack(visitors["shared"], "u8")
-    linked = np.zeros(len(visitors), bool)
-    for row, size in enumerate(visitors["size"].to_pylist() if len(hosts) else ()):
+    for row, size in enumerate(visitors["size"].to_pylist()):
         own = flat[offsets[row] : offsets[row + 1]]
         found = np.searchsorted(tokens, own).clip(max=len(tokens) - 1)
         found = found[tokens[found] == own]
         places = ranges(bounds[found], bounds[found + 1])
         overlaps = usual[found].sum() + np.bincount(exceptions[places], signs[places], len(hosts))
-        linked[row] = similarity.reached(overlaps, size, host_sizes).any()
-    return visitors.select(["class", "target"]).filter(linked)
+        yield similarity.reached(overlaps, size, host_sizes)
 
 
 def _merge(classes: DataFrame, components: DataFrame) -> DataFrame:
