@@ -3,6 +3,8 @@
 A ragged batch is a pair ``(flat, offsets)``, where row ``i`` is ``flat[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -13,6 +15,13 @@ CHUNK_BYTES = 2 * 1024 * 1024
 MEMO_BYTES = 48 * 1024 * 1024
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and idle ones would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with these lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from salescast.llm.arrays import chunks, offsets_of, pack, ranges, row_numbers, run_starts, unpack
+from salescast.llm.arrays import chunks, offsets_of, pack, ranges, release_memory, row_numbers, run_starts, unpack
 from salescast.llm.corpus import store, texts_of
 from salescast.llm.words import MULTIPLIERS, Words, mix
 
@@ -78,10 +78,14 @@ def rank_shingles(docs: DataFrame, similarity: Similarity, block_bytes: int = BL
     blocks = texts.withColumn("block", block).repartition("block")
 
     def ask(rows: pa.Table) -> pa.Table:
-        return _ask_ranges(rows, similarity.words, n_blocks)
+        messages = _ask_ranges(rows, similarity.words, n_blocks)
+        release_memory()
+        return messages
 
     def rank(rows: pa.Table, replies: pa.Table) -> pa.Table:
-        return _rank_block(rows, replies, similarity)
+        sets = _rank_block(rows, replies, similarity)
+        release_memory()
+        return sets
 
     questions = blocks.groupBy("block").applyInArrow(ask, "range long, block long, keys binary, levels binary")
     answers = questions.groupBy("range").applyInArrow(_answer_blocks, "range long, block long, levels binary")

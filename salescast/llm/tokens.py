@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from salescast.llm.arrays import Memo, chunks, join_runs, offsets_of, pack, unpack
+from salescast.llm.arrays import Memo, chunks, join_runs, offsets_of, pack, release_memory, unpack
 from salescast.llm.corpus import texts_of
 
 ID_TYPE = "<u4"
@@ -52,6 +52,9 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, id_type: str = I
                 ids, offsets = unpack(encoder(batch["text"][part]), id_type)
                 ended = pack(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
                 yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ended})
+            release_memory()
+        del encoder
+        release_memory()
 
     return texts_of(docs).mapInArrow(encode, "doc_id long, ids binary")
 

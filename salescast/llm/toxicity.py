@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.llm.arrays import CHUNK_BYTES, pack, row_numbers, run_starts, runs_within, unpack
+from salescast.llm.arrays import CHUNK_BYTES, pack, release_memory, row_numbers, run_starts, runs_within, unpack
 from salescast.llm.corpus import stored_meanwhile, texts_of, whole_text
 from salescast.llm.factorization import FactorizationMachine, Training
 from salescast.llm.shingles import shingle_sets
@@ -57,7 +57,9 @@ class ToxicityModel:
 
         def compute(texts: pa.Array) -> pa.Array:
             values = (term_values(texts[part], self.terms).astype(np.float64) for part in _chunks(texts))
-            return pa.array(np.concatenate([self.machine.probabilities(rows) for rows in values]))
+            scores = pa.array(np.concatenate([self.machine.probabilities(rows) for rows in values]))
+            release_memory()
+            return scores
 
         return F.arrow_udf(compute, "double")(F.coalesce(text, F.lit("")))
 
@@ -136,6 +138,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             weights, toxic = (batch[name][part].to_numpy()[rows] for name in ("weight", "toxic"))
             sums = [np.add.reduceat(values, firsts) for values in (np.ones_like(weights), weights, weights * toxic)]
             yield pa.record_batch([terms[firsts], *sums], ["term", "texts", "weight", "toxic"])
+        release_memory()
 
 
 def _weigh(sample: DataFrame) -> DataFrame:
@@ -194,6 +197,7 @@ def _training_matrix(sample: DataFrame, terms: np.ndarray, emphasis: np.ndarray)
                 values = (term_values(batch["text"][part], terms) * emphasis).astype(np.float16)
                 packed = pack(values.ravel(), np.arange(len(values) + 1) * len(terms))
                 yield batch[part].select(["doc_id", "toxic"]).append_column("values", packed)
+            release_memory()
 
     rows = sample.mapInArrow(featurize, "doc_id long, toxic int, values binary").toArrow().sort_by("doc_id")
     return unpack(rows["values"], "<f2")[0].reshape(len(rows), len(terms)), rows["toxic"].to_numpy()
