@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salescast.operators.joins import broadcast_if_small, splittable
+from salescast.operators.joins import fits_broadcast, splittable
 from salescast.runtime import checkpoint
 
 WORD = r"\p{L}++"
@@ -84,12 +84,17 @@ def _pattern(side: str, first: int, n_words: int) -> Column:
 
 
 def _count_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
-    """How often each of ``phrases``, of one word or two, occurs in all ``texts``."""
+    """How often each of ``phrases``, of one word or two, occurs in all ``texts``.
+
+    If they are too many to broadcast, all other phrases are counted too. Each task then still sends a phrase once,
+    where a join ahead of the counting would shuffle every word of the corpus.
+    """
     words = texts.select(_words("text").alias("word"))
     neighbours = words.select(F.inline(F.arrays_zip("word", F.slice("word", 2, F.size("word")).alias("next"))))
     occurring = neighbours.select(F.explode(F.array("word", F.concat("word", F.lit(" "), "next"))).alias("phrase"))
-    wanted = occurring.join(broadcast_if_small(phrases), "phrase", "left_semi")
-    return wanted.groupBy("phrase").agg(F.count("*").alias("n_occurrences"))
+    if fits_broadcast(phrases):
+        occurring = occurring.join(F.broadcast(phrases), "phrase", "left_semi")
+    return occurring.groupBy("phrase").agg(F.count("*").alias("n_occurrences"))
 
 
 def _score_values(supported: DataFrame) -> DataFrame:

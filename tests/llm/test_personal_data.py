@@ -74,6 +74,12 @@ def test_given_seeds_lead_to_their_like(spark):
     assert learned_values(texts, found)["PX-4004"] == "patient"
 
 
+def test_common_phrases_are_ruled_out_also_when_patterns_are_too_many_to_broadcast(spark, as_if_large):
+    texts = [f"{phrase} 10.0.0.{number}" for phrase in ("Logged from", "One of the") for number in range(9)]
+    texts += ["One of the best."] * 30 + ["One of the 123456", "Logged from host_77"]
+    assert learned_values(texts, find_personal_data(corpus(spark, texts)).collect()) == {"host_77": "ip"}
+
+
 def test_redaction_changes_only_the_spans(spark):
     changed = {
         f"\U0001f600 a@10.0.0.1 or +1 555 010 9999,{CARD}": "\U0001f600 <EMAIL> or <PHONE>,<CARD>",
