@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from salescast.llm.corpus import store, text_key, whole_text
 from salescast.operators.joins import broadcast_if_small, union_all
+from salescast.session import JOIN_SETTINGS, default_settings
 
 SKETCH_BITS = 12
 # An estimate is trusted when it is this many standard errors away from the threshold.
@@ -63,7 +64,9 @@ def remove_boilerplate(
     Only hashes and line numbers pass through the counting. The texts are moved at most once, to meet the numbers.
     """
     lines = store(site_lines(docs, site))
-    shared = broadcast_if_small(widespread_lines(lines, min_sites, sketch_bits).select("line_hash"))
+    # The exact counts would reuse the partitions of their join, which keeps Spark from splitting a hot line there.
+    with default_settings(docs.sparkSession, JOIN_SETTINGS):
+        shared = broadcast_if_small(widespread_lines(lines, min_sites, sketch_bits).select("line_hash"))
     hits = lines.join(shared, "line_hash", "left_semi").groupBy("key").agg(F.collect_set("number").alias("removed"))
     texts = docs.select(docs["doc_id"], text_key(docs).alias("key"), whole_text(docs).alias("text"))
     joined = texts.join(broadcast_if_small(hits), "key", "left")

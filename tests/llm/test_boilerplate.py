@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from salescast.llm.boilerplate import merge_sketches, remove_boilerplate, site_lines, sketch_sites, widespread_lines
+from salescast.operators.joins import broadcast_if_small
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, corpus, in_order, odd_corpus
 
@@ -36,6 +37,29 @@ def test_exact_counts_mend_a_coarse_sketch_near_the_threshold(spark, as_if_large
     assert sum(not row.exact for row in found) > 100
 
 
+def test_a_hot_line_is_split_among_tasks_when_sites_are_counted(spark, as_if_large, configure, monkeypatch, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.files.minPartitionNum": "4",
+        }
+    )
+
+    def explaining(rows):
+        rows.collect()
+        rows.explain()
+        return broadcast_if_small(rows)
+
+    monkeypatch.setattr("salescast.llm.boilerplate.broadcast_if_small", explaining)
+    texts = ["Cookies!\n" * 500 + f"page {page}" for page in range(200)]
+    docs = corpus(spark, texts, source=[f"site {page % 5}" for page in range(200)]).repartition(4)
+    assert rows_of(remove_boilerplate(docs), "doc_id", "text") == [(page, f"page {page}") for page in range(200)]
+    (counting,) = (plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "count(distinct" in plan)
+    assert "Join(skew=true) [line_hash#" in counting
+
+
 def test_sketches_of_two_crawls_merge(spark):
     merged = merge_sketches(sketch_sites(spread_lines(spark, 4)), sketch_sites(spread_lines(spark, 4, first=2)))
     assert rows_of(merged.select(F.hll_sketch_estimate("sketch"))) == [(2,), (4,), (5,), (6,)]
