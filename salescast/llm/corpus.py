@@ -18,6 +18,13 @@ ROW_GROUP_BYTES = 16 * 1024 * 1024
 # Nothing reads the shuffle files behind a stored table again, so they need not wait for the garbage collector.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# Spark sizes its batches for short rows. Of whole documents they take tens of megabytes, and each task holds several
+# copies of one, most of them outside the heap.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus of a data folder."""
@@ -46,17 +53,18 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     path = path or fresh_folder(rows.sparkSession)
     layout = {"parquet.block.size": ROW_GROUP_BYTES, "parquet.page.size.row.check.min": 1}
-    with default_settings(rows.sparkSession, JOIN_SETTINGS | RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, JOIN_SETTINGS | RELEASE_SHUFFLES | SMALL_BATCHES):
         rows.write.options(**layout).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
-    """Store ``rows`` for the actions of one block, and then delete the new folder again."""
+    """Store ``rows`` for the actions of one block, which read small batches, and then delete the new folder."""
     path = fresh_folder(rows.sparkSession)
     try:
-        yield store(rows, path)
+        with default_settings(rows.sparkSession, SMALL_BATCHES):
+            yield store(rows, path)
     finally:
         remove(rows.sparkSession, path)
 
