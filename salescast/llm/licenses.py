@@ -1,8 +1,8 @@
 """Find licence texts and notices by conditional compression.
 
 The stretches of a text around legal words are candidate blocks. Each is compressed with every template as a zstandard
-raw dictionary: the more of a template a block holds, the more bytes that saves. The templates that save most are then
-aligned with the block word by word, and one is confirmed if the exact differences are few and harmless.
+raw dictionary: the more of a template a block holds, the more bytes that saves. Every template that saves any is then
+aligned with the block word by word, and the best is confirmed of those whose exact differences are few and harmless.
 
 Case, punctuation and line breaks are ignored. A null or empty text has no findings, and every row is scanned on its
 own, whatever its id. Of equally good templates, the one listed first wins.
@@ -29,7 +29,6 @@ DECISIVE_WORDS = frozenset(
     "not no never nor non lesser affero nc nd sa noncommercial noderivatives sharealike prohibited forbidden".split()
 )
 COMPRESSION_LEVEL = 9
-WINNERS = 4
 MIN_AGREEMENT = 0.8
 
 FINDING = pa.struct(
@@ -147,7 +146,7 @@ class Scanner:
             present = set(words[start:end])
             ranked = self.rank(words[start:end])
             winners = [each for each in ranked if present.issuperset(_words(self.templates[each[0]].essential))]
-            confirmed = filter(None, (self._confirm(*winner, words, start, end) for winner in winners[:WINNERS]))
+            confirmed = filter(None, (self._confirm(*winner, words, start, end) for winner in winners))
             if best := max(confirmed, key=lambda each: each.merit, default=None):
                 found.append(best)
                 open_parts += [(start, best.first), (best.last, end)]
