@@ -6,6 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
+from salescast.llm import packing
 from salescast.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
 from salescast.llm.tokens import tokenize
 from tests import shops
@@ -42,6 +43,21 @@ def test_underfull_bins_of_all_groups_end_up_together(spark, as_if_large):
     assert count_sequences(packed.collect(), 100) == 1
 
 
+def test_holding_back_the_fuller_bins_costs_no_sequence(spark, monkeypatch):
+    # Each group has over 100 underfull bins and hands up 32. The few short pieces fit only beside the emptiest.
+    lengths = [*np.random.default_rng(2).integers(520, 900, 1000).tolist(), *[505] * 6, *[490] * 12]
+    pieces, pack_group = shops.frame(spark, length=lengths), packing._pack_group
+
+    def n_sequences():
+        packed = pack_pieces(pieces, 1000, items_per_group=128, fan_in=4).collect()
+        assert sorted(piece.length for piece in packed) == sorted(lengths)
+        return count_sequences(packed, 1000)
+
+    bounded = n_sequences()
+    monkeypatch.setattr(packing, "_pack_group", lambda group, size, full, _: pack_group(group, size, full, len(group)))
+    assert bounded == n_sequences() == len(set(best_fit(sorted(lengths, reverse=True), 1000)[0]))
+
+
 def test_sequences_hold_every_token_of_odd_rows(spark, tokenizer_path, plain_ids):
     rows = [*ODD_ROWS, *((10 + extra, "a " * (510 + extra)) for extra in range(3))]
     packed = pack_pieces(cut_pieces(tokenize(odd_corpus(spark, rows), tokenizer_path, 0), 512), 512)
