@@ -4,11 +4,53 @@ Besides a weight, every feature has a short vector. The dot product of two featu
 together, so the model can tell that an insult next to a group's name is worse than the sum of the two.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
+from salescast.llm.arrays import offsets_of, ranges
+
 BATCH_ROWS = 256
+# After the last step, the parameters are brought up to date so many columns at a time, which bounds the copies.
+SETTLED_COLUMNS = 1 << 16
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of ``width`` columns, as a ragged batch of the ``columns`` and ``values`` of its non-zero cells."""
+
+    columns: np.ndarray
+    values: np.ndarray
+    offsets: np.ndarray
+    width: int
+
+    def take(self, rows: np.ndarray) -> tuple["SparseRows", np.ndarray]:
+        """These rows without their empty columns, and the numbers of the columns that remain."""
+        starts, ends = self.offsets[rows], self.offsets[rows + 1]
+        cells = ranges(starts, ends)
+        columns, values = self.columns[cells].astype(np.intp), self.values[cells].astype(np.float32)
+        filled, places = np.zeros(self.width, bool), np.empty(self.width, np.int32)
+        filled[columns] = True
+        kept = np.flatnonzero(filled)
+        places[kept] = np.arange(len(kept))
+        return SparseRows(places[columns].astype(np.intp), values, offsets_of(ends - starts), len(kept)), kept
+
+    def column_sums(self, row_weights: np.ndarray) -> np.ndarray:
+        """The transposed matrix times ``row_weights``."""
+        sums, lengths = np.zeros((row_weights.shape[1], self.width), np.float32), np.diff(self.offsets)
+        for total, weights in zip(sums, row_weights.T):
+            np.add.at(total, self.columns, self.values * weights.repeat(lengths))
+        return sums.T
+
+    def __matmul__(self, other: np.ndarray) -> np.ndarray:
+        vectors, filled = np.atleast_2d(other.T), np.flatnonzero(np.diff(self.offsets))
+        sums = np.zeros((len(vectors), len(self.offsets) - 1), np.result_type(self.values, other))
+        for total, vector in zip(sums, vectors):
+            total[filled] = np.add.reduceat(self.values * vector.take(self.columns), self.offsets[filled])
+        return sums.T if other.ndim > 1 else sums[0]
+
+    def __pow__(self, power: int) -> "SparseRows":
+        return replace(self, values=self.values**power)
 
 
 @dataclass(frozen=True)
@@ -19,9 +61,13 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
-    def probabilities(self, features: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row. All pairs are summed in time linear in the features."""
-        pairs = np.square(features @ self.factors).sum(1) - np.square(features) @ np.square(self.factors).sum(1)
+    def probabilities(self, features: np.ndarray | SparseRows, sums: np.ndarray | None = None) -> np.ndarray:
+        """The chance of label 1 for each row. All pairs are summed in time linear in the features.
+
+        ``sums`` is ``features @ factors``, if that is at hand.
+        """
+        sums = features @ self.factors if sums is None else sums
+        pairs = np.square(sums).sum(1) - features**2 @ np.square(self.factors).sum(1)
         odds = (self.bias + features @ self.weights + pairs / 2).astype(np.float64)
         return np.exp(-np.logaddexp(0, -odds))
 
@@ -41,33 +87,87 @@ class Training:
     factor_penalty: float = 4e-4
     seed: int = 0
 
-    def fit(self, features: np.ndarray, labels: np.ndarray) -> FactorizationMachine:
+    def fit(self, features: SparseRows, labels: np.ndarray) -> FactorizationMachine:
         """Fit to the rows of ``features``. Without examples of both labels, only the smoothed base rate is learned."""
         random = np.random.default_rng(self.seed)
-        width, positives = features.shape[1], int(labels.sum())
+        width, positives = features.width, int(labels.sum())
         bias = np.log([(positives + 1) / (len(labels) - positives + 2)], dtype=np.float32)
-        model = FactorizationMachine(bias, np.zeros(width, np.float32), np.zeros((width, self.rank), np.float32))
+        weights, factors = np.zeros(width, np.float32), np.zeros((width, self.rank), np.float32)
         if not 0 < positives < len(labels):
-            return model
-        model.factors[:] = random.normal(0, 0.02, model.factors.shape)
-        parts = (model.bias[:, None], model.weights[:, None], model.factors)
-        means, squares = ([np.zeros_like(part) for part in parts] for _ in range(2))
-        for step in range(1, self.steps + 1):
+            return FactorizationMachine(bias, weights, factors)
+        steps = np.arange(self.steps + 1)
+        rates = self.rate * np.minimum(1, 2 - 2 * steps / (self.steps + 1))
+        parts = (
+            _Adam(bias[:, None], rates, 0),
+            _Adam(weights[:, None], rates, self.weight_penalty),
+            _Adam(random.normal(0, 0.02, factors.shape), rates / 5, self.factor_penalty * steps / max(self.steps, 1)),
+        )
+
+        def machine(columns: np.ndarray, step: int) -> FactorizationMachine:
+            bias, weights, factors = (part.load(at, step) for part, at in zip(parts, ([0], columns, columns)))
+            return FactorizationMachine(bias[:, 0], weights[:, 0], factors)
+
+        for step in range(self.steps):
             rows = random.integers(len(labels), size=BATCH_ROWS)
-            gradients = _gradients(model, features[rows].astype(np.float32), labels[rows])
-            rate = self.rate * min(1, 2 - 2 * step / (self.steps + 1))
-            settings = ((rate, 0), (rate, self.weight_penalty), (rate / 5, self.factor_penalty * step / self.steps))
-            for part, gradient, mean, square, (pace, penalty) in zip(parts, gradients, means, squares, settings):
-                mean += (gradient - mean) * 0.1
-                square += (np.square(gradient).sum(1, keepdims=True) / max(part.shape[1], 1) - square) * 0.01
-                stride = pace / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
-                part -= stride * mean / (1 - 0.9**step)
-                part *= np.maximum(0, 1 - stride * penalty / (np.linalg.norm(part, axis=1, keepdims=True) + 1e-12))
-        return model
-
-
-def _gradients(model: FactorizationMachine, features: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
-    errors = ((model.probabilities(features) - labels) / len(labels)).astype(np.float32)[:, None]
-    with_all = features.T @ (errors * (features @ model.factors))
-    with_itself = (np.square(features).T @ errors) * model.factors
-    return [errors.sum(keepdims=True), features.T @ errors, with_all - with_itself]
+            batch, columns = features.take(rows)
+            for part, gradient in zip(parts, _gradients(machine(columns, step), batch, labels[rows])):
+                part.update(gradient, step + 1)
+        for columns in np.array_split(np.arange(width), width // SETTLED_COLUMNS + 1):
+            settled = machine(columns, self.steps)
+            weights[columns], factors[columns] = settled.weights, settled.factors
+        return FactorizationMachine(settled.bias, weights, factors)
+
+
+class _Adam:
+    """A row of parameters per feature, with a pace and a penalty on the row's length for every step.
+
+    A step costs only as much as its batch has features. The others make up for the momentum and the penalty of the
+    steps that they sat out when they are next loaded.
+    """
+
+    def __init__(self, values: np.ndarray, paces: np.ndarray, penalties: np.ndarray | float):
+        self.size, self.paces = values.shape[1], paces.astype(np.float32)
+        self.owed = np.cumsum(paces * penalties).astype(np.float32)
+        self.mean_decay, self.square_decay = np.power([[0.9], [0.99]], np.arange(len(paces))).astype(np.float32)
+        self.state = np.zeros((len(values), 2 * self.size + 1), np.float32)
+        self.state[:, : self.size] = values
+        self.updated = np.zeros(len(values), np.intp)
+
+    def load(self, features: np.ndarray, step: int) -> np.ndarray:
+        """The parameters of ``features`` after ``step`` steps. The next update applies to them."""
+        self.features, self.loaded = features, np.asfortranarray(self.state.take(features, 0))
+        values, mean, square = np.split(self.loaded, [self.size, 2 * self.size], 1)
+        last = self.updated[features][:, None]
+        mean_left, square_left = self.mean_decay[step - last], self.square_decay[step - last]
+        scale = _scale(square * np.sqrt(square_left), max(step, 1))
+        values -= scale * self.paces[last] * 9 * (1 - mean_left) * mean
+        _shrink(values, scale * (self.owed[step] - self.owed[last]))
+        mean *= mean_left
+        square *= square_left
+        return values
+
+    def update(self, gradient: np.ndarray, step: int) -> None:
+        """Take step number ``step`` for the loaded features."""
+        values, mean, square = np.split(self.loaded, [self.size, 2 * self.size], 1)
+        mean += (gradient - mean) * 0.1
+        square += (np.square(gradient).sum(1, keepdims=True) / max(self.size, 1) - square) * 0.01
+        scale = _scale(square, step)
+        values -= scale * (self.paces[step] / (1 - 0.9**step)) * mean
+        _shrink(values, scale * (self.owed[step] - self.owed[step - 1]))
+        self.state[self.features], self.updated[self.features] = np.ascontiguousarray(self.loaded), step
+
+
+def _scale(square: np.ndarray, step: int) -> np.ndarray:
+    return 1 / (np.sqrt(square / (1 - 0.99**step)) + 1e-3)
+
+
+def _shrink(rows: np.ndarray, amounts: np.ndarray) -> None:
+    rows *= np.maximum(0, 1 - amounts / (np.sqrt(np.square(rows).sum(1, keepdims=True)) + 1e-12))
+
+
+def _gradients(model: FactorizationMachine, features: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
+    sums = features @ model.factors
+    errors = ((model.probabilities(features, sums) - labels) / len(labels)).astype(np.float32)[:, None]
+    with_others = features.column_sums(errors * sums)
+    with_others -= (features**2).column_sums(errors) * model.factors
+    return [errors.sum(keepdims=True), features.column_sums(errors), with_others]

@@ -1,8 +1,9 @@
 """Score texts for toxicity with a factorization machine over hashed terms.
 
 Terms are the lower-cased words and their beginnings, which lets the model carry what it learns to other forms of a
-word. Spark counts the terms of a bounded sample of labelled texts and picks those worth a parameter. The machine is
-then fitted to a matrix of at most ``max_rows`` by ``max_terms`` two-byte values, and scores every text whole.
+word. Spark counts and rates the terms of at most ``max_rows`` labelled texts. The ``max_terms`` most telling or common
+ones get a slot of their own, and all others are hashed into ``BUCKETS`` further slots, so every term can count, alone
+and in pairs. The machine is fitted to the sparse rows of those texts, and scores every text whole.
 
 Only the text is ever an input. A null or empty text has no terms and gets the model's score for none. Null labels are
 ignored, and an id with conflicting labels counts as toxic.
@@ -19,13 +20,14 @@ from pyspark.sql import functions as F
 
 from salescast.llm.arrays import CHUNK_BYTES, pack, release_memory, row_numbers, run_starts, runs_within, unpack
 from salescast.llm.corpus import stored_meanwhile, texts_of, whole_text
-from salescast.llm.factorization import FactorizationMachine, Training
+from salescast.llm.factorization import FactorizationMachine, SparseRows, Training
 from salescast.llm.shingles import shingle_sets
 from salescast.llm.words import Words
 from salescast.runtime import checkpoint
 
 MAX_ROWS = 20_000
 MAX_TERMS = 1024
+BUCKETS = 1 << 20
 STEM_BYTES = (4, 5, 6, 7)
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
@@ -34,7 +36,7 @@ WIDE_PUNCTUATION = r"[\x{80}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 ROW_BITS = 10
 # A term's value rises with its count and levels off, the later the longer the text is than this.
 TYPICAL_WORDS = 300
-# The share of terms chosen for being common. Alone they may say nothing, and still matter in a pair.
+# The share of terms that get their own slot for being common. They would drown a rare term in the same bucket.
 COMMON_SHARE = 1 / 8
 # Near copies are recognised by so many word pairs, and share one text's weight in the choice of terms.
 SKETCH_PAIRS = 9
@@ -47,16 +49,17 @@ PICKING_TASKS = 8
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the chosen ``terms``, and the ``machine`` over them."""
+    """The sorted hashes of the ``terms`` with a slot of their own, the ``slots`` that count, and their ``machine``."""
 
     terms: np.ndarray
+    slots: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column) -> Column:
         """The chance, from 0 to 1, that ``text`` is toxic."""
 
         def compute(texts: pa.Array) -> pa.Array:
-            values = (term_values(texts[part], self.terms).astype(np.float64) for part in _chunks(texts))
+            values = (term_values(texts[part], self.terms, self.slots) for part in _chunks(texts))
             scores = pa.array(np.concatenate([self.machine.probabilities(rows) for rows in values]))
             release_memory()
             return scores
@@ -77,11 +80,14 @@ def fit_toxicity(
     chosen = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     joined = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     with stored_meanwhile(joined.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))) as sample:
-        terms, emphasis = _choose_terms(sample, max_terms)
-        machine = training.fit(*_training_matrix(sample, terms, emphasis))
+        rated = _rate_terms(sample)
+        terms = _choose_terms(rated, max_terms)
+        slots, emphasis = _occupied_slots(rated, terms)
+        machine = training.fit(*_training_matrix(sample, terms, slots, emphasis))
+    release_memory()
     weights, factors = machine.weights * emphasis, machine.factors * emphasis[:, None]
     used = (weights != 0) | factors.any(1)
-    return ToxicityModel(terms[used], FactorizationMachine(machine.bias, weights[used], factors[used]))
+    return ToxicityModel(terms, slots[used], FactorizationMachine(machine.bias, weights[used], factors[used]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -95,17 +101,29 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(model.score(whole_text(docs)) < threshold)
 
 
-def term_values(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """A row per text with a value from 0 to 1 for each of ``terms``."""
+def term_values(texts: pa.Array, terms: np.ndarray, slots: np.ndarray) -> SparseRows:
+    """A row per text with a value from 0 to 1 for each of ``slots``."""
     hashes, rows, n_words = _hash_terms(texts)
-    # Nearly all of a text's terms are not the model's; a small table rules them out before the binary search.
+    column_of = np.full(BUCKETS + len(terms), -1, np.int32)
+    column_of[slots] = np.arange(len(slots))
+    columns = column_of[_slots_of(hashes, terms)]
+    cells, counts = np.unique((rows << 32 | columns)[columns >= 0], return_counts=True)
+    rows, columns = cells >> 32, cells & 0xFFFFFFFF
+    values = counts / (counts + 1 + n_words[rows] / TYPICAL_WORDS)
+    return SparseRows(columns, values, np.searchsorted(rows, np.arange(len(texts) + 1)), len(slots))
+
+
+def _slots_of(hashes: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """The bucket of each hash or, if it is one of ``terms``, its own slot after the buckets."""
+    slots = (hashes >> ROW_BITS) & (BUCKETS - 1)
+    # Most hashes are not among the terms; a small table rules them out before the binary search.
     maybe = np.zeros(1 << 16, bool)
     maybe[terms >> 48] = True
     likely = np.flatnonzero(maybe[hashes >> 48])
-    columns = np.searchsorted(terms, hashes[likely]).clip(max=len(terms) - 1)
-    cells = (rows[likely] * len(terms) + columns)[terms[columns] == hashes[likely]]
-    counts = np.bincount(cells, minlength=len(texts) * len(terms)).reshape(len(texts), len(terms))
-    return counts / (counts + 1 + n_words[:, None] / TYPICAL_WORDS)
+    places = np.searchsorted(terms, hashes[likely]).clip(max=len(terms) - 1)
+    own = terms[places] == hashes[likely]
+    slots[likely[own]] = BUCKETS + places[own]
+    return slots
 
 
 def _chunks(texts: pa.Array) -> Iterator[slice]:
@@ -159,20 +177,35 @@ def _weigh(sample: DataFrame) -> DataFrame:
     return checkpoint(holders.groupBy("doc_id", "toxic").agg(weight.alias("weight")))
 
 
-def _choose_terms(sample: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that tell most about the label, and the most common ones, each with its emphasis."""
+def _rate_terms(sample: DataFrame) -> DataFrame:
+    """Every term of the sample with its counts, its ``evidence`` and its ``emphasis``."""
     weights, weight, toxic = _weigh(sample), F.col("weight"), F.col("toxic")
     totals = weights.agg(F.sum(weight), F.sum(weight * toxic)).first()
     weighted = sample.join(F.broadcast(weights), ["doc_id", "toxic"])
     partial = weighted.mapInArrow(_count_terms, "term long, texts long, weight long, toxic long")
     counts = partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("texts", "weight", "toxic")))
     rating = _rate(weight / FULL_WEIGHT, toxic / FULL_WEIGHT, *((total or 1) / FULL_WEIGHT for total in totals))
-    rated = checkpoint(counts.where(F.col("texts") > 1).withColumns(rating)).coalesce(PICKING_TASKS)
+    return checkpoint(counts.withColumns(rating))
+
+
+def _choose_terms(rated: DataFrame, max_terms: int) -> np.ndarray:
+    """The terms that share their slot with no other: those that tell most about the label, and the most common."""
+    repeated = rated.where(F.col("texts") > 1).coalesce(PICKING_TASKS)
     n_common = int(max_terms * COMMON_SHARE)
-    telling = rated.orderBy(F.desc("evidence"), "term").limit(max_terms - n_common)
-    chosen = telling.union(rated.orderBy(toxic.desc(), "term").limit(n_common)).toArrow()
-    terms, places = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return terms, chosen["emphasis"].to_numpy()[places]
+    telling = repeated.orderBy(F.desc("evidence"), "term").limit(max_terms - n_common)
+    chosen = telling.union(repeated.orderBy(F.desc("toxic"), "term").limit(n_common)).toArrow()
+    return np.unique(chosen["term"].to_numpy())
+
+
+def _occupied_slots(rated: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted slots that hold any term of the sample, and the highest emphasis in each."""
+
+    def slot(hashes: pa.Array) -> pa.Array:
+        return pa.array(_slots_of(hashes.to_numpy(), terms), pa.int32())
+
+    placed = rated.select(F.arrow_udf(slot, "int")("term").alias("slot"), F.col("emphasis").cast("float"))
+    found = placed.groupBy("slot").agg(F.max("emphasis").alias("emphasis")).toArrow().sort_by("slot")
+    return found["slot"].to_numpy(), found["emphasis"].to_numpy()
 
 
 def _rate(seen: Column, hits: Column, n_texts: float, n_toxic: float) -> dict[str, Column]:
@@ -188,19 +221,26 @@ def _rate(seen: Column, hits: Column, n_texts: float, n_toxic: float) -> dict[st
     return {"evidence": evidence, "emphasis": 1 + 2 * ratio * evidence**2 / (evidence**2 + CHANCE_EVIDENCE**2)}
 
 
-def _training_matrix(sample: DataFrame, terms: np.ndarray, emphasis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _training_matrix(
+    sample: DataFrame, terms: np.ndarray, slots: np.ndarray, emphasis: np.ndarray
+) -> tuple[SparseRows, np.ndarray]:
     """The emphasised term values and the labels of the sample, in the order of its ids."""
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in _chunks(batch["text"]):
-                values = (term_values(batch["text"][part], terms) * emphasis).astype(np.float16)
-                packed = pack(values.ravel(), np.arange(len(values) + 1) * len(terms))
-                yield batch[part].select(["doc_id", "toxic"]).append_column("values", packed)
+                found = term_values(batch["text"][part], terms, slots)
+                columns = pack(found.columns.astype("<i4"), found.offsets)
+                values = pack((found.values * emphasis[found.columns]).astype("<f2"), found.offsets)
+                labelled = batch[part].select(["doc_id", "toxic"])
+                yield labelled.append_column("columns", columns).append_column("values", values)
             release_memory()
 
-    rows = sample.mapInArrow(featurize, "doc_id long, toxic int, values binary").toArrow().sort_by("doc_id")
-    return unpack(rows["values"], "<f2")[0].reshape(len(rows), len(terms)), rows["toxic"].to_numpy()
+    schema = "doc_id long, toxic int, columns binary, values binary"
+    rows = sample.mapInArrow(featurize, schema).toArrow().sort_by("doc_id")
+    release_memory()
+    (columns, offsets), (values, _) = unpack(rows["columns"], "<i4"), unpack(rows["values"], "<f2")
+    return SparseRows(columns, values, offsets, len(slots)), rows["toxic"].to_numpy()
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
