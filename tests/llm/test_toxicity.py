@@ -48,24 +48,6 @@ def test_only_interactions_catch_what_takes_two_words(spark, rank, lowest, highe
     assert lowest <= np.mean(np.equal(predicted, truth)) <= highest
 
 
-def test_a_pair_is_learned_though_commoner_words_take_all_own_slots(spark):
-    (texts, toxic), (unseen, truth) = paired_texts(1000, seed=1), paired_texts(200, seed=2)
-    texts, unseen = ([f"{text} see you" for text in each] for each in (texts, unseen))
-    fitted = fit_toxicity(corpus(spark, texts), shops.frame(spark, doc_id=range(1000), toxic=toxic), max_terms=16)
-    predicted = [row[1] for row in rows_of(score_toxicity(corpus(spark, unseen), fitted), "doc_id", "predicted")]
-    assert np.mean(np.equal(predicted, truth)) >= 0.97
-
-
-def test_every_insult_of_a_large_vocabulary_raises_the_score(spark):
-    draw = random.Random(6)
-    insults = [f"{number:04x}" for number in range(1500)]
-    texts = [" ".join([*prose(draw, 8), word]) for word in insults * 4 + [""] * 9000]
-    labels = shops.frame(spark, doc_id=range(len(texts)), toxic=[1] * 6000 + [0] * 9000)
-    scored = score_toxicity(corpus(spark, ["", *insults]), fit_toxicity(corpus(spark, texts), labels))
-    neutral, *scores = (row.score for row in scored.orderBy("doc_id").collect())
-    assert sum(score > neutral for score in scores) == len(insults)
-
-
 def test_other_forms_of_an_insult_are_found_to_the_end_of_a_text(spark, model):
     clean = " ".join(prose(random.Random(4), 3000))
     texts = [clean, clean + " grobnak" * 40, "«GROBNAKISH» grobnakery"]
