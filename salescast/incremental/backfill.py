@@ -41,8 +41,8 @@ class MonthlyMaster:
     def backfill(self, redo: Collection[str] = (), months_per_step: int = MONTHS_PER_STEP) -> None:
         """Write the incomplete months, oldest first; with ``redo``, only those and any that were never written.
 
-        Items and payments carry no date, so every step scans them whole. Fewer ``months_per_step`` lose less
-        work to a stop, and more of them need fewer scans.
+        Items and payments carry no date, so every step scans them whole, but it shuffles only those of its orders.
+        Fewer ``months_per_step`` lose less work to a stop, and more of them need fewer scans.
         """
         ordered = delivered_orders(self.tables.shop_orders).select(_purchase_month()).distinct().collect()
         months = {month for (month,) in ordered}

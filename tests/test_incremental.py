@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from salescast.incremental.backfill import MonthlyMaster
+from salescast.operators.facts import item_facts
 from salescast.plans import facts_sql, maintenance, maintenance_sql
 from salescast.sources.keyed_table import KeyedTable
 from salescast.sources.tables import read_shop_tables
@@ -162,6 +163,23 @@ def test_a_backfill_resumes_and_redoes_single_months(spark, messy_shop, tmp_path
     assert_same_table(master.read().drop("month_label"), run_sql(messy_shop, facts_sql.MASTER_TABLE))
 
 
+def test_steps_too_large_to_broadcast_join_only_their_own_rows(spark, messy_shop, tmp_path, as_if_large, monkeypatch):
+    tables, steps = read_shop_tables(spark, messy_shop), []
+
+    def recorded_facts(step):
+        steps.append(step)
+        return item_facts(step)
+
+    monkeypatch.setattr("salescast.incremental.backfill.item_facts", recorded_facts)
+    master = MonthlyMaster(tables, str(tmp_path))
+    master.backfill(months_per_step=6)
+    assert len(steps) == 3
+    assert sum(step.order_items.count() for step in steps) <= tables.order_items.count()
+    assert sum(step.order_payments.count() for step in steps) <= tables.order_payments.count()
+    assert max(step.shop_customers.count() for step in steps) < 0.6 * tables.shop_customers.count()
+    assert_same_table(master.read().drop("month_label"), run_sql(messy_shop, facts_sql.MASTER_TABLE))
+
+
 def test_a_redone_month_that_lost_its_rows_is_emptied(spark, small_shop, empty_shop, tmp_path):
     assert rows_of(maintenance.master_monthly_backfill(spark, small_shop, tmp_path)) == [("2017-11", 4, 3, 280)]
     assert maintenance.master_monthly_backfill(spark, empty_shop, tmp_path, redo=["2017-11"]).isEmpty()

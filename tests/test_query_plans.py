@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescast.forecasting.splits import holdout
 from salescast.operators import facts
-from salescast.operators.joins import attach
+from salescast.operators.joins import attach, sifted
 from salescast.plans import customers, features, forecasts, ingest, linear_models, revenue
 from salescast.plans.inputs import features_by_series, open_shop, read_features, read_item_facts, reusable_features
 from salescast.sources.outputs import OutputFolder
@@ -78,6 +78,18 @@ def test_a_hot_join_key_is_split_among_tasks(spark, skewed_shop, plan_of, job, t
     assert re.search(rf"Join\(skew=true\) \[{column}#", plan_of(result))
 
 
+@pytest.mark.parametrize("table", ["order_items", "shop_orders"])
+def test_a_hot_order_is_split_where_it_meets_its_payments_too(spark, skewed_shop, plan_of, table):
+    result = read_item_facts(spark, skewed_shop(table, "order_id"))
+    assert result.toArrow().num_rows == ROWS
+    assert len(re.findall(r"Join\(skew=true\) \[order_id#", plan_of(result))) == 2
+
+
+def test_orders_meet_their_items_and_payments_in_one_shuffle(spark, small_shop, plan_of, as_if_large):
+    last_stage = plan_of(read_item_facts(spark, small_shop)).partition("Exchange")[0]
+    assert last_stage.count("Join [order_id#") == 2
+
+
 def test_filters_and_columns_reach_the_scans(spark, sample_shop, plan_of):
     plan = plan_of(revenue.monthly_revenue(spark, sample_shop), "formatted")
     assert "EqualTo(order_status,delivered)" in plan
@@ -115,6 +127,29 @@ def test_a_small_batch_filters_the_big_tables_before_they_are_shuffled(spark, sm
     assert "hashpartitioning" not in plan_of(narrowed.order_items)
 
 
+def test_a_large_batch_filters_the_big_tables_before_they_are_shuffled(spark, small_shop, plan_of, as_if_large):
+    tables = open_shop(spark, small_shop)
+    narrowed = facts.for_items(tables, tables.order_items.where("order_id = 'o1'"))
+    assert (narrowed.shop_orders.count(), narrowed.order_payments.count(), narrowed.products.count()) == (1, 2, 2)
+    assert "Exchange" not in plan_of(narrowed.shop_orders).partition("FileScan")[0]
+    assert facts.for_items(tables, tables.order_items).shop_orders is tables.shop_orders
+
+
+@pytest.mark.parametrize("key_type", ["string", "int", "bigint"])
+@pytest.mark.parametrize(("max_buckets", "most_others"), [(1000, 180), (1, 18_000)])
+def test_a_sieve_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch, key_type, max_buckets, most_others):
+    monkeypatch.setattr("salescast.operators.joins.MAX_SIEVE_BUCKETS", max_buckets)
+    rows = spark.range(20_000).selectExpr("id", f"CAST(nullif(id, 0) AS {key_type}) AS key")
+    kept = sifted(rows.union(rows.where("id = 10")), rows.where("id % 10 = 0"), "key", 2000).toPandas().id
+    assert sorted(kept[(kept % 10 == 0) & (kept > 0)]) == [10, *range(10, 20_000, 10)]
+    assert (kept % 10 != 0).sum() <= most_others
+
+
+@pytest.mark.parametrize(("own", "wanted"), [("7", "7L"), ("'a' COLLATE UTF8_LCASE", "'A' COLLATE UTF8_LCASE")])
+def test_a_sieve_keeps_equal_keys_that_hash_differently(spark, own, wanted):
+    assert sifted(spark.sql(f"SELECT {own} AS key"), spark.sql(f"SELECT {wanted} AS key"), "key", 1).count() == 1
+
+
 def test_looking_up_a_few_keys_filters_the_stored_rows_before_any_shuffle(spark, plan_of, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = OutputFolder(spark).keyed_table("numbers", "id")
